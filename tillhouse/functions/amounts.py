@@ -1,4 +1,4 @@
-"""Money arithmetic. Amounts and their sums are exact decimals; only ratios are doubles."""
+"""Money arithmetic on column names or SQL expressions. Amounts and sums are exact; only ratios are doubles."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,25 +6,22 @@ from pyspark.sql import functions as F
 TOTAL_TYPE = "decimal(38,2)"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def line_amount() -> Column:
     """What an order line costs after its discount, rounded once to cents; null if it does not fit."""
     return F.expr("try_cast(cantidad * precio_unitario * (1 - descuento) AS decimal(18,2))")
 
 
-def total(amount: Column | str) -> Column:
+def total(amount: str) -> Column:
     """Aggregate: the exact sum of the amounts that are not null, 0 if there are none."""
-    return F.coalesce(F.sum(_column(amount).cast(TOTAL_TYPE)), F.lit(0).cast(TOTAL_TYPE))
+    return F.expr(f"coalesce(sum(cast({amount} AS {TOTAL_TYPE})), 0)")
 
 
-def tally(count: Column | str) -> Column:
+def tally(count: str) -> Column:
     """Aggregate: the sum of whole numbers, 0 if there are none."""
-    return F.coalesce(F.sum(count), F.lit(0))
+    return F.expr(f"coalesce(sum({count}), 0)")
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """An unrounded quotient; null if the denominator is 0."""
-    return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
+    terms = (F.expr(term) if isinstance(term, str) else term for term in (numerator, denominator))
+    return F.try_divide(*(term.cast("double") for term in terms))

@@ -1,50 +1,47 @@
-"""Turn delivered values into Silver's types.
+"""Turn delivered values into Silver's types. Like the quality rules, each cleaner is SQL text on a field.
 
 A value that does not fit gives null instead of an error, so that the quality rules decide what
 becomes of its row and one bad field cannot stop an update.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def trimmed(text: Column) -> Column:
+def trimmed(field: str) -> str:
     """Without outer spaces. Tabs and no-break spaces stay."""
-    return F.trim(text)
+    return f"trim({field})"
 
 
-def lower_cased(text: Column) -> Column:
+def lower_cased(field: str) -> str:
     """Trimmed, in lower case."""
-    return F.lower(F.trim(text))
+    return f"lower({trimmed(field)})"
 
 
-def title_cased(text: Column) -> Column:
+def title_cased(field: str) -> str:
     """Trimmed, with only the first character of each space-separated word in upper case."""
-    return F.initcap(F.trim(text))
+    return f"initcap({trimmed(field)})"
 
 
-def iso_date(text: Column) -> Column:
+def iso_date(field: str) -> str:
     """A real date written exactly yyyy-MM-dd."""
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    return f"CASE WHEN {field} RLIKE r'{ISO_DATE}' THEN try_cast({field} AS date) END"
 
 
-def identifier(number: Column) -> Column:
+def identifier(field: str) -> str:
     """A 64-bit id."""
-    return number.try_cast("bigint")
+    return f"try_cast({field} AS bigint)"
 
 
-def units(number: Column) -> Column:
+def units(field: str) -> str:
     """A 32-bit count."""
-    return number.try_cast("int")
+    return f"try_cast({field} AS int)"
 
 
-def money(number: Column) -> Column:
+def money(field: str) -> str:
     """An amount rounded to cents, half away from zero, from its shortest decimal form: 1.005 gives 1.01."""
-    return number.try_cast("decimal(18,2)")
+    return f"try_cast({field} AS decimal(18,2))"
 
 
-def fraction(number: Column) -> Column:
+def fraction(field: str) -> str:
     """A rate rounded like `money`, to four places."""
-    return number.try_cast("decimal(9,4)")
+    return f"try_cast({field} AS decimal(9,4))"

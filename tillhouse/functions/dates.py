@@ -9,9 +9,9 @@ MICROSECOND = timedelta(microseconds=1)
 DAY = timedelta(days=1)
 
 
-def date_key(day: Column | str) -> Column:
+def date_key(day: str) -> Column:
     """A date's digits yyyyMMdd as an integer."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
 def month_start(day: Column | str) -> Column:

@@ -7,7 +7,7 @@ the opposite: every field that a file has, exactly as it was written.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cleaning import iso_date
+from tillhouse.functions.cleaning import ISO_DATE
 
 # Number notations accepted in CSV fields.
 INTEGER = r"\A[+-]?[0-9]+\z"
@@ -29,9 +29,7 @@ def typed(text: Column, data_type: str) -> Column:
     """Text as a bigint, double, date or string; null if it is not written as one (`12,50`, `N/D`)."""
     if data_type == "string":
         return text
-    if data_type == "date":
-        return iso_date(text)
-    notation = {"bigint": INTEGER, "double": NUMBER}[data_type]
+    notation = {"bigint": INTEGER, "double": NUMBER, "date": ISO_DATE}[data_type]
     return F.when(text.rlike(notation), text.try_cast(data_type))
 
 

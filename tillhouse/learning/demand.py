@@ -20,7 +20,7 @@ PRIOR_UNITS = 500
 
 def _units(oldest: int, newest: int, condition: str = "true") -> Column:
     """Aggregate: the units sold from `oldest` down to `newest` days before the cut."""
-    return tally(F.expr(f"if(age BETWEEN {newest} AND {oldest} AND {condition}, unidades, 0)"))
+    return tally(f"if(age BETWEEN {newest} AND {oldest} AND {condition}, unidades, 0)")
 
 
 def demand_forecast(star: Star, cut: date, days: int = 28) -> DataFrame:

@@ -45,7 +45,7 @@ def recommend_products(star: Star, cut: date, count: int = 10) -> DataFrame:
     customers = tastes.groupBy("customer_key").agg(F.sum("owned").alias("purchases"))
 
     overall = customers.selectExpr("customer_key", f"explode(sequence(1, purchases + {count})) AS place")
-    favourites = top_per_key(tastes, ["customer_key"], [F.desc("owned"), F.asc("categoria")], FAVOURITE_CATEGORIES, "n")
+    favourites = top_per_key(tastes, ["customer_key"], ["owned DESC", "categoria"], FAVOURITE_CATEGORIES, "n")
     favoured = favourites.selectExpr("customer_key", "categoria", f"explode(sequence(1, owned + {count})) AS category_place")
     candidates = (
         lookup(overall, charts, "place")
@@ -56,6 +56,6 @@ def recommend_products(star: Star, cut: date, count: int = 10) -> DataFrame:
     )
     weighed = lookup(lookup(candidates, tastes, ["customer_key", "categoria"], "left", null_safe=True), customers, "customer_key")
     score = F.expr(f"buyers * (zeroifnull(taste) + {PRIOR_PURCHASES}) / (purchases + {PRIOR_PURCHASES})")
-    order = [F.desc("puntaje"), F.asc("product_key")]
+    order = ["puntaje DESC", "product_key"]
     best = top_per_key(weighed.select("customer_key", "product_key", score.alias("puntaje")), ["customer_key"], order, count, "posicion")
     return best.select("customer_key", "posicion", "product_key", "puntaje")

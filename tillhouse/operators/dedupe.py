@@ -8,7 +8,7 @@ so a key with a third of all rows still sends just one row per task.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import shifted
@@ -19,20 +19,20 @@ from tillhouse.sources.scratch import materialize
 INSTANTS_PER_PASS = 1000
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, name: str) -> DataFrame:
-    """The first `count` rows of each key in the given order, numbered from 1 in the column `name`."""
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(f"{name} <= {count}")
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
+    """The first `count` rows of each key by SQL sort terms, numbered from 1 in the column `name`."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.withColumn(name, F.expr(place)).where(f"{name} <= {count}")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row, ascending by the `order` columns with nulls last."""
-    return top_per_key(rows, keys, [F.asc_nulls_last(column) for column in order], 1, "_place").drop("_place")
+    return top_per_key(rows, keys, [f"{column} ASC NULLS LAST" for column in order], 1, "_place").drop("_place")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in the order of `first_per_key`."""
-    return top_per_key(rows, keys, [F.desc_nulls_first(column) for column in order], 1, "_place").drop("_place")
+    return top_per_key(rows, keys, [f"{column} DESC NULLS FIRST" for column in order], 1, "_place").drop("_place")
 
 
 def first_unseen(rows: DataFrame, seen: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -55,7 +55,7 @@ def spaced_instants(
 
     passes, pending = [], instants
     while True:
-        earliest = top_per_key(pending, [key], [F.asc(instant)], per_pass, "_place")
+        earliest = top_per_key(pending, [key], [instant], per_pass, "_place")
         timelines = earliest.groupBy(key).agg(F.sort_array(F.collect_list(instant)).alias("timeline"))
         chosen = F.aggregate("timeline", F.slice("timeline", 1, 1), choose).alias("chosen")
         folded = materialize(timelines.select(key, chosen, (F.size("timeline") == per_pass).alias("unfinished")))

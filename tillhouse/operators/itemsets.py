@@ -36,7 +36,7 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, large: int = LARGE_BASK
     large_baskets = entries.groupBy("basket").count().where(f"count > {large}")
     in_large = materialize(lookup(entries, large_baskets, "basket"))
     spare = min(min_baskets - 1, MAX_DEFERRED_BASKETS)
-    largest = top_per_key(in_large, ["item"], [F.desc("count"), F.desc("basket")], spare, "place")
+    largest = top_per_key(in_large, ["item"], ["count DESC", "basket"], spare, "place")
     deferred = materialize(largest.select("basket", "item"))
 
     def not_deferred(rows: DataFrame) -> DataFrame:

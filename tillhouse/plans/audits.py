@@ -61,7 +61,7 @@ def foreign_keys(bronze: Feeds, clean: Feeds) -> DataFrame:
 def typing_failures(spec: SilverSpec, bronze: DataFrame) -> DataFrame:
     """Per column and source file, the values that are lost because Silver's type cannot hold them."""
     retyped = [field.name for field in spec.clean(bronze).schema if field.dataType != bronze.schema[field.name].dataType]
-    failures = [F.count_if(spec.untypable(field)).alias(field) for field in retyped]
+    failures = [F.expr(f"count_if({spec.untypable(field)}) AS {field}") for field in retyped]
     return (
         bronze.groupBy(SOURCE_FILE)
         .agg(F.count("*").alias("filas"), *failures)
@@ -93,7 +93,8 @@ def lost_lines(clean: Feeds) -> DataFrame:
 
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every Silver header against the sum of its Silver lines, including each without the other."""
-    sums = lines.groupBy("order_id").agg(F.count("*").alias("lineas"), total(line_amount()).alias("total_lineas"))
+    priced = lines.withColumn("amount", line_amount())
+    sums = priced.groupBy("order_id").agg(F.count("*").alias("lineas"), total("amount").alias("total_lineas"))
     verdict = (
         F.when(F.isnull("has_header"), "no_header")
         .when(F.expr("lineas = 0"), "no_lines")
@@ -111,11 +112,6 @@ def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def rule_metrics(specs: tuple, candidates: tuple[DataFrame, ...]) -> DataFrame:
-    """Passed and failed rows for every rule of a layer, given each table's spec and the rows that it judges."""
-    return union_all(spec.metrics(rows) for spec, rows in zip(specs, candidates, strict=True))
-
-
 def warned_rows(clean: Feeds, star: gold.Star) -> DataFrame:
     """The published Silver and Gold rows that break a warn rule, for their owners to correct."""
     return union_all(spec.warnings(rows) for spec, rows in zip(silver.SPECS + gold.SPECS, clean + star))

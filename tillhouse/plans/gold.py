@@ -71,6 +71,18 @@ SALES = TableSpec(
 
 SPECS = (CUSTOMERS, PRODUCTS, DATES, SALES)
 
+# The attributes of a date. Names are English, Sunday is day 1 and weeks are ISO weeks.
+CALENDAR = {
+    "anio": "year(fecha)",
+    "trimestre": "quarter(fecha)",
+    "mes_numero": "month(fecha)",
+    "mes_nombre": "date_format(fecha, 'MMMM')",
+    "dia_mes": "day(fecha)",
+    "dia_semana_numero": "dayofweek(fecha)",
+    "dia_semana_nombre": "date_format(fecha, 'EEEE')",
+    "semana_anio": "weekofyear(fecha)",
+}
+
 # The columns of the fact, in their published order.
 FACT_COLUMNS = (
     "sales_key order_item_id order_id customer_key product_key date_key fecha_pedido canal_venta "
@@ -115,18 +127,9 @@ def product_dimension(products: DataFrame) -> DataFrame:
 
 def date_dimension(orders: DataFrame) -> DataFrame:
     """The dates of Silver's orders with their calendar attributes. Gaps between them are not filled."""
-    attributes = {
-        "anio": F.year("fecha"),
-        "trimestre": F.quarter("fecha"),
-        "mes_numero": F.month("fecha"),
-        "mes_nombre": F.date_format("fecha", "MMMM"),
-        "dia_mes": F.day("fecha"),
-        "dia_semana_numero": F.dayofweek("fecha"),  # Sunday is 1
-        "dia_semana_nombre": F.date_format("fecha", "EEEE"),
-        "semana_anio": F.weekofyear("fecha"),  # ISO week
-    }
-    days = orders.selectExpr("fecha_pedido AS fecha").dropna().distinct()
-    return days.select(date_key("fecha").alias("date_key"), "fecha").withColumns(attributes)
+    days = orders.where("fecha_pedido IS NOT NULL").selectExpr("fecha_pedido AS fecha").distinct()
+    attributes = [f"{value} AS {name}" for name, value in CALENDAR.items()]
+    return days.withColumn("date_key", date_key("fecha")).selectExpr("date_key", "fecha", *attributes)
 
 
 def sales_candidates(
@@ -134,18 +137,17 @@ def sales_candidates(
 ) -> DataFrame:
     """The rows that the fact's rules judge: Silver lines with a dated order and a known customer and product.
 
-    Customer and date are resolved on the headers, which are fewer than the lines. Without `dates`
-    the date key is computed, which is equivalent if the dimension comes from the same orders.
+    Dimension keys are natural keys, so a dimension only has to confirm that it has them. Customer and
+    date are checked on the headers, which are fewer than the lines. Leave `dates` out if that
+    dimension comes from the same orders, and so has all their dates.
     """
-    headers = orders.drop(*LINEAGE).withColumnRenamed("customer_id", "customer_key")
-    if dates is None:
-        headers = headers.where("fecha_pedido IS NOT NULL").withColumn("date_key", date_key("fecha_pedido"))
-    else:
-        headers = lookup(headers, dates.selectExpr("fecha AS fecha_pedido", "date_key"), "fecha_pedido")
-    headers = lookup(headers, customers.select("customer_key"), "customer_key")
-    sold = lookup(lines.withColumnRenamed("product_id", "product_key"), products.select("product_key"), "product_key")
+    dated = orders.where("fecha_pedido IS NOT NULL").withColumn("date_key", date_key("fecha_pedido"))
+    if dates is not None:
+        dated = lookup(dated, dates, "date_key", "left_semi")
+    headers = lookup(dated.withColumnRenamed("customer_id", "customer_key"), customers, "customer_key", "left_semi")
+    sold = lookup(lines.withColumnRenamed("product_id", "product_key"), products, "product_key", "left_semi")
     measures = {"sales_key": F.col("order_item_id"), "monto_total": line_amount()}
-    return lookup(sold, headers, "order_id").withColumns(measures).select(*FACT_COLUMNS)
+    return lookup(sold, headers, "order_id").withColumns(measures).selectExpr(*FACT_COLUMNS)
 
 
 def candidates_from_silver(silver: Feeds) -> Star:

@@ -58,15 +58,15 @@ def sales_by_segment_as_of(star: Star, history: DataFrame) -> DataFrame:
 
     days = star.sales.groupBy("customer_key", "fecha_pedido").agg(F.count("*").alias("lineas"), net_sales())
     first_delivered = star.customers.select("customer_key", F.struct(*values).alias("first_delivered"))
-    moved = ~F.struct(*values).eqNullSafe(F.col("first_delivered"))
     return (
         as_of(days, versions, "customer_key", "fecha_pedido")
         .join(first_delivered, "customer_key")
+        .withColumn("moved", ~F.struct(*values).eqNullSafe(F.col("first_delivered")))
         .groupBy(*values)
         .agg(
             F.sum("lineas").alias("lineas"),
             total("ventas").alias("ventas"),
-            total(F.when(moved, F.col("ventas"))).alias("ventas_reasignadas"),
+            total("if(moved, ventas, NULL)").alias("ventas_reasignadas"),
         )
     )
 

@@ -163,7 +163,7 @@ def order_status(star: Star) -> DataFrame:
 
 def discount_impact(star: Star) -> DataFrame:
     """Gross sales, net sales and the difference given away, per discount level."""
-    gross = total(F.expr("cantidad * precio_unitario")).alias("bruto")
+    gross = total("cantidad * precio_unitario").alias("bruto")
     levels = star.sales.groupBy("descuento").agg(F.count("*").alias("lineas"), units_sold(), gross, net_sales())
     return levels.withColumn("cedido", F.expr("bruto - ventas").cast(TOTAL_TYPE))
 
@@ -196,9 +196,9 @@ def star_coverage(star: Star) -> DataFrame:
         .groupBy("tabla")
         .agg(
             tally("members").alias("miembros"),
-            tally(F.expr("if(uses > 0, members, 0)")).alias("miembros_con_ventas"),
+            tally("if(uses > 0, members, 0)").alias("miembros_con_ventas"),
             tally("uses").alias("filas_fact"),
-            tally(F.expr("if(members = 0, uses, 0)")).alias("filas_huerfanas"),
+            tally("if(members = 0, uses, 0)").alias("filas_huerfanas"),
         )
         .withColumn("cobertura", ratio("miembros_con_ventas", "miembros"))
     )

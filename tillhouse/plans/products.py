@@ -37,21 +37,21 @@ def best_by_city(star: Star, count: int = 3) -> DataFrame:
     city = ["pais", "ciudad"]
     sales = star.with_customer(star.sales, city).groupBy(*city, "product_key").agg(net_sales())
     city_sales = sales.groupBy(*city).agg(total("ventas").alias("city_sales"))
-    best = top_per_key(sales, city, [F.desc("ventas"), F.asc("product_key")], count, "posicion")
+    best = top_per_key(sales, city, ["ventas DESC", "product_key"], count, "posicion")
     share = ratio("ventas", "city_sales").alias("cuota")
     return lookup(best, city_sales, city, null_safe=True).select(*city, "posicion", "product_key", "ventas", share)
 
 
 def supplier_scorecard(star: Star) -> DataFrame:
     """Each supplier's products, those never sold, the list value of their stock, sales and cancelled sales."""
-    cancelled = total(F.expr("if(estado_pedido = 'cancelado', monto_total, NULL)")).alias("cancelled")
+    cancelled = total("if(estado_pedido = 'cancelado', monto_total, NULL)").alias("cancelled")
     return (
         star.products.join(star.sales.groupBy("product_key").agg(net_sales(), cancelled), "product_key", "left")
         .groupBy("proveedor")
         .agg(
             F.count("*").alias("productos"),
             F.count_if(F.isnull("ventas")).alias("productos_sin_ventas"),
-            total(F.expr("if(stock_actual > 0, stock_actual * precio_lista, NULL)")).alias("valor_stock"),
+            total("if(stock_actual > 0, stock_actual * precio_lista, NULL)").alias("valor_stock"),
             total("ventas").alias("ventas"),
             total("cancelled").alias("ventas_canceladas"),
         )

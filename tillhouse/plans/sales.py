@@ -84,7 +84,7 @@ def daily_anomalies(star: Star, weeks: int = 8) -> DataFrame:
     daily = star.sales.groupBy("fecha_pedido", "canal_venta").agg(net_sales())
     ahead = daily.withColumn("weeks", F.explode(F.lit(list(range(weeks + 1)))))
     compared = ahead.groupBy(F.expr("date_add(fecha_pedido, 7 * weeks) AS fecha"), "canal_venta").agg(
-        total(F.expr("if(weeks = 0, ventas, NULL)")).alias("ventas"),
+        total("if(weeks = 0, ventas, NULL)").alias("ventas"),
         F.sort_array(F.collect_list(F.expr("if(weeks > 0, ventas, NULL)")), asc=False).alias("earlier"),
     )
     # Sales are never negative, so the missing zeros belong at the end of the descending list.

@@ -9,8 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse import model
 from tillhouse.functions.cleaning import (
@@ -47,28 +46,25 @@ class SilverSpec(TableSpec):
     """A Silver table: its entity, how each field is cleaned, and its rules."""
 
     entity: Entity
-    cleaners: Mapping[str, Callable[[Column], Column]]
+    cleaners: Mapping[str, Callable[[str], str]]
 
     @property
     def arrival_order(self) -> list[str]:
         """Deliveries of one id sort by time and file; rival rows within a file, by their cleaned values."""
         return [ARRIVED_AT, SOURCE_FILE, *(name for name in self.cleaners if name != self.key), INGESTED_AT]
 
-    def cleaned(self, field: str) -> Column:
-        return self.cleaners[field](F.col(field))
-
-    def untypable(self, field: str) -> Column:
-        """Whether a Bronze row has a value in `field` that cleaning turns into null."""
-        return F.col(field).isNotNull() & self.cleaned(field).isNull()
+    def untypable(self, field: str) -> str:
+        """The condition that a Bronze row has a value in `field` which cleaning turns into null."""
+        return f"{field} IS NOT NULL AND {self.cleaners[field](field)} IS NULL"
 
     def clean(self, bronze: DataFrame, *, strict: bool = False) -> DataFrame:
         """Every Bronze row, typed and cleaned. With `strict`, a value that does not fit fails the job."""
-        values = {field: self.cleaned(field) for field in self.cleaners}
+        values = {field: cleaner(field) for field, cleaner in self.cleaners.items()}
         if strict:
             for field, value in values.items():
-                message = F.format_string(f"{self.name}.{field} cannot hold %s, from %s", field, SOURCE_FILE)
-                values[field] = F.when(self.untypable(field), F.raise_error(message)).otherwise(value)
-        return bronze.select(*(value.alias(field) for field, value in values.items()), *LINEAGE)
+                message = f"format_string('{self.name}.{field} cannot hold %s, from %s', {field}, {SOURCE_FILE})"
+                values[field] = f"if({self.untypable(field)}, raise_error({message}), {value})"
+        return bronze.selectExpr(*(f"{value} AS {field}" for field, value in values.items()), *LINEAGE)
 
     def first_arrivals(self, bronze: DataFrame) -> DataFrame:
         """The rows that the rules judge: each id's first delivery, cleaned."""

@@ -28,15 +28,15 @@ class DailyOrderTotals:
 
     def update(self, order_stream: DataFrame) -> None:
         """Count the Silver orders added since the last update."""
-        late = F.datediff(utc_date(ARRIVED_AT), "fecha_pedido") >= self.grace_days
         totals = (
             order_stream.where("fecha_pedido IS NOT NULL")
+            .withColumn("late", F.datediff(utc_date(ARRIVED_AT), "fecha_pedido") >= self.grace_days)
             .groupBy("fecha_pedido", "canal_venta")
             .agg(
-                F.count_if(~late).alias("pedidos"),
-                total(F.when(~late, F.col("total_pedido"))).alias("total"),
-                F.count_if(late).alias("pedidos_tardios"),
-                total(F.when(late, F.col("total_pedido"))).alias("total_tardio"),
+                F.count_if(~F.col("late")).alias("pedidos"),
+                total("if(late, NULL, total_pedido)").alias("total"),
+                F.count_if("late").alias("pedidos_tardios"),
+                total("if(late, total_pedido, NULL)").alias("total_tardio"),
             )
         )
         self.totals.create(totals.schema)
