@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import top_per_key
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sequences import with_running_total
+from tillhouse.operators.sequences import with_position
 from tillhouse.plans.gold import Star
+from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 
 # A customer's taste starts from this many purchases, spread over the categories like everyone's.
@@ -18,10 +19,10 @@ FAVOURITE_CATEGORIES = 2
 
 def _charts(bought: DataFrame) -> DataFrame:
     """Each product's buyers, and its place by them among all products and within its category."""
-    products = bought.groupBy("product_key", "categoria").agg(F.count("*").alias("buyers")).withColumn("one", F.lit(1))
+    products = bought.groupBy("product_key", "categoria").agg(F.count("*").alias("buyers"))
     by_buyers = [F.desc("buyers"), F.asc("product_key")]
-    placed = with_running_total(products, "one", "place", by_buyers)
-    return materialize(with_running_total(placed, "one", "category_place", by_buyers, ["categoria"]).drop("one"))
+    placed = with_position(products, "place", by_buyers)
+    return materialize(with_position(placed, "category_place", by_buyers, ["categoria"]))
 
 
 def _tastes(bought: DataFrame) -> DataFrame:
@@ -41,21 +42,22 @@ def recommend_products(star: Star, cut: date, count: int = 10) -> DataFrame:
     """
     purchases = star.sales.where(f"fecha_pedido < DATE '{cut}'").select("customer_key", "product_key").distinct()
     bought = materialize(star.with_product(purchases, ["categoria"]))
-    charts, tastes = _charts(bought), _tastes(bought)
+    charts, tastes = concurrently(bought.sparkSession, lambda learn: learn(bought), [_charts, _tastes])
     customers = tastes.groupBy("customer_key").agg(F.sum("owned").alias("purchases"))
+    shelf = ["customer_key", "categoria"]
 
     overall = customers.selectExpr("customer_key", f"explode(sequence(1, purchases + {count})) AS place")
     favourites = top_per_key(tastes, ["customer_key"], ["owned DESC", "categoria"], FAVOURITE_CATEGORIES, "n")
-    favoured = favourites.selectExpr("customer_key", "categoria", f"explode(sequence(1, owned + {count})) AS category_place")
+    favoured = favourites.selectExpr(*shelf, f"explode(sequence(1, owned + {count})) AS category_place")
     candidates = (
         lookup(overall, charts, "place")
-        .unionByName(lookup(favoured, charts, ["categoria", "category_place"], null_safe=True))
+        .unionByName(lookup(favoured, charts, ["category_place", "categoria"], null_safe=True))
         .select("customer_key", "product_key", "categoria", "buyers")
         .join(bought, ["customer_key", "product_key"], "left_anti")
         .distinct()
     )
-    weighed = lookup(lookup(candidates, tastes, ["customer_key", "categoria"], "left", null_safe=True), customers, "customer_key")
-    score = F.expr(f"buyers * (zeroifnull(taste) + {PRIOR_PURCHASES}) / (purchases + {PRIOR_PURCHASES})")
-    order = ["puntaje DESC", "product_key"]
-    best = top_per_key(weighed.select("customer_key", "product_key", score.alias("puntaje")), ["customer_key"], order, count, "posicion")
+    weighed = lookup(lookup(candidates, tastes, shelf, "left", null_safe=True), customers, "customer_key")
+    score = f"buyers * (zeroifnull(taste) + {PRIOR_PURCHASES}) / (purchases + {PRIOR_PURCHASES})"
+    scored = weighed.selectExpr("customer_key", "product_key", f"{score} AS puntaje")
+    best = top_per_key(scored, ["customer_key"], ["puntaje DESC", "product_key"], count, "posicion")
     return best.select("customer_key", "posicion", "product_key", "puntaje")

@@ -16,7 +16,7 @@ from tillhouse.operators.joins import lookup, narrowed_to, union_all
 from tillhouse.sources.scratch import materialize
 
 # The largest limit per key that Spark still applies before the shuffle.
-INSTANTS_PER_PASS = 1000
+ROWS_PER_PASS = 1000
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
@@ -40,27 +40,28 @@ def first_unseen(rows: DataFrame, seen: DataFrame, key: str, order: Sequence[str
     return first_per_key(rows, [key], order).join(narrowed_to(seen.select(key), rows, key), key, "left_anti")
 
 
-def spaced_instants(
-    instants: DataFrame, key: str, instant: str, gap: timedelta, per_pass: int = INSTANTS_PER_PASS
-) -> DataFrame:
-    """Of distinct (key, instant) rows, each key's first and then each next one over `gap` after the last chosen.
+def spaced_rows(rows: DataFrame, key: str, instant: str, gap: timedelta, per_pass: int = ROWS_PER_PASS) -> DataFrame:
+    """Given one row per key and instant, each key's first and then each next one over `gap` after the last chosen.
 
-    The choice is sequential, so a key's instants are folded in an array. A pass takes only the earliest
+    The choice is sequential, so a key's rows are folded in an array. A pass takes only the earliest
     `per_pass` of each key, which bounds the array; the rare keys with more go on in further passes.
     """
 
-    def choose(chosen: Column, candidate: Column) -> Column:
-        far_enough = candidate > shifted(F.element_at(chosen, -1), gap)
-        return F.when(far_enough, F.array_append(chosen, candidate)).otherwise(chosen)
+    def blocked_until(chosen: Column) -> Column:
+        return shifted(F.element_at(chosen, -1)[instant], gap)
 
-    passes, pending = [], instants
+    def choose(chosen: Column, row: Column) -> Column:
+        return F.when(row[instant] > blocked_until(chosen), F.array_append(chosen, row)).otherwise(chosen)
+
+    timed_row = F.struct(instant, *rows.drop(key, instant).columns)
+    passes, pending = [], rows
     while True:
         earliest = top_per_key(pending, [key], [instant], per_pass, "_place")
-        timelines = earliest.groupBy(key).agg(F.sort_array(F.collect_list(instant)).alias("timeline"))
+        timelines = earliest.groupBy(key).agg(F.sort_array(F.collect_list(timed_row)).alias("timeline"))
         chosen = F.aggregate("timeline", F.slice("timeline", 1, 1), choose).alias("chosen")
         folded = materialize(timelines.select(key, chosen, (F.size("timeline") == per_pass).alias("unfinished")))
-        passes.append(folded.select(key, F.explode("chosen").alias(instant)))
-        unfinished = folded.where("unfinished").select(key, shifted(F.element_at("chosen", -1), gap).alias("_until"))
+        passes.append(folded.select(key, F.inline("chosen")))
+        unfinished = folded.where("unfinished").select(key, blocked_until(F.col("chosen")).alias("_until"))
         if unfinished.isEmpty():
-            return union_all(passes)
-        pending = lookup(instants, unfinished, key).where(F.col(instant) > F.col("_until")).drop("_until")
+            return union_all(passes).select(*rows.columns)
+        pending = materialize(lookup(pending, unfinished, key).where(f"{instant} > _until").drop("_until"))

@@ -57,6 +57,10 @@ class TableSpec:
         if len({rule.name for rule in self.rules}) < len(self.rules):
             raise ValueError(f"{self.name} has two rules of the same name")
 
+    @property
+    def layer(self) -> str:
+        return self.properties["quality"]
+
     def rules_of(self, severity: Severity) -> list[Rule]:
         return sorted((rule for rule in self.rules if rule.severity == severity), key=lambda rule: rule.name)
 

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # At most 16 MB of 64-bit ids.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -22,16 +23,20 @@ def lookup(
 
     Spark broadcasts the table if it measures as small. Otherwise adaptive execution splits the hot
     key's partition over many tasks, but only if both sides are shuffled for this join alone: not if
-    the table was just deduplicated by the key, or the result is then grouped by it. Adding the key's
-    hash to the condition matches the same rows and gives the join such shuffles of its own.
+    the table was just deduplicated by the key, or the result is then grouped by it. The condition is
+    therefore written in an equivalent form whose partitioning no neighbouring step can share.
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = [f"_their_{key}" for key in keys]
     equal = "<=>" if null_safe else "="
     conditions = [f"{key} {equal} {other}" for key, other in zip(keys, theirs)]
-    conditions.append(f"hash({', '.join(keys)}) = hash({', '.join(theirs)})")
-    if [rows.schema[key].dataType for key in keys] != [table.schema[key].dataType for key in keys]:
-        raise TypeError(f"both sides must have the same types in {keys}, or their hashes differ")
+    key_type = table.schema[keys[0]].dataType
+    if isinstance(key_type, IntegralType):
+        conditions[0] = f"~{keys[0]} {equal} ~{theirs[0]}"
+    elif key_type == rows.schema[keys[0]].dataType:
+        conditions.append(f"hash({keys[0]}) = hash({theirs[0]})")
+    else:
+        raise TypeError(f"{keys[0]} must have the same type on both sides")
     renamed = table.withColumnsRenamed(dict(zip(keys, theirs)))
     return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*theirs)
 

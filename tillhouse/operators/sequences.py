@@ -7,7 +7,7 @@ meet those of the other slices. Where the cuts fall does not affect the result,
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -15,11 +15,14 @@ from tillhouse.operators.joins import lookup
 SLICE = "_slice"
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Rows with their slice. Slicing them first lets several steps along one order share the cuts."""
+    if SLICE in rows.columns:
+        return rows
     return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
-def _edges_together(keys: Sequence[str], is_edge: Column):
+def _edges_together(keys: Sequence[str], is_edge: Column) -> WindowSpec:
     """A window in which a key's edge rows share one partition while the others stay with their slice."""
     return Window.partitionBy(*keys, F.when(~is_edge, F.col(SLICE)))
 
@@ -36,7 +39,7 @@ def with_running_total(
     closes = F.col("_closes")
     earlier_slices = _edges_together(keys, closes).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        _sliced(rows, keys, order)
+        sliced(rows, keys, order)
         .withColumns(
             {
                 name: F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
@@ -45,10 +48,15 @@ def with_running_total(
         )
         .withColumn("_carried", F.sum(F.when(closes, F.col(name))).over(earlier_slices))
         .withColumn(name, F.col(name) + F.coalesce(F.max("_carried").over(in_slice), F.lit(0)))
-        .drop(SLICE, "_closes", "_carried")
+        .select(*rows.columns, name)
     )
 
 
+def with_position(rows: DataFrame, name: str, order: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:
+    """Add `name`: the row's number among its key's rows, from 1. `order` must leave no ties within a key."""
+    return with_running_total(rows.withColumn("_one", F.lit(1)), "_one", name, order, keys).drop("_one")
+
+
 def with_previous(
     rows: DataFrame, columns: Sequence[str], name: str, order: Sequence[Column], keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -60,10 +68,10 @@ def with_previous(
     previous = F.lag(F.struct(*columns))
     edges = _edges_together(keys, F.col(name).isNull() | F.col("_closes")).orderBy(*order)
     return (
-        _sliced(rows, keys, order)
+        sliced(rows, keys, order)
         .withColumns({name: previous.over(ordered), "_closes": F.lead(SLICE).over(ordered).isNull()})
         .withColumn(name, F.coalesce(name, previous.over(edges)))
-        .drop(SLICE, "_closes")
+        .select(*rows.columns, name)
     )
 
 

@@ -147,7 +147,8 @@ def sales_candidates(
     headers = lookup(dated.withColumnRenamed("customer_id", "customer_key"), customers, "customer_key", "left_semi")
     sold = lookup(lines.withColumnRenamed("product_id", "product_key"), products, "product_key", "left_semi")
     measures = {"sales_key": F.col("order_item_id"), "monto_total": line_amount()}
-    return lookup(sold, headers, "order_id").withColumns(measures).selectExpr(*FACT_COLUMNS)
+    # Lines and headers both grow with sales, so neither is a side to broadcast.
+    return lookup(sold, headers.hint("merge"), "order_id").withColumns(measures).selectExpr(*FACT_COLUMNS)
 
 
 def candidates_from_silver(silver: Feeds) -> Star:

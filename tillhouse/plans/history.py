@@ -10,7 +10,7 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.model import ARRIVED_AT, SOURCE_FILE
 from tillhouse.operators.dedupe import last_per_key
 from tillhouse.operators.joins import as_of, lookup
-from tillhouse.operators.sequences import with_previous
+from tillhouse.operators.sequences import sliced, with_position, with_previous
 from tillhouse.plans import silver
 from tillhouse.plans.gold import Star
 from tillhouse.plans.marts import net_sales, order_count
@@ -29,16 +29,17 @@ def customer_sightings(deliveries: DataFrame) -> DataFrame:
 
 def customer_versions(sightings: DataFrame) -> DataFrame:
     """Numbered periods without gaps: a sighting opens one if its tracked values differ from the one before."""
-    compared = with_previous(sightings, TRACKED, "before", [F.asc("valido_desde")], ["customer_id"])
-    in_time = Window.partitionBy("customer_id").orderBy("valido_desde")
-    closes = F.lead("valido_desde").over(in_time)
-    return compared.where(~F.struct(*TRACKED).eqNullSafe(F.col("before"))).select(
+    customer, in_time = ["customer_id"], [F.asc("valido_desde")]
+    compared = with_previous(sliced(sightings, customer, in_time), TRACKED, "before", in_time, customer)
+    openings = compared.where(~F.struct(*TRACKED).eqNullSafe(F.col("before")))
+    numbered = with_position(openings, "version", in_time, customer)
+    return with_previous(numbered, ["valido_desde"], "next", [F.desc("valido_desde")], customer).selectExpr(
         "customer_id",
-        F.row_number().over(in_time).alias("version"),
+        "int(version) AS version",
         *TRACKED,
         "valido_desde",
-        closes.alias("valido_hasta"),
-        closes.isNull().alias("vigente"),
+        "next.valido_desde AS valido_hasta",
+        "next IS NULL AS vigente",
         SOURCE_FILE,
     )
 
@@ -105,7 +106,8 @@ def status_transitions(bronze_orders: DataFrame) -> DataFrame:
     # Rows that tie up to and including the state have no transition between them.
     order = order[: order.index("estado_pedido") + 1]
     states = silver.ORDERS.clean(bronze_orders).where("estado_pedido <> ''").select("order_id", *order).distinct()
-    steps = with_previous(states, ["estado_pedido", ARRIVED_AT], "before", list(map(F.asc_nulls_last, order)), ["order_id"])
+    as_delivered = [F.asc_nulls_last(column) for column in order]
+    steps = with_previous(states, ["estado_pedido", ARRIVED_AT], "before", as_delivered, ["order_id"])
     elapsed = (F.unix_micros(ARRIVED_AT) - F.unix_micros(f"before.{ARRIVED_AT}")).cast("decimal(20,0)")
     return (
         steps.where("before.estado_pedido <> estado_pedido")

@@ -24,7 +24,8 @@ RESTATED_MONTH = date(2024, 11, 1)
 
 def _merged(spark: SparkSession, data_dir: str, kind: type[MergedTable]) -> DataFrame:
     table = kind(spark, scratch_folder(spark))
-    replay(read_raw(spark, data_dir, kind.spec.entity), [INITIAL_LOAD_UNTIL], scratch_folder(spark), table.update)
+    for feed in replay(read_raw(spark, data_dir, kind.spec.entity), [INITIAL_LOAD_UNTIL], scratch_folder(spark)):
+        table.update(feed.read_stream())
     return table.read()
 
 
@@ -74,7 +75,8 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = IncrementalFact(spark, folder)
     *parents, lines = tables
     for number in (1, 2):
-        arrived = silver.Feeds(*(table.rows.read(before=number + 1) for table in parents), lines.rows.read_update(number))
+        known = [table.rows.read(before=number + 1) for table in parents]
+        arrived = silver.Feeds(*known, lines.rows.read_update(number))
         fact.merge(arrived, number)
     return with_late_part(fact.added_in(2), arrived, INITIAL_LOAD_UNTIL).select(
         "sales_key", "order_id", "customer_key", "product_key", "date_key", "monto_total", "causa"

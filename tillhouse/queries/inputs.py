@@ -7,12 +7,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.gold import GoldLayer
-from tillhouse.model import ENTITIES
+from tillhouse.model import ENTITIES, Entity
 from tillhouse.plans import gold, silver
 from tillhouse.plans.silver import Feeds, SilverSpec
 from tillhouse.session import concurrently
 from tillhouse.sources.catalog import Namespaces
-from tillhouse.sources.extract import read_raw, stream_raw
+from tillhouse.sources.extract import read_raw, read_uploads, stream_raw
+from tillhouse.sources.landing import LandingFolder, earliest_uploads
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming.silver import SilverTable
 
@@ -21,6 +22,13 @@ FEBRUARY_UPDATE = datetime(2025, 2, 1, tzinfo=UTC)
 MARCH_UPDATE = datetime(2025, 3, 1, tzinfo=UTC)
 
 
+def landed(spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> LandingFolder:
+    """A new landing folder with each file of the upload log as it was first uploaded."""
+    landing = LandingFolder(spark, scratch_folder(spark))
+    landing.deliver(earliest_uploads(read_uploads(spark, data_dir)), entities)
+    return landing
+
+
 def bronze_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return Feeds(*(read_raw(spark, data_dir, entity) for entity in ENTITIES))
 
@@ -52,6 +60,6 @@ def stored_gold(spark: SparkSession, clean: Feeds) -> GoldLayer:
     return layer
 
 
-def own_namespaces() -> Namespaces:
+def own_namespaces(spark: SparkSession) -> Namespaces:
     """Namespaces that nothing else uses, so that a query never repoints a table that others read."""
-    return Namespaces.prefixed(f"scratch_{uuid.uuid4().hex[:12]}_")
+    return Namespaces.prefixed(f"scratch_{uuid.uuid4().hex[:12]}_", scratch_folder(spark))

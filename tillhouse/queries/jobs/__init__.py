@@ -32,7 +32,7 @@ def scheduled_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     config = WarehouseConfig.under(scratch_folder(spark))
     LandingFolder(spark, config.landing).deliver(earliest_uploads(read_uploads(spark, data_dir)))
     warehouse = run_job(spark, config)
-    layers = [(table.spec.name, table.spec.properties["quality"]) for table in warehouse.tables]
+    layers = [(table.spec.name, table.spec.layer) for table in warehouse.tables]
     layers += [(name, "dashboard") for name in warehouse.dashboard.tables]
     totals = table_totals(warehouse.read() | warehouse.dashboard.read())
     return literal_rows(spark, layers, "tabla string, capa string").join(totals, "tabla")
@@ -99,7 +99,7 @@ def star_schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver and Gold, publish them as eight named tables, and describe those as the catalog has them."""
     clean = inputs.stored_silver(spark, data_dir)
     star = inputs.stored_gold(spark, silver.Feeds(*(table.read() for table in clean)))
-    namespaces = inputs.own_namespaces()
+    namespaces = inputs.own_namespaces(spark)
     descriptions = []
     for table in (*clean, *star.tables):
         table.publish(namespaces)

@@ -8,8 +8,7 @@ from tillhouse.operators.expectations import TableSpec
 from tillhouse.plans import gold, silver
 from tillhouse.queries import inputs
 from tillhouse.sources.checked import CheckedTable
-from tillhouse.sources.extract import read_uploads, stream_raw
-from tillhouse.sources.landing import LandingFolder, earliest_uploads
+from tillhouse.sources.extract import stream_raw
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import SnapshotTable
 from tillhouse.streaming.bronze import BronzeTable
@@ -17,11 +16,9 @@ from tillhouse.streaming.validate_first import ValidateFirstTable
 
 
 def _bronze(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    landing = LandingFolder(spark, scratch_folder(spark))
-    landing.deliver(earliest_uploads(read_uploads(spark, data_dir)), [entity])
     table = BronzeTable(spark, scratch_folder(spark), entity)
-    table.ingest(landing)
-    table.publish(inputs.own_namespaces())
+    table.ingest(inputs.landed(spark, data_dir, [entity]))
+    table.publish(inputs.own_namespaces(spark))
     return table.read().drop(INGESTED_AT)
 
 

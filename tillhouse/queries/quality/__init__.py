@@ -10,13 +10,12 @@ from tillhouse.plans import audits, gold, silver
 from tillhouse.queries import inputs
 from tillhouse.queries.inputs import FEBRUARY_UPDATE, MARCH_UPDATE
 from tillhouse.session import concurrently
-from tillhouse.sources.extract import read_uploads, stream_raw
-from tillhouse.sources.landing import LandingFolder, earliest_uploads
+from tillhouse.sources.extract import stream_raw
 from tillhouse.sources.scratch import literal_rows, scratch_folder
-from tillhouse.sources.tables import SnapshotTable
+from tillhouse.sources.tables import AppendTable, SnapshotTable
 from tillhouse.streaming.bronze import BronzeTable
 from tillhouse.streaming.monitors import MonitoredSilverTable
-from tillhouse.streaming.replay import periods
+from tillhouse.streaming.replay import replay
 from tillhouse.streaming.silver import SilverTable
 
 
@@ -46,7 +45,8 @@ def dq_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = silver.Feeds(*(table.read() for table in tables))
     fact = inputs.stored_gold(spark, clean).fact
     quarantines = {table.spec: table.quarantine.read() for table in tables}
-    quarantines[fact.spec] = fact.quarantine.read().join(clean.lines.select("order_item_id", SOURCE_FILE), "order_item_id")
+    line_files = clean.lines.select("order_item_id", SOURCE_FILE)
+    quarantines[fact.spec] = fact.quarantine.read().join(line_files, "order_item_id")
     return union_all(
         rows.select(F.lit(spec.name).alias("tabla"), F.col(spec.key).alias("clave"), BROKEN_RULES, SOURCE_FILE)
         for spec, rows in quarantines.items()
@@ -55,26 +55,25 @@ def dq_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_fail_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three updates of each Silver table with nothing set aside: which commit, and which a missing id aborts."""
-    landing = LandingFolder(spark, scratch_folder(spark))
-    folder = scratch_folder(spark)
+    landing, folder = inputs.landed(spark, data_dir), scratch_folder(spark)
 
-    def attempt(spec: silver.SilverSpec) -> tuple[str, int, int]:
-        bronze, table = BronzeTable(spark, folder, spec.entity), SilverTable(spark, folder, spec)
-        bronze.ingest(landing)
+    def attempt(table: SilverTable, feed: AppendTable) -> tuple[str, int, int]:
         try:
-            table.update(bronze.read_stream())
+            table.update(feed.read_stream())
             outcome = "committed"
         except RuleViolation:
             outcome = "aborted"
-        return outcome, bronze.read().where(F.isnull(spec.key)).count(), table.read().count()
-
-    report = []
-    deliveries = periods(read_uploads(spark, data_dir), "modified_at", [FEBRUARY_UPDATE, MARCH_UPDATE])
-    for number, uploads in enumerate(deliveries, start=1):
-        landing.deliver(earliest_uploads(uploads))
-        results = concurrently(spark, attempt, silver.SPECS)
-        report += [(spec.entity.name, number, *result) for spec, result in zip(silver.SPECS, results)]
-    return literal_rows(spark, report, "entidad string, actualizacion int, resultado string, ids_nulos bigint, filas bigint")
+        return outcome, feed.read().where(F.isnull(table.spec.key)).count(), table.read().count()
+
+    def three_updates(spec: silver.SilverSpec) -> list[tuple]:
+        bronze, table = BronzeTable(spark, folder, spec.entity), SilverTable(spark, folder, spec)
+        bronze.ingest(landing)
+        feeds = replay(bronze.read(), [FEBRUARY_UPDATE, MARCH_UPDATE], scratch_folder(spark))
+        return [(spec.entity.name, number, *attempt(table, feed)) for number, feed in enumerate(feeds, start=1)]
+
+    report = [row for rows in concurrently(spark, three_updates, silver.SPECS) for row in rows]
+    columns = "entidad string, actualizacion int, resultado string, ids_nulos bigint, filas bigint"
+    return literal_rows(spark, report, columns)
 
 
 def dq_metrics_by_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Spark session set-up, and running independent jobs of one session side by side."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -25,13 +26,25 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, few partitions are enough and listing local files needs no Spark job.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if is_local(master or "") else {}
+    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether Spark runs in a single process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `job` for all items at once, so that small Spark jobs fill the cores that large ones leave idle.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -9,22 +10,32 @@ from pyspark.sql.types import StructType
 from tillhouse.model import ddl, quoted
 from tillhouse.operators.expectations import TableSpec
 
+LAYER_COMMENTS = {
+    "bronze": "Delivered records as they were read, with their lineage.",
+    "silver": "One cleaned and validated row per id.",
+    "gold": "The sales star schema, for dashboards and analysts.",
+}
+
 
 @dataclass(frozen=True)
 class Namespaces:
-    """The namespace of each layer. A name may start with a catalog: `retail.gold`."""
+    """The namespace of each layer. A name may start with a catalog: `retail.gold`.
+
+    Missing namespaces are created under `folder`, or without one where the catalog puts them.
+    """
 
     bronze: str = "bronze"
     silver: str = "silver"
     gold: str = "gold"
+    folder: str | None = None
 
     @classmethod
-    def prefixed(cls, prefix: str) -> "Namespaces":
+    def prefixed(cls, prefix: str, folder: str | None = None) -> Self:
         """Names for one of several environments in a catalog, such as `dev_gold`."""
-        return cls(f"{prefix}bronze", f"{prefix}silver", f"{prefix}gold")
+        return cls(f"{prefix}bronze", f"{prefix}silver", f"{prefix}gold", folder)
 
     def namespace_of(self, spec: TableSpec) -> str:
-        return ".".join(map(quoted, getattr(self, spec.properties["quality"]).split(".")))
+        return ".".join(map(quoted, getattr(self, spec.layer).split(".")))
 
     def name_of(self, spec: TableSpec) -> str:
         return f"{self.namespace_of(spec)}.{quoted(spec.table)}"
@@ -38,9 +49,14 @@ def _properties(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{_literal(name)} = {_literal(value)}" for name, value in properties.items())
 
 
-def publish(
-    spark: SparkSession, namespaces: Namespaces, spec: TableSpec, location: str, schema: StructType
-) -> None:
+def _create_namespace(spark: SparkSession, namespaces: Namespaces, spec: TableSpec) -> None:
+    clauses = [f"COMMENT {_literal(LAYER_COMMENTS[spec.layer])}"]
+    if namespaces.folder:
+        clauses.append(f"LOCATION {_literal(f'{namespaces.folder}/{spec.layer}')}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespaces.namespace_of(spec)} {' '.join(clauses)}")
+
+
+def publish(spark: SparkSession, namespaces: Namespaces, spec: TableSpec, location: str, schema: StructType) -> None:
     """Point a table's name at the Parquet files under `location`, with its comment and properties.
 
     The table is external: the catalog never owns the files. Publishing again moves the name in one
@@ -48,7 +64,7 @@ def publish(
     """
     name = namespaces.name_of(spec)
     columns = {field.name: field.dataType.simpleString() for field in schema}
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespaces.namespace_of(spec)}")
+    _create_namespace(spark, namespaces, spec)
     if not spark.catalog.tableExists(name):
         spark.sql(
             f"CREATE TABLE {name} ({ddl(columns)}) USING parquet OPTIONS (recursiveFileLookup 'true') "

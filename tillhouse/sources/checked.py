@@ -55,11 +55,8 @@ class CheckedTable:
         if self.rows.has(update):
             return
         observation = Observation()
-        judged = (
-            candidates.observe(observation, *self.spec.counters())
-            .withColumn(BROKEN_RULES, F.coalesce(self.spec.broken_drop_rules(), F.lit(NONE_BROKEN)))
-            .sortWithinPartitions(BROKEN_RULES, self.spec.key)
-        )
+        verdict = F.coalesce(self.spec.broken_drop_rules(), F.lit(NONE_BROKEN))
+        judged = candidates.observe(observation, *self.spec.counters()).withColumn(BROKEN_RULES, verdict)
         with filesystem.staging_folder(self.spark, self.rows.path) as staged:
             judged.write.partitionBy(BROKEN_RULES).parquet(f"{staged}/judged")
             counts = observation.get

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import shifted
 from tillhouse.model import ARRIVED_AT
-from tillhouse.operators.dedupe import first_per_key, spaced_instants
+from tillhouse.operators.dedupe import first_per_key, spaced_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.silver import SilverSpec
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import AppendTable, SnapshotTable
 from tillhouse.streaming.runner import run_updates
 
@@ -34,15 +33,13 @@ class BoundedDedupe:
         run_updates(bronze_stream, self.kept.progress, self.apply)
 
     def apply(self, bronze: DataFrame, update: int) -> None:
-        key, delivery = self.spec.key, [self.spec.key, ARRIVED_AT]
+        key = self.spec.key
         memory = self.memory.read(before=update)
-        arrivals = materialize(first_per_key(self.spec.clean(bronze), delivery, self.spec.arrival_order))
-        remembered = lookup(arrivals.select(*delivery), memory, key, "left")
-        free = remembered.where(f"remembered_until IS NULL OR {ARRIVED_AT} > remembered_until").select(*delivery)
-        chosen = spaced_instants(free, key, ARRIVED_AT, self.period)
-        self.kept.write(arrivals.join(chosen, delivery, "left_semi").select(*arrivals.columns), update)
+        arrivals = first_per_key(self.spec.clean(bronze), [key, ARRIVED_AT], self.spec.arrival_order)
+        free = lookup(arrivals, memory, key, "left").where(f"({ARRIVED_AT} <= remembered_until) IS NOT TRUE")
+        self.kept.write(spaced_rows(free.drop("remembered_until"), key, ARRIVED_AT, self.period), update)
 
-        clock = arrivals.agg(F.max(ARRIVED_AT)).scalar()
+        clock = bronze.agg(F.max(ARRIVED_AT)).scalar()
         added = self.kept.read_update(update).select(key, shifted(ARRIVED_AT, self.period).alias("remembered_until"))
         alive = memory.union(added).where(F.coalesce(F.col("remembered_until") >= clock, F.lit(True)))
         self.memory.write(alive, update)

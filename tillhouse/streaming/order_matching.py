@@ -89,6 +89,7 @@ class MissingLineAlerts:
         self.alerts = AppendTable(spark, f"{folder}/alerts")
         self.waiting = SnapshotTable(spark, f"{folder}/waiting")
         self.first_lines = AppendTable(spark, f"{folder}/first_lines")
+        self.line_clock = SnapshotTable(spark, f"{folder}/line_clock")
 
     def update(self, header_stream: DataFrame, line_stream: DataFrame) -> None:
         headers = header_stream.withColumn("vencimiento", shifted(ARRIVED_AT, self.patience)).select(*self.HEADER)
@@ -96,6 +97,7 @@ class MissingLineAlerts:
         self.alerts.create(headers.schema)
         self.waiting.create(headers.schema)
         self.first_lines.create(lines.schema)
+        self.line_clock.create("line_at timestamp")
         run_updates(union_all([headers, lines]), self.alerts.progress, self.apply)
 
     def apply(self, arrivals: DataFrame, update: int) -> None:
@@ -103,13 +105,15 @@ class MissingLineAlerts:
         number = 2 * update
         lines = arrivals.where("line_at IS NOT NULL")
         self.first_lines.write(lines.groupBy("order_id").agg(F.min("line_at").alias("line_at")), number)
+        times = lines.select("line_at").union(self.line_clock.read(before=number))
+        self.line_clock.write(times.agg(F.max("line_at").alias("line_at")), number)
 
         headers = arrivals.where("vencimiento IS NOT NULL").select(*self.HEADER)
         headers = headers.union(self.waiting.read(before=number))
         served = narrowed_to(self.first_lines.read(), headers, "order_id").withColumnRenamed("order_id", "served")
         in_time = F.expr("order_id = served AND line_at <= vencimiento")
         unserved = materialize(headers.join(served, in_time, "left_anti"))
-        overdue = _has_passed(F.col("vencimiento"), *_clocks(lines, "line_at"))
+        overdue = _has_passed(F.col("vencimiento"), self.line_clock.read().scalar())
         self.alerts.write(unserved.where(overdue), number)
         self.waiting.write(unserved.where(~overdue), number)
 

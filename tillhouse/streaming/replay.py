@@ -1,6 +1,6 @@
 """Backfill a streaming table from stored Bronze history, one period of arrival time after another."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
 
@@ -16,8 +16,8 @@ def periods(rows: DataFrame, instant: str, cuts: Sequence[datetime]) -> Iterator
     return (rows.where(during(instant, start, end)) for start, end in pairwise([None, *cuts, None]))
 
 
-def replay(bronze: DataFrame, cuts: Sequence[datetime], path: str, update: Callable[[DataFrame], None]) -> None:
-    """Append each period's rows, unchanged, to a feed at `path`, and call `update` with the feed's stream."""
-    feed = AppendTable(bronze.sparkSession, path)
-    for number, rows in enumerate(periods(bronze, ARRIVED_AT, cuts), start=1):
-        update(feed.write(rows, number).read_stream())
+def replay(rows: DataFrame, cuts: Sequence[datetime], path: str) -> Iterator[AppendTable]:
+    """Append each period's rows, unchanged, to a feed at `path`, and yield the feed after each."""
+    feed = AppendTable(rows.sparkSession, path)
+    for number, arrived in enumerate(periods(rows, ARRIVED_AT, cuts), start=1):
+        yield feed.write(arrived, number)
