@@ -20,6 +20,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--fail-on-missing-ids", action="store_true", help="abort on rows without an id instead of setting them aside")
     add("--strict-types", action="store_true", help="abort on dates and numbers that Silver cannot hold")
     add("--evolve-schema", action="store_true", help="add a Bronze column for each new field")
+    add("--incremental-fact", action="store_true", help="append to the fact instead of rebuilding it")
     add("--max-bytes-per-batch", type=int, metavar="BYTES", help="ingest a backlog in steps of this size")
     add("--queue-seconds", type=float, default=0, metavar="SECONDS", help="wait this long for a run in progress")
     return parser
@@ -34,6 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         set_aside_missing_ids=not options.fail_on_missing_ids,
         strict_types=options.strict_types,
         evolve_schema=options.evolve_schema,
+        incremental_fact=options.incremental_fact,
         max_bytes_per_batch=options.max_bytes_per_batch,
         queue_seconds=options.queue_seconds,
     )

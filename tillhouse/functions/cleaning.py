@@ -6,6 +6,10 @@ becomes of its row and one bad field cannot stop an update.
 
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# The accented letters of Spanish and Portuguese, and the same letters without their accents.
+ACCENTED = "áàâãçéêíñóôõúü"
+UNACCENTED = "aaaaceeinooouu"
+
 
 def trimmed(field: str) -> str:
     """Without outer spaces. Tabs and no-break spaces stay."""
@@ -22,6 +26,11 @@ def title_cased(field: str) -> str:
     return f"initcap({trimmed(field)})"
 
 
+def folded(field: str) -> str:
+    """Without case, accents and white space, so that different spellings of one label compare equal."""
+    return rf"translate(regexp_replace(lower({field}), r'[\p{{M}}\p{{Z}}\t]', ''), '{ACCENTED}', '{UNACCENTED}')"
+
+
 def iso_date(field: str) -> str:
     """A real date written exactly yyyy-MM-dd."""
     return f"CASE WHEN {field} RLIKE r'{ISO_DATE}' THEN try_cast({field} AS date) END"

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
+HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 
@@ -40,6 +41,11 @@ def shifted(instant: Column | str, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + by // MICROSECOND)
 
 
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """The elapsed hours from one instant to another, with their fraction."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / (HOUR // MICROSECOND)
+
+
 def during(instant: str, start: datetime | None, end: datetime | None) -> Column:
     """Whether an instant lies from `start` up to, but not including, `end`. None leaves that side open."""
     started = F.lit(True) if start is None else F.col(instant) >= start

@@ -1,5 +1,6 @@
 """Change a stored fact without rebuilding it."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.model import ARRIVED_AT
-from tillhouse.operators.joins import lookup, narrowed_to
+from tillhouse.operators.joins import lookup, narrowed_to, union_all
 from tillhouse.plans import gold
 from tillhouse.plans.silver import Feeds
 from tillhouse.sources.checked import CheckedTable
 from tillhouse.sources.tables import AppendTable, PartitionedTable, SnapshotTable
+from tillhouse.streaming.runner import run_updates
+from tillhouse.streaming.silver import SilverTable
 
 
-class IncrementalFact:
+class IncrementalFact(CheckedTable):
     """A fact that only grows, which is enough because Silver never changes a row.
 
     Lines whose order, customer or product is missing wait in `unmatched` and are tried again by
@@ -22,9 +25,18 @@ class IncrementalFact:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.fact = CheckedTable(spark, folder, gold.SALES, AppendTable)
+        super().__init__(spark, folder, gold.SALES, AppendTable)
         self.unmatched = SnapshotTable(spark, f"{folder}/{gold.SALES.table}_unmatched")
 
+    def update(self, silver: Sequence[SilverTable]) -> None:
+        """Merge what the four stored Silver tables have gained since the last update."""
+        whole = Feeds(*(table.read() for table in silver))
+        self.create(gold.candidates_from_silver(whole).sales.schema)
+        # A new customer, product or order can complete waiting lines, so it must start a merge too.
+        *parents, lines = (table.read_stream() for table in silver)
+        arrivals = union_all([lines, *(parent.select() for parent in parents)]).where("order_item_id IS NOT NULL")
+        run_updates(arrivals, self.rows.progress, lambda new, update: self.merge(whole._replace(lines=new), update))
+
     def merge(self, silver: Feeds, update: int) -> None:
         """Add what has become complete. Merging again under the same number, from 1, changes nothing.
 
@@ -33,15 +45,8 @@ class IncrementalFact:
         self.unmatched.create(silver.lines.schema)
         lines = silver.lines.unionByName(self.unmatched.read(before=update))
         orders = narrowed_to(silver.orders, lines, "order_id") if update > 1 else silver.orders
-        self.fact.write(gold.candidates_from_silver(silver._replace(orders=orders, lines=lines)).sales, update)
-        judged = self.fact.judged_in(update)
-        self.unmatched.write(lines.join(judged, "order_item_id", "left_anti"), update)
-
-    def read(self) -> DataFrame:
-        return self.fact.read()
-
-    def added_in(self, update: int) -> DataFrame:
-        return self.fact.rows.read_update(update)
+        self.write(gold.candidates_from_silver(silver._replace(orders=orders, lines=lines)).sales, update)
+        self.unmatched.write(lines.join(self.judged_in(update), "order_item_id", "left_anti"), update)
 
 
 def with_late_part(sales: DataFrame, silver: Feeds, since: datetime) -> DataFrame:

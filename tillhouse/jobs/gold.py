@@ -1,31 +1,39 @@
 """Refresh the stored star schema, and what is derived from it: dashboard datasets and the wide export."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.fact_maintenance import IncrementalFact
 from tillhouse.plans import gold, marts
 from tillhouse.plans.gold import Star
 from tillhouse.plans.silver import Feeds
 from tillhouse.session import concurrently
 from tillhouse.sources.checked import CheckedTable
 from tillhouse.sources.tables import SnapshotTable
+from tillhouse.streaming.silver import SilverTable
 
 
-class GoldLayer:
-    """The four Gold tables in one folder."""
+class GoldLayer(ABC):
+    """The four Gold tables in one folder. A table whose fail rule is broken keeps its contents."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, fact: CheckedTable):
         self.spark = spark
-        self.tables = [CheckedTable(spark, folder, spec, SnapshotTable) for spec in gold.SPECS]
-        *self.dimensions, self.fact = self.tables
+        self.dimensions = [CheckedTable(spark, folder, spec, SnapshotTable) for spec in gold.DIMENSIONS]
+        self.fact = fact
+        self.tables = [*self.dimensions, fact]
 
-    def refresh(self, silver: Feeds, update: int | None = None) -> None:
-        """Replace the dimensions from the whole of Silver, then the fact from Silver and the stored dimensions.
+    @abstractmethod
+    def follow(self, silver: Sequence[SilverTable], version: int) -> None:
+        """Catch up with the four stored Silver tables, whose state `version` numbers."""
 
-        A table whose fail rule is broken keeps its contents. Tables that already have `update` are skipped.
-        """
-        if update is None:
-            update = max(table.quarantine.last_update() for table in self.tables) + 1
+    @abstractmethod
+    def read(self) -> Star:
+        """A star whose dimensions have all keys of its fact, even while an update is under way."""
+
+    def _replace_dimensions(self, silver: Feeds, update: int) -> None:
         members = [
             gold.customer_dimension(silver.customers),
             gold.product_dimension(silver.products),
@@ -33,15 +41,50 @@ class GoldLayer:
         ]
         rows_of = dict(zip(self.dimensions, members))
         concurrently(self.spark, lambda table: table.write(rows_of[table], update), self.dimensions)
+
+
+class RebuiltGold(GoldLayer):
+    """Gold whose fact is computed anew from the whole of Silver by every update."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, CheckedTable(spark, folder, gold.SALES, SnapshotTable))
+
+    def refresh(self, silver: Feeds, update: int | None = None) -> None:
+        """Replace the dimensions, then the fact from Silver and the stored dimensions.
+
+        Tables that already have `update` are skipped.
+        """
+        if update is None:
+            update = max(table.quarantine.last_update() for table in self.tables) + 1
+        self._replace_dimensions(silver, update)
         stored = [table.read() for table in self.dimensions]
         self.fact.write(gold.sales_candidates(silver.lines, silver.orders, *stored), update)
 
+    def follow(self, silver: Sequence[SilverTable], version: int) -> None:
+        if not self.fact.rows.has(version):
+            self.refresh(Feeds(*(table.read() for table in silver)), version)
+
     def read(self) -> Star:
-        """The star as of its last complete refresh, even while another is under way."""
         complete = self.fact.rows.last_update()
         return Star(*(table.rows.read(before=complete + 1) for table in self.tables))
 
 
+class IncrementalGold(GoldLayer):
+    """Gold with the same rows, whose fact is appended to: an update costs its new lines, not the whole history."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, IncrementalFact(spark, folder))
+
+    def follow(self, silver: Sequence[SilverTable], version: int) -> None:
+        self._replace_dimensions(Feeds(*(table.read() for table in silver)), version)
+        self.fact.update(silver)
+
+    def read(self) -> Star:
+        # Dimensions only grow, so it is enough to open the fact before them.
+        sales = self.fact.read()
+        return Star(*(table.read() for table in self.dimensions), sales)
+
+
 class Dashboard:
     """The stored datasets of the dashboard, by name, in one sub-folder per page."""
 
@@ -70,7 +113,8 @@ def wide_sales(star: Star) -> DataFrame:
     product = ["nombre_producto", "categoria", "subcategoria", "proveedor"]
     month = [F.year("fecha_pedido").alias("anio"), F.month("fecha_pedido").alias("mes_numero")]
     described = star.with_product(star.with_customer(star.sales, customer), product)
-    return described.select(*sale, "customer_key", *customer, "product_key", *product, "cantidad", "monto_total", *month)
+    measures = ["cantidad", "monto_total"]
+    return described.select(*sale, "customer_key", *customer, "product_key", *product, *measures, *month)
 
 
 def export_wide_sales(star: Star, path: str) -> SnapshotTable:

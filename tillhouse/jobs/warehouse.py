@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.gold import Dashboard, GoldLayer
+from tillhouse.jobs.gold import Dashboard, IncrementalGold, RebuiltGold
 from tillhouse.plans import silver
 from tillhouse.session import concurrently
 from tillhouse.sources import filesystem
@@ -26,6 +26,7 @@ class WarehouseConfig:
     set_aside_missing_ids: keep rows without their own id apart, instead of letting them abort Silver.
     strict_types: fail on a date or number that Silver cannot hold, instead of making it null.
     evolve_schema: give Bronze a column for each new field. Changing this takes a full refresh.
+    incremental_fact: append to the fact instead of rebuilding it. Changing this takes a full refresh.
     max_bytes_per_batch: ingest a large backlog in steps of about this size, each with its own progress.
     queue_seconds: how long to wait for a run that is still going before giving up.
     """
@@ -40,6 +41,7 @@ class WarehouseConfig:
     set_aside_missing_ids: bool = True
     strict_types: bool = False
     evolve_schema: bool = False
+    incremental_fact: bool = False
     max_bytes_per_batch: int | None = None
     queue_seconds: float = 0
 
@@ -53,6 +55,16 @@ def _generations(spark: SparkSession, config: WarehouseConfig, state: str) -> li
     return [int(name) for name in filesystem.names_in(spark, f"{config.control}/{state}")]
 
 
+def _record_start(spark: SparkSession, config: WarehouseConfig, generation: int) -> None:
+    """Note the settings that decide how a generation is stored, and refuse to go on with it under others."""
+    path = f"{config.control}/started/{generation}"
+    layout = f"evolve_schema-{config.evolve_schema},incremental_fact-{config.incremental_fact}"
+    recorded = filesystem.names_in(spark, path)
+    if recorded and recorded != [layout]:
+        raise ValueError(f"the warehouse was built with {recorded[0]}; changing that takes a full refresh")
+    filesystem.make_folder(spark, f"{path}/{layout}")
+
+
 class Warehouse:
     """The tables of one generation, by default the current one.
 
@@ -66,11 +78,12 @@ class Warehouse:
         self.generation = generation or max(_generations(spark, config, "completed"), default=1)
         suffix = f"generation-{self.generation}"
         bronze_kind = EvolvingBronzeTable if config.evolve_schema else BronzeTable
+        gold_kind = IncrementalGold if config.incremental_fact else RebuiltGold
         options = {"set_aside_missing_ids": config.set_aside_missing_ids, "strict_types": config.strict_types}
         self.landing = LandingFolder(spark, config.landing)
         self.bronze = [bronze_kind(spark, f"{config.bronze}/{suffix}", spec.entity) for spec in silver.SPECS]
         self.silver = [SilverTable(spark, f"{config.silver}/{suffix}", spec, **options) for spec in silver.SPECS]
-        self.gold = GoldLayer(spark, f"{config.gold}/{suffix}")
+        self.gold = gold_kind(spark, f"{config.gold}/{suffix}")
         self.dashboard = Dashboard(spark, f"{config.dashboard}/{suffix}")
         self.tables = [*self.bronze, *self.silver, *self.gold.tables]
 
@@ -91,7 +104,7 @@ class Warehouse:
             table.update(source_of[table].read_stream())
 
         concurrently(self.spark, advance, self.silver)
-        self.gold.refresh(silver.Feeds(*(table.read() for table in self.silver)), self.version())
+        self.gold.follow(self.silver, self.version())
 
 
 def run_job(
@@ -106,7 +119,7 @@ def run_job(
     with filesystem.exclusive_run(spark, config.control, config.queue_seconds):
         generation = max(_generations(spark, config, "started"), default=0) + 1 if full_refresh else None
         warehouse = Warehouse(spark, config, generation)
-        filesystem.make_folder(spark, f"{config.control}/started/{warehouse.generation}")
+        _record_start(spark, config, warehouse.generation)
         warehouse.update_tables()
         filesystem.make_folder(spark, f"{config.control}/completed/{warehouse.generation}")
         if config.namespaces:

@@ -2,15 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import TOTAL_TYPE, line_amount, tally, total
-from tillhouse.model import SOURCE_FILE
+from tillhouse.functions.cleaning import folded
+from tillhouse.functions.dates import hours_between, utc_date
+from tillhouse.model import ARRIVED_AT, ENTITIES, INGESTED_AT, LINEAGE, SOURCE_FILE
+from tillhouse.operators.dedupe import top_per_key
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.plans import gold, silver
 from tillhouse.plans.silver import Feeds, SilverSpec
-from tillhouse.sources.scratch import literal_rows
+from tillhouse.sources.scratch import literal_rows, materialize
 
 
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -18,7 +21,7 @@ def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def tagged(name: str, rows: DataFrame) -> DataFrame:
         amount = next((column for column in ("monto_total", "ventas") if column in rows.columns), "NULL")
-        return rows.select(F.lit(name).alias("tabla"), F.expr("1 AS filas"), F.expr(f"{amount}::{TOTAL_TYPE} AS ventas"))
+        return rows.selectExpr("1 AS filas", f"{amount}::{TOTAL_TYPE} AS ventas").withColumn("tabla", F.lit(name))
 
     parts = [tagged(name, rows) for name, rows in tables.items()]
     even_if_empty = literal_rows(parts[0].sparkSession, [(name,) for name in tables], "tabla string")
@@ -60,7 +63,8 @@ def foreign_keys(bronze: Feeds, clean: Feeds) -> DataFrame:
 
 def typing_failures(spec: SilverSpec, bronze: DataFrame) -> DataFrame:
     """Per column and source file, the values that are lost because Silver's type cannot hold them."""
-    retyped = [field.name for field in spec.clean(bronze).schema if field.dataType != bronze.schema[field.name].dataType]
+    delivered_types = dict(bronze.dtypes)
+    retyped = [field for field, data_type in spec.clean(bronze).dtypes if data_type != delivered_types[field]]
     failures = [F.expr(f"count_if({spec.untypable(field)}) AS {field}") for field in retyped]
     return (
         bronze.groupBy(SOURCE_FILE)
@@ -115,3 +119,51 @@ def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def warned_rows(clean: Feeds, star: gold.Star) -> DataFrame:
     """The published Silver and Gold rows that break a warn rule, for their owners to correct."""
     return union_all(spec.warnings(rows) for spec, rows in zip(silver.SPECS + gold.SPECS, clean + star))
+
+
+def ingestion_lag(bronze: Feeds) -> DataFrame:
+    """Per Bronze table and UTC day of ingestion: its files and rows, and how many hours the files had waited.
+
+    `dias_omitidos` counts the days without any ingestion since the one before; null on the first day.
+    """
+    deliveries = union_all(
+        rows.select(F.lit(entity.raw_table).alias("tabla"), *LINEAGE) for entity, rows in zip(ENTITIES, bronze)
+    )
+    wait = hours_between(ARRIVED_AT, INGESTED_AT)
+    day_before = F.lag("fecha_ingesta").over(Window.partitionBy("tabla").orderBy("fecha_ingesta"))
+    return (
+        deliveries.groupBy("tabla", *LINEAGE)
+        .count()
+        .groupBy("tabla", utc_date(INGESTED_AT).alias("fecha_ingesta"))
+        .agg(
+            F.count("*").alias("archivos"),
+            F.sum("count").alias("filas"),
+            F.avg(wait).alias("espera_promedio"),
+            F.max(wait).alias("espera_maxima"),
+        )
+        .withColumn("dias_omitidos", F.datediff("fecha_ingesta", day_before) - 1)
+    )
+
+
+def label_variants(clean: Feeds) -> DataFrame:
+    """Spellings that split a dashboard group, as they differ from the `habitual` one in case, accents or spaces only.
+
+    The habitual spelling is the one with the most Silver rows; ties go to the first in code point order.
+    """
+    labelled = [
+        (clean.customers, ["pais", "ciudad"]),
+        (clean.products, ["categoria", "subcategoria", "proveedor"]),
+        (clean.orders, ["canal_venta"]),
+    ]
+    spellings = (
+        union_all(rows.unpivot([], columns, "columna", "variante") for rows, columns in labelled)
+        .where("variante IS NOT NULL")
+        .groupBy("columna", "variante")
+        .agg(F.count("*").alias("filas"))
+        .withColumn("label", F.expr(folded("variante")))
+        .transform(materialize)
+    )
+    label = ["columna", "label"]
+    commonest = top_per_key(spellings, label, ["filas DESC", "variante"], 1, "place")
+    compared = lookup(spellings, commonest.selectExpr(*label, "variante AS habitual"), label)
+    return compared.where("variante <> habitual").select("columna", "variante", "habitual", "filas")

@@ -1,6 +1,6 @@
 """Who the customers are and how they keep buying."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import ratio, total
@@ -50,7 +50,28 @@ def cohort_retention(star: Star) -> DataFrame:
         .agg(F.count("*").alias("activos"), total("ventas").alias("ventas"))
         .where("meses >= 0")
         .join(sizes, "cohorte")
-        .select("cohorte", "meses", "registrados", "activos", ratio("activos", "registrados").alias("retencion"), "ventas")
+        .withColumn("retencion", ratio("activos", "registrados"))
+        .select("cohorte", "meses", "registrados", "activos", "retencion", "ventas")
+    )
+
+
+def monthly_flows(star: Star) -> DataFrame:
+    """Why the number of buyers changed in each month, up to the last with sales.
+
+    Its buyers are new, retained from the month before, or recovered after a pause; `perdidos` bought in
+    the month before but not in this one. The window sees one row per customer and month.
+    """
+    active = star.sales.select("customer_key", month_start("fecha_pedido").alias("mes")).distinct()
+    pause = month_number("mes") - month_number(F.lag("mes").over(Window.partitionBy("customer_key").orderBy("mes")))
+    kinds = {"activos": "true", "nuevos": "pause IS NULL", "retenidos": "pause = 1", "recuperados": "pause > 1"}
+    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in kinds.items()]
+    months = materialize(active.withColumn("pause", pause).groupBy("mes").agg(*counts))
+    carried_over = months.selectExpr("add_months(mes, 1) AS mes", "activos AS before")
+    return (
+        months.join(carried_over, "mes", "full")
+        .where(F.col("mes") <= months.agg(F.max("mes")).scalar())
+        .fillna(0)
+        .selectExpr("mes", *kinds, "before - retenidos AS perdidos")
     )
 
 

@@ -49,6 +49,8 @@ DATES = _dimension(
     Rule("anio_valido", "anio >= 2020", Severity.WARN),
 )
 
+DIMENSIONS = (CUSTOMERS, PRODUCTS, DATES)
+
 SALES = TableSpec(
     name="fact_ventas",
     table="fact_ventas",
@@ -58,7 +60,7 @@ SALES = TableSpec(
     rules=(
         Rule(
             "llaves_dimensionales_presentes",
-            " AND ".join(f"{dimension.key} IS NOT NULL" for dimension in (CUSTOMERS, PRODUCTS, DATES)),
+            " AND ".join(f"{dimension.key} IS NOT NULL" for dimension in DIMENSIONS),
             Severity.FAIL,
         ),
         Rule("cantidad_fact_positiva", "cantidad > 0", Severity.DROP),
@@ -69,7 +71,7 @@ SALES = TableSpec(
     ),
 )
 
-SPECS = (CUSTOMERS, PRODUCTS, DATES, SALES)
+SPECS = (*DIMENSIONS, SALES)
 
 # The attributes of a date. Names are English, Sunday is day 1 and weeks are ISO weeks.
 CALENDAR = {

@@ -2,11 +2,11 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import TOTAL_TYPE, ratio, total
-from tillhouse.functions.dates import utc_date
+from tillhouse.functions.amounts import TOTAL_TYPE, total
+from tillhouse.functions.dates import hours_between, utc_date
 from tillhouse.model import ARRIVED_AT, SOURCE_FILE
 from tillhouse.operators.dedupe import last_per_key
 from tillhouse.operators.joins import as_of, lookup
@@ -16,7 +16,6 @@ from tillhouse.plans.gold import Star
 from tillhouse.plans.marts import net_sales, order_count
 from tillhouse.sources.scratch import materialize
 
-MICROSECONDS_PER_HOUR = 3_600_000_000
 # The customer attributes whose changes are kept as versions.
 TRACKED = ("ciudad", "pais", "segmento")
 
@@ -108,13 +107,12 @@ def status_transitions(bronze_orders: DataFrame) -> DataFrame:
     states = silver.ORDERS.clean(bronze_orders).where("estado_pedido <> ''").select("order_id", *order).distinct()
     as_delivered = [F.asc_nulls_last(column) for column in order]
     steps = with_previous(states, ["estado_pedido", ARRIVED_AT], "before", as_delivered, ["order_id"])
-    elapsed = (F.unix_micros(ARRIVED_AT) - F.unix_micros(f"before.{ARRIVED_AT}")).cast("decimal(20,0)")
     return (
         steps.where("before.estado_pedido <> estado_pedido")
         .groupBy(F.col("before.estado_pedido").alias("estado_anterior"), F.col("estado_pedido").alias("estado_nuevo"))
         .agg(
             F.count("*").alias("transiciones"),
             order_count(),
-            (ratio(F.sum(elapsed), F.count("*")) / MICROSECONDS_PER_HOUR).alias("horas_promedio"),
+            F.avg(hours_between(f"before.{ARRIVED_AT}", ARRIVED_AT)).alias("horas_promedio"),
         )
     )

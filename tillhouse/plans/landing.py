@@ -10,26 +10,30 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import file_text
 from tillhouse.model import ENTITIES, Entity
-from tillhouse.operators.joins import lookup
-from tillhouse.sources.landing import FILE, earliest_uploads
-from tillhouse.sources.records import csv_fields, has_format, json_fields
+from tillhouse.operators.dedupe import first_per_key
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.sources.landing import FILE, UPLOAD_ORDER, earliest_uploads
+from tillhouse.sources.records import csv_fields, has_format, json_fields, parse_records
 from tillhouse.sources.scratch import materialize
 
 
+def _summaries(uploads: DataFrame) -> DataFrame:
+    """Each upload with a `digest` and its `records` (null if unreadable) in place of the text, so none is shuffled."""
+    text = F.col("contenido")
+    records = F.when(has_format("csv"), F.size(file_text.csv_lines(text)) - 1).when(
+        has_format("json") & file_text.is_json_records(text), F.json_array_length(text)
+    )
+    summary = [records.cast("bigint").alias("records"), F.sha2(text, 256).alias("digest")]
+    return materialize(uploads.select("upload_id", *FILE, "modified_at", *summary))
+
+
 def upload_audit(uploads: DataFrame) -> DataFrame:
     """For each upload whether it was `ingested`, or why not: `overwrite`, `unreadable` or `empty`.
 
     `registros` counts its Bronze rows. `cambiado` tells whether an overwrite differs from the upload
     that was read: such corrections reach the warehouse only through a full refresh.
     """
-    text = F.col("contenido")
-    records = F.when(has_format("csv"), F.size(file_text.csv_lines(text)) - 1).when(
-        has_format("json") & file_text.is_json_records(text), F.json_array_length(text)
-    )
-    # Texts are reduced to a count and a digest where they are read, so none is shuffled.
-    summaries = materialize(
-        uploads.select("upload_id", *FILE, "modified_at", records.alias("records"), F.sha2(text, 256).alias("digest"))
-    )
+    summaries = _summaries(uploads)
     firsts = earliest_uploads(summaries).selectExpr(*FILE, "upload_id AS first_id", "digest AS first_digest")
     outcome = (
         F.when(F.expr("upload_id <> first_id"), "overwrite")
@@ -50,6 +54,46 @@ def upload_audit(uploads: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_files(uploads: DataFrame) -> DataFrame:
+    """Ingested files with the same text as an earlier one, the `original`, and the Bronze rows that they repeat."""
+    content = ["entidad", "digest"]
+    files = earliest_uploads(_summaries(uploads)).where("records > 0")
+    originals = first_per_key(files, content, UPLOAD_ORDER).selectExpr(*content, "file_path AS original")
+    copies = lookup(files, originals, content).where("file_path <> original")
+    return copies.selectExpr(*FILE, "original", "records AS registros")
+
+
+def pending_corrections(uploads: DataFrame) -> DataFrame:
+    """What a full refresh would pick up: per file, the ids that its last upload has `added`, `withdrawn` or `changed`.
+
+    Records are compared as Bronze would store them, with those of the file's first upload. Their
+    order and repeats do not matter, and records without an id are left out.
+    """
+    upload = F.struct(*UPLOAD_ORDER, "digest")
+    rewritten = (
+        _summaries(uploads)
+        .groupBy(*FILE)
+        .agg(F.min(upload).alias("first"), F.max(upload).alias("last"))
+        .where("first.digest <> last.digest")
+        .selectExpr("stack(2, first.upload_id, false, last.upload_id, true) AS (upload_id, is_last)")
+    )
+    versions = materialize(uploads.join(rewritten, "upload_id"))
+
+    def presence(entity: Entity) -> DataFrame:
+        records = parse_records(versions.where(F.col("entidad") == entity.name), entity, [*FILE, "is_last"])
+        seen = [F.expr("any(NOT is_last) AS was_there"), F.expr("any(is_last) AS is_there")]
+        distinct = records.dropna(subset=entity.key).groupBy(*FILE, *entity.fields).agg(*seen)
+        return distinct.selectExpr(*FILE, f"{entity.key} AS clave", "was_there", "is_there")
+
+    change = (
+        F.when(~F.bool_or("was_there"), "added")
+        .when(~F.bool_or("is_there"), "withdrawn")
+        .when(F.expr("any(was_there <> is_there)"), "changed")
+    )
+    ids = union_all(map(presence, ENTITIES)).groupBy(*FILE, "clave").agg(change.alias("cambio"))
+    return ids.dropna(subset="cambio")
+
+
 def _ingested_fields(uploads: DataFrame) -> DataFrame:
     """Every field of every record that Bronze reads."""
     files, keep = earliest_uploads(uploads), [*FILE, "modified_at"]

@@ -2,6 +2,7 @@
 
 import math
 from fractions import Fraction
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sequences import with_running_total
 from tillhouse.plans.gold import Star
-from tillhouse.plans.marts import net_sales, sales_per_product
+from tillhouse.plans.marts import net_sales, sales_per_product, units_sold
 from tillhouse.sources.scratch import materialize
 
 
@@ -58,6 +59,29 @@ def supplier_scorecard(star: Star) -> DataFrame:
     )
 
 
+def reorder_points(
+    star: Star, stock: DataFrame, days: int = 90, lead_days: int = 14, service_level: float = 0.95
+) -> DataFrame:
+    """For each product sold in the fact's last `days`, the stock at which to reorder and whether it is reached.
+
+    `stock` has one row per `product_id` with its `stock_actual`. The reorder point covers the demand
+    until a delivery `lead_days` later with the chance `service_level`, taking days as independent and
+    their sum as normal. Days without sales count as 0, and cancelled orders are no demand.
+    """
+    ordered = star.sales.where("estado_pedido <> 'cancelado'")
+    daily = materialize(ordered.groupBy("product_key", "fecha_pedido").agg(units_sold()))
+    recent = daily.where(F.datediff(daily.agg(F.max("fecha_pedido")).scalar(), "fecha_pedido") < days)
+    mean = F.sum("unidades") / days
+    variance = F.greatest(F.sum(F.pow("unidades", 2)) / days - mean * mean, F.lit(0.0))
+    demand = recent.groupBy("product_key").agg(mean.alias("demanda_diaria"), F.sqrt(variance).alias("desviacion"))
+    safety_stock = NormalDist().inv_cdf(service_level) * math.sqrt(lead_days) * F.col("desviacion")
+    return (
+        demand.withColumn("punto_pedido", lead_days * F.col("demanda_diaria") + safety_stock)
+        .join(stock.selectExpr("product_id AS product_key", "stock_actual"), "product_key", "left")
+        .withColumn("reponer", F.expr("stock_actual <= punto_pedido"))
+    )
+
+
 def _baskets(star: Star) -> tuple[DataFrame, int]:
     """The distinct products of each order as (basket, item), and the number of orders."""
     entries = materialize(star.sales.selectExpr("order_id AS basket", "product_key AS item").distinct())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import model
 from tillhouse.operators.joins import union_all
-from tillhouse.plans import customers, products, sales, sketches
+from tillhouse.plans import customers, products, sales, silver, sketches, snapshots
 from tillhouse.queries.inputs import bronze_feeds, star
 from tillhouse.sources.extract import read_raw
 from tillhouse.sources.scratch import scratch_folder
@@ -41,6 +41,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(star(spark, data_dir))
 
 
+def customer_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's buyers as new, retained or recovered, and the buyers lost since the month before."""
+    return customers.monthly_flows(star(spark, data_dir))
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids grouped into people by the e-mail addresses that they shared."""
     return customers.identity_groups(read_raw(spark, data_dir, model.CUSTOMERS))
@@ -61,6 +66,12 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.supplier_scorecard(star(spark, data_dir))
 
 
+def product_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock at which each recently sold product should be reordered, against its last reported stock."""
+    stock = silver.PRODUCTS.last_arrivals(snapshots.stock_reports(read_raw(spark, data_dir, model.PRODUCTS)))
+    return products.reorder_points(star(spark, data_dir), stock)
+
+
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share three orders or more, with confidence and lift."""
     return products.basket_pairs(star(spark, data_dir))

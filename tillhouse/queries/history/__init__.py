@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import model
 from tillhouse.jobs.fact_maintenance import IncrementalFact, MonthlyFact, with_late_part
-from tillhouse.plans import history, silver
+from tillhouse.plans import history, silver, snapshots
 from tillhouse.plans.marts import net_sales, order_count
 from tillhouse.queries import inputs
 from tillhouse.session import concurrently
@@ -61,6 +61,17 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transitions(read_raw(spark, data_dir, model.ORDERS))
 
 
+def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each order was received, got its lines and was completed or cancelled."""
+    lines = inputs.silver_rows(spark, data_dir, silver.LINES)
+    return snapshots.order_lifecycle(read_raw(spark, data_dir, model.ORDERS), lines)
+
+
+def stock_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's stock and its list value at the end of every month, by the latest deliveries then."""
+    return snapshots.monthly_stock(read_raw(spark, data_dir, model.PRODUCTS))
+
+
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a merge adds to the initially loaded fact, each with the part of it that came late."""
     folder = scratch_folder(spark)
@@ -78,7 +89,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         known = [table.rows.read(before=number + 1) for table in parents]
         arrived = silver.Feeds(*known, lines.rows.read_update(number))
         fact.merge(arrived, number)
-    return with_late_part(fact.added_in(2), arrived, INITIAL_LOAD_UNTIL).select(
+    return with_late_part(fact.rows.read_update(2), arrived, INITIAL_LOAD_UNTIL).select(
         "sales_key", "order_id", "customer_key", "product_key", "date_key", "monto_total", "causa"
     )
 

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.gold import GoldLayer
+from tillhouse.jobs.gold import RebuiltGold
 from tillhouse.model import ENTITIES, Entity
 from tillhouse.plans import gold, silver
 from tillhouse.plans.silver import Feeds, SilverSpec
@@ -53,9 +53,9 @@ def stored_silver(spark: SparkSession, data_dir: str, specs: Sequence[SilverSpec
     return tables
 
 
-def stored_gold(spark: SparkSession, clean: Feeds) -> GoldLayer:
+def stored_gold(spark: SparkSession, clean: Feeds) -> RebuiltGold:
     """Build a new Gold layer from Silver's rows."""
-    layer = GoldLayer(spark, scratch_folder(spark))
+    layer = RebuiltGold(spark, scratch_folder(spark))
     layer.refresh(clean)
     return layer
 

@@ -41,3 +41,13 @@ def landing_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrongly typed numbers and values of unknown fields, stored in a side table."""
     rescued = SnapshotTable(spark, scratch_folder(spark))
     return rescued.write(landing.rescued_values(read_uploads(spark, data_dir))).read()
+
+
+def landing_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were sent again under a new name, and so reached Bronze twice."""
+    return landing.duplicate_files(read_uploads(spark, data_dir))
+
+
+def landing_pending_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that overwritten files add, withdraw or change, which only a full refresh picks up."""
+    return landing.pending_corrections(read_uploads(spark, data_dir))

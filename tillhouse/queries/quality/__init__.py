@@ -108,3 +108,13 @@ def audit_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All Silver headers reconciled with all Silver lines."""
     orders, lines = (inputs.silver_rows(spark, data_dir, spec) for spec in (silver.ORDERS, silver.LINES))
     return audits.order_totals(orders, lines)
+
+
+def audit_ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's update ingested, how long its files had waited and how many days were missed before it."""
+    return audits.ingestion_lag(inputs.bronze_feeds(spark, data_dir))
+
+
+def audit_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of countries, cities, categories, suppliers and channels, each with the usual one."""
+    return audits.label_variants(inputs.silver_feeds(spark, data_dir))

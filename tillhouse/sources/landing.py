@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.file_text import typed
 from tillhouse.model import ARRIVED_AT, ENTITIES, INGESTED_AT, LINEAGE, SOURCE_FILE, Entity, ddl
 from tillhouse.operators.dedupe import first_per_key, last_per_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.sources import filesystem
 from tillhouse.sources.records import parse_records
 from tillhouse.sources.tables import AppendTable
@@ -56,6 +56,21 @@ class LandingFolder:
         files = self._reader(max_bytes_per_batch).text(self._folder(entity), wholetext=True)
         return self._with_lineage(files, entity).withColumnRenamed("value", "contenido")
 
+    def read_files(self) -> DataFrame:
+        """The non-empty files now in the folder, laid out as an upload log for `tillhouse.plans.landing`."""
+
+        def files_of(entity: Entity) -> DataFrame:
+            texts = self.spark.read.text(self._folder(entity), wholetext=True, recursiveFileLookup=True)
+            return self._with_lineage(texts, entity).withColumn("entidad", F.lit(entity.name))
+
+        return union_all(map(files_of, ENTITIES)).selectExpr(
+            f"xxhash64(entidad, {SOURCE_FILE}) AS upload_id",
+            "entidad",
+            f"{SOURCE_FILE} AS file_path",
+            f"{ARRIVED_AT} AS modified_at",
+            "value AS contenido",
+        )
+
     def deliver(self, uploads: DataFrame, entities: Sequence[Entity] = ENTITIES) -> None:
         """Write uploads (entidad, file_path, modified_at, contenido), at most one per file, as files.
 
