@@ -1,7 +1,9 @@
 """Compare results as bags of rows: by column names and types, exactly but for rounding in doubles."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -54,3 +56,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} instead of {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+
+
+def tuples(rows: DataFrame, *expressions: str) -> list[tuple]:
+    """Rows, or SQL expressions on them, as ascending tuples with nulls first."""
+    selected = rows.selectExpr(*expressions) if expressions else rows
+    return sorted(map(tuple, selected.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; once the rows have been collected, with what adaptive execution made of it."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()

@@ -1,26 +1,60 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests import made_up
+from tillhouse.queries.registry import all_queries
 from tillhouse.session import build_session
 
+QUERIES_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Not UTC, and with daylight saving, to show that no result depends on the time zone.
+        "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("local[*]", settings)
+    # Each task may fail once, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+def data_sets(tmp_path_factory) -> dict[str, str]:
+    """Data folders by name: those under TEST_DATA_DIR, and two that are made up for the tests."""
+    folder = tmp_path_factory.mktemp("data")
+    made_up.write_awkward_data(folder / "awkward")
+    made_up.write_empty_data(folder / "empty")
+    given = {name: f"{os.environ['TEST_DATA_DIR']}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
+    return given | {name: str(folder / name) for name in ("awkward", "empty")}
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_sets):
+    """A function from the names of a query and a data set to the result, as an Arrow table.
+
+    Small queries leave most cores idle, so those that the module's selected tests name in their
+    parameters `query` and `data_set` are started ahead of them.
+    """
+    queries, started = all_queries(), {}
+
+    def start(query: str, data_set: str):
+        if (query, data_set) not in started:
+            started[query, data_set] = pool.submit(lambda: queries[query](spark, data_sets[data_set]).toArrow())
+        return started[query, data_set]
+
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        for test in request.session.items:
+            if test.module is request.module and {"query", "data_set"} <= set(test.fixturenames):
+                start(test.callspec.params["query"], test.callspec.params["data_set"])
+        yield lambda query, data_set: start(query, data_set).result()
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
@@ -30,12 +64,15 @@ def settings(spark):
 
     def change(values: dict[str, str]) -> None:
         for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

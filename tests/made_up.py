@@ -13,7 +13,7 @@ from tillhouse.model import ENTITIES, LINEAGE, Entity
 from tillhouse.sources.extract import UPLOADS_SCHEMA
 from tillhouse.sources.scratch import literal_rows
 
-ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {"bigint": "int64", "double": "float64", "string": "string", "timestamp": pa.timestamp("us", "UTC")}
 UPLOAD_COLUMNS = dict(column.split() for column in UPLOADS_SCHEMA.split(", "))
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -23,7 +23,7 @@ DAYS = [f"{START + timedelta(days):%Y-%m-%d}" for days in (*range(-60, 360, 7),
 BAD_DAYS = ["", "2024-02-30", "2024-1-5", "05/01/2024", "2024-01-05 10:00", " 2024-01-05", "2024-01-05\n", "1970-01-01"]
 BAD_NUMBERS = [0.0, -0.0, -3.5, 0.004, 1.005, 2.675, 9e15, 1e16, 1e300, float("nan"), float("inf")]
 BAD_COUNTS = [0, -2, 2**31 - 1, 2**31, -(2**40)]
-BAD_TEXTS = ["", "  ", "\tlima", " Lima", "o'neil-smith", "dos  espacios", 'con, "coma"', "ñ" * 3000, "🛒 carro"]
+BAD_TEXTS = ["", "  ", "\tlima", "\u00a0Lima", "o'neil-smith", "dos  espacios", 'con, "coma"', "ñ" * 3000, "🛒 carro"]
 
 # For each field, its ordinary values and its awkward ones.
 VALUES = {
@@ -31,11 +31,11 @@ VALUES = {
     "apellido": (["de la cruz", "ÁVILA"], BAD_TEXTS),
     "email": ([f" User{number}@Example.com" for number in range(150)], ["", "a@b", "a@bcom", "a@example.com\n"]),
     "ciudad": (["lima", "LIMA ", "Córdoba", "cordoba"], BAD_TEXTS),
-    "pais": (["Perú", "perú", "chile"], ["", " ", "Chile\t"]),
+    "pais": (["Perú", "peru\u0301", "chile"], ["", " ", "Chile\t"]),
     "fecha_registro": (DAYS, BAD_DAYS),
     "segmento": (["Retail", "Premium", " Premium "], ["retail", "VIP", ""]),
     "nombre_producto": (["Silla", " Mesa, roble "], BAD_TEXTS),
-    "categoria": (["hogar", "HOGAR ", "tecnología", "Tecnologia"], ["", "hogar "]),
+    "categoria": (["hogar", "HOGAR ", "tecnología", "Tecnologia"], ["", "hogar\u00a0"]),
     "subcategoria": (["oficina", "cocina", "otros"], [""]),
     "precio_unitario": ([10.0, 11.0, 9.0, 12.5, 19.99], BAD_NUMBERS),
     "proveedor": (["Norte", "norte", " Sur"], [""]),
@@ -59,6 +59,14 @@ def bronze_rows(spark: SparkSession, entity: Entity, *deliveries: tuple) -> Data
     return literal_rows(spark, rows, entity.raw_schema)
 
 
+def land(landing: str, entity: Entity, name: str, text: str) -> Path:
+    """Drop a file into an entity's landing folder."""
+    file = Path(landing, entity.name, name)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(text.encode())
+    return file
+
+
 def write_table(folder: Path, name: str, columns: dict[str, str], rows: list[dict]) -> None:
     """Store rows as a folder of three Parquet files."""
     schema = pa.schema({column: ARROW_TYPES[data_type] for column, data_type in columns.items()})

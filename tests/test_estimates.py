@@ -4,15 +4,22 @@ from datetime import timedelta
 
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 
 from tests.compare import connect, sql_result
 from tillhouse.model import ENTITIES
-from tillhouse.queries import analytics
 
+pytestmark = pytest.mark.parametrize("data_set", ["sf0.001", "sf0.1", "awkward"])
 
-@pytest.fixture(params=["sf0.001", "sf0.1"])
-def data_dir(request, data_root):
-    return f"{data_root}/{request.param}"
+
+@pytest.fixture
+def data_dir(data_sets, data_set):
+    return data_sets[data_set]
+
+
+@pytest.fixture
+def result(result_of, query, data_set) -> list[Row]:
+    return [Row(**row) for row in result_of(query, data_set).to_pylist()]
 
 
 def assert_counts_are_close(pairs: list[tuple[int, int]]) -> None:
@@ -21,11 +28,11 @@ def assert_counts_are_close(pairs: list[tuple[int, int]]) -> None:
     assert all(abs(estimate - true) <= max(0.15 * true, 5) for estimate, true in pairs)
 
 
-def test_rolling_buyers(spark, data_dir):
+@pytest.mark.parametrize("query", ["approx_rolling_buyers"])
+def test_rolling_buyers(result, data_dir):
     daily = "SELECT fecha_pedido, canal_venta, sum(monto_total), list(DISTINCT customer_key) FROM result GROUP BY ALL"
     rows = [tuple(row.values()) for row in sql_result(data_dir, "fact_ventas", daily).to_pylist()]
     days = {(day, channel): (sales, buyers) for day, channel, sales, buyers in rows}
-    result = analytics.approx_rolling_buyers(spark, data_dir).collect()
     assert len(result) == len(days) and {(row.fecha, row.canal_venta) for row in result} == set(days)
     pairs = []
     for row in result:
@@ -35,14 +42,14 @@ def test_rolling_buyers(spark, data_dir):
     assert_counts_are_close(pairs)
 
 
-def test_ticket_percentiles(spark, data_dir):
+@pytest.mark.parametrize("query", ["approx_ticket_percentiles"])
+def test_ticket_percentiles(result, data_dir):
     per_group = """
         SELECT canal_venta, segmento, list(ticket) AS tickets
         FROM (SELECT order_id, canal_venta, segmento, sum(monto_total) AS ticket FROM result GROUP BY ALL)
         GROUP BY ALL
     """
     groups = sql_result(data_dir, "sales_wide_export", per_group).to_pylist()
-    result = analytics.approx_ticket_percentiles(spark, data_dir).collect()
     estimates = {(row.canal_venta, row.segmento): row for row in result}
     assert len(result) == len(groups)
     for group in groups:
@@ -55,15 +62,17 @@ def test_ticket_percentiles(spark, data_dir):
             assert sum(ticket <= estimate for ticket in tickets) >= (quantile - 0.002) * len(tickets) - 1
 
 
-def test_hot_products(spark, data_dir):
+@pytest.mark.parametrize("query", ["approx_hot_products"])
+def test_hot_products(result, data_dir):
     counts = pd.read_parquet(f"{data_dir}/detalle_pedidos_raw.parquet").product_id.value_counts()
     expected = {(product, lines, counts.sum()) for product, lines in counts[counts * 100 >= counts.sum()].items()}
     assert expected
-    assert sorted(analytics.approx_hot_products(spark, data_dir).collect()) == sorted(expected)
+    assert sorted(result) == sorted(expected)
 
 
-def test_column_profile(spark, data_dir):
-    profile = {(row.tabla, row.columna): row for row in analytics.approx_column_profile(spark, data_dir).collect()}
+@pytest.mark.parametrize("query", ["approx_column_profile"])
+def test_column_profile(result, data_dir):
+    profile = {(row.tabla, row.columna): row for row in result}
     assert len(profile) == 27
     pairs = []
     with connect(data_dir) as connection:
@@ -72,7 +81,7 @@ def test_column_profile(spark, data_dir):
                 text = f"count(*) FILTER (trim({field}, ' ') = ''), max(length({field}))"
                 exact = f"count(*), count(*) - count({field}), {text if data_type == 'string' else 'NULL, NULL'}"
                 statement = f"SELECT {exact}, count(DISTINCT {field}) FROM {entity.raw_table}"
-                *expected, distinct = connection.sql(statement).fetchone()
+                [(*expected, distinct)] = connection.sql(statement).fetchall()
                 row = profile[entity.raw_table, field]
                 assert [row.filas, row.nulos, row.vacios, row.longitud_max] == expected
                 pairs.append((row.distintos, distinct))
