@@ -11,19 +11,24 @@ from tillhouse.functions.cleaning import ISO_DATE
 
 # Number notations accepted in CSV fields.
 INTEGER = r"\A[+-]?[0-9]+\z"
-NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+NUMBER = r"\A[+-]?(?>[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # A CSV field (RFC 4180) with the comma that ends it.
-CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
-
-# JSON tokens (RFC 8259). Possessive quantifiers keep matching linear in time and flat in stack.
-SPACE = r"[ \t\r\n]*+"
-JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-JSON_MEMBER = rf"({JSON_STRING}){SPACE}:{SPACE}({JSON_STRING}|{JSON_NUMBER}|true|false|null){SPACE}"
-JSON_OBJECT = rf"\{{{SPACE}(?:{JSON_MEMBER}(?:,{SPACE}{JSON_MEMBER})*+)?+\}}{SPACE}"
+CSV_FIELD = r'("(?:[^"]+|"")*+"|[^,]*),'
+
+# JSON tokens (RFC 8259). Groups repeat possessively, which keeps matching linear in time and flat in stack.
+SPACE = r"[ \t\r\n]*"
+JSON_STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?+(?:[eE][+-]?[0-9]+)?+"
+JSON_SCALAR = rf"(?>{JSON_STRING}|{JSON_NUMBER}|true|false|null)"
+JSON_MEMBER = rf"(?>{JSON_STRING}{SPACE}:{SPACE}{JSON_SCALAR}{SPACE})"
+JSON_OBJECT = rf"(?>\{{{SPACE}(?:{JSON_MEMBER}(?:,{SPACE}{JSON_MEMBER})*+)?+\}}{SPACE})"
 JSON_RECORDS = rf"\A{SPACE}\[{SPACE}(?:{JSON_OBJECT}(?:,{SPACE}{JSON_OBJECT})*+)?+\]{SPACE}\z"
 
+# A key or value of JSON that is known to be valid, and the punctuation between two of them.
+VALID_TOKEN = r'(?>"[^"\\]*(?:\\.[^"\\]*)*+"|[-+.0-9a-zE]+)'
+PUNCTUATION = r"[ \t\r\n:,{}\[\]]*"
+
 
 def typed(text: Column, data_type: str) -> Column:
     """Text as a bigint, double, date or string; null if it is not written as one (`12,50`, `N/D`)."""
@@ -59,9 +64,15 @@ def is_json_records(text: Column) -> Column:
     return text.rlike(JSON_RECORDS)
 
 
-def json_members(text: Column) -> Column:
-    """All (key, token) pairs, as written, of a text that passes `is_json_records`."""
-    keys, tokens = (F.regexp_extract_all(text, F.lit(JSON_MEMBER), group) for group in (1, 2))
+def json_pieces(text: Column, members: int) -> Column:
+    """A text that passes `is_json_records`, cut after every so many members."""
+    return F.regexp_extract_all(text, F.lit(rf"(?:{VALID_TOKEN}{PUNCTUATION}){{2,{2 * members}}}+"), 0)
+
+
+def json_members(piece: Column) -> Column:
+    """All (key, token) pairs, as written, in one of `json_pieces`."""
+    member = F.lit(f"({VALID_TOKEN}){PUNCTUATION}({VALID_TOKEN}){PUNCTUATION}")
+    keys, tokens = (F.regexp_extract_all(piece, member, group) for group in (1, 2))
     return F.arrays_zip(keys.alias("key"), tokens.alias("token"))
 
 

@@ -34,7 +34,8 @@ def upload_audit(uploads: DataFrame) -> DataFrame:
     that was read: such corrections reach the warehouse only through a full refresh.
     """
     summaries = _summaries(uploads)
-    firsts = earliest_uploads(summaries).selectExpr(*FILE, "upload_id AS first_id", "digest AS first_digest")
+    ingested = first_per_key(summaries, FILE, UPLOAD_ORDER)
+    firsts = ingested.selectExpr(*FILE, "upload_id AS first_id", "digest AS first_digest")
     outcome = (
         F.when(F.expr("upload_id <> first_id"), "overwrite")
         .when(F.isnull("records"), "unreadable")
@@ -57,7 +58,7 @@ def upload_audit(uploads: DataFrame) -> DataFrame:
 def duplicate_files(uploads: DataFrame) -> DataFrame:
     """Ingested files with the same text as an earlier one, the `original`, and the Bronze rows that they repeat."""
     content = ["entidad", "digest"]
-    files = earliest_uploads(_summaries(uploads)).where("records > 0")
+    files = first_per_key(_summaries(uploads), FILE, UPLOAD_ORDER).where("records > 0")
     originals = first_per_key(files, content, UPLOAD_ORDER).selectExpr(*content, "file_path AS original")
     copies = lookup(files, originals, content).where("file_path <> original")
     return copies.selectExpr(*FILE, "original", "records AS registros")

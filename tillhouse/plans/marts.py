@@ -136,11 +136,13 @@ def inventory(star: Star) -> DataFrame:
 
     Both ratios are null unless the product has stock and has sold.
     """
-    selling_days = star.sales.agg(F.count_distinct("fecha_pedido")).scalar()
+    products_and_days = star.sales.groupingSets([["product_key"], ["fecha_pedido"]], "product_key", "fecha_pedido")
+    sold = materialize(products_and_days.agg(units_sold(), net_sales()))
+    selling_days = sold.agg(F.count("fecha_pedido")).scalar()
     moving = F.expr("stock_actual > 0 AND unidades > 0")
     return (
         star.products.select("product_key", "categoria", "stock_actual")
-        .join(sales_per_product(star).select("product_key", "unidades", "ventas"), "product_key", "left")
+        .join(sold.drop("fecha_pedido"), "product_key", "left")
         .fillna(0, ["unidades", "ventas"])
         .withColumn("rotacion", F.when(moving, ratio("unidades", "stock_actual")))
         .withColumn("cobertura_dias", F.when(moving, ratio("stock_actual", ratio("unidades", selling_days))))

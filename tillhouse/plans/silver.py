@@ -71,8 +71,8 @@ class SilverSpec(TableSpec):
         return first_per_key(self.clean(bronze), [self.key], self.arrival_order)
 
     def rows(self, bronze: DataFrame) -> DataFrame:
-        """The table that results from all of Bronze, however that is divided into updates by time."""
-        return self.kept(self.first_arrivals(bronze))
+        """The table that results from all Bronze rows with an id, however they are divided into updates by time."""
+        return self.kept(self.first_arrivals(bronze.where(f"{self.key} IS NOT NULL")))
 
     def valid_deliveries(self, bronze: DataFrame) -> DataFrame:
         """Every cleaned delivery that passes the drop rules, later versions included."""

@@ -74,7 +74,8 @@ def hot_products(bronze_lines: DataFrame, min_percent: float = 1.0) -> DataFrame
     candidates = ids.freqItems(["product_id"], min_percent / 200).first()[0]
     candidate = F.when(F.col("product_id").isin(candidates), F.col("product_id")).alias("product_id")
     counts = ids.groupBy(candidate).agg(F.count("*").alias("lineas"))
-    totalled = counts.withColumn("lineas_totales", counts.agg(tally("lineas")).scalar())
+    gathered = counts.agg(F.collect_list(F.struct("*")).alias("counts"), tally("lineas").alias("lineas_totales"))
+    totalled = gathered.select(F.inline("counts"), "lineas_totales")
     return totalled.where(f"product_id IS NOT NULL AND 100 * lineas >= {min_percent} * lineas_totales")
 
 

@@ -1,7 +1,7 @@
 """The landing folder: one sub-folder per entity, into which CSV and JSON files are dropped."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -20,14 +20,20 @@ FILE = ("entidad", "file_path")
 UPLOAD_ORDER = ("modified_at", "upload_id")
 
 
+def _one_per_file(uploads: DataFrame, choose: Callable[..., DataFrame]) -> DataFrame:
+    """The choice is made without the texts, so that they are not sorted for it."""
+    chosen = choose(uploads.select(*FILE, *UPLOAD_ORDER), FILE, UPLOAD_ORDER)
+    return uploads.join(chosen, "upload_id", "left_semi")
+
+
 def earliest_uploads(uploads: DataFrame) -> DataFrame:
     """Each file as it was first uploaded: what incremental ingestion reads."""
-    return first_per_key(uploads, FILE, UPLOAD_ORDER)
+    return _one_per_file(uploads, first_per_key)
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """Each file as it was last uploaded: what a full refresh reads."""
-    return last_per_key(uploads, FILE, UPLOAD_ORDER)
+    return _one_per_file(uploads, last_per_key)
 
 
 class LandingFolder:

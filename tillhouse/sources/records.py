@@ -8,20 +8,32 @@ from pyspark.sql import functions as F
 from tillhouse.functions import file_text
 from tillhouse.model import ENTITIES, Entity, ddl
 
+# Files are cut into pieces of this many CSV lines or JSON members, so that many tasks share a large one.
+PIECE_SIZE = 1000
+
 
 def has_format(file_format: str) -> Column:
     """Whether the entity named in the column `entidad` is delivered as `csv` or as `json`."""
     return F.col("entidad").isin([entity.name for entity in ENTITIES if entity.file_format == file_format])
 
 
+def _spread(pieces: DataFrame) -> DataFrame:
+    """Deal the pieces out evenly. They take far more work than their size suggests, so the number of tasks is fixed."""
+    return pieces.repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _csv_rows(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per CSV line: `header` (the field names), `line_number` (0 for the header) and `tokens`."""
     lines = files.select(*keep, file_text.csv_lines(F.col("contenido")).alias("lines"))
     header = F.transform(file_text.csv_tokens(F.get("lines", 0)), file_text.csv_value)
+    starts = F.sequence(F.lit(0), F.size("lines"), F.lit(PIECE_SIZE))
+    pieces = F.transform(starts, lambda start: F.struct(start, F.slice("lines", start + 1, PIECE_SIZE)))
     return (
         lines.withColumn("header", header)
-        .select(*keep, "header", F.posexplode("lines").alias("line_number", "line"))
-        .select(*keep, "header", "line_number", file_text.csv_tokens(F.col("line")).alias("tokens"))
+        .select(*keep, "header", F.inline(pieces).alias("start", "piece"))
+        .transform(_spread)
+        .select(*keep, "header", "start", F.posexplode("piece").alias("offset", "line"))
+        .withColumns({"line_number": F.expr("start + offset"), "tokens": file_text.csv_tokens(F.col("line"))})
     )
 
 
@@ -80,7 +92,9 @@ def json_fields(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     Members have no position. `literal` keeps the quotes of a string, as "12" is no number in JSON.
     """
     text = F.col("contenido")
-    members = files.where(file_text.is_json_records(text)).select(*keep, F.inline(file_text.json_members(text)))
+    readable = files.where(file_text.is_json_records(text))
+    pieces = _spread(readable.select(*keep, F.explode(file_text.json_pieces(text, PIECE_SIZE)).alias("piece")))
+    members = pieces.select(*keep, F.inline(file_text.json_members(F.col("piece"))))
     return members.select(
         *keep,
         file_text.json_value(F.col("key")).alias("campo"),
