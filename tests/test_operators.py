@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import plan_of, tuples
 from tests.made_up import at
-from tillhouse.operators import dedupe, graphs, itemsets, joins, sequences
+from tillhouse.operators import dedupe, fanout, graphs, itemsets, joins, sequences
 from tillhouse.sources.scratch import literal_rows, materialize
 
 
@@ -38,14 +38,14 @@ def test_rows_per_key_are_limited_before_the_shuffle(spark, count):
 
 @pytest.mark.parametrize("per_pass", [12, 1000])
 def test_spaced_rows(spark, chance, per_pass):
-    deliveries = {(hot_key(chance) or 0, chance.randrange(60)) for _ in range(150)}
+    deliveries = [(hot_key(chance) or 0, chance.randrange(60)) for _ in range(150)] + [(99, 0), (99, 5)]
     expected, last_kept = [], {}
     for key, hour in sorted(deliveries):
         if hour > last_kept.get(key, -99) + 5:
             last_kept[key] = hour
             expected.append((key, hour))
     rows = literal_rows(spark, [(key, hour, at(hour)) for key, hour in deliveries], "k int, hour int, at timestamp")
-    assert tuples(dedupe.spaced_rows(rows, "k", "at", timedelta(hours=5), per_pass), "k", "hour") == expected
+    assert tuples(dedupe.spaced_rows(rows, "k", ["at"], timedelta(hours=5), per_pass), "k", "hour") == expected
 
 
 @pytest.mark.parametrize("key_type", ["bigint", "string"])
@@ -84,6 +84,11 @@ def test_a_batch_is_broadcast_only_up_to_the_bound(spark, like_a_cluster, monkey
     assert "Broadcast" not in plan_of(by_range) and "GreaterThanOrEqual(id,10)" in plan_of(by_range)
 
 
+def test_numbered_copies_continue_across_blocks(spark):
+    copies = fanout.numbered_copies(spark.range(9), "id + 1", "number", block=4)
+    assert tuples(copies) == [(row, number) for row in range(9) for number in range(1, row + 2)]
+
+
 def test_as_of_takes_the_last_version_up_to_the_day_even_if_null(spark):
     day = [date(2024, 1, number) for number in range(1, 6)]
     days = literal_rows(spark, [(1, each) for each in day] + [(2, day[4])], "k int, day date")

@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import plan_of
 from tillhouse.plans import marts
+from tillhouse.plans.totals import StoredTotals, Totals
 from tillhouse.queries import inputs
 
 DATASETS = {name: dataset for page in marts.PAGES.values() for name, dataset in page.items()}
@@ -32,6 +33,12 @@ def test_the_fact_never_broadcasts_lines_or_headers(spark, data_sets):
 @pytest.mark.parametrize("name", DATASETS)
 def test_a_dashboard_dataset_reads_few_columns_and_stays_in_the_jvm(stored_star, like_a_cluster, settings, name):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = plan_of(DATASETS[name](stored_star))
+    plan = plan_of(DATASETS[name](Totals(stored_star)))
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan)
     assert max(columns.count(":") for columns in re.findall("ReadSchema: struct<(.*)>", plan)) <= 5
+
+
+def test_with_stored_totals_only_one_dataset_reads_the_fact_again(stored_star):
+    totals, fact_files = StoredTotals(stored_star), set(stored_star.sales.inputFiles())
+    readers = [name for name, dataset in DATASETS.items() if fact_files & set(dataset(totals).inputFiles())]
+    assert readers == ["mart_discount_impact"]

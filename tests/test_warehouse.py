@@ -15,6 +15,7 @@ from tillhouse.jobs.warehouse import Warehouse, WarehouseConfig, run_job
 from tillhouse.model import CUSTOMERS, LINES, ORDERS, PRODUCTS, Entity
 from tillhouse.operators.expectations import RuleViolation
 from tillhouse.plans import marts
+from tillhouse.plans.totals import Totals
 from tillhouse.sources.filesystem import AlreadyRunning, exclusive_run
 
 
@@ -57,7 +58,8 @@ def test_the_job_fills_every_layer_and_a_second_run_changes_nothing(spark, confi
     broken = "descuento_fact_en_rango,monto_total_no_negativo"
     assert tuples(warehouse.gold.fact.quarantine.read(), "sales_key", "reglas") == [(3, broken)]
     assert tuples(warehouse.dashboard.read()["mart_kpis"]) == [(18, 1, 2, 18.0, 1, 1)]
-    assert tuples(marts.kpis(warehouse.gold.read().only_states(["cancelado"]))) == [(0, 0, 0, None, 0, 0)]
+    cancelled = Totals(warehouse.gold.read().only_states(["cancelado"]))
+    assert tuples(marts.kpis(cancelled)) == [(0, 0, 0, None, 0, 0)]
 
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
     run_job(spark, config)

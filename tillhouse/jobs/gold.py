@@ -10,6 +10,7 @@ from tillhouse.jobs.fact_maintenance import IncrementalFact
 from tillhouse.plans import gold, marts
 from tillhouse.plans.gold import Star
 from tillhouse.plans.silver import Feeds
+from tillhouse.plans.totals import StoredTotals
 from tillhouse.session import concurrently
 from tillhouse.sources.checked import CheckedTable
 from tillhouse.sources.tables import SnapshotTable
@@ -94,13 +95,16 @@ class Dashboard:
         self.tables = {name: SnapshotTable(spark, f"{folder}/{page}/{name}") for name, page in self.pages.items()}
 
     def refresh(self, star: Star, update: int | None = None) -> None:
-        """Replace all datasets from one state of the stored star."""
+        """Replace all datasets from one state of the stored star. Those that already have `update` are skipped."""
+        stale = [name for name, table in self.tables.items() if update is None or not table.has(update)]
+        if not stale:
+            return
+        totals = StoredTotals(star)
 
         def replace(name: str) -> None:
-            if update is None or not self.tables[name].has(update):
-                self.tables[name].write(marts.PAGES[self.pages[name]][name](star), update)
+            self.tables[name].write(marts.PAGES[self.pages[name]][name](totals), update)
 
-        concurrently(self.spark, replace, self.tables)
+        concurrently(self.spark, replace, stale)
 
     def read(self) -> dict[str, DataFrame]:
         return {name: table.read() for name, table in self.tables.items()}

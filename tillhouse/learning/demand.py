@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import ratio, tally
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.gold import Star
-from tillhouse.plans.marts import units_sold
+from tillhouse.plans.totals import units_sold
 from tillhouse.sources.scratch import materialize
 
 # Both spans are whole weeks, so that every weekday counts equally.

@@ -1,4 +1,8 @@
-"""Products to suggest, from their popularity and each customer's taste for their category."""
+"""Products to suggest: those that customers with the same favourite category have bought most.
+
+Customers who share a favourite form an audience. What an audience likes is learned product by product,
+because some products sell to everyone alike and others mainly to the fans of their category.
+"""
 
 from datetime import date
 
@@ -6,58 +10,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import top_per_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.fanout import numbered_copies
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.sequences import with_position
 from tillhouse.plans.gold import Star
-from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 
-# A customer's taste starts from this many purchases, spread over the categories like everyone's.
-PRIOR_PURCHASES = 8
-FAVOURITE_CATEGORIES = 2
+# An audience starts from this many purchases, spread over the products like everyone's.
+PRIOR_PURCHASES = 2000
+PURCHASE = ("customer_key", "product_key")
+
 
+def _chart(products: DataFrame, *within: str) -> DataFrame:
+    return materialize(with_position(products, "place", [F.desc("score"), F.asc("product_key")], within))
 
-def _charts(bought: DataFrame) -> DataFrame:
-    """Each product's buyers, and its place by them among all products and within its category."""
-    products = bought.groupBy("product_key", "categoria").agg(F.count("*").alias("buyers"))
-    by_buyers = [F.desc("buyers"), F.asc("product_key")]
-    placed = with_position(products, "place", by_buyers)
-    return materialize(with_position(placed, "category_place", by_buyers, ["categoria"]))
 
+def _tastes(purchases: DataFrame) -> DataFrame:
+    """Each customer's products `owned`, `favourite` category, `runner_up`, and the `lead` of the one over the other."""
+    sums = [F.sum("weight").alias("weight"), F.count("*").alias("owned")]
+    categories = materialize(purchases.groupBy("customer_key", "categoria").agg(*sums))
+    best_two = top_per_key(categories, ["customer_key"], ["weight DESC", "categoria"], 2, "place")
+    preferences = best_two.groupBy("customer_key").agg(
+        F.min_by("categoria", "place").alias("favourite"),
+        F.max_by("categoria", "place").alias("runner_up"),
+        F.expr("sum(if(place = 1, weight, -weight))").alias("lead"),
+    )
+    return preferences.join(categories.groupBy("customer_key").agg(F.sum("owned").alias("owned")), "customer_key")
 
-def _tastes(bought: DataFrame) -> DataFrame:
-    """A customer's products `owned` in a category, and that number relative to the category's share of all."""
-    owned = bought.groupBy("customer_key", "categoria").agg(F.count("*").alias("owned"))
-    shares = bought.groupBy("categoria").agg((F.count("*") / bought.count()).alias("share"))
-    return materialize(lookup(owned, shares, "categoria", null_safe=True).withColumn("taste", F.expr("owned / share")))
+
+def _audience_scores(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Each product's prior score plus its buyers, per audience that has bought it.
+
+    A purchase counts for the audience that its buyer would be in without it. Otherwise every product
+    would seem to be a favourite with the fans of its own category.
+    """
+    audience = F.expr("if(categoria <=> favourite AND weight > lead, runner_up, favourite) AS audience")
+    informative = lookup(purchases, tastes.where("owned > 1"), "customer_key")
+    return informative.groupBy(audience, "product_key").agg((F.max("score") + F.count("*")).alias("score"))
 
 
 def recommend_products(star: Star, cut: date, count: int = 10) -> DataFrame:
     """For each customer who bought before `cut`, the `count` best products sold by then that they have not bought.
 
-    A product's score is its buyers, times how much more than everyone the customer buys from its
-    category (a Dirichlet-smoothed share). Customers are not scored against the whole catalogue: one who
-    owns n products is shown the top n + `count` of the overall chart, which must hold enough new
-    ones if they exist, and likewise of the charts of their favourite categories.
+    Customers are not scored against the whole catalogue, yet the choice is exact. A product that an
+    audience has not bought keeps its prior score, so for a customer who owns n products, the best new
+    ones are among the first n + `count` of the audience's chart and of the overall chart.
     """
-    purchases = star.sales.where(f"fecha_pedido < DATE '{cut}'").select("customer_key", "product_key").distinct()
-    bought = materialize(star.with_product(purchases, ["categoria"]))
-    charts, tastes = concurrently(bought.sparkSession, lambda learn: learn(bought), [_charts, _tastes])
-    customers = tastes.groupBy("customer_key").agg(F.sum("owned").alias("purchases"))
-    shelf = ["customer_key", "categoria"]
-
-    overall = customers.selectExpr("customer_key", f"explode(sequence(1, purchases + {count})) AS place")
-    favourites = top_per_key(tastes, ["customer_key"], ["owned DESC", "categoria"], FAVOURITE_CATEGORIES, "n")
-    favoured = favourites.selectExpr(*shelf, f"explode(sequence(1, owned + {count})) AS category_place")
-    candidates = (
-        lookup(overall, charts, "place")
-        .unionByName(lookup(favoured, charts, ["category_place", "categoria"], null_safe=True))
-        .select("customer_key", "product_key", "categoria", "buyers")
-        .join(bought, ["customer_key", "product_key"], "left_anti")
-        .distinct()
+    bought = materialize(star.sales.where(F.col("fecha_pedido") < cut).select(*PURCHASE).distinct())
+    prior = (F.count("*") * (PRIOR_PURCHASES / max(bought.count(), 1))).alias("score")
+    overall_chart = _chart(star.with_product(bought.groupBy("product_key").agg(prior), ["categoria"]))
+    # Best sellers say little about a taste. Whole weights add up to the same in any order.
+    purchases = lookup(bought, overall_chart.withColumn("weight", F.expr("ceil(log2(1 + place))")), "product_key")
+    tastes = materialize(_tastes(purchases))
+    audience_charts = _chart(_audience_scores(purchases, tastes), "audience")
+
+    customers = tastes.selectExpr("customer_key", "favourite AS audience", "owned")
+    places = numbered_copies(customers, f"owned + {count}", "place")
+    candidates = [
+        lookup(places, overall_chart, "place"),
+        lookup(places, audience_charts, ["place", "audience"], null_safe=True),
+    ]
+    new_products = (
+        union_all([*candidates, bought.withColumn("is_owned", F.lit(True))])
+        .groupBy(*PURCHASE)
+        .agg(F.max("score").alias("puntaje"), F.max("is_owned").alias("is_owned"))
+        .where("is_owned IS NULL")
     )
-    weighed = lookup(lookup(candidates, tastes, shelf, "left", null_safe=True), customers, "customer_key")
-    score = f"buyers * (zeroifnull(taste) + {PRIOR_PURCHASES}) / (purchases + {PRIOR_PURCHASES})"
-    scored = weighed.selectExpr("customer_key", "product_key", f"{score} AS puntaje")
-    best = top_per_key(scored, ["customer_key"], ["puntaje DESC", "product_key"], count, "posicion")
+    best = top_per_key(new_products, ["customer_key"], ["puntaje DESC", "product_key"], count, "posicion")
     return best.select("customer_key", "posicion", "product_key", "puntaje")

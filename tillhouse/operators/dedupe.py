@@ -40,8 +40,23 @@ def first_unseen(rows: DataFrame, seen: DataFrame, key: str, order: Sequence[str
     return first_per_key(rows, [key], order).join(narrowed_to(seen.select(key), rows, key), key, "left_anti")
 
 
-def spaced_rows(rows: DataFrame, key: str, instant: str, gap: timedelta, per_pass: int = ROWS_PER_PASS) -> DataFrame:
-    """Given one row per key and instant, each key's first and then each next one over `gap` after the last chosen.
+def spaced_rows(
+    rows: DataFrame, key: str, order: Sequence[str], gap: timedelta, per_pass: int = ROWS_PER_PASS
+) -> DataFrame:
+    """Each key's first row, then each next one that is over `gap` after the last chosen. `order[0]` is the time.
+
+    Few keys come back after the gap. They are found from the times alone, and only their rows are followed.
+    """
+    instant = order[0]
+    spans = rows.groupBy(key).agg(shifted(F.min(instant), gap).alias("_until"), F.max(instant).alias("_last"))
+    returning = materialize(spans.where("_last > _until").drop("_last"))
+    later = lookup(rows, returning, key).where(f"{instant} > _until").drop("_until")
+    followed = _spaced_by_folding(first_per_key(later, [key, instant], order), key, instant, gap, per_pass)
+    return first_per_key(rows, [key], order).unionByName(followed)
+
+
+def _spaced_by_folding(rows: DataFrame, key: str, instant: str, gap: timedelta, per_pass: int) -> DataFrame:
+    """`spaced_rows` for one row per key and instant.
 
     The choice is sequential, so a key's rows are folded in an array. A pass takes only the earliest
     `per_pass` of each key, which bounds the array; the rare keys with more go on in further passes.
@@ -63,5 +78,5 @@ def spaced_rows(rows: DataFrame, key: str, instant: str, gap: timedelta, per_pas
         passes.append(folded.select(key, F.inline("chosen")))
         unfinished = folded.where("unfinished").select(key, blocked_until(F.col("chosen")).alias("_until"))
         if unfinished.isEmpty():
-            return union_all(passes).select(*rows.columns)
+            return union_all(passes)
         pending = materialize(lookup(pending, unfinished, key).where(f"{instant} > _until").drop("_until"))

@@ -10,7 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.sequences import with_count_before
 from tillhouse.plans import silver
 from tillhouse.plans.gold import Star
-from tillhouse.plans.marts import net_sales, order_count
+from tillhouse.plans.totals import net_sales, order_count
 from tillhouse.sources.scratch import materialize
 
 

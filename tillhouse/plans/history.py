@@ -13,7 +13,7 @@ from tillhouse.operators.joins import as_of, lookup
 from tillhouse.operators.sequences import sliced, with_position, with_previous
 from tillhouse.plans import silver
 from tillhouse.plans.gold import Star
-from tillhouse.plans.marts import net_sales, order_count
+from tillhouse.plans.totals import line_count, net_sales, order_count
 from tillhouse.sources.scratch import materialize
 
 # The customer attributes whose changes are kept as versions.
@@ -56,7 +56,7 @@ def sales_by_segment_as_of(star: Star, history: DataFrame) -> DataFrame:
     versions = last_per_key(dated, ["customer_id", "fecha_pedido"], ["version"])
     versions = versions.selectExpr("customer_id AS customer_key", "fecha_pedido", *values)
 
-    days = star.sales.groupBy("customer_key", "fecha_pedido").agg(F.count("*").alias("lineas"), net_sales())
+    days = star.sales.groupBy("customer_key", "fecha_pedido").agg(line_count(), net_sales())
     first_delivered = star.customers.select("customer_key", F.struct(*values).alias("first_delivered"))
     return (
         as_of(days, versions, "customer_key", "fecha_pedido")

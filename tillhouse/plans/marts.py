@@ -1,212 +1,163 @@
-"""The fifteen datasets of the sales dashboard. They read the Gold tables only.
+"""The fifteen datasets of the sales dashboard, from the Gold tables and the fact's `Totals`.
 
-`ventas` is the sum of the lines' net amounts, `unidades` of their quantities, and `pedidos` and
-`clientes` are exact distinct counts. Null and the empty string are groups of their own. The fact is
-aggregated by key before a dimension is joined, so no wide row and no hot key reaches those joins.
+Null and the empty string are groups of their own. The fact is summed by key before a dimension is
+joined, so no wide row and no hot key reaches those joins.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import TOTAL_TYPE, ratio, tally, total
+from tillhouse.operators.expectations import TableSpec
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.sequences import with_count_before
 from tillhouse.plans import gold
-from tillhouse.plans.gold import Star
-from tillhouse.sources.scratch import literal_rows, materialize
-
-
-def net_sales() -> Column:
-    return total("monto_total").alias("ventas")
-
-
-def units_sold() -> Column:
-    return tally("cantidad").alias("unidades")
-
-
-def order_count() -> Column:
-    return F.count_distinct("order_id").alias("pedidos")
+from tillhouse.plans.totals import Totals, added_up, line_count, net_sales, units_sold
+from tillhouse.sources.scratch import materialize
 
 
 def _with_ticket(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ticket_promedio", ratio("ventas", "pedidos"))
 
 
-def sales_per_customer(star: Star) -> DataFrame:
-    return star.sales.groupBy("customer_key").agg(net_sales(), order_count())
-
-
-def sales_per_product(star: Star) -> DataFrame:
-    return star.sales.groupBy("product_key").agg(net_sales(), units_sold())
-
-
-def _per_order(star: Star, *header_columns: str) -> DataFrame:
-    """One row per order. The fact repeats header columns on every line, so they must not be summed there."""
-    return star.sales.groupBy("order_id", *header_columns).agg(F.count("*").alias("lineas"), net_sales())
-
-
-def _by_customer_attributes(star: Star, columns: Sequence[str]) -> DataFrame:
-    """An order has one customer, so the customers' order counts add up."""
-    return (
-        star.with_customer(sales_per_customer(star), columns)
-        .groupBy(*columns)
-        .agg(total("ventas").alias("ventas"), F.count("*").alias("clientes"), tally("pedidos").alias("pedidos"))
-    )
+def _by_customer_attributes(totals: Totals, *columns: str) -> DataFrame:
+    sales, orders = added_up("ventas", "pedidos")
+    customers = totals.star.with_customer(totals.per_customer(), columns)
+    return customers.groupBy(*columns).agg(sales, F.count("*").alias("clientes"), orders)
 
 
-def _by_product_attributes(star: Star, columns: Sequence[str]) -> DataFrame:
-    return (
-        star.with_product(sales_per_product(star), columns)
-        .groupBy(*columns)
-        .agg(total("ventas").alias("ventas"), tally("unidades").alias("unidades"))
-    )
+def _by_product_attributes(totals: Totals, *columns: str) -> DataFrame:
+    products = totals.star.with_product(totals.per_product(), columns)
+    return products.groupBy(*columns).agg(*added_up("ventas", "unidades"))
 
 
-def kpis(star: Star) -> DataFrame:
+def kpis(totals: Totals) -> DataFrame:
     """One row of key figures: sales, orders, units, average ticket, buying customers and products sold."""
-    figures = star.sales.agg(
-        net_sales(),
-        order_count(),
-        units_sold(),
-        F.count_distinct("customer_key").alias("clientes"),
-        F.count_distinct("product_key").alias("productos"),
-    )
-    return _with_ticket(figures).select("ventas", "pedidos", "unidades", "ticket_promedio", "clientes", "productos")
+    figures = totals.per_customer().agg(*added_up("ventas", "pedidos", "unidades"), F.count("*").alias("clientes"))
+    products = totals.per_product().agg(F.count("*")).scalar().alias("productos")
+    return _with_ticket(figures).select("ventas", "pedidos", "unidades", "ticket_promedio", "clientes", products)
 
 
-def daily_trend(star: Star) -> DataFrame:
+def daily_trend(totals: Totals) -> DataFrame:
     """Sales, orders and units for each order date with sales."""
-    days = star.sales.groupBy("date_key", F.col("fecha_pedido").alias("fecha"))
-    return days.agg(net_sales(), order_count(), units_sold())
+    days = totals.per("date_key", "fecha_pedido")
+    return days.selectExpr("date_key", "fecha_pedido AS fecha", "ventas", "pedidos", "unidades")
 
 
-def by_category(star: Star) -> DataFrame:
+def by_category(totals: Totals) -> DataFrame:
     """Sales and units per product category."""
-    return _by_product_attributes(star, ["categoria"])
+    return _by_product_attributes(totals, "categoria")
 
 
-def by_channel(star: Star) -> DataFrame:
+def by_channel(totals: Totals) -> DataFrame:
     """Sales, orders and average ticket per sales channel."""
-    return _with_ticket(star.sales.groupBy("canal_venta").agg(net_sales(), order_count()))
+    return _with_ticket(totals.per("canal_venta").select("canal_venta", "ventas", "pedidos"))
 
 
-def by_segment(star: Star) -> DataFrame:
+def by_segment(totals: Totals) -> DataFrame:
     """Sales, buying customers and orders per customer segment."""
-    return _by_customer_attributes(star, ["segmento"])
+    return _by_customer_attributes(totals, "segmento")
 
 
-def by_country(star: Star) -> DataFrame:
+def by_country(totals: Totals) -> DataFrame:
     """Sales, buying customers and orders per country."""
-    return _by_customer_attributes(star, ["pais"])
+    return _by_customer_attributes(totals, "pais")
 
 
-def top_customers(star: Star, count: int = 20) -> DataFrame:
+def top_customers(totals: Totals, count: int = 20) -> DataFrame:
     """The customers with the highest sales, numbered from 1. Ties go to the smaller key."""
     order = [F.desc("ventas"), F.asc("customer_key")]
-    best = sales_per_customer(star).orderBy(*order).limit(count)
+    best = totals.per_customer().orderBy(*order).limit(count)
     placed = best.withColumn("posicion", F.row_number().over(Window.orderBy(*order)))
-    described = ["nombre_completo", "pais", "segmento"]
-    return star.with_customer(placed, described).select("posicion", "customer_key", *described, "ventas", "pedidos")
+    details = ["nombre_completo", "pais", "segmento"]
+    return totals.star.with_customer(placed, details).select("posicion", "customer_key", *details, "ventas", "pedidos")
 
 
-def by_city(star: Star) -> DataFrame:
+def by_city(totals: Totals) -> DataFrame:
     """Sales, buying customers, orders and average ticket per country and city."""
-    return _with_ticket(_by_customer_attributes(star, ["pais", "ciudad"]))
+    return _with_ticket(_by_customer_attributes(totals, "pais", "ciudad"))
 
 
-def product_ranking(star: Star) -> DataFrame:
+def product_ranking(totals: Totals) -> DataFrame:
     """Every sold product with its rank by sales. Ties share a position and leave a gap after it."""
-    described = ["nombre_producto", "categoria"]
-    products = materialize(star.with_product(sales_per_product(star), described))
+    details = ["nombre_producto", "categoria"]
+    products = materialize(totals.star.with_product(totals.per_product(), details))
     ranked = with_count_before(products, "ventas", "better", descending=True)
-    return ranked.selectExpr("product_key", *described, "ventas", "unidades", "better + 1 AS posicion")
+    return ranked.selectExpr("product_key", *details, "ventas", "unidades", "better + 1 AS posicion")
 
 
-def subcategory_ranking(star: Star) -> DataFrame:
+def subcategory_ranking(totals: Totals) -> DataFrame:
     """Every sold subcategory with its rank by sales within its category."""
     in_category = Window.partitionBy("categoria").orderBy(F.desc("ventas"))
-    subcategories = _by_product_attributes(star, ["categoria", "subcategoria"])
+    subcategories = _by_product_attributes(totals, "categoria", "subcategoria")
     return subcategories.withColumn("posicion", F.rank().over(in_category))
 
 
-def inventory(star: Star) -> DataFrame:
+def inventory(totals: Totals) -> DataFrame:
     """Stock and sales of every product, with its turnover and the selling days that its stock covers.
 
     Both ratios are null unless the product has stock and has sold.
     """
-    products_and_days = star.sales.groupingSets([["product_key"], ["fecha_pedido"]], "product_key", "fecha_pedido")
-    sold = materialize(products_and_days.agg(units_sold(), net_sales()))
-    selling_days = sold.agg(F.count("fecha_pedido")).scalar()
+    selling_days = totals.per("fecha_pedido").agg(F.count("*")).scalar()
     moving = F.expr("stock_actual > 0 AND unidades > 0")
     return (
-        star.products.select("product_key", "categoria", "stock_actual")
-        .join(sold.drop("fecha_pedido"), "product_key", "left")
+        totals.star.products.select("product_key", "categoria", "stock_actual")
+        .join(totals.per_product().select("product_key", "unidades", "ventas"), "product_key", "left")
         .fillna(0, ["unidades", "ventas"])
         .withColumn("rotacion", F.when(moving, ratio("unidades", "stock_actual")))
         .withColumn("cobertura_dias", F.when(moving, ratio("stock_actual", ratio("unidades", selling_days))))
     )
 
 
-def order_status(star: Star) -> DataFrame:
+def order_status(totals: Totals) -> DataFrame:
     """Orders, lines, sales and declared header totals, each header counted once, per order state."""
-    return (
-        _per_order(star, "estado_pedido", "total_pedido")
-        .groupBy("estado_pedido")
-        .agg(
-            F.count("*").alias("pedidos"),
-            tally("lineas").alias("lineas"),
-            total("ventas").alias("ventas"),
-            total("total_pedido").alias("total_cabecera"),
-        )
-    )
+    states = totals.per_order("estado_pedido", "total_pedido").groupBy("estado_pedido")
+    declared = total("total_pedido").alias("total_cabecera")
+    return states.agg(F.count("*").alias("pedidos"), *added_up("lineas", "ventas"), declared)
 
 
-def discount_impact(star: Star) -> DataFrame:
+def discount_impact(totals: Totals) -> DataFrame:
     """Gross sales, net sales and the difference given away, per discount level."""
     gross = total("cantidad * precio_unitario").alias("bruto")
-    levels = star.sales.groupBy("descuento").agg(F.count("*").alias("lineas"), units_sold(), gross, net_sales())
+    levels = totals.star.sales.groupBy("descuento").agg(line_count(), units_sold(), gross, net_sales())
     return levels.withColumn("cedido", F.expr("bruto - ventas").cast(TOTAL_TYPE))
 
 
-def reconciliation(star: Star) -> DataFrame:
+def reconciliation(totals: Totals) -> DataFrame:
     """Each sold order's declared total against the sum of its lines: `match`, `differs` or `no_total`."""
     verdict = "CASE WHEN total_pedido IS NULL THEN 'no_total' WHEN diferencia = 0 THEN 'match' ELSE 'differs' END"
     return (
-        _per_order(star, "total_pedido")
+        totals.per_order("total_pedido")
+        .drop("unidades")
         .withColumn("diferencia", F.expr("total_pedido - ventas").cast(TOTAL_TYPE))
         .withColumn("resultado", F.expr(verdict))
     )
 
 
-def star_coverage(star: Star) -> DataFrame:
+def star_coverage(totals: Totals) -> DataFrame:
     """Per dimension: its members, those with sales, and the fact rows whose key it lacks."""
-    dimensions = {gold.CUSTOMERS: star.customers, gold.PRODUCTS: star.products, gold.DATES: star.dates}
-
-    def keyed(spec) -> list[Column]:
-        return [F.lit(spec.name).alias("tabla"), F.col(spec.key).cast("bigint").alias("clave")]
 
-    links = F.inline(F.array(*(F.struct(*keyed(spec)) for spec in dimensions)))
-    uses = star.sales.select(links, F.lit(1).alias("uses"))
-    members = [rows.select(*keyed(spec), F.lit(1).alias("members")) for spec, rows in dimensions.items()]
-    even_if_empty = literal_rows(star.sales.sparkSession, [(spec.name,) for spec in dimensions], "tabla string")
-    return (
-        union_all([uses, *members, even_if_empty])
-        .groupBy("tabla", "clave")
-        .agg(tally("uses").alias("uses"), tally("members").alias("members"))
-        .groupBy("tabla")
-        .agg(
-            tally("members").alias("miembros"),
-            tally("if(uses > 0, members, 0)").alias("miembros_con_ventas"),
-            tally("uses").alias("filas_fact"),
-            tally("if(members = 0, uses, 0)").alias("filas_huerfanas"),
+    def coverage(dimension: TableSpec, members: DataFrame, sales: DataFrame) -> DataFrame:
+        keys = members.selectExpr(dimension.key, "true AS is_member").join(sales, dimension.key, "full")
+        return keys.agg(
+            F.lit(dimension.name).alias("tabla"),
+            F.count("is_member").alias("miembros"),
+            F.expr("count_if(is_member AND lineas > 0)").alias("miembros_con_ventas"),
+            tally("lineas").alias("filas_fact"),
+            tally("if(is_member, 0, lineas)").alias("filas_huerfanas"),
         )
-        .withColumn("cobertura", ratio("miembros_con_ventas", "miembros"))
-    )
+
+    dimensions = [
+        coverage(gold.CUSTOMERS, totals.star.customers, totals.per_customer()),
+        coverage(gold.PRODUCTS, totals.star.products, totals.per_product()),
+        coverage(gold.DATES, totals.star.dates, totals.per("date_key")),
+    ]
+    return union_all(dimensions).withColumn("cobertura", ratio("miembros_con_ventas", "miembros"))
 
 
-PAGES: dict[str, dict[str, Callable[[Star], DataFrame]]] = {
+PAGES: dict[str, dict[str, Callable[[Totals], DataFrame]]] = {
     "resumen": {
         "mart_kpis": kpis,
         "mart_daily_trend": daily_trend,

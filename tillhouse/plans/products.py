@@ -14,7 +14,7 @@ from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sequences import with_running_total
 from tillhouse.plans.gold import Star
-from tillhouse.plans.marts import net_sales, sales_per_product, units_sold
+from tillhouse.plans.totals import Totals, net_sales, units_sold
 from tillhouse.sources.scratch import materialize
 
 
@@ -24,7 +24,7 @@ def abc_classes(star: Star, a_percent: int = 80, b_percent: int = 95) -> DataFra
     The class is A while the products before it hold less than `a_percent` of all sales, then B while
     they hold less than `b_percent`, then C. So the product that crosses a limit keeps the better class.
     """
-    sold = star.products.join(sales_per_product(star), "product_key", "left")
+    sold = star.products.join(Totals(star).per_product(), "product_key", "left")
     products = materialize(sold.selectExpr("product_key", "zeroifnull(ventas) AS ventas"))
     all_sales = products.agg(total("ventas")).scalar()
     percent_before = F.expr("100 * (acumulado - ventas)")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import TOTAL_TYPE, ratio, tally, total
 from tillhouse.functions.dates import month_number, month_start
 from tillhouse.plans.gold import Star
-from tillhouse.plans.marts import net_sales, order_count, units_sold
+from tillhouse.plans.totals import net_sales, order_count, units_sold
 
 
 def calendar_rollup(star: Star) -> DataFrame:

@@ -7,7 +7,7 @@ from tillhouse.functions.amounts import TOTAL_TYPE, tally
 from tillhouse.model import Entity
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.gold import Star
-from tillhouse.plans.marts import net_sales
+from tillhouse.plans.totals import net_sales
 from tillhouse.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers: at most 16 KB per sketch, with a standard error of 0.8%.

@@ -3,12 +3,11 @@
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse import model
 from tillhouse.jobs.fact_maintenance import IncrementalFact, MonthlyFact, with_late_part
 from tillhouse.plans import history, silver, snapshots
-from tillhouse.plans.marts import net_sales, order_count
+from tillhouse.plans.totals import line_count, net_sales, order_count
 from tillhouse.queries import inputs
 from tillhouse.session import concurrently
 from tillhouse.sources.extract import read_raw
@@ -100,4 +99,4 @@ def fact_restate_month(spark: SparkSession, data_dir: str) -> DataFrame:
     fact.store(inputs.star(spark, data_dir).sales)
     deliveries = silver.ORDERS.valid_deliveries(read_raw(spark, data_dir, model.ORDERS))
     fact.restate(RESTATED_MONTH, silver.ORDERS.last_arrivals(deliveries))
-    return fact.read().groupBy("mes", "estado_pedido").agg(F.count("*").alias("lineas"), order_count(), net_sales())
+    return fact.read().groupBy("mes", "estado_pedido").agg(line_count(), order_count(), net_sales())

@@ -3,79 +3,80 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import marts
+from tillhouse.plans.totals import StoredTotals, Totals
 from tillhouse.queries.inputs import star
 
 
 def mart_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, orders, units, average ticket, customers and products, in one row."""
-    return marts.kpis(star(spark, data_dir))
+    return marts.kpis(StoredTotals(star(spark, data_dir)))
 
 
 def mart_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, orders and units per order date."""
-    return marts.daily_trend(star(spark, data_dir))
+    return marts.daily_trend(Totals(star(spark, data_dir)))
 
 
 def mart_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and units per product category."""
-    return marts.by_category(star(spark, data_dir))
+    return marts.by_category(Totals(star(spark, data_dir)))
 
 
 def mart_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, orders and average ticket per sales channel."""
-    return marts.by_channel(star(spark, data_dir))
+    return marts.by_channel(Totals(star(spark, data_dir)))
 
 
 def mart_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, buying customers and orders per customer segment."""
-    return marts.by_segment(star(spark, data_dir))
+    return marts.by_segment(Totals(star(spark, data_dir)))
 
 
 def mart_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, buying customers and orders per country."""
-    return marts.by_country(star(spark, data_dir))
+    return marts.by_country(Totals(star(spark, data_dir)))
 
 
 def mart_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty customers with the highest sales."""
-    return marts.top_customers(star(spark, data_dir))
+    return marts.top_customers(Totals(star(spark, data_dir)))
 
 
 def mart_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, buying customers, orders and average ticket per city."""
-    return marts.by_city(star(spark, data_dir))
+    return marts.by_city(Totals(star(spark, data_dir)))
 
 
 def mart_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sold product, ranked by sales."""
-    return marts.product_ranking(star(spark, data_dir))
+    return marts.product_ranking(Totals(star(spark, data_dir)))
 
 
 def mart_subcategory_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subcategories, ranked by sales within their category."""
-    return marts.subcategory_ranking(star(spark, data_dir))
+    return marts.subcategory_ranking(Totals(star(spark, data_dir)))
 
 
 def mart_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock, sales, turnover and days of cover of every product."""
-    return marts.inventory(star(spark, data_dir))
+    return marts.inventory(StoredTotals(star(spark, data_dir)))
 
 
 def mart_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines, sales and declared totals per order state."""
-    return marts.order_status(star(spark, data_dir))
+    return marts.order_status(Totals(star(spark, data_dir)))
 
 
 def mart_discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross sales, net sales and money given away per discount level."""
-    return marts.discount_impact(star(spark, data_dir))
+    return marts.discount_impact(Totals(star(spark, data_dir)))
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sold order's declared total against the sum of its lines."""
-    return marts.reconciliation(star(spark, data_dir))
+    return marts.reconciliation(Totals(star(spark, data_dir)))
 
 
 def mart_star_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the fact and each dimension cover each other."""
-    return marts.star_coverage(star(spark, data_dir))
+    return marts.star_coverage(StoredTotals(star(spark, data_dir)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import file_text
 from tillhouse.model import ENTITIES, Entity, ddl
+from tillhouse.operators.fanout import spread
 
 # Files are cut into pieces of this many CSV lines or JSON members, so that many tasks share a large one.
 PIECE_SIZE = 1000
@@ -17,11 +18,6 @@ def has_format(file_format: str) -> Column:
     return F.col("entidad").isin([entity.name for entity in ENTITIES if entity.file_format == file_format])
 
 
-def _spread(pieces: DataFrame) -> DataFrame:
-    """Deal the pieces out evenly. They take far more work than their size suggests, so the number of tasks is fixed."""
-    return pieces.repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _csv_rows(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per CSV line: `header` (the field names), `line_number` (0 for the header) and `tokens`."""
     lines = files.select(*keep, file_text.csv_lines(F.col("contenido")).alias("lines"))
@@ -31,7 +27,7 @@ def _csv_rows(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     return (
         lines.withColumn("header", header)
         .select(*keep, "header", F.inline(pieces).alias("start", "piece"))
-        .transform(_spread)
+        .transform(spread)
         .select(*keep, "header", "start", F.posexplode("piece").alias("offset", "line"))
         .withColumns({"line_number": F.expr("start + offset"), "tokens": file_text.csv_tokens(F.col("line"))})
     )
@@ -93,7 +89,7 @@ def json_fields(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
     text = F.col("contenido")
     readable = files.where(file_text.is_json_records(text))
-    pieces = _spread(readable.select(*keep, F.explode(file_text.json_pieces(text, PIECE_SIZE)).alias("piece")))
+    pieces = spread(readable.select(*keep, F.explode(file_text.json_pieces(text, PIECE_SIZE)).alias("piece")))
     members = pieces.select(*keep, F.inline(file_text.json_members(F.col("piece"))))
     return members.select(
         *keep,

@@ -28,14 +28,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return filesystem.session_folder(spark, _shared_folder(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and read them back from shared storage.
 
     This cuts the lineage, survives lost executors, and gives later joins the rows' true size.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import shifted
 from tillhouse.model import ARRIVED_AT
-from tillhouse.operators.dedupe import first_per_key, spaced_rows
+from tillhouse.operators.dedupe import spaced_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.silver import SilverSpec
 from tillhouse.sources.tables import AppendTable, SnapshotTable
@@ -35,9 +35,9 @@ class BoundedDedupe:
     def apply(self, bronze: DataFrame, update: int) -> None:
         key = self.spec.key
         memory = self.memory.read(before=update)
-        arrivals = first_per_key(self.spec.clean(bronze), [key, ARRIVED_AT], self.spec.arrival_order)
-        free = lookup(arrivals, memory, key, "left").where(f"({ARRIVED_AT} <= remembered_until) IS NOT TRUE")
-        self.kept.write(spaced_rows(free.drop("remembered_until"), key, ARRIVED_AT, self.period), update)
+        arrivals = lookup(self.spec.clean(bronze), memory, key, "left")
+        free = arrivals.where(f"({ARRIVED_AT} <= remembered_until) IS NOT TRUE").drop("remembered_until")
+        self.kept.write(spaced_rows(free, key, self.spec.arrival_order, self.period), update)
 
         clock = bronze.agg(F.max(ARRIVED_AT)).scalar()
         added = self.kept.read_update(update).select(key, shifted(ARRIVED_AT, self.period).alias("remembered_until"))
