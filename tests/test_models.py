@@ -62,7 +62,8 @@ def test_recommendations_are_new_personal_and_hit_like_best_sellers(result_of, d
     baseline = {who: set(islice((product for product in chart if product not in owned[who]), 10)) for who in owned}
     result = result_of(query, data_set).to_pandas().sort_values(["customer_key", "posicion"])
     lists = result.groupby("customer_key")
-    assert (result.posicion == lists.cumcount() + 1).all() and not result.duplicated(["customer_key", "product_key"]).any()
+    assert (result.posicion == lists.cumcount() + 1).all()
+    assert not result.duplicated(["customer_key", "product_key"]).any()
     assert np.isfinite(result.puntaje).all() and not (lists.puntaje.diff() > 0).any()
     suggested = {who: set() for who in owned} | lists.product_key.agg(set).to_dict()
     for who, products in suggested.items():

@@ -192,6 +192,31 @@ def test_an_incremental_fact_equals_a_rebuilt_one(spark, tmp_path, every_update_
     assert_equals_query(fact.read(), data_dir, "fact_ventas")
 
 
+def test_a_line_is_added_once_if_its_product_arrives_while_a_merge_is_interrupted(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise Crash
+
+    records = [
+        (1, None, None, None, None, None, None, "Retail"),
+        (7, None, None, None, 2.0, None, 1),
+        (5, 1, "2024-01-01", None, "completado", 2.0),
+        (9, 5, 7, 1, 2.0, 0.0),
+    ]
+    bronze = [bronze_rows(spark, entity, (0, *record)) for entity, record in zip(model.ENTITIES, records)]
+    whole = silver.from_bronze(silver.Feeds(*bronze))
+    nothing = silver.Feeds(*(rows.limit(0) for rows in whole))
+    first = whole._replace(products=nothing.products)
+    fact = fact_maintenance.IncrementalFact(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(fact, "write", crash)
+        fact.merge(first, first, 1)
+    fact.merge(first, whole, 1)
+    fact.merge(nothing._replace(products=whole.products), whole, 2)
+    fact.merge(nothing, whole, 3)
+    assert tuples(fact.read(), "sales_key") == [(9,)]
+    assert tuples(fact.unmatched.read(), "order_item_id", "causa") == [(9, "no_product")]
+
+
 def test_restating_a_month_twice_leaves_the_files_of_other_months(spark, tmp_path, data_dir):
     def other_months() -> set[str]:
         return {file for file in fact.read().inputFiles() if "mes=2024-11-01" not in file}

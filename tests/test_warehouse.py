@@ -57,7 +57,7 @@ def test_the_job_fills_every_layer_and_a_second_run_changes_nothing(spark, confi
     assert tuples(warehouse.silver[-1].set_aside.read(), "cantidad") == [(9,)]
     broken = "descuento_fact_en_rango,monto_total_no_negativo"
     assert tuples(warehouse.gold.fact.quarantine.read(), "sales_key", "reglas") == [(3, broken)]
-    assert tuples(warehouse.dashboard.read()["mart_kpis"]) == [(18, 1, 2, 18.0, 1, 1)]
+    assert tuples(spark.table("job_test_dashboard.mart_kpis")) == [(18, 1, 2, 18.0, 1, 1)]
     cancelled = Totals(warehouse.gold.read().only_states(["cancelado"]))
     assert tuples(marts.kpis(cancelled)) == [(0, 0, 0, None, 0, 0)]
 

@@ -1,6 +1,7 @@
 """Command line of the scheduled job: `python -m tillhouse ROOT [options]`."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from tillhouse.jobs.warehouse import LOCATIONS, WarehouseConfig, run_job
@@ -16,7 +17,7 @@ def _parser() -> argparse.ArgumentParser:
     for location in LOCATIONS:
         add(f"--{location}", metavar="FOLDER", help=f"instead of ROOT/{location}")
     add("--full-refresh", action="store_true", help="forget all progress and read every file again")
-    add("--publish", nargs="?", const="", metavar="PREFIX", help="name the tables in PREFIXbronze, ...silver, ...gold")
+    add("--publish", nargs="?", const="", metavar="PREFIX", help="name the tables in PREFIXgold and so on")
     add("--fail-on-missing-ids", action="store_true", help="abort on rows without an id instead of setting them aside")
     add("--strict-types", action="store_true", help="abort on dates and numbers that Silver cannot hold")
     add("--evolve-schema", action="store_true", help="add a Bronze column for each new field")
@@ -28,6 +29,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     config = WarehouseConfig.under(
         options.root,
         **{location: folder for location in LOCATIONS if (folder := getattr(options, location))},

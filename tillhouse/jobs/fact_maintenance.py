@@ -1,18 +1,18 @@
 """Change a stored fact without rebuilding it."""
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Iterator, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.model import ARRIVED_AT
 from tillhouse.operators.joins import lookup, narrowed_to, union_all
 from tillhouse.plans import gold
 from tillhouse.plans.silver import Feeds
 from tillhouse.sources.checked import CheckedTable
-from tillhouse.sources.tables import AppendTable, PartitionedTable, SnapshotTable
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import AppendTable, PartitionedTable
 from tillhouse.streaming.runner import run_updates
 from tillhouse.streaming.silver import SilverTable
 
@@ -20,46 +20,63 @@ from tillhouse.streaming.silver import SilverTable
 class IncrementalFact(CheckedTable):
     """A fact that only grows, which is enough because Silver never changes a row.
 
-    Lines whose order, customer or product is missing wait in `unmatched` and are tried again by
-    every merge. Each other line is judged once, so the table always equals a rebuilt fact.
+    A line whose order, customer or product is missing is appended to `unmatched`, and tried again only
+    when the first of these that it lacked arrives. An id enters Silver once, so each entry is tried
+    once, none has to be removed, and lines that stay orphans are not joined again by every merge.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, gold.SALES, AppendTable)
-        self.unmatched = SnapshotTable(spark, f"{folder}/{gold.SALES.table}_unmatched")
+        self.unmatched = AppendTable(spark, f"{folder}/{gold.SALES.table}_unmatched")
 
     def update(self, silver: Sequence[SilverTable]) -> None:
         """Merge what the four stored Silver tables have gained since the last update."""
         whole = Feeds(*(table.read() for table in silver))
         self.create(gold.candidates_from_silver(whole).sales.schema)
-        # A new customer, product or order can complete waiting lines, so it must start a merge too.
-        *parents, lines = (table.read_stream() for table in silver)
-        arrivals = union_all([lines, *(parent.select() for parent in parents)]).where("order_item_id IS NOT NULL")
-        run_updates(arrivals, self.rows.progress, lambda new, update: self.merge(whole._replace(lines=new), update))
 
-    def merge(self, silver: Feeds, update: int) -> None:
-        """Add what has become complete. Merging again under the same number, from 1, changes nothing.
+        def merge_batch(rows: DataFrame, update: int) -> None:
+            new = [rows.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in Feeds._fields]
+            self.merge(Feeds(*new), whole, update)
 
-        `silver.lines` holds only the lines new in this update; the other three tables are whole.
-        """
-        self.unmatched.create(silver.lines.schema)
-        lines = silver.lines.unionByName(self.unmatched.read(before=update))
-        orders = narrowed_to(silver.orders, lines, "order_id") if update > 1 else silver.orders
-        self.write(gold.candidates_from_silver(silver._replace(orders=orders, lines=lines)).sales, update)
-        self.unmatched.write(lines.join(self.judged_in(update), "order_item_id", "left_anti"), update)
+        streams = [table.read_stream().select(F.struct("*").alias(feed)) for table, feed in zip(silver, Feeds._fields)]
+        run_updates(union_all(streams), self.rows.progress, merge_batch)
 
+    def merge(self, new: Feeds, whole: Feeds, update: int) -> None:
+        """Add what Silver's `new` rows complete; `whole` is all of Silver, with those rows.
 
-def with_late_part(sales: DataFrame, silver: Feeds, since: datetime) -> DataFrame:
-    """Add `causa`: the first of a fact row's line, order, customer and product to arrive at or after `since`."""
+        Updates are numbered from 1, and merging again under the same number changes nothing.
+        """
+        lines, orders = new.lines, whole.orders
+        if self.unmatched.updates(before=update):
+            lines = materialize(union_all([lines, *self._woken_by(new, update)]).select(*lines.columns))
+            orders = narrowed_to(orders, lines, "order_id")
+        traced = materialize(gold.traced_lines(whole._replace(orders=orders, lines=lines)))
+        self.unmatched.write(traced.where("causa IS NOT NULL").select(*lines.columns, "customer_id", "causa"), update)
+        # A resumed merge may know more parents than it did when it stored the unmatched lines, so those decide.
+        ready = traced.join(self.unmatched.read_update(update), "order_item_id", "left_anti")
+        self.write(gold.fact_rows(ready), update)
+
+    def _woken_by(self, new: Feeds, update: int) -> Iterator[DataFrame]:
+        unmatched = self.unmatched.read(before=update)
+        for lacked, key, parents in (
+            ("no_order", "order_id", new.orders),
+            ("no_customer", "customer_id", new.customers),
+            ("no_product", "product_id", new.products),
+        ):
+            waiting = narrowed_to(unmatched.where(F.col("causa") == lacked), parents, key)
+            yield lookup(waiting, parents, key, "left_semi")
+
+
+def with_new_part(sales: DataFrame, new: Feeds) -> DataFrame:
+    """Add `causa`: the first of a fact row's line, order, customer and product that is among Silver's `new` rows."""
     parts = {
-        "line": (silver.lines, "order_item_id", "order_item_id"),
-        "order": (silver.orders, "order_id", "order_id"),
-        "customer": (silver.customers, "customer_id", "customer_key"),
-        "product": (silver.products, "product_id", "product_key"),
+        "line": (new.lines, "order_item_id", "order_item_id"),
+        "order": (new.orders, "order_id", "order_id"),
+        "customer": (new.customers, "customer_id", "customer_key"),
+        "product": (new.products, "product_id", "product_key"),
     }
     for part, (rows, own_id, fact_key) in parts.items():
-        late = rows.where(F.col(ARRIVED_AT) >= since).select(F.col(own_id).alias(fact_key), F.lit(part).alias(part))
-        sales = lookup(sales, late, fact_key, "left")
+        sales = lookup(sales, rows.select(F.col(own_id).alias(fact_key), F.lit(part).alias(part)), fact_key, "left")
     return sales.withColumn("causa", F.coalesce(*parts)).drop(*parts)
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.fact_maintenance import IncrementalFact
+from tillhouse.operators.expectations import TableSpec
 from tillhouse.plans import gold, marts
 from tillhouse.plans.gold import Star
 from tillhouse.plans.silver import Feeds
 from tillhouse.plans.totals import StoredTotals
 from tillhouse.session import concurrently
+from tillhouse.sources import catalog
 from tillhouse.sources.checked import CheckedTable
 from tillhouse.sources.tables import SnapshotTable
 from tillhouse.streaming.silver import SilverTable
@@ -71,7 +73,7 @@ class RebuiltGold(GoldLayer):
 
 
 class IncrementalGold(GoldLayer):
-    """Gold with the same rows, whose fact is appended to: an update costs its new lines, not the whole history."""
+    """Gold with the same rows, whose fact is appended to. Only the dimensions are computed anew."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, IncrementalFact(spark, folder))
@@ -106,6 +108,12 @@ class Dashboard:
 
         concurrently(self.spark, replace, stale)
 
+    def publish(self, namespaces: catalog.Namespaces) -> None:
+        for name, table in self.tables.items():
+            comment = f"Dataset of the dashboard page {self.pages[name]}."
+            spec = TableSpec(name=name, table=name, comment=comment, properties={"quality": "dashboard"})
+            catalog.publish(self.spark, namespaces, spec, table.location(), table.schema())
+
     def read(self) -> dict[str, DataFrame]:
         return {name: table.read() for name, table in self.tables.items()}
 
@@ -122,5 +130,8 @@ def wide_sales(star: Star) -> DataFrame:
 
 
 def export_wide_sales(star: Star, path: str) -> SnapshotTable:
-    """Replace the export at `path` with `wide_sales`, in one folder per year and month."""
+    """Replace the export at `path` with `wide_sales`, in one folder per year and month.
+
+    Tools other than this library read the folder that the returned table's `location()` names.
+    """
     return SnapshotTable(star.sales.sparkSession, path, ["anio", "mes_numero"]).write(wide_sales(star))

@@ -127,4 +127,6 @@ def run_job(
                 table.publish(config.namespaces)
         if refresh_dashboard:
             warehouse.dashboard.refresh(warehouse.gold.read(), warehouse.version())
+            if config.namespaces:
+                warehouse.dashboard.publish(config.namespaces)
     return warehouse

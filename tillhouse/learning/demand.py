@@ -23,6 +23,21 @@ def _units(oldest: int, newest: int, condition: str = "true") -> Column:
     return tally(f"if(age BETWEEN {newest} AND {oldest} AND {condition}, unidades, 0)")
 
 
+def _weekday_factors(past: DataFrame) -> Column:
+    """An array, from Monday on, of each weekday's units in the last year relative to an average day's."""
+    year_units = _units(YEAR_DAYS, 1) + PRIOR_UNITS
+    on_weekday = [_units(YEAR_DAYS, 1, f"weekday(fecha) = {day}") for day in range(7)]
+    return past.agg(F.array(*(ratio(7 * units + PRIOR_UNITS, year_units) for units in on_weekday))).scalar()
+
+
+def _season_factor(past: DataFrame, days: int) -> Column:
+    """The damped ratio of the next `days` to the level before them, a year ago; 1 without that much history."""
+    level_then = _units(YEAR_DAYS + LEVEL_DAYS, YEAR_DAYS + 1) * (days / LEVEL_DAYS)
+    season = F.sqrt(ratio(_units(YEAR_DAYS, YEAR_DAYS - days + 1) + PRIOR_UNITS, level_then + PRIOR_UNITS))
+    sold_back_then = _units(YEAR_DAYS + 2 * LEVEL_DAYS, YEAR_DAYS + LEVEL_DAYS) > 0
+    return past.agg(F.when(sold_back_then, season).otherwise(1.0)).scalar()
+
+
 def demand_forecast(star: Star, cut: date, days: int = 28) -> DataFrame:
     """Each category's forecast and actual units for the `days` that start at `cut`, less than a year.
 
@@ -36,18 +51,11 @@ def demand_forecast(star: Star, cut: date, days: int = 28) -> DataFrame:
     daily = materialize(sold.agg(units_sold()))
     past = daily.withColumn("age", F.expr(f"datediff(DATE '{cut}', fecha)")).where("age > 0")
 
-    year_units = _units(YEAR_DAYS, 1) + PRIOR_UNITS
-    weekdays = [ratio(7 * _units(YEAR_DAYS, 1, f"weekday(fecha) = {day}") + PRIOR_UNITS, year_units) for day in range(7)]
-    level_then = _units(YEAR_DAYS + LEVEL_DAYS, YEAR_DAYS + 1) * (days / LEVEL_DAYS)
-    season = F.sqrt(ratio(_units(YEAR_DAYS, YEAR_DAYS - days + 1) + PRIOR_UNITS, level_then + PRIOR_UNITS))
-    sold_back_then = _units(YEAR_DAYS + 2 * LEVEL_DAYS, YEAR_DAYS + LEVEL_DAYS) > 0
-    factors = past.agg(F.array(*(weekday * F.when(sold_back_then, season).otherwise(1.0) for weekday in weekdays)))
-
     levels = past.groupBy("categoria").agg((_units(LEVEL_DAYS, 1) / LEVEL_DAYS).alias("level"))
     horizon = levels.withColumn("fecha", F.expr(f"explode(sequence(DATE '{cut}', DATE '{cut}' + {days - 1}))"))
-    forecast = F.col("level") * F.get(factors.scalar(), F.weekday("fecha"))
-    compared = lookup(horizon, daily, ["categoria", "fecha"], "left", null_safe=True)
-    return compared.select("categoria", "fecha", F.zeroifnull("unidades").alias("unidades"), forecast.alias("pronostico"))
+    forecast = F.col("level") * F.get(_weekday_factors(past), F.weekday("fecha")) * _season_factor(past, days)
+    compared = lookup(horizon, daily, ["categoria", "fecha"], "left", null_safe=True).fillna(0, "unidades")
+    return compared.select("categoria", "fecha", "unidades", forecast.alias("pronostico"))
 
 
 def discount_response(star: Star) -> DataFrame:

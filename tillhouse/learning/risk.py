@@ -37,7 +37,8 @@ def fitted_chance(examples: DataFrame, outcome: str, features: Sequence[str]) ->
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
     values = [F.expr(f"zeroifnull(double({feature}))") for feature in features]
-    vectors = examples.select(array_to_vector(F.array(*values)).alias("features"), F.expr(f"double({outcome}) AS label"))
+    label = F.col(outcome).cast("double")
+    vectors = examples.select(array_to_vector(F.array(*values)).alias("features"), label.alias("label"))
     model = LogisticRegression(regParam=1 / rows).fit(vectors)
     # Rounding removes the last digits, which depend on the order in which the tasks finished.
     weights = [round(float(weight), 6) for weight in (model.intercept, *model.coefficients)]

@@ -48,9 +48,9 @@ class TableSpec:
 
     name: str
     table: str
-    key: str
     comment: str
     properties: Mapping[str, str]
+    key: str | None = None
     rules: Sequence[Rule] = ()
 
     def __post_init__(self):

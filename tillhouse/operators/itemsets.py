@@ -66,7 +66,8 @@ def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
     weight = F.sum("baskets").alias("baskets")
 
     def grown(occurrences: DataFrame) -> DataFrame:
-        return occurrences.withColumn("item", F.explode("rest")).withColumn("items", F.expr("array_append(items, item)"))
+        extended = occurrences.withColumn("item", F.explode("rest"))
+        return extended.withColumn("items", F.expr("array_append(items, item)"))
 
     def extensible(occurrences: DataFrame) -> DataFrame:
         narrowed = lookup(occurrences, partners, "item").withColumn("rest", F.array_intersect("rest", "partners"))

@@ -77,19 +77,10 @@ def typing_failures(spec: SilverSpec, bronze: DataFrame) -> DataFrame:
 
 def lost_lines(clean: Feeds) -> DataFrame:
     """Each Silver line that the fact lacks, with the first reason that applies and the amount at stake."""
-    customers = clean.customers.selectExpr("customer_id", "true AS has_customer")
-    products = clean.products.selectExpr("product_id", "true AS has_product")
-    orders = clean.orders.selectExpr("order_id", "customer_id", "fecha_pedido", "true AS has_order")
-    lines = lookup(clean.lines.withColumn("monto_total", line_amount()), products, "product_id", "left")
-    reason = (
-        F.when(F.isnull("has_order"), "no_order")
-        .when(F.isnull("has_customer"), "no_customer")
-        .when(F.isnull("has_product"), "no_product")
-        .when(F.isnull("fecha_pedido"), "no_date")
-        .when(gold.SALES.broken_drop_rules().isNotNull(), "rule")
-    )
+    reason = F.coalesce("causa", F.when(gold.SALES.broken_drop_rules().isNotNull(), "rule"))
     return (
-        lookup(lines, lookup(orders, customers, "customer_id", "left"), "order_id", "left")
+        gold.traced_lines(clean)
+        .withColumn("monto_total", line_amount())
         .select("order_item_id", "order_id", "product_id", reason.alias("causa"), "monto_total")
         .dropna(subset="causa")
     )

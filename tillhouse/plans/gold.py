@@ -134,23 +134,48 @@ def date_dimension(orders: DataFrame) -> DataFrame:
     return days.withColumn("date_key", date_key("fecha")).selectExpr("date_key", "fecha", *attributes)
 
 
+def fact_rows(lines: DataFrame) -> DataFrame:
+    """The fact's columns, from Silver lines joined with their headers. Dimension keys are the natural keys."""
+    keys = {"sales_key": "order_item_id", "customer_key": "customer_id", "product_key": "product_id"}
+    derived = {"date_key": date_key("fecha_pedido"), "monto_total": line_amount()}
+    return lines.withColumns({key: F.col(own_id) for key, own_id in keys.items()} | derived).selectExpr(*FACT_COLUMNS)
+
+
 def sales_candidates(
     lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame | None = None
 ) -> DataFrame:
     """The rows that the fact's rules judge: Silver lines with a dated order and a known customer and product.
 
-    Dimension keys are natural keys, so a dimension only has to confirm that it has them. Customer and
-    date are checked on the headers, which are fewer than the lines. Leave `dates` out if that
-    dimension comes from the same orders, and so has all their dates.
+    A dimension only has to confirm that it has a key. Customer and date are checked on the headers,
+    which are fewer than the lines. Leave `dates` out if that dimension comes from the same orders,
+    and so has all their dates.
     """
-    dated = orders.where("fecha_pedido IS NOT NULL").withColumn("date_key", date_key("fecha_pedido"))
+    dated = orders.where("fecha_pedido IS NOT NULL")
     if dates is not None:
-        dated = lookup(dated, dates, "date_key", "left_semi")
-    headers = lookup(dated.withColumnRenamed("customer_id", "customer_key"), customers, "customer_key", "left_semi")
-    sold = lookup(lines.withColumnRenamed("product_id", "product_key"), products, "product_key", "left_semi")
-    measures = {"sales_key": F.col("order_item_id"), "monto_total": line_amount()}
+        dated = lookup(dated, dates.selectExpr("fecha AS fecha_pedido"), "fecha_pedido", "left_semi")
+    headers = lookup(dated, customers, "customer_id", "left_semi")
+    sold = lookup(lines, products, "product_id", "left_semi")
     # Lines and headers both grow with sales, so neither is a side to broadcast.
-    return lookup(sold, headers.hint("merge"), "order_id").withColumns(measures).selectExpr(*FACT_COLUMNS)
+    return fact_rows(lookup(sold, headers.hint("merge"), "order_id"))
+
+
+def traced_lines(silver: Feeds) -> DataFrame:
+    """Every Silver line with its header's columns and `causa`, the first thing it lacks to be a fact candidate.
+
+    That is `no_order`, `no_customer`, `no_product` or `no_date`; null if it lacks nothing.
+    """
+    customers = silver.customers.selectExpr("customer_id", "true AS has_customer")
+    products = silver.products.selectExpr("product_id", "true AS has_product")
+    orders = silver.orders.drop(*LINEAGE).withColumn("has_order", F.lit(True))
+    headers = lookup(orders, customers, "customer_id", "left")
+    lines = lookup(lookup(silver.lines, products, "product_id", "left"), headers, "order_id", "left")
+    lacks = (
+        F.when(F.isnull("has_order"), "no_order")
+        .when(F.isnull("has_customer"), "no_customer")
+        .when(F.isnull("has_product"), "no_product")
+        .when(F.isnull("fecha_pedido"), "no_date")
+    )
+    return lines.withColumn("causa", lacks).drop("has_order", "has_customer", "has_product")
 
 
 def candidates_from_silver(silver: Feeds) -> Star:

@@ -8,7 +8,11 @@ daily AS (
     QUALIFY fecha_pedido > max(fecha_pedido) OVER () - 90
 ),
 demand AS (SELECT product_key, list_resize(list(units), 90, 0) AS days FROM daily GROUP BY product_key),
-stock AS (SELECT product_id AS product_key, arg_max(stock_actual, arrival) AS stock_actual FROM stock_reports GROUP BY 1)
+stock AS (
+    SELECT product_id AS product_key, arg_max(stock_actual, arrival) AS stock_actual
+    FROM stock_reports
+    GROUP BY product_id
+)
 SELECT
     product_key,
     list_avg(days) AS demanda_diaria,

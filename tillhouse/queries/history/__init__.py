@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import model
-from tillhouse.jobs.fact_maintenance import IncrementalFact, MonthlyFact, with_late_part
+from tillhouse.jobs.fact_maintenance import IncrementalFact, MonthlyFact, with_new_part
 from tillhouse.plans import history, silver, snapshots
 from tillhouse.plans.totals import line_count, net_sales, order_count
 from tillhouse.queries import inputs
@@ -83,12 +83,11 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     concurrently(spark, load, tables)
     fact = IncrementalFact(spark, folder)
-    *parents, lines = tables
     for number in (1, 2):
-        known = [table.rows.read(before=number + 1) for table in parents]
-        arrived = silver.Feeds(*known, lines.rows.read_update(number))
-        fact.merge(arrived, number)
-    return with_late_part(fact.rows.read_update(2), arrived, INITIAL_LOAD_UNTIL).select(
+        new = silver.Feeds(*(table.rows.read_update(number) for table in tables))
+        whole = silver.Feeds(*(table.rows.read(before=number + 1) for table in tables))
+        fact.merge(new, whole, number)
+    return with_new_part(fact.rows.read_update(2), new).select(
         "sales_key", "order_id", "customer_key", "product_key", "date_key", "monto_total", "causa"
     )
 

@@ -5,7 +5,8 @@ WITH checked (tabla, _source_file, fields) AS (
     ] FROM clientes_raw
     UNION ALL
     SELECT 'productos_raw', _source_file, [
-        ('precio_unitario', precio_unitario IS NOT NULL AND TRY_CAST(precio_unitario::VARCHAR AS DECIMAL(18, 2)) IS NULL),
+        ('precio_unitario', precio_unitario IS NOT NULL
+            AND TRY_CAST(precio_unitario::VARCHAR AS DECIMAL(18, 2)) IS NULL),
         ('stock_actual', stock_actual IS NOT NULL AND TRY_CAST(stock_actual AS INTEGER) IS NULL)
     ] FROM productos_raw
     UNION ALL
@@ -17,7 +18,8 @@ WITH checked (tabla, _source_file, fields) AS (
     UNION ALL
     SELECT 'detalle_pedidos_raw', _source_file, [
         ('cantidad', cantidad IS NOT NULL AND TRY_CAST(cantidad AS INTEGER) IS NULL),
-        ('precio_unitario', precio_unitario IS NOT NULL AND TRY_CAST(precio_unitario::VARCHAR AS DECIMAL(18, 2)) IS NULL),
+        ('precio_unitario', precio_unitario IS NOT NULL
+            AND TRY_CAST(precio_unitario::VARCHAR AS DECIMAL(18, 2)) IS NULL),
         ('descuento', descuento IS NOT NULL AND TRY_CAST(descuento::VARCHAR AS DECIMAL(9, 4)) IS NULL)
     ] FROM detalle_pedidos_raw
 )

@@ -14,6 +14,7 @@ LAYER_COMMENTS = {
     "bronze": "Delivered records as they were read, with their lineage.",
     "silver": "One cleaned and validated row per id.",
     "gold": "The sales star schema, for dashboards and analysts.",
+    "dashboard": "The precomputed datasets of the sales dashboard.",
 }
 
 
@@ -27,12 +28,13 @@ class Namespaces:
     bronze: str = "bronze"
     silver: str = "silver"
     gold: str = "gold"
+    dashboard: str = "dashboard"
     folder: str | None = None
 
     @classmethod
     def prefixed(cls, prefix: str, folder: str | None = None) -> Self:
         """Names for one of several environments in a catalog, such as `dev_gold`."""
-        return cls(f"{prefix}bronze", f"{prefix}silver", f"{prefix}gold", folder)
+        return cls(**{layer: prefix + layer for layer in LAYER_COMMENTS}, folder=folder)
 
     def namespace_of(self, spec: TableSpec) -> str:
         return ".".join(map(quoted, getattr(self, spec.layer).split(".")))

@@ -1,16 +1,20 @@
 """Store a table under its quality rules, with its quarantine and rule counts beside it."""
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.operators.expectations import BROKEN_RULES, METRICS_SCHEMA, TableSpec
+from tillhouse.operators.expectations import BROKEN_RULES, JUDGED, METRICS_SCHEMA, TableSpec
 from tillhouse.sources import catalog, filesystem
 from tillhouse.sources.scratch import literal_rows
 from tillhouse.sources.tables import AppendTable, SnapshotTable
 
 NONE_BROKEN = "-"
 
+log = logging.getLogger(__name__)
+
 
 def _quarantine_schema(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(BROKEN_RULES, StringType())])
@@ -68,3 +72,5 @@ class CheckedTable:
             metrics = literal_rows(self.spark, self.spec.metric_rows(counts), METRICS_SCHEMA)
             self.metrics.write(metrics.withColumn("actualizacion", F.lit(update)).coalesce(1), update)
             self.rows.commit(f"{staged}/passed", candidates.schema, update)
+        broken = {rule.name: counts[rule.name] for rule in self.spec.rules if counts[rule.name]}
+        log.info("%s, update %d: %d rows judged, broken rules: %s", self.spec.name, update, counts[JUDGED], broken)

@@ -60,7 +60,7 @@ class SilverTable(CheckedTable):
         if update == 1:
             self.write(first_per_key(cleaned, [key], order), update)
         else:
-            seen = self.rows.read(update).select(key).union(self.quarantine.read(update).select(key))
+            seen = self.rows.read(before=update).select(key).union(self.quarantine.read(before=update).select(key))
             self.write(first_unseen(cleaned, seen, key, order), update)
 
     def read_stream(self) -> DataFrame:

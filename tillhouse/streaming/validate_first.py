@@ -34,8 +34,12 @@ class ValidateFirstTable(CheckedTable):
         firsts = first_per_key(verdicts, [key, "valid"], order).withColumn("recuperado", place > 1)
         firsts = firsts.where("valid OR NOT recuperado")
         if update > 1:
-            accepted = narrowed_to(self.rows.read(update).select(key), cleaned, key)
-            rejected = self.quarantine.read(update).select(key).distinct().withColumn("rejected", F.lit(True))
-            firsts = firsts.join(accepted, key, "left_anti").join(rejected, key, "left")
-            firsts = firsts.withColumn("recuperado", F.expr("recuperado OR (valid AND rejected IS NOT NULL)"))
+            accepted = self.rows.read(before=update).selectExpr(key, "true AS accepted")
+            rejected = self.quarantine.read(before=update).selectExpr(key, "false AS accepted")
+            earlier = narrowed_to(accepted.union(rejected), cleaned, key)
+            firsts = (
+                firsts.join(earlier.groupBy(key).agg(F.bool_or("accepted").alias("accepted")), key, "left")
+                .where("accepted IS NOT TRUE")
+                .withColumn("recuperado", F.expr("recuperado OR (valid AND accepted IS FALSE)"))
+            )
         self.write(firsts.select(*cleaned.columns, "recuperado"), update)
