@@ -39,13 +39,15 @@ def test_rows_per_key_are_limited_before_the_shuffle(spark, count):
 @pytest.mark.parametrize("per_pass", [12, 1000])
 def test_spaced_rows(spark, chance, per_pass):
     deliveries = [(hot_key(chance) or 0, chance.randrange(60)) for _ in range(150)] + [(99, 0), (99, 5)]
-    expected, last_kept = [], {}
+    expected, last_kept = [], {0: -1, 1: -5, 2: -20, 99: 0}
+    earlier = literal_rows(spark, [(key, at(hour)) for key, hour in last_kept.items()], "k int, at timestamp")
     for key, hour in sorted(deliveries):
         if hour > last_kept.get(key, -99) + 5:
             last_kept[key] = hour
             expected.append((key, hour))
     rows = literal_rows(spark, [(key, hour, at(hour)) for key, hour in deliveries], "k int, hour int, at timestamp")
-    assert tuples(dedupe.spaced_rows(rows, "k", ["at"], timedelta(hours=5), per_pass), "k", "hour") == expected
+    spaced = dedupe.spaced_rows(rows, earlier, "k", ["at"], timedelta(hours=5), per_pass)
+    assert tuples(spaced, "k", "hour") == expected
 
 
 @pytest.mark.parametrize("key_type", ["bigint", "string"])

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from tests.compare import tuples
 from tillhouse.operators.expectations import Rule, RuleViolation, Severity, TableSpec
+from tillhouse.session import setting_unless_set
 from tillhouse.sources import filesystem, scratch
 from tillhouse.sources.catalog import Namespaces, stored_properties
 from tillhouse.sources.checked import CheckedTable
@@ -138,6 +139,17 @@ def test_working_storage_lies_in_the_configured_folder(spark, tmp_path, settings
     assert files and all(Path(file.removeprefix("file:")).is_relative_to(tmp_path) for file in files)
 
 
+def test_a_temporary_setting_yields_to_the_sessions_own_and_is_taken_back(spark, settings):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with setting_unless_set(spark, name, "5"):
+        assert spark.conf.get(name) == "5"
+    assert spark.conf.get(name, None) is None
+    settings({name: "7"})
+    with setting_unless_set(spark, name, "5"):
+        assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name) == "7"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

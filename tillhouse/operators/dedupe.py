@@ -41,22 +41,30 @@ def first_unseen(rows: DataFrame, seen: DataFrame, key: str, order: Sequence[str
 
 
 def spaced_rows(
-    rows: DataFrame, key: str, order: Sequence[str], gap: timedelta, per_pass: int = ROWS_PER_PASS
+    rows: DataFrame, earlier: DataFrame, key: str, order: Sequence[str], gap: timedelta, per_pass: int = ROWS_PER_PASS
 ) -> DataFrame:
-    """Each key's first row, then each next one that is over `gap` after the last chosen. `order[0]` is the time.
+    """Each key's rows that come over `gap` after its last chosen one. `order` starts with the column of their time.
 
-    Few keys come back after the gap. They are found from the times alone, and only their rows are followed.
+    `earlier` has the key and time of the last choice before these rows, for the keys that had one. Few keys
+    come back after the gap. They are found from the times alone, and only their rows are followed further.
     """
     instant = order[0]
-    spans = rows.groupBy(key).agg(shifted(F.min(instant), gap).alias("_until"), F.max(instant).alias("_last"))
-    returning = materialize(spans.where("_last > _until").drop("_last"))
-    later = lookup(rows, returning, key).where(f"{instant} > _until").drop("_until")
+    blocked = earlier.select(key, shifted(instant, gap).alias("_blocked_until"))
+
+    def is_free(column: str) -> Column:
+        return F.expr(f"({column} <= _blocked_until) IS NOT TRUE")
+
+    firsts = first_per_key(rows, [key], order).join(blocked, key, "left").where(is_free(instant))
+    spans = rows.groupBy(key).agg(F.min(instant).alias("_first"), F.max(instant).alias("_last"))
+    until = F.when(is_free("_first"), shifted("_first", gap)).otherwise(F.col("_blocked_until"))
+    returning = spans.join(blocked, key, "left").withColumn("_until", until).where("_last > _until")
+    later = lookup(rows, materialize(returning.select(key, "_until")), key).where(f"{instant} > _until").drop("_until")
     followed = _spaced_by_folding(first_per_key(later, [key, instant], order), key, instant, gap, per_pass)
-    return first_per_key(rows, [key], order).unionByName(followed)
+    return firsts.select(*rows.columns).unionByName(followed)
 
 
 def _spaced_by_folding(rows: DataFrame, key: str, instant: str, gap: timedelta, per_pass: int) -> DataFrame:
-    """`spaced_rows` for one row per key and instant.
+    """`spaced_rows` for one row per key and instant, without earlier choices.
 
     The choice is sequential, so a key's rows are folded in an array. A pass takes only the earliest
     `per_pass` of each key, which bounds the array; the rare keys with more go on in further passes.

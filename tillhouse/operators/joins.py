@@ -24,7 +24,8 @@ def lookup(
     Spark broadcasts the table if it measures as small. Otherwise adaptive execution splits the hot
     key's partition over many tasks, but only if both sides are shuffled for this join alone: not if
     the table was just deduplicated by the key, or the result is then grouped by it. The condition is
-    therefore written in an equivalent form whose partitioning no neighbouring step can share.
+    therefore written in an equivalent form whose partitioning those steps cannot share. Two lookups
+    in a row on the same key would share it: join their tables first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = [f"_their_{key}" for key in keys]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import shifted
 from tillhouse.model import ARRIVED_AT
 from tillhouse.operators.dedupe import spaced_rows
-from tillhouse.operators.joins import lookup
 from tillhouse.plans.silver import SilverSpec
 from tillhouse.sources.tables import AppendTable, SnapshotTable
 from tillhouse.streaming.runner import run_updates
@@ -29,20 +28,17 @@ class BoundedDedupe:
 
     def update(self, bronze_stream: DataFrame) -> None:
         self.kept.create(self.spec.clean(bronze_stream).schema)
-        self.memory.create(f"{self.spec.key} bigint, remembered_until timestamp")
+        self.memory.create(f"{self.spec.key} bigint, {ARRIVED_AT} timestamp")
         run_updates(bronze_stream, self.kept.progress, self.apply)
 
     def apply(self, bronze: DataFrame, update: int) -> None:
-        key = self.spec.key
+        key, order = self.spec.key, self.spec.arrival_order
         memory = self.memory.read(before=update)
-        arrivals = lookup(self.spec.clean(bronze), memory, key, "left")
-        free = arrivals.where(f"({ARRIVED_AT} <= remembered_until) IS NOT TRUE").drop("remembered_until")
-        self.kept.write(spaced_rows(free, key, self.spec.arrival_order, self.period), update)
+        self.kept.write(spaced_rows(self.spec.clean(bronze), memory, key, order, self.period), update)
 
         clock = bronze.agg(F.max(ARRIVED_AT)).scalar()
-        added = self.kept.read_update(update).select(key, shifted(ARRIVED_AT, self.period).alias("remembered_until"))
-        alive = memory.union(added).where(F.coalesce(F.col("remembered_until") >= clock, F.lit(True)))
-        self.memory.write(alive, update)
+        expired = F.coalesce(shifted(ARRIVED_AT, self.period) < clock, F.lit(False))
+        self.memory.write(memory.union(self.kept.read_update(update).select(key, ARRIVED_AT)).where(~expired), update)
 
     def read(self) -> DataFrame:
         return self.kept.read()

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.model import LINEAGE, Entity
 from tillhouse.operators.expectations import TableSpec
+from tillhouse.session import setting_unless_set
 from tillhouse.sources import catalog, records
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.tables import AppendTable
@@ -15,6 +16,7 @@ from tillhouse.streaming.runner import run_updates
 
 SOURCE_FIELD = "source_field"
 MAX_COLUMNS = 1000
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class BronzeTable:
@@ -34,8 +36,9 @@ class BronzeTable:
 
     def ingest(self, landing: LandingFolder, max_bytes_per_batch: int | None = None) -> None:
         """Append the files that have landed since the last call."""
-        writer = landing.stream_records(self.entity, max_bytes_per_batch).writeStream.trigger(availableNow=True)
-        writer.start(self.path, format="parquet", checkpointLocation=f"{self.path}/_progress").awaitTermination()
+        # Spark would start a task for each new file just to look up its size.
+        with setting_unless_set(self.spark, LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
+            self._run_stream(landing, max_bytes_per_batch)
 
     def schema(self) -> StructType:
         return StructType.fromDDL(self.entity.raw_schema)
@@ -49,6 +52,10 @@ class BronzeTable:
     def publish(self, namespaces: catalog.Namespaces) -> None:
         catalog.publish(self.spark, namespaces, self.spec, self.path, self.schema())
 
+    def _run_stream(self, landing: LandingFolder, max_bytes_per_batch: int | None) -> None:
+        writer = landing.stream_records(self.entity, max_bytes_per_batch).writeStream.trigger(availableNow=True)
+        writer.start(self.path, format="parquet", checkpointLocation=f"{self.path}/_progress").awaitTermination()
+
 
 class EvolvingBronzeTable(BronzeTable):
     """A Bronze table that gains a text column for each field that files begin to carry.
@@ -60,10 +67,6 @@ class EvolvingBronzeTable(BronzeTable):
         super().__init__(spark, folder, entity)
         self.table = AppendTable(spark, self.path)
 
-    def ingest(self, landing: LandingFolder, max_bytes_per_batch: int | None = None) -> None:
-        self.table.create(self.entity.raw_schema)
-        run_updates(landing.stream_files(self.entity, max_bytes_per_batch), self.table.progress, self._append)
-
     def schema(self) -> StructType:
         return self.table.schema()
 
@@ -77,6 +80,10 @@ class EvolvingBronzeTable(BronzeTable):
         """The column of each field beyond the declared ones, by the field's name in the files."""
         return {field.metadata[SOURCE_FIELD]: field.name for field in self.schema() if SOURCE_FIELD in field.metadata}
 
+    def _run_stream(self, landing: LandingFolder, max_bytes_per_batch: int | None) -> None:
+        self.table.create(self.entity.raw_schema)
+        run_updates(landing.stream_files(self.entity, max_bytes_per_batch), self.table.progress, self._append)
+
     def _append(self, files: DataFrame, update: int) -> None:
         added = self.added_columns()
         for field in self._undeclared_fields(files):
