@@ -1,5 +1,6 @@
 """Numbered updates, quality rules at the point of writing, the catalog and working storage."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -121,6 +122,14 @@ def test_a_published_name_moves_only_when_published_again(spark, tmp_path):
     assert stored_properties(spark, name).items() >= PARCELS.properties.items()
 
 
+def test_a_table_in_a_relative_folder_is_published_where_it_lies(spark, tmp_path):
+    table = CheckedTable(spark, os.path.relpath(tmp_path / "my shop"), PARCELS, SnapshotTable)
+    table.write(parcels(spark, (1, 5)))
+    for _ in range(2):
+        table.publish(Namespaces.prefixed("relative_test_"))
+        assert tuples(spark.table("relative_test_gold.parcels")) == [(1, 5)]
+
+
 def test_the_lock_admits_one_run_and_outlives_no_failure(spark, tmp_path):
     with pytest.raises(filesystem.AlreadyRunning):
         with filesystem.exclusive_run(spark, str(tmp_path)), filesystem.exclusive_run(spark, str(tmp_path)):

@@ -136,6 +136,8 @@ def test_two_streams_may_interleave_in_any_way(spark, tmp_path, every_update_twi
     assert not alerts.read().isEmpty()
     alerts.close()
     alerts.close()
+    with pytest.raises(RuntimeError, match="declared ended"):
+        alerts.update(*streams)
     assert_equals_query(matches.read(), data_dir, "stream_order_line_join")
     assert_equals_query(alerts.read(), data_dir, "stream_orders_without_lines")
 

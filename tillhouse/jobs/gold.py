@@ -115,7 +115,7 @@ class Dashboard:
             catalog.publish(self.spark, namespaces, spec, table.location(), table.schema())
 
     def read(self) -> dict[str, DataFrame]:
-        return {name: table.read() for name, table in self.tables.items()}
+        return dict(zip(self.tables, concurrently(self.spark, SnapshotTable.read, self.tables.values())))
 
 
 def wide_sales(star: Star) -> DataFrame:

@@ -89,7 +89,7 @@ class Warehouse:
 
     def read(self) -> dict[str, DataFrame]:
         """The twelve Bronze, Silver and Gold tables by name."""
-        return {table.spec.name: table.read() for table in self.tables}
+        return dict(concurrently(self.spark, lambda table: (table.spec.name, table.read()), self.tables))
 
     def version(self) -> int:
         """Rises whenever Silver changes. Gold and the dashboard are refreshed only if they lack this number."""

@@ -10,6 +10,7 @@ from tillhouse.functions.cleaning import folded
 from tillhouse.functions.dates import hours_between, utc_date
 from tillhouse.model import ARRIVED_AT, ENTITIES, INGESTED_AT, LINEAGE, SOURCE_FILE
 from tillhouse.operators.dedupe import top_per_key
+from tillhouse.operators.expectations import BROKEN_RULES
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.plans import gold, silver
 from tillhouse.plans.silver import Feeds, SilverSpec
@@ -112,6 +113,24 @@ def warned_rows(clean: Feeds, star: gold.Star) -> DataFrame:
     return union_all(spec.warnings(rows) for spec, rows in zip(silver.SPECS + gold.SPECS, clean + star))
 
 
+def dropped_rows(bronze: Feeds) -> DataFrame:
+    """Every row that a drop rule of Silver or of the fact removes: its id, broken rules, file and values as JSON."""
+    judged = [spec.first_arrivals(rows.dropna(subset=spec.key)) for spec, rows in zip(silver.SPECS, bronze)]
+    clean = Feeds(*(spec.kept(rows) for spec, rows in zip(silver.SPECS, judged)))
+    complete_lines = gold.traced_lines(clean).where("causa IS NULL").drop("causa")
+    sales = complete_lines.withColumns({"sales_key": F.col("order_item_id"), "monto_total": line_amount()})
+    return union_all(
+        spec.dropped(rows).select(
+            F.lit(spec.name).alias("tabla"),
+            F.col(spec.key).alias("clave"),
+            BROKEN_RULES,
+            SOURCE_FILE,
+            F.to_json(F.struct(*rows.columns)).alias("valores"),
+        )
+        for spec, rows in zip([*silver.SPECS, gold.SALES], [*judged, sales])
+    )
+
+
 def ingestion_lag(bronze: Feeds) -> DataFrame:
     """Per Bronze table and UTC day of ingestion: its files and rows, and how many hours the files had waited.
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import LINES, SOURCE_FILE
-from tillhouse.operators.expectations import BROKEN_RULES, RuleViolation
+from tillhouse.model import LINES
+from tillhouse.operators.expectations import RuleViolation
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import audits, gold, silver
 from tillhouse.queries import inputs
@@ -40,17 +40,9 @@ def dq_warned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Silver and Gold, and list their quarantines: each removed row's id, broken rules and source file."""
-    tables = inputs.stored_silver(spark, data_dir)
-    clean = silver.Feeds(*(table.read() for table in tables))
-    fact = inputs.stored_gold(spark, clean).fact
-    quarantines = {table.spec: table.quarantine.read() for table in tables}
-    line_files = clean.lines.select("order_item_id", SOURCE_FILE)
-    quarantines[fact.spec] = fact.quarantine.read().join(line_files, "order_item_id")
-    return union_all(
-        rows.select(F.lit(spec.name).alias("tabla"), F.col(spec.key).alias("clave"), BROKEN_RULES, SOURCE_FILE)
-        for spec, rows in quarantines.items()
-    )
+    """Store every row that a drop rule removes in one quarantine table; each one's id, broken rules and file."""
+    quarantine = SnapshotTable(spark, scratch_folder(spark))
+    return quarantine.write(audits.dropped_rows(inputs.bronze_feeds(spark, data_dir))).read().drop("valores")
 
 
 def dq_fail_guard(spark: SparkSession, data_dir: str) -> DataFrame:

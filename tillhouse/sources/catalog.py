@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.model import ddl, quoted
 from tillhouse.operators.expectations import TableSpec
+from tillhouse.sources import filesystem
 
 LAYER_COMMENTS = {
     "bronze": "Delivered records as they were read, with their lineage.",
@@ -64,7 +65,7 @@ def publish(spark: SparkSession, namespaces: Namespaces, spec: TableSpec, locati
     The table is external: the catalog never owns the files. Publishing again moves the name in one
     step, so a reader finds either the earlier contents or the new ones.
     """
-    name = namespaces.name_of(spec)
+    name, location = namespaces.name_of(spec), filesystem.qualified(spark, location)
     columns = {field.name: field.dataType.simpleString() for field in schema}
     _create_namespace(spark, namespaces, spec)
     if not spark.catalog.tableExists(name):

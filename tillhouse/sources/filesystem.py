@@ -20,7 +20,13 @@ def _locate(spark: SparkSession, path: str):
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority, so that it means the same on every machine."""
+    """The absolute path with its scheme and authority, so that it means the same everywhere."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The `qualified` path with its special characters escaped."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 

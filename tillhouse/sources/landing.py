@@ -85,7 +85,7 @@ class LandingFolder:
         set a file's time, a receipt keeps the path and time of each upload for the lineage columns.
         Deliver between updates, not during one: the receipts are stored after the files.
         """
-        root = filesystem.qualified(self.spark, self.path)
+        root = filesystem.as_uri(self.spark, self.path)
         for entity in entities:
             self._folder(entity)
 

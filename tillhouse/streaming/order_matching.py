@@ -92,6 +92,8 @@ class MissingLineAlerts:
         self.line_clock = SnapshotTable(spark, f"{folder}/line_clock")
 
     def update(self, header_stream: DataFrame, line_stream: DataFrame) -> None:
+        if self.alerts.last_update() > self.first_lines.last_update():
+            raise RuntimeError("the input was declared ended, so no further update can be taken")
         headers = header_stream.withColumn("vencimiento", shifted(ARRIVED_AT, self.patience)).select(*self.HEADER)
         lines = line_stream.selectExpr("order_id", f"{ARRIVED_AT} AS line_at")
         self.alerts.create(headers.schema)
@@ -101,30 +103,26 @@ class MissingLineAlerts:
         run_updates(union_all([headers, lines]), self.alerts.progress, self.apply)
 
     def apply(self, arrivals: DataFrame, update: int) -> None:
-        # The odd numbers in between are left to `close`.
-        number = 2 * update
         lines = arrivals.where("line_at IS NOT NULL")
-        self.first_lines.write(lines.groupBy("order_id").agg(F.min("line_at").alias("line_at")), number)
-        times = lines.select("line_at").union(self.line_clock.read(before=number))
-        self.line_clock.write(times.agg(F.max("line_at").alias("line_at")), number)
+        self.first_lines.write(lines.groupBy("order_id").agg(F.min("line_at").alias("line_at")), update)
+        times = lines.select("line_at").union(self.line_clock.read(before=update))
+        self.line_clock.write(times.agg(F.max("line_at").alias("line_at")), update)
 
         headers = arrivals.where("vencimiento IS NOT NULL").select(*self.HEADER)
-        headers = headers.union(self.waiting.read(before=number))
+        headers = headers.union(self.waiting.read(before=update))
         served = narrowed_to(self.first_lines.read(), headers, "order_id").withColumnRenamed("order_id", "served")
         in_time = F.expr("order_id = served AND line_at <= vencimiento")
         unserved = materialize(headers.join(served, in_time, "left_anti"))
         overdue = _has_passed(F.col("vencimiento"), self.line_clock.read().scalar())
-        self.alerts.write(unserved.where(overdue), number)
-        self.waiting.write(unserved.where(~overdue), number)
+        self.alerts.write(unserved.where(overdue), update)
+        self.waiting.write(unserved.where(~overdue), update)
 
     def close(self) -> None:
         """Declare the input ended: every deadline counts as passed, so all waiting orders are alerted."""
-        number = self.waiting.last_update() // 2 * 2 + 1
-        if self.first_lines.last_update() > number:
-            raise RuntimeError("an update was interrupted; run it again before closing")
-        # Emptied first: should the alerts not be written, closing again still finds the orders.
-        self.waiting.write(self.waiting.read().limit(0), number)
-        self.alerts.write(self.waiting.read(before=number), number)
+        last = self.first_lines.last_update()
+        if not self.waiting.has(last):
+            raise RuntimeError("the last update is not complete; run it before closing")
+        self.alerts.write(self.waiting.read(), last + 1)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
