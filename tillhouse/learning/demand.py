@@ -23,11 +23,17 @@ def _units(oldest: int, newest: int, condition: str = "true") -> Column:
     return tally(f"if(age BETWEEN {newest} AND {oldest} AND {condition}, unidades, 0)")
 
 
-def _weekday_factors(past: DataFrame) -> Column:
-    """An array, from Monday on, of each weekday's units in the last year relative to an average day's."""
-    year_units = _units(YEAR_DAYS, 1) + PRIOR_UNITS
-    on_weekday = [_units(YEAR_DAYS, 1, f"weekday(fecha) = {day}") for day in range(7)]
-    return past.agg(F.array(*(ratio(7 * units + PRIOR_UNITS, year_units) for units in on_weekday))).scalar()
+def _known_days(past: DataFrame) -> int:
+    """How much of the last year has a sales history, cut to whole weeks but at least one."""
+    oldest = past.where(f"age <= {YEAR_DAYS}").agg(F.max("age")).first()[0] or 0
+    return max(oldest // 7, 1) * 7
+
+
+def _weekday_factors(past: DataFrame, known_days: int) -> Column:
+    """An array, from Monday on, of each weekday's units relative to an average day's."""
+    all_units = _units(known_days, 1) + PRIOR_UNITS
+    on_weekday = [_units(known_days, 1, f"weekday(fecha) = {day}") for day in range(7)]
+    return past.agg(F.array(*(ratio(7 * units + PRIOR_UNITS, all_units) for units in on_weekday))).scalar()
 
 
 def _season_factor(past: DataFrame, days: int) -> Column:
@@ -51,9 +57,12 @@ def demand_forecast(star: Star, cut: date, days: int = 28) -> DataFrame:
     daily = materialize(sold.agg(units_sold()))
     past = daily.withColumn("age", F.expr(f"datediff(DATE '{cut}', fecha)")).where("age > 0")
 
-    levels = past.groupBy("categoria").agg((_units(LEVEL_DAYS, 1) / LEVEL_DAYS).alias("level"))
+    known_days = _known_days(past)
+    level_days = min(LEVEL_DAYS, known_days)
+    levels = past.groupBy("categoria").agg((_units(level_days, 1) / level_days).alias("level"))
     horizon = levels.withColumn("fecha", F.expr(f"explode(sequence(DATE '{cut}', DATE '{cut}' + {days - 1}))"))
-    forecast = F.col("level") * F.get(_weekday_factors(past), F.weekday("fecha")) * _season_factor(past, days)
+    weekday_factor = F.get(_weekday_factors(past, known_days), F.weekday("fecha"))
+    forecast = F.col("level") * weekday_factor * _season_factor(past, days)
     compared = lookup(horizon, daily, ["categoria", "fecha"], "left", null_safe=True).fillna(0, "unidades")
     return compared.select("categoria", "fecha", "unidades", forecast.alias("pronostico"))
 

@@ -5,6 +5,8 @@
 made distinct once and from then on simply counted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,11 +62,14 @@ class Totals:
 
 
 class StoredTotals(Totals):
-    """Totals computed in one pass over the fact and kept in working storage, for many reports to share."""
+    """Totals computed in one pass over the fact and kept in working storage, for reports that need several.
 
-    def __init__(self, star: Star):
+    `header` names the columns that orders can then be asked for.
+    """
+
+    def __init__(self, star: Star, header: Sequence[str] = HEADER):
         super().__init__(star)
-        order = ["order_id", *HEADER]
+        order = ["order_id", *header]
         grains = star.sales.groupingSets([order, ["product_key"]], *order, "product_key")
         summed = grains.agg(F.grouping("product_key").alias("is_order"), line_count(), net_sales(), units_sold())
         self._rows = materialize(summed, partition_by=["is_order"])

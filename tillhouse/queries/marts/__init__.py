@@ -9,7 +9,7 @@ from tillhouse.queries.inputs import star
 
 def mart_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, orders, units, average ticket, customers and products, in one row."""
-    return marts.kpis(StoredTotals(star(spark, data_dir)))
+    return marts.kpis(StoredTotals(star(spark, data_dir), ["customer_key"]))
 
 
 def mart_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def mart_subcategory_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock, sales, turnover and days of cover of every product."""
-    return marts.inventory(StoredTotals(star(spark, data_dir)))
+    return marts.inventory(StoredTotals(star(spark, data_dir), ["fecha_pedido"]))
 
 
 def mart_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +79,4 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_star_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the fact and each dimension cover each other."""
-    return marts.star_coverage(StoredTotals(star(spark, data_dir)))
+    return marts.star_coverage(StoredTotals(star(spark, data_dir), ["customer_key", "date_key"]))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import ARRIVED_AT, INGESTED_AT, SOURCE_FILE
 from tillhouse.operators.dedupe import last_per_key
+from tillhouse.operators.joins import lookup
 from tillhouse.plans import silver
 from tillhouse.plans.history import TRACKED, customer_sightings, customer_versions
 from tillhouse.sources.tables import PartitionedTable
@@ -44,10 +45,16 @@ class MergedTable(ABC):
         run_updates(bronze_stream, self.table.progress, self.merge)
 
     def merge(self, bronze: DataFrame, update: int) -> None:
-        changes = self._changes_of(bronze)
-        touched = bronze.agg(F.collect_set(self.bucket)).first()[0]
-        stored = self.table.read(touched).select(*changes.columns)
-        self.table.write(self._stored_form(changes.unionByName(stored)), update)
+        """Store one update's Bronze rows. Other ids of the buckets that they touch are copied as they are."""
+        key, changes = self.spec.key, self._changes_of(bronze)
+        if update == 1:
+            self.table.write(self._stored_form(changes), update)
+            return
+        ids = bronze.select(key).distinct()
+        stored = self.table.read(bronze.agg(F.collect_set(self.bucket)).first()[0])
+        affected = lookup(stored, ids, key, "left_semi").select(*changes.columns)
+        merged = self._stored_form(changes.unionByName(affected))
+        self.table.write(merged.unionByName(lookup(stored, ids, key, "left_anti")), update)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(BUCKET, *self.bookkeeping)
