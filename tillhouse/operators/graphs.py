@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, replacing
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -42,7 +42,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     oriented = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(oriented.where("high > low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = replacing(edges, _small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

@@ -44,18 +44,18 @@ class Namespaces:
         return f"{self.namespace_of(spec)}.{quoted(spec.table)}"
 
 
-def _literal(text: str) -> str:
+def sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _properties(properties: Mapping[str, str]) -> str:
-    return ", ".join(f"{_literal(name)} = {_literal(value)}" for name, value in properties.items())
+    return ", ".join(f"{sql_literal(name)} = {sql_literal(value)}" for name, value in properties.items())
 
 
 def _create_namespace(spark: SparkSession, namespaces: Namespaces, spec: TableSpec) -> None:
-    clauses = [f"COMMENT {_literal(LAYER_COMMENTS[spec.layer])}"]
+    clauses = [f"COMMENT {sql_literal(LAYER_COMMENTS[spec.layer])}"]
     if namespaces.folder:
-        clauses.append(f"LOCATION {_literal(f'{namespaces.folder}/{spec.layer}')}")
+        clauses.append(f"LOCATION {sql_literal(f'{namespaces.folder}/{spec.layer}')}")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespaces.namespace_of(spec)} {' '.join(clauses)}")
 
 
@@ -71,13 +71,13 @@ def publish(spark: SparkSession, namespaces: Namespaces, spec: TableSpec, locati
     if not spark.catalog.tableExists(name):
         spark.sql(
             f"CREATE TABLE {name} ({ddl(columns)}) USING parquet OPTIONS (recursiveFileLookup 'true') "
-            f"LOCATION {_literal(location)} COMMENT {_literal(spec.comment)} "
+            f"LOCATION {sql_literal(location)} COMMENT {sql_literal(spec.comment)} "
             f"TBLPROPERTIES ({_properties(spec.properties)})"
         )
         return
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(location)}")
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_properties(spec.properties)})")
-    spark.sql(f"COMMENT ON TABLE {name} IS {_literal(spec.comment)}")
+    spark.sql(f"COMMENT ON TABLE {name} IS {sql_literal(spec.comment)}")
     known = spark.table(name).columns
     if added := {column: data_type for column, data_type in columns.items() if column not in known}:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")

@@ -76,13 +76,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def session_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new name inside `parent`. It is removed when the application ends."""
-    path = f"{parent}/tillhouse-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class SessionFolder:
+    """A folder that is made under a new name inside `parent`, and removed when the application ends or on request."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/tillhouse-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 @contextmanager

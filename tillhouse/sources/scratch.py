@@ -1,7 +1,8 @@
 """Working storage in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from tillhouse.session import is_local
 from tillhouse.sources import filesystem
 
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -25,18 +28,36 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return filesystem.session_folder(spark, _shared_folder(spark))
+    return filesystem.SessionFolder(spark, _shared_folder(spark)).path
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once and read them back from shared storage.
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Compute rows once and read them back from shared storage. `options` go to the Parquet writer.
 
     This cuts the lineage, survives lost executors, and gives later joins the rows' true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = filesystem.SessionFolder(spark, _shared_folder(spark))
+    rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _removers[stored] = folder.remove
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of `materialize` that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+def replacing(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop and release the `earlier` one."""
+    stored = materialize(rows)
+    release(earlier)
+    return stored
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
