@@ -3,102 +3,123 @@
 A step range-sorts the waiting pieces and the gaps of the open sequences together, largest first. Read in that order
 they pair up like brackets: a gap opens, and a piece closes the latest gap still open, which is the smallest that it
 fits. Where pieces want the same gap, the one that ranks first gets it and the next moves on to the gap's successor.
-A distributed running total gives each bracket its depth, so partners find each other without a sequential pass.
+Each range is told the depth at which it starts, so all ranges are swept at once and partners meet by their depth.
 
 Of the pieces that find no gap, the largest open new sequences. Then the gaps are updated and the step repeats. The
 number of steps depends on the spread of lengths, hardly on the number of pieces.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import unused_name
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.sequences import with_running_total
 from tillhouse.sources.scratch import literal_rows, materialize, release
 
+# Pieces and gaps are items (size, is_piece, rank, id). A range holds those of one size and kind, or a `lot` of them.
+RANGE = ["size", "is_piece", "lot"]
+RANK_BITS = 31
+MIN_ITEMS_PER_LOT = 2_000
 
-@dataclass(frozen=True)
-class _Step:
-    """What a step needs to know in advance, from the numbers of waiting pieces and of gaps by size."""
 
-    pieces: Mapping[int, int]
-    gaps: Mapping[int, int]
-    capacity: int
+def _rank(*columns: str) -> str:
+    return f"pmod(xxhash64({', '.join(columns)}), {2**RANK_BITS}) AS rank"
+
 
-    @property
-    def largest(self) -> int:
-        return max(self.pieces)
+def _in_ranges(items: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """The items with their `lot`, and the count of each range. A size with over a task's share is cut by rank.
 
-    @property
-    def per_sequence(self) -> int:
-        """How many pieces open a sequence together."""
-        return self.capacity // self.largest
+    There are two ranges per size and about one more per shuffle partition at most, however many the items.
+    """
 
-    def depths(self) -> dict[int, int]:
-        """The places in gaps less the pieces, down to each size. A gap has a place for each piece that surely fits."""
-        depths, depth, largest = {}, 0, self.largest
-        for size in sorted({*self.pieces, *self.gaps}, reverse=True):
-            depth += self.gaps.get(size, 0) * max(1, size // largest) - self.pieces.get(size, 0)
-            depths[size] = depth
-        return depths
+    def counted(lot: str) -> tuple[DataFrame, list[Row]]:
+        divided = items.withColumn("lot", F.expr(lot))
+        return divided, divided.groupBy(*RANGE).count().collect()
 
-    def new_sequences(self) -> int:
-        """As many as those pieces without a gap need in any case that are of about the largest size."""
-        most = self.per_sequence * 5 // 4
-        sizes = [size for size in self.pieces if self.capacity // size <= most]
-        depths = self.depths()
-        return max(0, -(min(depths[size] for size in sizes) // (self.capacity // min(sizes))))
+    whole, ranges = counted("0L")
+    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(MIN_ITEMS_PER_LOT, sum(count for *_, count in ranges) // partitions)
+    lots = {size: -(-count // share) for size, _, _, count in sorted(ranges, key=lambda row: row[-1]) if count > share}
+    if not lots:
+        return whole, ranges
+    entries = ", ".join(f"{size}L, {count}" for size, count in lots.items())
+    return counted(f"shiftright(rank * coalesce(map({entries})[size], 1), {RANK_BITS})")
+
+
+class _Step:
+    """What the tasks of a step must know in advance, worked out from the counts of its ranges."""
+
+    def __init__(self, ranges: Sequence[Row], capacity: int):
+        sizes = {size for size, is_piece, *_ in ranges if is_piece}
+        largest, smallest = max(sizes), min(sizes)
+        self.per_sequence = capacity // largest
+
+        # A gap has a place for each piece that is sure to fit it, and at least one.
+        self.starts, depth, after_pieces = [], 0, {}
+        for size, is_piece, lot, count in sorted(ranges, key=lambda row: (-row[0], *row[1:])):
+            if size >= smallest:
+                places = -1 if is_piece else max(1, size // largest)
+                self.starts.append((size, is_piece, lot, places, depth))
+                depth += places * count
+            if is_piece:
+                after_pieces[size] = depth
+        self.deepest = min(after_pieces.values()) + 1
+
+        # Open as many sequences as the pieces of about the largest size that find no gap will need in any case.
+        unplaced, lowest = Counter(), 0
+        for size, depth in after_pieces.items():
+            if depth < lowest and capacity // size <= self.per_sequence * 3 // 2:
+                unplaced[size], lowest = lowest - depth, depth
+        by_number = -(lowest // (capacity // min(unplaced, default=capacity)))
+        by_tokens = -(-sum(size * count for size, count in unplaced.items()) // capacity)
+        self.new_sequences = max(by_number, by_tokens)
 
 
 def _sweep(items: DataFrame, step: _Step, first_sequence: int) -> DataFrame:
     """The items with `sequence_id`: a gap's own, a placed piece's new one; and `opens` for a sequence's first piece."""
-    order = [F.desc("size"), F.asc("is_piece"), F.asc("rank"), F.asc("id")]
-    places = F.expr(f"if(is_piece, -1, greatest(1, size div {step.largest}))")
-    usable = items.where(F.col("size") >= min(step.pieces)).withColumn("places", places)
-    depths = step.depths()
-    # A gap keeps its top place, and of the others only those that some piece gets down to.
-    deepest = min(depths[size] for size in step.pieces) + 1
-    offered = f"sequence(least(depth, greatest(depth - places + 1, {deepest}L)), depth)"
-    brackets = with_running_total(usable, "places", "depth", order).withColumn(
-        "level", F.expr(f"explode(if(is_piece, array(depth + 1), {offered}))")
-    )
+    schema = "size bigint, is_piece boolean, lot bigint, places bigint, start bigint"
+    starts = F.broadcast(literal_rows(items.sparkSession, step.starts, schema))
+    depth = F.col("start") + F.col("places") * F.row_number().over(Window.partitionBy(*RANGE).orderBy("rank", "id"))
+    # A gap offers its top place, and of the others only those that some piece gets down to.
+    offered = f"sequence(least(depth, greatest(depth - places + 1, {step.deepest}L)), depth)"
     # On a level gaps and pieces alternate, at most one of each per size. A piece without a gap is its level's first,
     # and such pieces stand on the levels 0, -1, -2 and so on.
-    gap = F.lag("id").over(Window.partitionBy("level").orderBy(*order))
-    is_new = F.expr(f"is_piece AND gap IS NULL AND -level < {step.new_sequences() * step.per_sequence}L")
+    gap = F.lag("id").over(Window.partitionBy("level").orderBy(F.desc("size"), "is_piece"))
+    is_new = F.expr(f"is_piece AND gap IS NULL AND -level < {step.new_sequences * step.per_sequence}L")
     new = F.when(is_new, F.expr(f"{first_sequence}L + -level div {step.per_sequence}"))
     return (
-        brackets.withColumn("gap", gap)
+        items.join(starts, RANGE)
+        .withColumn("depth", depth)
+        .withColumn("level", F.expr(f"explode(if(is_piece, array(depth + 1), {offered}))"))
+        .withColumn("gap", gap)
         .where("is_piece OR level = depth")
         .withColumn("sequence_id", F.when(F.col("is_piece"), F.coalesce("gap", new)).otherwise(F.col("id")))
-        .select(*items.columns, "sequence_id", (is_new & (F.col("level") % step.per_sequence == 0)).alias("opens"))
+        .withColumn("opens", is_new & (F.col("level") % step.per_sequence == 0))
+        .select("size", "is_piece", "rank", "id", "sequence_id", "opens")
     )
 
 
 def _left_after(swept: DataFrame, capacity: int) -> DataFrame:
-    """The pieces that still wait, and the gaps that remain."""
+    """The gaps that remain, and the pieces that still wait."""
     change = F.expr(f"if(is_piece, if(opens, {capacity}, 0) - size, size)")
     gaps = swept.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(F.sum(change).alias("size"))
-    open_gaps = gaps.where("size > 0").selectExpr("false AS is_piece", "size", "0L AS rank", "sequence_id AS id")
+    open_gaps = gaps.where("size > 0").selectExpr("size", "false AS is_piece", _rank("sequence_id"), "sequence_id AS id")
     return open_gaps.union(swept.where("sequence_id IS NULL").select(*open_gaps.columns))
 
 
 def _assign(items: DataFrame, capacity: int) -> DataFrame:
-    """(id, sequence_id, offset) for pieces given as items (is_piece, size, rank, id)."""
-    sweeps, sequences = [], 0
+    """(id, sequence_id, offset) for items that are all pieces."""
+    sweeps, opened = [], 0
     while True:
-        # At most two rows per size up to the capacity, however many pieces there are.
-        counts = items.groupBy("is_piece", "size").count().collect()
-        pieces, gaps = ({size: n for is_piece, size, n in counts if is_piece == kind} for kind in (True, False))
-        if not pieces:
+        items, ranges = _in_ranges(items)
+        if not any(row.is_piece for row in ranges):
             break
-        step = _Step(pieces, gaps, capacity)
-        sweeps.append(materialize(_sweep(items, step, sequences)))
-        items, sequences = _left_after(sweeps[-1], capacity), sequences + step.new_sequences()
+        step = _Step(ranges, capacity)
+        sweeps.append(materialize(_sweep(items, step, opened)))
+        items, opened = _left_after(sweeps[-1], capacity), opened + step.new_sequences
     if not sweeps:
         return literal_rows(items.sparkSession, [], "id bigint, sequence_id bigint, offset bigint")
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank", "id")
@@ -119,7 +140,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     name = unused_name(pieces, "id")
     numbered = materialize(pieces.drop("sequence_id", "offset").withColumn(name, F.monotonically_increasing_id()))
     items = numbered.where(F.col("length").between(1, capacity)).selectExpr(
-        "true AS is_piece", "bigint(length) AS size", "xxhash64(doc_id, piece) AS rank", f"{name} AS id"
+        "bigint(length) AS size", "true AS is_piece", _rank("doc_id", "piece"), f"{name} AS id"
     )
     return numbered.join(_assign(items, capacity).withColumnRenamed("id", name), name, "left").drop(name)
 
