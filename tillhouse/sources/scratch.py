@@ -1,18 +1,20 @@
 """Working storage in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.session import is_local
 from tillhouse.sources import filesystem
 
-_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+_folders: WeakKeyDictionary[DataFrame, filesystem.SessionFolder] = WeakKeyDictionary()
+_counts: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -40,17 +42,23 @@ def materialize(
     """
     spark = rows.sparkSession
     folder = filesystem.SessionFolder(spark, _shared_folder(spark))
-    rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(f"{folder.path}/rows")
+    counted = rows.observe(observation := Observation(), F.expr("count(*) AS rows"))
+    counted.write.options(**(options or {})).partitionBy(*partition_by).parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
-    _removers[stored] = folder.remove
+    _folders[stored], _counts[stored] = folder, observation
     return stored
 
 
+def row_count(rows: DataFrame) -> int:
+    """The number of rows. For a result of `materialize` that takes no job."""
+    return _counts[rows].get["rows"] if rows in _counts else rows.count()
+
+
 def release(*tables: DataFrame) -> None:
     """Free the storage of results of `materialize` that nothing will read again. Other DataFrames are left alone."""
     for table in tables:
-        if remove := _removers.pop(table, None):
-            remove()
+        if folder := _folders.pop(table, None):
+            folder.remove()
 
 
 def replacing(earlier: DataFrame, rows: DataFrame) -> DataFrame:
