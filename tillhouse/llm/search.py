@@ -21,7 +21,7 @@ from tillhouse.llm.documents import utf8
 from tillhouse.llm.wand import UNITS, InvertedLists, QueryBlock
 from tillhouse.operators.dedupe import top_per_key
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize, replacing
+from tillhouse.sources.scratch import materialize, replacing, row_count
 
 SHARD_BYTES = 18 * 2**20
 QUERY_BLOCK_BYTES = 8 * 2**20
@@ -133,24 +133,26 @@ class SearchIndex:
                 yield searching.hits()
 
         blocks = self._query_blocks(_texts(queries, "query_id").distinct(), block_bytes)
+        count = max(row_count(blocks), 1)
         # Long series of shards prune best, so there are only as many as it takes to keep all cores busy.
-        series = -(-2 * self.shards.sparkSession.sparkContext.defaultParallelism // max(blocks.count(), 1))
+        series = -(-2 * self.shards.sparkSession.sparkContext.defaultParallelism // count)
         shards = self.shards.coalesce(series).select(F.struct("*").alias("shard"))
-        # Each block meets each shard. Tasks read both from storage: neither is shuffled or broadcast.
-        meetings = shards.join(blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl"))
+        one_per_task = blocks.repartitionByRange(count, "number").select(F.struct("*").alias("block"))
+        # Each block meets each shard. A task reads its shards from storage; the index is never shuffled or broadcast.
+        meetings = shards.join(one_per_task.hint("shuffle_replicate_nl"))
         hits = meetings.mapInArrow(best_hits, "query_id bigint, doc_id bigint, units bigint")
         ranked = top_per_key(hits, ["query_id"], ["units DESC", "doc_id"], k, "rank")
         return ranked.select("query_id", "rank", "doc_id", (F.col("units") / UNITS).alias("score"))
 
     def _query_blocks(self, texts: DataFrame, block_bytes: int) -> DataFrame:
-        """Shards of queries, one to a partition, with their `number` and the documents each term is `found_in`."""
+        """Shards of queries, with their `number` and the documents each term is `found_in`."""
         texts = materialize(texts)
         count = (texts.agg(F.sum(F.length("data"))).first()[0] or 0) // block_bytes + 1
-        blocks = _shards(texts.repartition(count), 2 * block_bytes).withColumn("number", F.monotonically_increasing_id())
-        blocks = replacing(texts, blocks)
+        blocks = _shards(texts.repartition(count), 2 * block_bytes)
+        blocks = replacing(texts, blocks.withColumn("number", F.monotonically_increasing_id()))
         in_shards = self.shards.select(F.inline(F.arrays_zip("terms", "frequencies")).alias("term", "frequency"))
         in_corpus = in_shards.groupBy("term").agg(F.sum("frequency").alias("documents"))
         asked = lookup(blocks.select("number", F.explode("terms").alias("term")), in_corpus, "term", "left")
         by_term = F.sort_array(F.collect_list(F.struct("term", F.zeroifnull("documents").alias("documents"))))
         counted = blocks.join(asked.groupBy("number").agg(by_term["documents"].alias("found_in")), "number")
-        return replacing(blocks, counted).repartitionByRange(count, "number")
+        return replacing(blocks, counted)

@@ -7,6 +7,7 @@ the pivots, the documents whose bound reaches the threshold. Pivots are scored b
 and each wave raises the threshold for the rest.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +18,15 @@ from tillhouse.llm import arrays
 # Scores are whole numbers of millionths. Doubles hold and add them exactly, in any order.
 UNITS = 10**6
 
-BLOCK_SIZE = 64
-QUERIES_AT_ONCE = 64
+POSTING = np.dtype([("row", "<u2"), ("score", "<u4")])
+
+BLOCK_SIZE = 16
+QUERIES_AT_ONCE = 32
+POSTINGS_AT_ONCE = 2**15
+MAX_WAVE = 256
 
 # A list is long if it fills a block and has at least this share of a shard's documents.
-LONG_LIST_SHARE = 1 / 8
+LONG_LIST_SHARE = 1 / 6
 
 
 class InvertedLists(NamedTuple):
@@ -39,27 +44,30 @@ class _ScoredShard:
     """A shard's postings as BM25 scores: short lists as they are, long ones by row with the maxima of their blocks."""
 
     def __init__(self, shard: InvertedLists, idf: np.ndarray, k1: float, b: float, mean_length: float):
-        damping = k1 * (1 - b + b * shard.lengths / mean_length)
-        scores = np.repeat(idf * ((k1 + 1) * UNITS), shard.frequencies)
-        scores *= shard.counts / (shard.counts + damping.take(shard.rows))
-        np.ceil(scores, out=scores)
-        bounds = arrays.bounds_of(shard.frequencies)
         self.ids, self.size = shard.ids, -(-len(shard.ids) // BLOCK_SIZE) * BLOCK_SIZE
-        self.rows, self.scores = arrays.binary(shard.rows, bounds), arrays.binary(scores, bounds)
+        self.lists = np.full(len(shard.terms), b"", object)
+        damping, bounds = k1 * (1 - b + b * shard.lengths / mean_length), arrays.bounds_of(shard.frequencies)
+        for first, end in pairwise([*bounds.searchsorted(range(0, bounds[-1], POSTINGS_AT_ONCE)), len(shard.terms)]):
+            rows, counts = (column[bounds[first] : bounds[end]] for column in (shard.rows, shard.counts))
+            weights = np.repeat(idf[first:end] * ((k1 + 1) * UNITS), shard.frequencies[first:end])
+            postings = np.empty(len(rows), POSTING)
+            postings["row"], postings["score"] = rows, np.ceil(weights * counts / (counts + damping.take(rows)))
+            asked = np.flatnonzero(idf[first:end])
+            lists = arrays.binary(postings, bounds[first : end + 1] - bounds[first])
+            self.lists[first + asked] = lists.take(asked).to_numpy(zero_copy_only=False)
 
         long = np.flatnonzero(shard.frequencies >= max(BLOCK_SIZE, LONG_LIST_SHARE * len(shard.ids)))
         self.column_of = np.full(len(shard.terms), -1, np.int32)
         self.column_of[long] = np.arange(len(long))
-        postings = arrays.ranges(bounds[long], shard.frequencies[long])
         self.long_scores = np.zeros((self.size, len(long)))
-        self.long_scores[shard.rows[postings], np.repeat(np.arange(len(long)), shard.frequencies[long])] = scores[postings]
+        for column, postings in enumerate(np.frombuffer(packed, POSTING) for packed in self.lists[long]):
+            self.long_scores[postings["row"], column] = postings["score"]
         self.block_maxima = self.long_scores.reshape(self.size // BLOCK_SIZE, BLOCK_SIZE, len(long)).max(axis=1)
 
-    def short_sums(self, lists: np.ndarray) -> np.ndarray:
-        """Each row's score from some of the short lists."""
-        wanted = pa.array(lists)
-        rows, scores = (self.rows.take(wanted).buffers()[2], self.scores.take(wanted).buffers()[2])
-        return np.bincount(np.frombuffer(rows, "<u2"), np.frombuffer(scores), self.size)
+    def add_scores(self, lists: np.ndarray, sums: np.ndarray) -> None:
+        """Add to each row's sum its scores in some of the short lists."""
+        postings = np.frombuffer(b"".join(self.lists.take(lists).tolist()), POSTING)
+        np.add.at(sums, postings["row"], postings["score"].astype(np.float64))
 
 
 class QueryBlock:
@@ -89,8 +97,8 @@ class QueryBlock:
 
     def hits(self) -> pa.RecordBatch:
         queries, places = np.nonzero(self.best_scores)
-        units = self.best_scores[queries, places].astype(np.int64)
-        return pa.record_batch({"query_id": self.ids[queries], "doc_id": self.best_ids[queries, places], "units": units})
+        ids, units = self.best_ids[queries, places], self.best_scores[queries, places].astype(np.int64)
+        return pa.record_batch({"query_id": self.ids[queries], "doc_id": ids, "units": units})
 
     def _search(self, shard: _ScoredShard, some: slice, askers: np.ndarray, lists: np.ndarray) -> None:
         """Search for `some` queries, which are numbered from 0 in the ascending `askers` of the shard's `lists`."""
@@ -99,7 +107,9 @@ class QueryBlock:
         asks_long = np.zeros((count, shard.long_scores.shape[1]))
         asks_long[askers[is_long], columns[is_long]] = 1
         short_lists = np.split(lists[~is_long], askers[~is_long].searchsorted(np.arange(1, count)))
-        partial = np.array([shard.short_sums(own) for own in short_lists], np.float64)
+        partial = np.zeros((count, shard.size))
+        for own, sums in zip(short_lists, partial):
+            shard.add_scores(own, sums)
 
         thresholds = np.maximum(self.best_scores[some, -1], 1)
         if shard.size >= self.k and (is_fresh := thresholds == 1).any():
@@ -112,7 +122,7 @@ class QueryBlock:
         queries, rows, limits = queries[order], rows[order], limits[order]
         wave = self.k
         while len(queries):
-            wave = min(2 * wave, max(self.k, 2 * BLOCK_SIZE))
+            wave = min(2 * wave, MAX_WAVE)
             now = arrays.place_in_run(queries) < wave
             asking, pivots = queries[now], rows[now]
             scores = partial[asking, pivots] + np.einsum("ij,ij->i", asks_long[asking], shard.long_scores[pivots])
