@@ -31,7 +31,7 @@ BLOCK_SIZE = 512
 LOTS = 4
 
 # A few words are weak evidence: each text counts as if this many bytes of typical text were added to it.
-PRIOR_BYTES = 200
+PRIOR_BYTES = 100
 
 
 def _train_dictionary(blocks: Sequence[bytes], size: int) -> bytes:
@@ -79,7 +79,10 @@ def _platt_scaling(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, flo
     if not good or not bad:
         return 0.0, float(np.log((good + 1) / (bad + 1)))
     targets = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
-    features, weights = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    # Margins far from where the labels meet say nothing more, but would flatten the curve.
+    low = min(np.quantile(margins[~is_good], 0.9), np.quantile(margins[is_good], 0.01))
+    high = max(np.quantile(margins[is_good], 0.1), np.quantile(margins[~is_good], 0.99))
+    features, weights = np.column_stack([margins.clip(low, high), np.ones(len(margins))]), np.zeros(2)
 
     def loss(candidate: np.ndarray) -> float:
         logits = features @ candidate
