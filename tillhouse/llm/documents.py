@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import MAX_BROADCAST_KEYS
+from tillhouse.sources.scratch import row_count
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -43,7 +44,7 @@ def _among(docs: DataFrame, notes: DataFrame, how: str) -> DataFrame:
 
 def possibly_noted(docs: DataFrame, notes: DataFrame) -> DataFrame:
     """Part of `docs` that has every document whose `KEY` is in the stored table `notes`, found without a shuffle."""
-    return _among(docs, notes, "left_semi") if notes.count() <= MAX_BROADCAST_KEYS else docs
+    return _among(docs, notes, "left_semi") if row_count(notes) <= MAX_BROADCAST_KEYS else docs
 
 
 def with_note(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
@@ -57,7 +58,7 @@ def with_note(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
         same = [ours == F.col(f"notes.{theirs}") for ours, theirs in zip(key_columns(), KEY)]
         return part.alias("docs").join(notes.alias("notes"), same, "left").select("docs.*", f"notes.{name}")
 
-    if notes.count() > MAX_BROADCAST_KEYS:
+    if row_count(notes) > MAX_BROADCAST_KEYS:
         return joined(docs)
     others = _among(docs, notes, "left_anti").withColumn(name, F.lit(None).cast(notes.schema[name].dataType))
     return joined(_among(docs, notes, "left_semi")).union(others)

@@ -28,7 +28,7 @@ from tillhouse.llm.documents import possibly_noted, utf8
 from tillhouse.operators.dedupe import first_per_key, top_per_key
 from tillhouse.operators.graphs import component_roots
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize, release
+from tillhouse.sources.scratch import materialize, release, row_count
 
 SKETCH_SCHEMA = (
     "doc_id bigint, key_hash bigint, n_bytes bigint, n_shingles bigint, set_digest binary, sketch array<bigint>"
@@ -123,7 +123,8 @@ def _neighbourhoods(originals: DataFrame, similarity: Similarity) -> DataFrame:
     lengths = postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
     # Two documents that share `needed` values still meet if each withholds one fewer, chosen in a common order.
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("length"), "value")
-    ranked = lookup(postings, lengths, "value").withColumn("rank", F.row_number().over(commonest_first))
+    shared = lookup(postings, lengths.hint("shuffle_hash"), "value")
+    ranked = shared.withColumn("rank", F.row_number().over(commonest_first))
     listed = materialize(ranked.where("rank >= needed").select("value", "doc_id"))
     leaders = listed.groupBy("value").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     return lookup(listed, leaders.where("leader < last"), "value").select("leader", "doc_id").distinct()
@@ -203,7 +204,7 @@ def near_duplicate_groups(
     roots = component_roots(links.union(copies.select("doc_id", "root")))
     if not (large := members.where("tiles > 2")).isEmpty():
         further = materialize(_verified_links(docs, _remaining_cells(large, roots), similarity))
-        roots = roots if further.isEmpty() else component_roots(roots.union(further))
+        roots = component_roots(roots.union(further)) if row_count(further) else roots
     release(originals, members)
     return sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
