@@ -9,16 +9,17 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY, WHITE_SPACE, ascii_lower, key_columns, text_or_empty, unused_name, with_note
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.sources import filesystem
 from tillhouse.sources.catalog import sql_literal
-from tillhouse.sources.scratch import literal_rows, materialize, release, scratch_folder
+from tillhouse.sources.scratch import materialize, release, scratch_folder
 
 RUN_SCHEMA = "line_hash binary, documents bigint"
 RUN_NAME = re.compile(r"level-(\d+)-batches-(\d+)-(\d+)-buckets-(\d+)-\w+")
@@ -48,6 +49,12 @@ def line_hashes(docs: DataFrame, min_length: int = 1) -> DataFrame:
     return numbered.where(F.length(stripped) >= min_length).select(*KEY, "line_number", line_hash)
 
 
+def _merged(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Two runs as one. A newer count includes the older."""
+    both = older.join(newer.withColumnRenamed("documents", "newer").hint("merge"), "line_hash", "full")
+    return both.select("line_hash", F.coalesce("newer", "documents").alias("documents"))
+
+
 class LineIndex:
     """Document counts of line hashes in a shared folder, for one writer at a time.
 
@@ -99,8 +106,8 @@ class LineIndex:
 
     def frequent(self) -> DataFrame:
         """The `line_hash` of each key that has reached the threshold."""
-        runs = [literal_rows(self.spark, [], RUN_SCHEMA), *map(self._read, self.runs())]
-        return union_all(runs).where(self.is_frequent).select("line_hash")
+        entries = self.spark.read.schema(RUN_SCHEMA).parquet(*(run.path for run in self.runs()))
+        return entries.where(self.is_frequent).select("line_hash")
 
     def strip(self, docs: DataFrame, hashes: DataFrame, dropped: str | None = None) -> DataFrame:
         """`docs`, given their `line_hashes`, without the lines that are frequent by now; see `drop_frequent_lines`."""
@@ -117,8 +124,7 @@ class LineIndex:
     def _compact(self) -> None:
         while len(newest := self.runs()[-self.fanout :]) == self.fanout and newest[0].level == newest[-1].level:
             level, first, _, buckets, _ = newest[0]
-            entries = union_all(map(self._read, newest)).repartition(buckets, "line_hash")
-            merged = entries.groupBy("line_hash").agg(F.max("documents").alias("documents"))
+            merged = reduce(_merged, map(self._read, newest)).repartition(buckets, "line_hash")
             self._write(merged, level + 1, first, newest[-1].last, buckets)
 
     @contextmanager
