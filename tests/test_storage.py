@@ -1,6 +1,8 @@
 """Numbered updates, quality rules at the point of writing, the catalog and working storage."""
 
 import os
+import shutil
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,10 +13,10 @@ from pyspark.errors import PySparkException
 from tests.compare import tuples
 from tillhouse.operators.expectations import Rule, RuleViolation, Severity, TableSpec
 from tillhouse.session import setting_unless_set
-from tillhouse.sources import filesystem, scratch
+from tillhouse.sources import claims, filesystem, scratch
 from tillhouse.sources.catalog import Namespaces, stored_properties
 from tillhouse.sources.checked import CheckedTable
-from tillhouse.sources.tables import AppendTable, PartitionedTable, SnapshotTable
+from tillhouse.sources.tables import AppendTable, PartitionedTable, SnapshotTable, data_files
 
 PARCELS = TableSpec(
     name="parcels",
@@ -130,14 +132,77 @@ def test_a_table_in_a_relative_folder_is_published_where_it_lies(spark, tmp_path
         assert tuples(spark.table("relative_test_gold.parcels")) == [(1, 5)]
 
 
-def test_the_lock_admits_one_run_and_outlives_no_failure(spark, tmp_path):
-    with pytest.raises(filesystem.AlreadyRunning):
-        with filesystem.exclusive_run(spark, str(tmp_path)), filesystem.exclusive_run(spark, str(tmp_path)):
+def test_the_claim_admits_one_run_and_outlives_no_failure(spark, tmp_path):
+    with pytest.raises(claims.AlreadyRunning):
+        with claims.exclusive_run(spark, str(tmp_path)), claims.exclusive_run(spark, str(tmp_path)):
             pass
-    with filesystem.exclusive_run(spark, str(tmp_path)):
+    with claims.exclusive_run(spark, str(tmp_path)):
         pass
 
 
+def test_a_live_run_keeps_its_claim_beyond_the_lease(spark, tmp_path):
+    with claims.exclusive_run(spark, str(tmp_path), lease_seconds=4) as claim:
+        time.sleep(5)
+        with pytest.raises(claims.AlreadyRunning):
+            claims.Claim(spark, str(tmp_path), lease_seconds=0.1)
+        claim.check()
+
+
+def test_a_dead_runs_claim_is_taken_over_and_left_in_place(spark, tmp_path):
+    dead = claims.Claim(spark, str(tmp_path), lease_seconds=1)
+    with claims.exclusive_run(spark, str(tmp_path), wait_seconds=30), pytest.raises(claims.AlreadyRunning):
+        dead.renew()
+    assert filesystem.names_in(spark, dead.folder) == ["1"]
+
+
+def test_an_unmarked_update_is_never_read_and_is_redone(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path)).write(spark.range(1))
+    spark.range(100, 103).write.parquet(table.folder(2))
+    assert table.read().count() == 1
+    table.write(spark.range(1, 10), 2)
+    by_listing = spark.read.parquet(table.path, recursiveFileLookup=True)
+    assert tuples(table.read()) == tuples(by_listing) == tuples(spark.range(10))
+    table.expire()
+    [unfinished] = table.superseded()
+    assert spark.read.parquet(unfinished).count() == 3
+
+
+def test_only_snapshots_of_this_application_expire(spark, tmp_path):
+    shutil.copytree(SnapshotTable(spark, f"{tmp_path}/other").write(spark.range(1)).path, tmp_path / "table")
+    table = SnapshotTable(spark, f"{tmp_path}/table")
+    for _ in range(5):
+        table.write(spark.range(1)).expire()
+    assert table.updates() == [1, 5, 6]
+
+
+def test_a_rewrite_counts_at_once_and_sets_foreign_files_aside(spark, tmp_path, monkeypatch):
+    shutil.copytree(AppendTable(spark, f"{tmp_path}/other").write(spark.range(2)).path, tmp_path / "my table")
+    table = AppendTable(spark, f"{tmp_path}/my table").write(spark.range(2, 4))
+    files = data_files(table.read_with_files().where("id IN (1, 2)"))
+    with monkeypatch.context() as stopped_early:
+        stopped_early.setattr(table, "finish_rewrite", lambda: None)
+        table.rewrite(files, lambda rows: rows.where("id NOT IN (1, 2)").union(spark.range(9, 10)))
+    assert tuples(table.read()) == [(0,), (3,), (9,)]
+    table.finish_rewrite()
+    assert tuples(spark.read.parquet(table.path, recursiveFileLookup=True)) == [(0,), (3,), (9,)]
+    assert len(table.superseded()) == 1 and table.last_update() == 2
+
+
+def test_uri_schemes_are_mapped_for_arrow_or_refused():
+    assert filesystem.for_arrow("s3a://bucket/landing") == "s3://bucket/landing"
+    assert filesystem.for_arrow("hdfs://cluster/landing") == "hdfs://cluster/landing"
+    with pytest.raises(ValueError, match="supported schemes"):
+        filesystem.for_arrow("ftp://host/landing")
+
+
+def test_released_working_storage_is_gone(spark):
+    stored = scratch.materialize(spark.range(3))
+    files = [Path(file.removeprefix("file:")) for file in stored.inputFiles()]
+    assert scratch.row_count(stored) == 3
+    scratch.release(stored, stored, spark.range(1))
+    assert files and not any(file.exists() for file in files)
+
+
 def test_working_storage_lies_in_the_configured_folder(spark, tmp_path, settings):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     spark.conf.set("spark.checkpoint.dir", str(tmp_path))

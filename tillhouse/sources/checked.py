@@ -1,17 +1,20 @@
 """Store a table under its quality rules, with its quarantine and rule counts beside it."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillhouse.operators.differences import differences
 from tillhouse.operators.expectations import BROKEN_RULES, JUDGED, METRICS_SCHEMA, TableSpec
 from tillhouse.sources import catalog, filesystem
-from tillhouse.sources.scratch import literal_rows
-from tillhouse.sources.tables import AppendTable, SnapshotTable
+from tillhouse.sources.scratch import literal_rows, materialize, release, row_count
+from tillhouse.sources.tables import DATA_FILE, AppendTable, SnapshotTable, data_files
 
 NONE_BROKEN = "-"
+KEPT = "_kept"
 
 log = logging.getLogger(__name__)
 
@@ -20,34 +23,64 @@ def _quarantine_schema(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(BROKEN_RULES, StringType())])
 
 
-class CheckedTable:
-    """Three tables of one kind in a layer's folder: `<table>`, `<table>_quarantine` and `<table>_metrics`."""
+def replace_keys(table: AppendTable, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Put `rows` in the place of all stored rows with one of the `keys`, and return those. Other files stay as they are.
+
+    `keys` is a stored table whose only column is named like the table's. Replacing again changes no row.
+    """
+    replaced = materialize(table.read_with_files().join(keys, keys.columns, "left_semi"))
+    if row_count(replaced) or not rows.isEmpty():
+        files = data_files(replaced) if row_count(replaced) else []
+        table.rewrite(files, lambda stored: rows.unionByName(stored.join(keys, keys.columns, "left_anti")))
+    return replaced.drop(DATA_FILE)
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, kind: type[AppendTable | SnapshotTable]):
+
+class CheckedTable:
+    """Three tables of one kind in a layer's folder: `<table>`, `<table>_quarantine` and `<table>_metrics`.
+
+    `partitions` are derived columns by which the files are laid out. They are columns of `rows` only.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        spec: TableSpec,
+        kind: type[AppendTable | SnapshotTable],
+        partitions: Mapping[str, Column] | None = None,
+    ):
         self.spark = spark
         self.spec = spec
-        self.rows = kind(spark, f"{folder}/{spec.table}")
-        self.quarantine = kind(spark, f"{folder}/{spec.table}_quarantine")
+        self.partitions = dict(partitions or {})
+        self.rows = kind(spark, f"{folder}/{spec.table}", list(self.partitions))
+        self.quarantine = kind(spark, f"{folder}/{spec.table}_quarantine", [BROKEN_RULES, *self.partitions])
         self.metrics = kind(spark, f"{folder}/{spec.table}_metrics")
 
     def create(self, schema: StructType) -> None:
         """Make the three tables readable before their first update."""
-        self.quarantine.create(_quarantine_schema(schema))
-        self.metrics.create(f"{METRICS_SCHEMA}, actualizacion int")
-        self.rows.create(schema)
+        if not self.rows.updates():
+            stored = self.spark.createDataFrame([], schema).withColumns(self.partitions).schema
+            self.quarantine.create(_quarantine_schema(stored))
+            self.metrics.create(f"{METRICS_SCHEMA}, actualizacion int")
+            self.rows.create(stored)
 
-    def read(self) -> DataFrame:
-        return self.rows.read()
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.rows.read(before).drop(*self.partitions)
 
     def judged_in(self, update: int) -> DataFrame:
         """The candidates of one update, whether they were kept or dropped."""
         return self.rows.read_update(update).unionByName(self.quarantine.read_update(update).drop(BROKEN_RULES))
 
     def publish(self, namespaces: catalog.Namespaces) -> None:
-        catalog.publish(self.spark, namespaces, self.spec, self.rows.location(), self.rows.schema())
+        columns = StructType([field for field in self.rows.schema() if field.name not in self.partitions])
+        catalog.publish(self.spark, namespaces, self.spec, self.rows.location(), columns)
+
+    def expire(self) -> None:
+        for table in (self.rows, self.quarantine, self.metrics):
+            table.expire()
 
     def write(self, candidates: DataFrame, update: int | None = None) -> None:
-        """Judge the candidates and store them as one update, by default the next.
+        """Judge the candidates and store them as one update, by default the next, noting the rows `judged` and `kept`.
 
         The candidates are computed once: a single job counts every rule and writes the rows to a
         staging folder, divided by the drop rules that they break. If a fail rule is broken,
@@ -58,19 +91,38 @@ class CheckedTable:
             update = self.quarantine.last_update() + 1
         if self.rows.has(update):
             return
-        observation = Observation()
+        if self.partitions:
+            candidates = candidates.withColumns(self.partitions).hint("rebalance", *self.partitions)
         verdict = F.coalesce(self.spec.broken_drop_rules(), F.lit(NONE_BROKEN))
-        judged = candidates.observe(observation, *self.spec.counters()).withColumn(BROKEN_RULES, verdict)
+        counters = [*self.spec.counters(), F.count_if(F.col(BROKEN_RULES) == NONE_BROKEN).alias(KEPT)]
+        judged = candidates.withColumn(BROKEN_RULES, verdict).observe(observation := Observation(), *counters)
         with filesystem.staging_folder(self.spark, self.rows.path) as staged:
-            judged.write.partitionBy(BROKEN_RULES).parquet(f"{staged}/judged")
+            judged.write.partitionBy(*self.quarantine.partition_by).parquet(staged)
             counts = observation.get
             self.spec.raise_if_failed(counts)
-            passed = f"{staged}/judged/{BROKEN_RULES}={NONE_BROKEN}"
-            if filesystem.exists(self.spark, passed):
-                filesystem.rename(self.spark, passed, f"{staged}/passed")
-            self.quarantine.commit(f"{staged}/judged", _quarantine_schema(candidates.schema), update)
+            passed = f"{BROKEN_RULES}={NONE_BROKEN}"
+            for name in filesystem.names_in(self.spark, staged):
+                if name.startswith(BROKEN_RULES) and name != passed:
+                    filesystem.rename(self.spark, f"{staged}/{name}", f"{staged}/dropped/{name}")
+            self.quarantine.commit(f"{staged}/dropped", _quarantine_schema(candidates.schema), update)
             metrics = literal_rows(self.spark, self.spec.metric_rows(counts), METRICS_SCHEMA)
             self.metrics.write(metrics.withColumn("actualizacion", F.lit(update)).coalesce(1), update)
-            self.rows.commit(f"{staged}/passed", candidates.schema, update)
+            notes = {"judged": counts[JUDGED], "kept": counts[KEPT]}
+            self.rows.commit(f"{staged}/{passed}", candidates.schema, update, notes)
         broken = {rule.name: counts[rule.name] for rule in self.spec.rules if counts[rule.name]}
         log.info("%s, update %d: %d rows judged, broken rules: %s", self.spec.name, update, counts[JUDGED], broken)
+
+    def restate(self, keys: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Judge `candidates` in the place of the kept and dropped rows with one of the stored `keys`.
+
+        A key without a candidate is forgotten. Returns the `differences` that this makes to the kept rows. It is for
+        tables that are appended to; their metrics go on showing what each update found.
+        """
+        keys = keys.toDF(self.spec.key)
+        candidates = candidates.withColumns(self.partitions)
+        candidates = materialize(candidates.observe(observation := Observation(), *self.spec.counters()))
+        self.spec.raise_if_failed(observation.get)
+        before = replace_keys(self.rows, keys, self.spec.kept(candidates)).drop(*self.partitions)
+        replace_keys(self.quarantine, keys, self.spec.dropped(candidates))
+        release(candidates)
+        return differences(before, self.read().join(keys, self.spec.key, "left_semi"), self.spec.key)

@@ -1,17 +1,30 @@
-"""Folder and small-file operations on any file system that Spark can reach."""
+"""Folder and small-file operations on any file system that Spark can reach.
+
+Nothing is ever removed that this application did not make itself.
+"""
 
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
-LOCK_POLL_SECONDS = 1.0
-
+# PyArrow's names for the Hadoop URI schemes that it can write to.
+ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
 
-class AlreadyRunning(RuntimeError):
-    """Another run holds the lock."""
+# The qualified paths of the files and folders that this application made.
+_own_paths: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,6 +44,14 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def for_arrow(uri: str) -> str:
+    """A Hadoop URI as PyArrow writes it. One that PyArrow cannot reach is refused here, before any task fails on it."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"cannot write files to {uri}; supported schemes: {', '.join(ARROW_SCHEMES)}")
+    return f"{ARROW_SCHEMES[scheme]}:{rest}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -49,6 +70,18 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file was last written, in seconds since 1970."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() / 1000
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -58,22 +91,42 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small file. An existing one is never replaced."""
+def write_text(spark: SparkSession, path: str, text: str, *, again: bool = False) -> None:
+    """Write a new small file. An existing one is replaced only with `again`, and only if this application made it."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, again and is_own(spark, path))
+    _own_paths.add(system.makeQualified(location).toString())
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
 
 
+def is_own(spark: SparkSession, path: str) -> bool:
+    """Whether this application made the path, or a folder that it lies in."""
+    return not _own_paths.isdisjoint(accumulate(qualified(spark, path).split("/"), "{}/{}".format))
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not yet taken."""
+    """Give a file or folder a name that is not yet taken."""
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"could not rename {source} to {target}")
+    if is_own(spark, source):
+        _own_paths.discard(system.makeQualified(origin).toString())
+        _own_paths.add(system.makeQualified(destination).toString())
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder if this application made it, and tell whether it did."""
+    if not is_own(spark, path):
+        return False
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    _own_paths.discard(system.makeQualified(location).toString())
+    return True
 
 
 class SessionFolder:
@@ -93,25 +146,9 @@ class SessionFolder:
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new name inside `parent` that Spark's readers skip. What is left under it afterwards is removed."""
-    path = f"{parent}/_staging-{uuid.uuid4().hex}"
+    path = qualified(spark, f"{parent}/_staging-{uuid.uuid4().hex}")
+    _own_paths.add(path)
     try:
         yield path
     finally:
-        system, location = _locate(spark, path)
-        system.delete(location, True)
-
-
-@contextmanager
-def exclusive_run(spark: SparkSession, folder: str, wait_seconds: float = 0) -> Iterator[None]:
-    """Hold a lock file in `folder`, queueing for at most `wait_seconds` behind a run that has it."""
-    path = f"{folder}/_running"
-    system, location = _locate(spark, path)
-    deadline = time.monotonic() + wait_seconds
-    while not system.createNewFile(location):
-        if time.monotonic() >= deadline:
-            raise AlreadyRunning(f"another run holds {path}; if that run was killed, remove the file")
-        time.sleep(LOCK_POLL_SECONDS)
-    try:
-        yield
-    finally:
-        system.delete(location, False)
+        remove_if_own(spark, path)

@@ -1,21 +1,28 @@
 """Parquet tables that change by numbered updates, one folder `update=N` each.
 
-An update is written under a hidden name and renamed when it is complete. Readers therefore never
-see half of one, a failed write leaves the table as it was, and writing the same number again, as a
-stream does after a restart, changes nothing. Stored files are never modified or removed.
+An update is written under a hidden name, moved into place and then marked; only marked updates count. Readers
+therefore never see half of one, even where moving means copying. A failed write leaves the table as it was, and
+writing the same number again, as a stream does after a restart, changes nothing.
 """
 
 import json
-from collections.abc import Collection, Sequence
-from typing import Self
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import Any, Self
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import filesystem
 
 UPDATE_PREFIX = "update="
-SCHEMA_FILE = "_schema.json"
+MARKER = "_schema.json"
+ATTIC = "_superseded"
+DATA_FILE = "_data_file"
+
+Notes = Mapping[str, Any]
 
 
 class Table:
@@ -35,70 +42,155 @@ class Table:
         return f"{self.path}/{UPDATE_PREFIX}{update}"
 
     def updates(self, before: int | None = None) -> list[int]:
-        """The numbers of the stored updates, ascending."""
-        names = filesystem.names_in(self.spark, self.path)
-        numbers = (int(name.removeprefix(UPDATE_PREFIX)) for name in names if name.startswith(UPDATE_PREFIX))
+        """The numbers of the complete updates, ascending."""
+        markers = filesystem.matching(self.spark, f"{self.path}/{UPDATE_PREFIX}*/{MARKER}")
+        numbers = (int(marker.split("/")[-2].removeprefix(UPDATE_PREFIX)) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
     def last_update(self) -> int:
         return max(self.updates(), default=0)
 
     def has(self, update: int) -> bool:
-        return filesystem.exists(self.spark, self.folder(update))
+        return filesystem.exists(self.spark, f"{self.folder(update)}/{MARKER}")
 
     def schema(self) -> StructType:
         """The columns of the last update. Earlier files read as null in columns that they lack."""
-        text = filesystem.read_text(self.spark, f"{self.folder(self.last_update())}/{SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(text))
-
-    def create(self, schema: StructType | str) -> Self:
-        """Make a table that does not exist yet readable, through an update 0 without rows."""
-        if not self.updates():
-            with filesystem.staging_folder(self.spark, self.path) as staged:
-                self.commit(staged, StructType.fromDDL(schema) if isinstance(schema, str) else schema, 0)
+        return StructType.fromJson(self._marker(self.last_update()))
+
+    def notes(self, update: int | None = None) -> Notes:
+        """What was noted with an update, by default the last. Nothing if there is no such update."""
+        update = self.last_update() if update is None else update
+        return self._marker(update).get("notes", {}) if self.has(update) else {}
+
+    def create(self, schema: StructType | str, update: int = 0, notes: Notes | None = None) -> Self:
+        """Store an update without rows. Update 0 makes a table readable that does not exist yet."""
+        if not (self.has(update) if update else self.updates()):
+            self._set_aside(self.folder(update))
+            self.mark(StructType.fromDDL(schema) if isinstance(schema, str) else schema, update, notes or {})
         return self
 
-    def write(self, rows: DataFrame, update: int | None = None) -> Self:
-        """Store rows as the given update, or as the next one."""
+    def write(
+        self, rows: DataFrame, update: int | None = None, notes: Notes | None = None, counters: Sequence[Column] = ()
+    ) -> Self:
+        """Store rows as the given update, or as the next one. The aggregates `counters` are added to its `notes`."""
         update = self.last_update() + 1 if update is None else update
         if not self.has(update):
             if self.partition_by:
                 # Few files per partition, yet an oversized partition is split over several tasks.
                 rows = rows.hint("rebalance", *self.partition_by)
+            if counters:
+                rows = rows.observe(counted := Observation(), *counters)
             with filesystem.staging_folder(self.spark, self.path) as staged:
                 rows.write.partitionBy(*self.partition_by).parquet(staged)
-                self.commit(staged, rows.schema, update)
+                self.commit(staged, rows.schema, update, {**(notes or {}), **(counted.get if counters else {})})
         return self
 
-    def commit(self, staged: str, schema: StructType, update: int) -> None:
-        """Turn a staged folder into an update. Spark leaves no folder for a partition without rows."""
+    def commit(self, staged: str, schema: StructType, update: int, notes: Notes | None = None) -> None:
+        """Turn a staged folder into an update, in place of an unfinished one. Without rows there may be no folder."""
         if not self.has(update):
-            filesystem.write_text(self.spark, f"{staged}/{SCHEMA_FILE}", schema.toNullable().json())
-            filesystem.make_folder(self.spark, self.path)
-            filesystem.rename(self.spark, staged, self.folder(update))
+            self._set_aside(self.folder(update))
+            if filesystem.exists(self.spark, staged):
+                filesystem.rename(self.spark, staged, self.folder(update))
+            self.mark(schema, update, notes or {})
+
+    def mark(self, schema: StructType, update: int, notes: Notes) -> None:
+        """The last step of an update, with which it begins to count."""
+        marker, contents = f"{self.folder(update)}/{MARKER}", schema.toNullable().jsonValue() | {"notes": notes}
+        filesystem.write_text(self.spark, f"{marker}.partial", json.dumps(contents))
+        filesystem.rename(self.spark, f"{marker}.partial", marker)
 
     def read_update(self, update: int) -> DataFrame:
         """The rows that one update wrote."""
         return self._read([self.folder(update)])
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        schema = self.schema()
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("update")
+    def superseded(self) -> list[str]:
+        """Files and folders that no longer count, for a retention job to expire."""
+        return filesystem.matching(self.spark, f"{self.path}/{ATTIC}/*")
+
+    def expire(self) -> None:
+        """Remove what is `superseded`, as far as this application wrote it."""
+        for path in self.superseded():
+            filesystem.remove_if_own(self.spark, path)
+
+    def _marker(self, update: int) -> dict[str, Any]:
+        return json.loads(filesystem.read_text(self.spark, f"{self.folder(update)}/{MARKER}"))
+
+    def _set_aside(self, path: str) -> None:
+        """Move a path out of the sight of readers that list files."""
+        if filesystem.exists(self.spark, path):
+            filesystem.rename(self.spark, path, f"{self.path}/{ATTIC}/{uuid.uuid4().hex}")
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        layout = {"basePath": self.path} if self.partition_by else {"recursiveFileLookup": True}
+        return self.spark.read.schema(self.schema()).options(**layout).parquet(*paths)
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        return self._scan(paths).drop("update")
 
 
 class AppendTable(Table):
-    """Each update adds rows."""
+    """Each update adds rows.
+
+    A rewrite puts other rows in the place of some data files. Rewrites are the updates with negative numbers, which
+    streams do not see: let the table's readers catch up before one.
+    """
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._read([self.folder(update) for update in self.updates(before)])
+        return self.read_with_files(before).drop(DATA_FILE)
+
+    def read_with_files(self, before: int | None = None) -> DataFrame:
+        """The rows with the `DATA_FILE` of each."""
+        updates = self.updates(before)
+        rows = self._scan([self.folder(update) for update in updates])
+        rows = rows.withColumn(DATA_FILE, F.col("_metadata.file_path")).drop("update")
+        replaced = self._replaced_but_present(min(updates, default=0))
+        return rows.where(~F.col(DATA_FILE).isin(replaced)) if replaced else rows
+
+    def read_between(self, after: int, last: int) -> DataFrame:
+        """The rows that were appended after one update, up to another."""
+        return self._read([self.folder(update) for update in self.updates(last + 1) if update > after])
 
     def read_stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.schema()).parquet(self.path, recursiveFileLookup=True)
+        appended = f"{self.path}/{UPDATE_PREFIX}[0-9]*"
+        return self.spark.readStream.schema(self.schema()).parquet(appended, recursiveFileLookup=True)
 
     def location(self) -> str:
         """The folder that holds the current rows."""
         return self.path
 
+    def rewrite(
+        self, files: Sequence[str], change: Callable[[DataFrame], DataFrame], split_by: Sequence[str] = ()
+    ) -> None:
+        """Replace the rows of some `DATA_FILE`s with `change(rows)`, in one step for this class's readers.
+
+        Rows that differ in `split_by`, columns that are not kept, get different files. The replaced files are
+        removed if this application wrote them, and otherwise moved to where `superseded` lists them.
+        """
+        self.finish_rewrite()
+        rows = change(self._read([unquote(file) for file in files]))
+        with filesystem.staging_folder(self.spark, self.path) as staged:
+            rows.write.partitionBy(*self.partition_by, *split_by).parquet(staged)
+            self.commit(staged, self.schema(), min(0, *self.updates()) - 1, {"replaces": list(files)})
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Clear away the files that the last rewrite replaced, should it have stopped before doing so."""
+        update = min(0, *self.updates())
+        if replaced := self._replaced_but_present(update):
+            for file in map(unquote, replaced):
+                if not filesystem.remove_if_own(self.spark, file):
+                    self._set_aside(file)
+            filesystem.write_text(self.spark, f"{self.folder(update)}/_finished", "")
+
+    def _replaced_but_present(self, update: int) -> list[str]:
+        is_finished = update >= 0 or filesystem.exists(self.spark, f"{self.folder(update)}/_finished")
+        return [] if is_finished else self.notes(update)["replaces"]
+
+
+def data_files(rows: DataFrame) -> list[str]:
+    """The files of some rows of `AppendTable.read_with_files`."""
+    return [file for (file,) in rows.select(DATA_FILE).distinct().collect()]
+
 
 class SnapshotTable(Table):
     """Each update replaces all rows."""
@@ -111,33 +203,32 @@ class SnapshotTable(Table):
         return self.folder(self.last_update())
 
     def superseded(self) -> list[str]:
-        """Folders that a retention job may expire. A replayed update still needs the one before it."""
-        return [self.folder(update) for update in self.updates()[:-2]]
+        """A replayed update, and a reader that is under way, still need the update before the last."""
+        return [*map(self.folder, self.updates()[:-2]), *super().superseded()]
 
 
 class PartitionedTable(Table):
-    """Each update replaces the partitions that it has rows for and leaves the others as they are."""
+    """Each update replaces the partitions that it has rows for, and notes which update holds each of all."""
 
     def __init__(self, spark: SparkSession, path: str, column: str):
         super().__init__(spark, path, [column])
-        self.column = column
-
-    def _versions(self) -> dict[str, list[str]]:
-        """Each partition's folders, oldest first, by the partition's value as text."""
-        versions: dict[str, list[str]] = {}
-        for update in self.updates():
-            for name in filesystem.names_in(self.spark, self.folder(update)):
-                column, _, value = name.partition("=")
-                if column == self.column:
-                    versions.setdefault(value, []).append(f"{self.folder(update)}/{name}")
-        return versions
+        self.prefix = f"{column}="
+
+    def mark(self, schema: StructType, update: int, notes: Notes) -> None:
+        written = [name for name in filesystem.names_in(self.spark, self.folder(update)) if name.startswith(self.prefix)]
+        super().mark(schema, update, {**notes, "partitions": self._holders() | dict.fromkeys(written, update)})
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given numbers or dates."""
-        versions = self._versions()
-        wanted = versions if partitions is None else map(str, partitions)
-        return self._read([versions[value][-1] for value in wanted if value in versions])
+        holders = self._holders()
+        wanted = holders if partitions is None else [f"{self.prefix}{value}" for value in partitions]
+        return self._read([f"{self.folder(holders[name])}/{name}" for name in wanted if name in holders])
 
     def superseded(self) -> list[str]:
-        """Folders that a retention job may expire."""
-        return [folder for folders in self._versions().values() for folder in folders[:-1]]
+        current = {f"{self.folder(update)}/{name}" for name, update in self._holders().items()}
+        stored = filesystem.matching(self.spark, f"{self.path}/{UPDATE_PREFIX}*/{self.prefix}*")
+        folders = {"/".join([self.path, *path.split("/")[-2:]]) for path in stored}
+        return [*sorted(folders - current), *super().superseded()]
+
+    def _holders(self) -> dict[str, int]:
+        return self.notes()["partitions"] if self.updates() else {}
