@@ -85,6 +85,41 @@ def test_new_fields_widen_the_table_without_rewriting_it(spark, tmp_path, landin
     assert stored_properties(spark, "widening_test_bronze.pedidos_raw")["source_format"] == "json"
 
 
+@both_kinds
+def test_bronze_and_the_reports_read_odd_text_alike(spark, tmp_path, landing, kind):
+    names = {1: "Mesa\rXL", 2: '"a, b" ', 3: '"sin cierre', 4: '"'}
+    lines = [f"{number},{name},hogar,x,2.0,Sur,3" for number, name in names.items()]
+    land(landing.path, PRODUCTS, "a.csv", "\ufeff" + "\r\n".join([HEADER, *lines]) + "\r")
+    land(landing.path, ORDERS, "a.json", '[{"canal_venta": 10.10, "estado_pedido": "a\\": 1.0", "fecha_pedido": -1e3}]')
+    products, orders = (kind(spark, str(tmp_path), entity, keep_rescued=True) for entity in (PRODUCTS, ORDERS))
+    for table in (products, orders):
+        table.ingest(landing)
+        assert table.rescued.read().isEmpty()
+    expected = [(number, name, 2.0, 3) for number, name in (names | {2: "a, b"}).items()]
+    assert tuples(products.read(), "product_id", "nombre_producto", "precio_unitario", "stock_actual") == expected
+    assert tuples(orders.read(), "canal_venta", "estado_pedido", "fecha_pedido") == [("10.10", 'a": 1.0', "-1e3")]
+    assert rescued_values(landing.read_files()).isEmpty()
+
+
+def test_a_large_csv_file_is_shared_by_tasks_even_while_the_table_widens(spark, tmp_path, landing, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "10000"})
+    lines = [f"{number},,,,,,,{number}.50" for number in range(2_000)]
+    land(landing.path, PRODUCTS, "a.csv", "\n".join([f"{HEADER},peso", *lines]))
+    table = EvolvingBronzeTable(spark, str(tmp_path), PRODUCTS)
+    table.ingest(landing)
+    assert tuples(table.read(), "product_id", "peso") == [(number, f"{number}.50") for number in range(2_000)]
+    assert len(table.read().inputFiles()) > 2
+
+
+def test_a_file_with_over_a_thousand_new_keys_blocks_nothing(spark, tmp_path, landing):
+    table = EvolvingBronzeTable(spark, str(tmp_path), ORDERS)
+    members = ", ".join(f'"k{number}": {number}.0' for number in range(1_001))
+    for order, more in enumerate([f", {members}", ""]):
+        land(landing.path, ORDERS, f"{order}.json", f'[{{"order_id": {order}{more}}}]')
+        table.ingest(landing)
+    assert tuples(table.read(), "order_id", "k1000") == [(0, "1000.0"), (1, None)]
+
+
 def test_an_inferred_schema_can_take_the_place_of_the_declared_one(spark, tmp_path, landing):
     land(landing.path, PRODUCTS, "a.csv", "product_id,peso,alta,nota\n1,2,2025-01-31,5\n")
     land(landing.path, PRODUCTS, "b.csv", "product_id,peso,alta,nota\n2,2.5,,N/D\n")

@@ -13,8 +13,10 @@ from tillhouse.functions.cleaning import ISO_DATE
 INTEGER = r"\A[+-]?[0-9]+\z"
 NUMBER = r"\A[+-]?(?>[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
-# A CSV field (RFC 4180) with the comma that ends it.
-CSV_FIELD = r'("(?:[^"]+|"")*+"|[^,]*),'
+# A CSV field (RFC 4180) with the comma that ends it. Spaces may follow a closing quote; a quote that is never
+# closed is an ordinary character, so that it costs no later field.
+CSV_QUOTED = r'"(?:[^"]+|"")*+" *'
+CSV_FIELD = rf"({CSV_QUOTED}|[^,]*),"
 
 # JSON tokens (RFC 8259). Groups repeat possessively, which keeps matching linear in time and flat in stack.
 SPACE = r"[ \t\r\n]*"
@@ -38,24 +40,34 @@ def typed(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(notation), text.try_cast(data_type))
 
 
+def is_filled(line: Column) -> Column:
+    """Whether a line has more than spaces and control characters."""
+    return line.rlike(r"[^\x00-\x20]")
+
+
 def csv_lines(text: Column) -> Column:
-    """The lines of a CSV file that are not blank, the header first."""
-    lines = F.split(F.regexp_replace(text, "\\A\ufeff", ""), "[\r\n]+")
-    return F.filter(lines, lambda line: line.rlike(r"[^\x00-\x20]"))
+    """The lines of a CSV file that are not blank, the header first. Only LF ends a line."""
+    return F.filter(F.split(F.regexp_replace(text, "\\A\ufeff", ""), "\n"), is_filled)
 
 
 def csv_tokens(line: Column) -> Column:
-    """All fields of a CSV line, however many, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD))
+    """All fields of a CSV line, however many, still in their quotes. One CR at its end belongs to the line break."""
+    unbroken = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return F.regexp_extract_all(F.concat(unbroken, F.lit(",")), F.lit(CSV_FIELD))
 
 
 def csv_value(token: Column) -> Column:
     """The text of a CSV field without its enclosing quotes; null if it is empty."""
-    enclosed = token.startswith('"') & token.endswith('"')
-    inner = F.replace(F.substr(token, F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
+    enclosed = token.startswith('"') & token.rlike(rf"\A{CSV_QUOTED}\z")
+    inner = F.replace(F.regexp_replace(token, r'\A"|" *\z', ""), F.lit('""'), F.lit('"'))
     return F.nullif(F.when(enclosed, inner).otherwise(token), F.lit(""))
 
 
+def csv_header(line: Column) -> Column:
+    """The field names in a CSV header line."""
+    return F.transform(csv_tokens(line), csv_value)
+
+
 def is_json_records(text: Column) -> Column:
     """Whether a text is one complete array of flat objects and nothing else.
 
@@ -64,6 +76,11 @@ def is_json_records(text: Column) -> Column:
     return text.rlike(JSON_RECORDS)
 
 
+def with_numbers_quoted(text: Column) -> Column:
+    """A text that passes `is_json_records` with its numbers turned into strings, which a parser leaves as written."""
+    return F.regexp_replace(text, rf'\G((?:[^"0-9-]+|{JSON_STRING})*+)({JSON_NUMBER})', '$1"$2"')
+
+
 def json_pieces(text: Column, members: int) -> Column:
     """A text that passes `is_json_records`, cut after every so many members."""
     return F.regexp_extract_all(text, F.lit(rf"(?:{VALID_TOKEN}{PUNCTUATION}){{2,{2 * members}}}+"), 0)

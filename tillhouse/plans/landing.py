@@ -5,7 +5,7 @@ The log has one row per upload: upload_id, entidad, file_path, modified_at and t
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import file_text
@@ -13,7 +13,16 @@ from tillhouse.model import ENTITIES, Entity
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.sources.landing import FILE, UPLOAD_ORDER, earliest_uploads
-from tillhouse.sources.records import csv_fields, has_format, json_fields, parse_records
+from tillhouse.sources.records import (
+    csv_rows,
+    csv_values,
+    declared_fields,
+    field_types,
+    has_format,
+    json_values,
+    lost_values,
+    parse_records,
+)
 from tillhouse.sources.scratch import materialize
 
 
@@ -95,14 +104,11 @@ def pending_corrections(uploads: DataFrame) -> DataFrame:
     return ids.dropna(subset="cambio")
 
 
-def _ingested_fields(uploads: DataFrame) -> DataFrame:
-    """Every field of every record that Bronze reads."""
+def _ingested_values(uploads: DataFrame) -> DataFrame:
+    """Every value of every record that Bronze reads."""
     files, keep = earliest_uploads(uploads), [*FILE, "modified_at"]
-    return csv_fields(files.where(has_format("csv")), keep).union(json_fields(files.where(has_format("json")), keep))
-
-
-def _is_written_as(data_type: str) -> Column:
-    return file_text.typed(F.col("literal"), data_type).isNotNull()
+    in_csv = csv_values(csv_rows(files.where(has_format("csv")), keep), keep)
+    return in_csv.union(json_values(files.where(has_format("json")), keep))
 
 
 def inferred_fields(uploads: DataFrame) -> DataFrame:
@@ -111,22 +117,7 @@ def inferred_fields(uploads: DataFrame) -> DataFrame:
     Also gives the number of values, the number of files that name the field, when the first of them
     arrived and, for CSV, the field's position.
     """
-    types = ("bigint", "double", "date")
-    fitting = [F.count_if(_is_written_as(name)).alias(f"as_{name}") for name in types]
-    per_file = (
-        _ingested_fields(uploads)
-        .dropna(subset="campo")
-        .groupBy(*FILE, "modified_at", "campo")
-        .agg(F.count("valor").alias("valores"), F.min("posicion").alias("posicion"), *fitting)
-    )
-    holds_all = [F.when(F.expr(f"sum(as_{name}) = nullif(sum(valores), 0)"), name) for name in types]
-    return per_file.groupBy("entidad", "campo").agg(
-        F.coalesce(*holds_all, F.lit("string")).alias("tipo"),
-        F.sum("valores").alias("valores"),
-        F.count("*").alias("archivos"),
-        F.min("modified_at").alias("primera_vez"),
-        F.min("posicion").alias("posicion"),
-    )
+    return field_types(_ingested_values(uploads), ["entidad"], "file_path", "modified_at")
 
 
 def with_inferred_fields(entity: Entity, fields: DataFrame) -> Entity:
@@ -141,22 +132,4 @@ def rescued_values(uploads: DataFrame) -> DataFrame:
 
     `motivo` is `bad_type` for text in a numeric column and `unknown_field` for an undeclared field.
     """
-    # Bronze takes CSV fields by position and JSON members by key.
-    declared = {
-        f"{entity.name}/{position if entity.file_format == 'csv' else name}": [name, data_type]
-        for entity in ENTITIES
-        for position, (name, data_type) in enumerate(entity.fields.items())
-    }
-    columns = F.create_map(*(F.lit(part) for entry in declared.items() for part in entry))
-    column = columns[F.expr("concat(entidad, '/', coalesce(string(posicion), campo))")]
-    reason = F.when(F.isnull("declared"), "unknown_field")
-    for data_type in ("bigint", "double"):
-        reason = reason.when((F.get("declared", 1) == data_type) & ~_is_written_as(data_type), "bad_type")
-    return (
-        _ingested_fields(uploads)
-        .withColumn("declared", column)
-        .select(*FILE, F.expr("coalesce(declared[0], campo, '') AS campo"), "valor", reason.alias("motivo"))
-        .dropna(subset=["valor", "motivo"])
-        .groupBy(*FILE, "campo", "valor", "motivo")
-        .agg(F.count("*").alias("veces"))
-    )
+    return lost_values(_ingested_values(uploads), {entity.name: declared_fields(entity) for entity in ENTITIES})

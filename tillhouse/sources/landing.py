@@ -2,23 +2,26 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.file_text import typed
+from tillhouse.functions import file_text
 from tillhouse.model import ARRIVED_AT, ENTITIES, INGESTED_AT, LINEAGE, SOURCE_FILE, Entity, ddl
 from tillhouse.operators.dedupe import first_per_key, last_per_key
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.sources import filesystem
-from tillhouse.sources.records import parse_records
+from tillhouse.sources import filesystem, records
 from tillhouse.sources.tables import AppendTable
 
 FILE = ("entidad", "file_path")
 UPLOAD_ORDER = ("modified_at", "upload_id")
 
+PLACE_TYPE = "struct<block bigint, line bigint>"
+FILES_SCHEMA = f"path string, legible boolean, header array<string>, header_place {PLACE_TYPE}, {ddl(LINEAGE)}"
+
 
 def _one_per_file(uploads: DataFrame, choose: Callable[..., DataFrame]) -> DataFrame:
     """The choice is made without the texts, so that they are not sorted for it."""
@@ -36,6 +39,44 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
     return _one_per_file(uploads, last_per_key)
 
 
+def _placed_lines(text: DataFrame) -> DataFrame:
+    """A batch's lines that are not blank, with a `place` that orders those of a file, the same in every pass."""
+    place = F.struct("block", F.monotonically_increasing_id().alias("line"))
+    return text.where(file_text.is_filled(F.col("contenido"))).withColumn("place", place)
+
+
+@dataclass(frozen=True)
+class NewFiles:
+    """One batch of `LandingFolder.stream_text`, and its files as `LandingFolder.describe` gave them, stored.
+
+    Text is parsed where it is read; only the parsed rows meet the batch's files for their lineage.
+    """
+
+    entity: Entity
+    text: DataFrame
+    files: DataFrame
+
+    def records(self, fields: Sequence[records.Field]) -> DataFrame:
+        """One row per record: the columns of the `fields`, uncleaned, and the lineage columns."""
+        if self.entity.file_format == "csv":
+            return records.csv_records(self._csv_rows(), fields, list(LINEAGE))
+        return self._with_lineage(records.json_records(self.text, fields, ["_path"]))
+
+    def values(self) -> DataFrame:
+        """One row per value, as `records.csv_values` describes it, with the lineage columns."""
+        if self.entity.file_format == "csv":
+            return records.csv_values(self._csv_rows(), list(LINEAGE))
+        return self._with_lineage(records.json_values(self.text, ["_path"], share_files=False))
+
+    def _with_lineage(self, rows: DataFrame, *more: str) -> DataFrame:
+        return lookup(rows, self.files.selectExpr("path AS _path", *more, *LINEAGE), "_path").drop("_path")
+
+    def _csv_rows(self) -> DataFrame:
+        tokens = file_text.csv_tokens(F.col("contenido")).alias("tokens")
+        rows = self._with_lineage(_placed_lines(self.text).select("_path", "place", tokens), "header", "header_place")
+        return rows.withColumn("is_header", F.expr("place = header_place"))
+
+
 class LandingFolder:
     """Streams of the files in a landing folder, and delivery of uploads into it.
 
@@ -47,27 +88,45 @@ class LandingFolder:
         self.path = path
         self.receipts = AppendTable(spark, f"{path}/receipts")
 
-    def stream_records(self, entity: Entity, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The records of new files: the entity's fields, uncleaned, and the lineage columns."""
-        if entity.file_format == "json":
-            return parse_records(self.stream_files(entity, max_bytes_per_batch), entity, list(LINEAGE))
-        # Spark's own CSV reader splits a large file over many tasks. Fields are read as text and
-        # typed afterwards, because the reader would take `NaN` and `1d` for numbers.
-        as_text = self._reader(max_bytes_per_batch).schema(ddl(dict.fromkeys(entity.fields, "string")))
-        rows = self._with_lineage(as_text.csv(self._folder(entity), header=True, escape='"'), entity)
-        return rows.withColumns({name: typed(rows[name], kind) for name, kind in entity.fields.items()})
-
-    def stream_files(self, entity: Entity, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """One row per new file: its text as `contenido`, and the lineage columns."""
-        files = self._reader(max_bytes_per_batch).text(self._folder(entity), wholetext=True)
-        return self._with_lineage(files, entity).withColumnRenamed("value", "contenido")
+    def stream_text(self, entity: Entity, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """The text of new files as `contenido`: a JSON file whole, a CSV file line by line, so that tasks share it."""
+        # By default Spark skips files that are a week older than the newest one it has seen.
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        if max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        text = reader.text(self._folder(entity), wholetext=entity.file_format == "json", lineSep="\n")
+        return text.selectExpr("value AS contenido", "_metadata.file_path AS _path", "_metadata.file_block_start AS block")
+
+    def describe(self, entity: Entity, text: DataFrame, progress: str, update: int) -> DataFrame:
+        """One row of `FILES_SCHEMA` per file in an update of `stream_text` whose checkpoint is `progress`.
+
+        An empty file gives the stream no text, so the files are taken from the stream's own list of them.
+        """
+        batch, is_csv = update - 1, entity.file_format == "csv"
+        listed = self.spark.read.schema("path string, timestamp bigint, batchId bigint")
+        files = (
+            listed.json(f"{progress}/sources/0/{{{batch},{batch}.compact}}")
+            .where(F.col("batchId") == batch)
+            .selectExpr("regexp_replace(path, '^([^/]*:)///', '$1/') AS path", "timestamp_millis(timestamp) AS time")
+        )
+        if is_csv:
+            first = F.min(F.struct("place", "contenido"))
+            findings = [file_text.csv_header(F.col("first.contenido")).alias("header"), F.expr("first.place header_place")]
+            read = _placed_lines(text).groupBy("_path").agg(first.alias("first")).select("_path", *findings)
+        else:
+            findings = ["NULL::array<string> AS header", f"NULL::{PLACE_TYPE} AS header_place"]
+            read = text.where(file_text.is_json_records(F.col("contenido"))).selectExpr("_path", *findings)
+        described = self._as_uploaded(files, entity).join(read, F.expr("path = _path"), "left")
+        legible = (F.lit(is_csv) | F.isnotnull("_path")).alias("legible")
+        return described.select("path", legible, "header", "header_place", *LINEAGE)
 
     def read_files(self) -> DataFrame:
         """The non-empty files now in the folder, laid out as an upload log for `tillhouse.plans.landing`."""
 
         def files_of(entity: Entity) -> DataFrame:
             texts = self.spark.read.text(self._folder(entity), wholetext=True, recursiveFileLookup=True)
-            return self._with_lineage(texts, entity).withColumn("entidad", F.lit(entity.name))
+            files = texts.selectExpr("value", "_metadata.file_path AS path", "_metadata.file_modification_time AS time")
+            return self._as_uploaded(files, entity).withColumn("entidad", F.lit(entity.name))
 
         return union_all(map(files_of, ENTITIES)).selectExpr(
             f"xxhash64(entidad, {SOURCE_FILE}) AS upload_id",
@@ -85,7 +144,7 @@ class LandingFolder:
         set a file's time, a receipt keeps the path and time of each upload for the lineage columns.
         Deliver between updates, not during one: the receipts are stored after the files.
         """
-        root = filesystem.as_uri(self.spark, self.path)
+        root = filesystem.for_arrow(filesystem.as_uri(self.spark, self.path))
         for entity in entities:
             self._folder(entity)
 
@@ -116,27 +175,12 @@ class LandingFolder:
         filesystem.make_folder(self.spark, folder)
         return folder
 
-    def _reader(self, max_bytes_per_batch: int | None):
-        # By default Spark skips files that are a week older than the newest one it has seen.
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
-
-    def _with_lineage(self, rows: DataFrame, entity: Entity) -> DataFrame:
-        """Add ingestion time, source file and its time: from the receipt if there is one, else the file's."""
-        rows = rows.withColumns(
-            {
-                INGESTED_AT: F.current_timestamp(),
-                SOURCE_FILE: F.col("_metadata.file_path"),
-                ARRIVED_AT: F.col("_metadata.file_modification_time"),
-                "landed_as": F.col("_metadata.file_name"),
-            }
-        )
-        if not self.receipts.updates():
-            return rows.drop("landed_as")
-        receipts = self.receipts.read().where(F.col("entidad") == entity.name)
-        current = last_per_key(receipts, ["landed_as"], ["delivery"]).drop("entidad", "delivery")
-        as_uploaded = {
-            SOURCE_FILE: F.coalesce("file_path", SOURCE_FILE),
-            ARRIVED_AT: F.coalesce("modified_at", ARRIVED_AT),
-        }
-        return lookup(rows, current, "landed_as", "left").withColumns(as_uploaded).drop(*current.columns)
+    def _as_uploaded(self, files: DataFrame, entity: Entity) -> DataFrame:
+        """Add the lineage columns to files (path, time): from a file's last receipt if it has one, else its own."""
+        lineage = {INGESTED_AT: F.current_timestamp(), SOURCE_FILE: F.col("path"), ARRIVED_AT: F.col("time")}
+        if self.receipts.updates():
+            receipts = self.receipts.read().where(F.col("entidad") == entity.name).drop("entidad")
+            named = files.withColumn("landed_as", F.substring_index("path", "/", -1))
+            files = named.join(last_per_key(receipts, ["landed_as"], ["delivery"]), "landed_as", "left")
+            lineage |= {SOURCE_FILE: F.coalesce("file_path", "path"), ARRIVED_AT: F.coalesce("modified_at", "time")}
+        return files.withColumns(lineage)

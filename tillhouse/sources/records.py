@@ -1,6 +1,10 @@
-"""Records and fields of files that come as rows, with their whole text in the column `contenido`."""
+"""Records and single values of CSV and JSON files. Bronze and the reports on landed files share this one reading.
 
-from collections.abc import Mapping, Sequence
+A JSON file comes as one row with its text in `contenido`. A CSV file comes as one row per line, as `csv_rows` gives it.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,89 +12,110 @@ from pyspark.sql import functions as F
 from tillhouse.functions import file_text
 from tillhouse.model import ENTITIES, Entity, ddl
 from tillhouse.operators.fanout import spread
+from tillhouse.sources.scratch import literal_rows
 
 # Files are cut into pieces of this many CSV lines or JSON members, so that many tasks share a large one.
 PIECE_SIZE = 1000
 
+# The types that can be inferred for a field, narrowest first. Any other field is text.
+INFERRED_TYPES = ("bigint", "double", "date")
+
+
+class Field(NamedTuple):
+    """A field of the files and the column that takes it. It is found by its `position` in a CSV line, else by name."""
+
+    name: str
+    data_type: str
+    column: str
+    position: int | None = None
+
+
+def declared_fields(entity: Entity) -> list[Field]:
+    return [
+        Field(name, data_type, name, position if entity.file_format == "csv" else None)
+        for position, (name, data_type) in enumerate(entity.fields.items())
+    ]
+
 
 def has_format(file_format: str) -> Column:
     """Whether the entity named in the column `entidad` is delivered as `csv` or as `json`."""
     return F.col("entidad").isin([entity.name for entity in ENTITIES if entity.file_format == file_format])
 
 
-def _csv_rows(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per CSV line: `header` (the field names), `line_number` (0 for the header) and `tokens`."""
+def csv_rows(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per line of CSV files that come as `contenido`: `header` (the field names), `is_header` and `tokens`."""
     lines = files.select(*keep, file_text.csv_lines(F.col("contenido")).alias("lines"))
-    header = F.transform(file_text.csv_tokens(F.get("lines", 0)), file_text.csv_value)
     starts = F.sequence(F.lit(0), F.size("lines"), F.lit(PIECE_SIZE))
     pieces = F.transform(starts, lambda start: F.struct(start, F.slice("lines", start + 1, PIECE_SIZE)))
     return (
-        lines.withColumn("header", header)
+        lines.withColumn("header", file_text.csv_header(F.get("lines", 0)))
         .select(*keep, "header", F.inline(pieces).alias("start", "piece"))
         .transform(spread)
         .select(*keep, "header", "start", F.posexplode("piece").alias("offset", "line"))
-        .withColumns({"line_number": F.expr("start + offset"), "tokens": file_text.csv_tokens(F.col("line"))})
+        .withColumns({"is_header": F.expr("start + offset = 0"), "tokens": file_text.csv_tokens(F.col("line"))})
     )
 
 
-def _csv_records(files: DataFrame, entity: Entity, extra: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-    def value(position: Column | int) -> Column:
-        return file_text.csv_value(F.get("tokens", position))
+def csv_records(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
+    """One row per record, with the columns of the `fields` and `keep`. A value that is not of its type gives null."""
 
-    declared = [
-        file_text.typed(value(position), data_type).alias(name)
-        for position, (name, data_type) in enumerate(entity.fields.items())
-    ]
-    added = [value(F.array_position("header", field).cast("int") - 1).alias(name) for field, name in extra.items()]
-    return _csv_rows(files, keep).where("line_number > 0").select(*declared, *keep, *added)
+    def value(field: Field) -> Column:
+        by_name = F.array_position("header", field.name).cast("int") - 1
+        token = F.get("tokens", by_name if field.position is None else field.position)
+        return file_text.typed(file_text.csv_value(token), field.data_type).alias(field.column)
 
+    return rows.where("NOT is_header").select(*map(value, fields), *keep)
 
-def _json_records(files: DataFrame, entity: Entity, extra: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-    schema = f"array<struct<{ddl({**entity.fields, **dict.fromkeys(extra, 'string')})}>>"
-    objects = F.from_json("contenido", schema, {"allowNonNumericNumbers": "false"})
-    records = F.inline(objects).alias(*entity.fields, *extra.values())
-    readable = files.where(file_text.is_json_records(F.col("contenido")))
-    return readable.select(records, *keep).select(*entity.fields, *keep, *extra.values())
 
+def json_records(files: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
+    """Like `csv_records`. A file that is not one complete array of flat objects gives no records at all."""
 
-def parse_records(
-    files: DataFrame, entity: Entity, keep: Sequence[str], extra: Mapping[str, str] | None = None
-) -> DataFrame:
-    """One row per record: the entity's fields, the file's columns `keep`, then the `extra` fields.
+    def objects(text: Column, wanted: Sequence[Field]) -> Column:
+        keys, columns = ({getattr(field, label): field.data_type for field in wanted} for label in ("name", "column"))
+        parsed = F.from_json(text, f"array<struct<{ddl(keys)}>>", {"allowNonNumericNumbers": "false"})
+        return parsed.cast(f"array<struct<{ddl(columns)}>>")
 
-    `extra` maps further JSON keys or CSV header names to the text columns that take their values.
-    A value that is not of its field's type gives null and the record stays. A JSON file that is not
-    one complete array of flat objects gives no records at all.
-    """
-    parse = _csv_records if entity.file_format == "csv" else _json_records
-    return parse(files, entity, extra or {}, keep)
+    texts = [field for field in fields if field.data_type == "string"]
+    parts = {"numbers": objects(F.col("contenido"), [field for field in fields if field.data_type != "string"])}
+    if texts:
+        parts["texts"] = objects(file_text.with_numbers_quoted(F.col("contenido")), texts)
+    records = F.inline(F.arrays_zip(*(objects.alias(name) for name, objects in parts.items())))
+    rows = files.where(file_text.is_json_records(F.col("contenido"))).select(records, *keep)
+    return rows.select(*(f"{name}.*" for name in parts), *keep).select(*(field.column for field in fields), *keep)
 
 
-def csv_fields(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+def parse_records(files: DataFrame, entity: Entity, keep: Sequence[str]) -> DataFrame:
+    """The records, with the declared fields, of an entity's files that come as `contenido`."""
+    if entity.file_format == "csv":
+        return csv_records(csv_rows(files, keep), declared_fields(entity), keep)
+    return json_records(files, declared_fields(entity), keep)
+
+
+def csv_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per field of each CSV line: `campo`, `posicion`, `valor`, `literal`.
 
     `campo` is the header's name at that position, null if it has none. The header line gives rows
     without a value, so that a field is named even by a file without records. `literal` is the text
     from which a number may be read: in CSV, the value itself.
     """
-    value = F.when(F.col("line_number") > 0, file_text.csv_value(F.col("token")))
+    value = F.when(~F.col("is_header"), file_text.csv_value(F.col("token")))
     return (
-        _csv_rows(files, keep)
-        .select(*keep, "header", "line_number", F.posexplode("tokens").alias("posicion", "token"))
+        rows.select(*keep, "header", "is_header", F.posexplode("tokens").alias("posicion", "token"))
         .select(*keep, F.get("header", "posicion").alias("campo"), "posicion", value.alias("valor"))
         .withColumn("literal", F.col("valor"))
     )
 
 
-def json_fields(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per member of each JSON object, with the columns of `csv_fields`.
+def json_values(files: DataFrame, keep: Sequence[str], *, share_files: bool = True) -> DataFrame:
+    """One row per member of each JSON object, with the columns of `csv_values`.
 
-    Members have no position. `literal` keeps the quotes of a string, as "12" is no number in JSON.
+    Members have no position. `literal` keeps the quotes of a string, as "12" is no number in JSON. With
+    `share_files`, the pieces of a file are dealt to many tasks; without, no text is shuffled.
     """
     text = F.col("contenido")
     readable = files.where(file_text.is_json_records(text))
-    pieces = spread(readable.select(*keep, F.explode(file_text.json_pieces(text, PIECE_SIZE)).alias("piece")))
-    members = pieces.select(*keep, F.inline(file_text.json_members(F.col("piece"))))
+    pieces = readable.select(*keep, F.explode(file_text.json_pieces(text, PIECE_SIZE)).alias("piece"))
+    members = (spread(pieces) if share_files else pieces).select(*keep, F.inline(file_text.json_members(F.col("piece"))))
     return members.select(
         *keep,
         file_text.json_value(F.col("key")).alias("campo"),
@@ -98,3 +123,58 @@ def json_fields(files: DataFrame, keep: Sequence[str]) -> DataFrame:
         file_text.json_value(F.col("token")).alias("valor"),
         F.col("token").alias("literal"),
     )
+
+
+def _is_written_as(data_type: str) -> Column:
+    return file_text.typed(F.col("literal"), data_type).isNotNull()
+
+
+def field_types(values: DataFrame, keys: Sequence[str], file: str, arrived: str) -> DataFrame:
+    """Per `keys` and `campo`: `tipo`, the narrowest type that holds all its values.
+
+    Also gives the number of values, the number of files that name the field, when the first of them
+    arrived and, for CSV, the field's position. `file` and `arrived` are columns of `values`.
+    """
+    fitting = [F.count_if(_is_written_as(name)).alias(f"as_{name}") for name in INFERRED_TYPES]
+    per_file = (
+        values.dropna(subset="campo")
+        .groupBy(*keys, file, arrived, "campo")
+        .agg(F.count("valor").alias("valores"), F.min("posicion").alias("posicion"), *fitting)
+    )
+    holds_all = [F.when(F.expr(f"sum(as_{name}) = nullif(sum(valores), 0)"), name) for name in INFERRED_TYPES]
+    return per_file.groupBy(*keys, "campo").agg(
+        F.coalesce(*holds_all, F.lit("string")).alias("tipo"),
+        F.sum("valores").alias("valores"),
+        F.count("*").alias("archivos"),
+        F.min(arrived).alias("primera_vez"),
+        F.min("posicion").alias("posicion"),
+    )
+
+
+def lost_values(values: DataFrame, fields: dict[str, Sequence[Field]]) -> DataFrame:
+    """The values that records lose, as written, and `veces`, their occurrences per `entidad` and `file_path`.
+
+    `fields` has those of each entity. `motivo` is `bad_type` for a value that is not of its column's type, and
+    `unknown_field` for one that no column takes.
+    """
+    taken = [
+        (entity, f"name {field.name}" if field.position is None else f"position {field.position}", *field[:2])
+        for entity, own in fields.items()
+        for field in own
+    ]
+    columns = literal_rows(values.sparkSession, taken, "entidad string, locator string, known string, tipo string")
+    positional = {entity: sum(field.position is not None for field in own) for entity, own in fields.items()}
+    by_position = F.col("posicion") < F.create_map(*map(F.lit, sum(positional.items(), ())))[F.col("entidad")]
+    locator = F.when(by_position, F.expr("concat('position ', posicion)")).otherwise(F.expr("concat('name ', campo)"))
+    reason = F.when(F.isnull("known"), "unknown_field")
+    for data_type in INFERRED_TYPES:
+        reason = reason.when((F.col("tipo") == data_type) & ~_is_written_as(data_type), "bad_type")
+    return (
+        values.withColumn("locator", locator)
+        # One row per column of a table.
+        .join(F.broadcast(columns), ["entidad", "locator"], "left")
+        .select("entidad", "file_path", F.expr("coalesce(known, campo, '') AS campo"), "valor", reason.alias("motivo"))
+        .dropna(subset=["valor", "motivo"])
+        .groupBy("entidad", "file_path", "campo", "valor", "motivo")
+        .agg(F.count("*").alias("veces"))
+    )

@@ -2,111 +2,175 @@
 
 import hashlib
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.model import LINEAGE, Entity
+from tillhouse.functions.file_text import typed
+from tillhouse.model import ARRIVED_AT, LINEAGE, SOURCE_FILE, Entity, ddl
 from tillhouse.operators.expectations import TableSpec
 from tillhouse.session import setting_unless_set
-from tillhouse.sources import catalog, records
-from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources import catalog
+from tillhouse.sources.landing import FILES_SCHEMA, LandingFolder, NewFiles
+from tillhouse.sources.records import Field, declared_fields, field_types, lost_values
+from tillhouse.sources.scratch import literal_rows
 from tillhouse.sources.tables import AppendTable
 from tillhouse.streaming.runner import run_updates
 
-SOURCE_FIELD = "source_field"
-MAX_COLUMNS = 1000
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+RESCUED_SCHEMA = "entidad string, file_path string, campo string, valor string, motivo string, veces bigint"
+DESCRIPTION = ("entidad", "campo", "tipo", "actualizacion", "valores", "distintos", "rescatados")
+
+
+def bronze_spec(entity: Entity) -> TableSpec:
+    return TableSpec(
+        name=f"bronze_{entity.name}",
+        table=entity.raw_table,
+        key=entity.key,
+        comment=f"Every record of the {entity.file_format.upper()} files landed for {entity.name}, uncleaned.",
+        properties={"quality": "bronze", "source_format": entity.file_format},
+    )
 
 
 class BronzeTable:
-    """An entity's declared fields. Spark's file sink adds each file's records exactly once."""
+    """An entity's declared fields. Each file's records are added exactly once.
 
-    def __init__(self, spark: SparkSession, folder: str, entity: Entity):
+    `<table>_files` lists every file that an update met, and whether it was `legible`. With `keep_rescued`, the values
+    of those files that the columns cannot hold are appended to `<table>_rescued`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, entity: Entity, *, keep_rescued: bool = False):
         self.spark = spark
         self.entity = entity
-        self.path = f"{folder}/{entity.raw_table}"
-        self.spec = TableSpec(
-            name=f"bronze_{entity.name}",
-            table=entity.raw_table,
-            key=entity.key,
-            comment=f"Every record of the {entity.file_format.upper()} files landed for {entity.name}, uncleaned.",
-            properties={"quality": "bronze", "source_format": entity.file_format},
-        )
+        self.spec = bronze_spec(entity)
+        self.rows = AppendTable(spark, f"{folder}/{entity.raw_table}")
+        self.files = AppendTable(spark, f"{self.rows.path}_files")
+        self.rescued = AppendTable(spark, f"{self.rows.path}_rescued") if keep_rescued else None
 
     def ingest(self, landing: LandingFolder, max_bytes_per_batch: int | None = None) -> None:
         """Append the files that have landed since the last call."""
+
+        def append(text: DataFrame, update: int) -> None:
+            counters = [F.expr("count(*) AS files"), F.expr("count_if(NOT legible) AS illegible")]
+            self.files.write(landing.describe(self.entity, text, self.rows.progress, update), update, counters=counters)
+            self._append(NewFiles(self.entity, text, self.files.read_update(update)), update)
+
+        if not self.rows.updates():
+            self._create()
         # Spark would start a task for each new file just to look up its size.
         with setting_unless_set(self.spark, LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
-            self._run_stream(landing, max_bytes_per_batch)
+            run_updates(landing.stream_text(self.entity, max_bytes_per_batch), self.rows.progress, append)
 
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.entity.raw_schema)
+    def fields(self, update: int | None = None) -> list[Field]:
+        """The fields that the table had columns for after an update, by default the last."""
+        return [Field(*field) for field in self.rows.notes(update)["fields"]]
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.entity.raw_schema).parquet(self.path)
+        return self.rows.read()
 
     def read_stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.entity.raw_schema).parquet(self.path)
+        """New rows with the entity's declared fields and types, as Silver takes them."""
+        return self.as_declared(self.rows.read_stream())
+
+    def as_declared(self, rows: DataFrame) -> DataFrame:
+        """A field without a column is null, and so is a value that is not of the declared type."""
+        stored_types = dict(rows.dtypes)
+
+        def converted(name: str, data_type: str) -> Column:
+            value = F.col(name) if name in stored_types else F.lit(None)
+            if stored_types.get(name) == "string":
+                return typed(value, data_type)
+            if (stored_types.get(name), data_type) == ("double", "bigint"):
+                value = F.when(value == F.rint(value), value)
+            return value.try_cast(data_type)
+
+        return rows.select(*(converted(*field).alias(field[0]) for field in self.entity.fields.items()), *LINEAGE)
+
+    def describe_columns(self) -> DataFrame:
+        """Per field: its stored type, the update that added it, and its stored, distinct and rescued values."""
+        updates = range(self.rows.last_update(), -1, -1)
+        added_in = {field: update for update in updates for field in self.fields(update)}
+        stored = self.read()
+        types = dict(stored.dtypes)
+        listed = [(self.entity.name, field.name, types[field.column], update) for field, update in added_in.items()]
+        columns = literal_rows(self.spark, listed, "entidad string, campo string, tipo string, actualizacion int")
+        # Adding zero makes the two zeros of a double one value.
+        values = [F.col(field.column) + 0 if field.data_type == "double" else F.col(field.column) for field in added_in]
+        names = F.lit([field.name for field in added_in]).cast("array<string>")
+        cells = F.arrays_zip(names, F.array(*(value.cast("string") for value in values)).cast("array<string>"))
+        counts = stored.select(F.inline(cells).alias("campo", "valor")).groupBy("campo")
+        rescued = self.rescued.read() if self.rescued else literal_rows(self.spark, [], RESCUED_SCHEMA)
+        lost = rescued.where("motivo = 'bad_type'").groupBy("campo").agg(F.sum("veces").alias("rescatados"))
+        kept = counts.agg(F.count("valor").alias("valores"), F.count_distinct("valor").alias("distintos"))
+        return columns.join(kept, "campo", "left").join(lost, "campo", "left").fillna(0).select(*DESCRIPTION)
 
     def publish(self, namespaces: catalog.Namespaces) -> None:
-        catalog.publish(self.spark, namespaces, self.spec, self.path, self.schema())
-
-    def _run_stream(self, landing: LandingFolder, max_bytes_per_batch: int | None) -> None:
-        writer = landing.stream_records(self.entity, max_bytes_per_batch).writeStream.trigger(availableNow=True)
-        writer.start(self.path, format="parquet", checkpointLocation=f"{self.path}/_progress").awaitTermination()
+        catalog.publish(self.spark, namespaces, self.spec, self.rows.location(), self.rows.schema())
+
+    def _first_fields(self) -> list[Field]:
+        return declared_fields(self.entity)
+
+    def _found_fields(self, files: NewFiles) -> Sequence[tuple[str, str]]:
+        """The names and types of those fields of new files that should have a column."""
+        return []
+
+    def _create(self) -> None:
+        self.files.create(FILES_SCHEMA)
+        if self.rescued:
+            self.rescued.create(RESCUED_SCHEMA)
+        fields = self._first_fields()
+        self.rows.create(ddl({field.column: field.data_type for field in fields} | LINEAGE), notes={"fields": fields})
+
+    def _append(self, files: NewFiles, update: int) -> None:
+        fields = {field.name: field for field in self.fields(update - 1)}
+        taken = {"update", *self.entity.fields, *(field.column.lower() for field in fields.values())}
+        for name, data_type in self._found_fields(files):
+            if name not in fields:
+                fields[name] = Field(name, data_type, name if name in self.entity.fields else _column_name(name, taken))
+                taken.add(fields[name].column.lower())
+        if self.rescued:
+            values = files.values().withColumns({"entidad": F.lit(self.entity.name), "file_path": F.col(SOURCE_FILE)})
+            reasons = ("bad_type", "unknown_field")
+            counters = [F.expr(f"zeroifnull(sum(if(motivo = '{reason}', veces, 0))) AS {reason}") for reason in reasons]
+            self.rescued.write(lost_values(values, {self.entity.name: list(fields.values())}), update, counters=counters)
+        records = files.records(list(fields.values()))
+        self.rows.write(records, update, {"fields": list(fields.values())}, [F.expr("count(*) AS records")])
 
 
 class EvolvingBronzeTable(BronzeTable):
-    """A Bronze table that gains a text column for each field that files begin to carry.
+    """A Bronze table that gains a text column for each field that files begin to carry, however many.
 
     Stored rows are not rewritten; they read as null in the columns added after them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, entity: Entity):
-        super().__init__(spark, folder, entity)
-        self.table = AppendTable(spark, self.path)
+    def added_columns(self) -> dict[str, str]:
+        """The column of each field beyond the declared ones, by the field's name in the files."""
+        return {field.name: field.column for field in self.fields() if field.name not in self.entity.fields}
+
+    def _found_fields(self, files: NewFiles) -> Sequence[tuple[str, str]]:
+        surplus = files.values().where(f"campo IS NOT NULL AND (posicion < {len(self.entity.fields)}) IS NOT TRUE")
+        return sorted(surplus.select("campo", F.lit("string")).distinct().collect())
 
-    def schema(self) -> StructType:
-        return self.table.schema()
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+class InferredBronzeTable(BronzeTable):
+    """A Bronze table without a declared schema.
 
-    def read_stream(self) -> DataFrame:
-        return self.table.read_stream()
+    A field gets its column in the update that first meets it, with the narrowest type that holds all its values in
+    that update's files. The type never changes; a later value that does not fit it becomes null and is rescued.
+    """
 
-    def added_columns(self) -> dict[str, str]:
-        """The column of each field beyond the declared ones, by the field's name in the files."""
-        return {field.metadata[SOURCE_FIELD]: field.name for field in self.schema() if SOURCE_FIELD in field.metadata}
-
-    def _run_stream(self, landing: LandingFolder, max_bytes_per_batch: int | None) -> None:
-        self.table.create(self.entity.raw_schema)
-        run_updates(landing.stream_files(self.entity, max_bytes_per_batch), self.table.progress, self._append)
-
-    def _append(self, files: DataFrame, update: int) -> None:
-        added = self.added_columns()
-        for field in self._undeclared_fields(files):
-            if field not in added:
-                added[field] = _column_name(field, [*self.entity.fields, *added.values()])
-        if len(added) > MAX_COLUMNS:
-            raise ValueError(f"the files of {self.entity.name} name more than {MAX_COLUMNS} undeclared fields")
-        rows = records.parse_records(files, self.entity, list(LINEAGE), added)
-        labelled = [rows[column].alias(column, metadata={SOURCE_FIELD: field}) for field, column in added.items()]
-        self.table.write(rows.select(*self.entity.fields, *LINEAGE, *labelled), update)
-
-    def _undeclared_fields(self, files: DataFrame) -> list[str]:
-        if self.entity.file_format == "csv":
-            fields = records.csv_fields(files, []).where(f"posicion >= {len(self.entity.fields)}")
-        else:
-            fields = records.json_fields(files, [])
-            fields = fields.where(~fields.campo.isin(*self.entity.fields))
-        return sorted(row.campo for row in fields.select("campo").dropna().distinct().take(MAX_COLUMNS + 1))
-
-
-def _column_name(field: str, taken: list[str]) -> str:
+    def _first_fields(self) -> list[Field]:
+        return []
+
+    def _found_fields(self, files: NewFiles) -> Sequence[tuple[str, str]]:
+        found = field_types(files.values(), [], SOURCE_FILE, ARRIVED_AT)
+        ordered = sorted(found.select(F.zeroifnull("posicion"), "campo", "tipo").collect())
+        return [(name, data_type) for _, name, data_type in ordered]
+
+
+def _column_name(field: str, taken: set[str]) -> str:
     """The field's own name if it is plain and free (Spark ignores case), else one made unique by a digest."""
-    reserved = {"update", *(name.lower() for name in taken)}
-    if re.fullmatch("[A-Za-z][A-Za-z0-9_]*", field) and field.lower() not in reserved:
+    if re.fullmatch("[A-Za-z][A-Za-z0-9_]*", field) and field.lower() not in taken:
         return field
     return f"campo_{re.sub('[^A-Za-z0-9]+', '_', field)}_{hashlib.sha256(field.encode()).hexdigest()[:8]}"

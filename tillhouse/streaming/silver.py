@@ -6,6 +6,7 @@ would keep an arbitrary row of those that arrive in the same update.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import first_per_key, first_unseen
 from tillhouse.plans.silver import SilverSpec
@@ -54,7 +55,7 @@ class SilverTable(CheckedTable):
         """Store one update's Bronze rows. Doing so again under the same number changes nothing."""
         key, order = self.spec.key, self.spec.arrival_order
         if self.set_aside:
-            self.set_aside.write(bronze.where(f"{key} IS NULL"), update)
+            self.set_aside.write(bronze.where(f"{key} IS NULL"), update, counters=[F.expr("count(*) AS records")])
             bronze = bronze.where(f"{key} IS NOT NULL")
         cleaned = self.spec.clean(bronze, strict=self.strict_types)
         if update == 1:
