@@ -82,10 +82,23 @@ def test_a_batch_is_broadcast_only_up_to_the_bound(spark, like_a_cluster, monkey
     assert tuples(joins.narrowed_to(history, batch, "id")) == [(10,), (13,)]
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
     by_range = joins.narrowed_to(history, batch, "id")
-    assert tuples(by_range) == [(10,), (11,), (12,), (13,)]
+    assert tuples(by_range) == [(10,), (13,)]
     assert "Broadcast" not in plan_of(by_range) and "GreaterThanOrEqual(id,10)" in plan_of(by_range)
 
 
+def test_a_batch_with_old_and_new_ids_skips_the_history_between_them(spark, chance, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    history = materialize(spark.range(100_000))
+
+    def narrowed(ids):
+        batch = literal_rows(spark, [(number,) for number in ids], "id bigint")
+        return {number for (number,) in joins.narrowed_to(history, batch, "id").collect()}
+
+    assert narrowed([0, -(2**63), 2**63 - 1, *range(99_000, 100_000)]) == {0, *range(99_000, 100_000)}
+    scattered = chance.sample(range(100_000), 500)
+    assert narrowed(scattered) >= set(scattered) and narrowed([None]) == set()
+
+
 def test_numbered_copies_continue_across_blocks(spark):
     copies = fanout.numbered_copies(spark.range(9), "id + 1", "number", block=4)
     assert tuples(copies) == [(row, number) for row in range(9) for number in range(1, row + 2)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import shifted
 from tillhouse.operators.joins import lookup, narrowed_to, union_all
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, replacing
 
 # The largest limit per key that Spark still applies before the shuffle.
 ROWS_PER_PASS = 1000
@@ -87,4 +87,4 @@ def _spaced_by_folding(rows: DataFrame, key: str, instant: str, gap: timedelta,
         unfinished = folded.where("unfinished").select(key, blocked_until(F.col("chosen")).alias("_until"))
         if unfinished.isEmpty():
             return union_all(passes)
-        pending = materialize(lookup(pending, unfinished, key).where(f"{instant} > _until").drop("_until"))
+        pending = replacing(pending, lookup(pending, unfinished, key).where(f"{instant} > _until").drop("_until"))

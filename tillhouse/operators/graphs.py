@@ -56,11 +56,11 @@ def weighted_pagerank(links: DataFrame, iterations: int, damping: float) -> Data
     degrees = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
     nodes = edges.groupBy("node").agg(*degrees)
     equal_share = 1 / max(nodes.count(), 1)
-    scores = nodes.withColumn("score", F.lit(equal_share))
+    scores = stored = nodes.withColumn("score", F.lit(equal_share))
     received = ((1 - damping) * equal_share + damping * F.expr("sum(score * weight / strength)")).alias("score")
     for iteration in range(1, iterations + 1):
         # Links are symmetric, so a node's incoming edges give its degree and strength again, without a join.
         scores = lookup(edges, scores, "node").groupBy(F.col("neighbour").alias("node")).agg(*degrees, received)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+            scores = stored = replacing(stored, scores)
     return scores

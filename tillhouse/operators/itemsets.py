@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import top_per_key
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, release, replacing
 
 LARGE_BASKET = 32
 MAX_DEFERRED_BASKETS = 8
@@ -77,13 +77,15 @@ def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
     baskets = lookup(entries, paired_items, "item").groupBy("basket")
     contents = baskets.agg(F.sort_array(F.collect_list("item")).alias("rest")).where("size(rest) > 2")
     empty_sets = contents.selectExpr("slice(rest, 1, 0) AS items", "rest", "1L AS baskets")
-    occurrences = grown(extensible(grown(empty_sets)))
+    occurrences = stored = grown(extensible(grown(empty_sets)))
     found = [pairs.selectExpr("array(a, b) AS items", "baskets")]
     for size in count(3):
-        occurrences = grown(materialize(extensible(occurrences)))
+        stored = replacing(stored, extensible(occurrences))
+        occurrences = grown(stored)
         found.append(materialize(occurrences.groupBy("items").agg(weight).where(f"baskets >= {min_baskets}")))
         # A frequent set of one more item would have size + 1 frequent subsets of this size.
         if found[-1].count() <= size:
             break
         occurrences = lookup(occurrences, found[-1].select("items"), "items")
+    release(stored)
     return union_all(found)

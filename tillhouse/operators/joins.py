@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql.types import IntegralType
 # At most 16 MB of 64-bit ids.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A batch's ids are covered by at most this many ranges, which are pushed into the Parquet scan.
+MAX_KEY_RANGES = 32
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matching columns by name. A column that a part lacks is null."""
@@ -42,14 +47,32 @@ def lookup(
     return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*theirs)
 
 
+def _key_ranges(batch: DataFrame, key: str, middle: int) -> list[tuple[int, int]]:
+    """Ranges (first, last) that cover a batch's whole-number keys and leave out the widest gaps between them.
+
+    Keys are first gathered in about a thousand blocks at most, which are narrow near the batch's `middle` key and
+    widen with the distance from it, so that a stray key costs the others no precision.
+    """
+    distance = F.col(key).cast("double") - float(middle)
+    block = F.signum(distance) * F.ceil(8 * F.log2(F.abs(distance) + 1))
+    blocks = sorted(row[1:] for row in batch.dropna(subset=key).groupBy(block).agg(F.min(key), F.max(key)).collect())
+    gaps = nlargest(MAX_KEY_RANGES - 1, ((after[0] - before[1], before[1]) for before, after in pairwise(blocks)))
+    edges = sorted(edge for width, start in gaps if width > 1 for edge in (start, start + width))
+    return list(zip([blocks[0][0], *edges[1::2]], [*edges[::2], blocks[-1][1]]))
+
+
 def narrowed_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Part of a stored history that has all rows whose key is in the batch, found without shuffling it.
+    """Part of a stored history that has all rows whose whole-number key is in the batch, found without shuffling it.
 
-    Ids mostly rise with time, so the batch's range of keys lets Parquet skip most of the history.
-    A batch that is counted to be small is also broadcast, which leaves only the true matches.
+    Ids mostly rise with time, so the ranges in which the batch's keys lie let Parquet skip most of the history,
+    even if an old id is sent again. A batch that is counted to be small is also broadcast, which leaves only the
+    true matches.
     """
-    size, lowest, highest = batch.agg(F.count(key), F.min(key), F.max(key)).first()
-    in_range = history.where(F.col(key).between(lowest, highest))
+    size, middle = batch.agg(F.count(key), F.percentile_approx(key, 0.5, 100)).first()
+    if not size:
+        return history.limit(0)
+    ranges = _key_ranges(batch, key, middle)
+    in_range = history.where(" OR ".join(f"({key} >= {first}L AND {key} <= {last}L)" for first, last in ranges))
     if size > MAX_BROADCAST_KEYS:
         return in_range
     return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")

@@ -1,35 +1,65 @@
 """Current-state and history tables, into which re-delivered records are merged."""
 
+import math
 from abc import ABC, abstractmethod
+from itertools import pairwise
+from statistics import median
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import ARRIVED_AT, INGESTED_AT, SOURCE_FILE
 from tillhouse.operators.dedupe import last_per_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import union_all
 from tillhouse.plans import silver
 from tillhouse.plans.history import TRACKED, customer_sightings, customer_versions
 from tillhouse.sources.tables import PartitionedTable
 from tillhouse.streaming.runner import run_updates
 
 BUCKET = "bucket"
+QUANTILES = 32
+GROWTH = 16
+
+
+class Layout(NamedTuple):
+    """Ids are cut into runs of `width`, which are dealt in turn to a ring of `buckets`. It was sized for so many `ids`."""
+
+    width: int
+    buckets: int
+    ids: int
+
+    @classmethod
+    def sized_for(cls, rows: DataFrame, key: str) -> Self:
+        """The number of filled buckets grows with the square root of the ids, and the ring has room for later ones.
+
+        The width follows the usual density of the ids, which stray ones and gaps between their ranges do not disturb.
+        """
+        shares = [step / QUANTILES for step in range(QUANTILES + 1)]
+        ids, quantiles = rows.agg(F.approx_count_distinct(key), F.percentile_approx(key, shares, 1000)).first()
+        filled = math.isqrt(ids) // 32 + 1
+        steps = [after - before for before, after in pairwise(quantiles or []) if after > before] or [1]
+        return cls(min(math.ceil(median(steps) * len(steps) / filled), 2**62), GROWTH * filled, ids)
+
+    def bucket_of(self, key: str) -> Column:
+        return F.expr(f"int(pmod({key} div {self.width}, {self.buckets}))")
 
 
 class MergedTable(ABC):
     """A table stored in buckets of neighbouring ids. A merge rewrites only the buckets that it touches.
 
-    New and recently changed records have neighbouring ids, so those are few of all buckets. The
-    layout, `ids_per_bucket` and `buckets`, must stay the same for the life of a table. Deliveries
-    that break a drop rule of the entity's Silver table are ignored.
+    New and recently changed records have neighbouring ids, so those are few of all buckets. The layout is sized at
+    the first load, stored with the table, and sized anew once `GROWTH` times as many rows have been merged; it
+    never changes a result. `ids_per_bucket` and `buckets` fix it for good instead. Deliveries that break a drop rule
+    of the entity's Silver table are ignored.
     """
 
     spec: silver.SilverSpec
     bookkeeping: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, path: str, ids_per_bucket: int = 2**26, buckets: int = 4096):
+    def __init__(self, spark: SparkSession, path: str, ids_per_bucket: int | None = None, buckets: int = 4096):
         self.table = PartitionedTable(spark, path, BUCKET)
-        self.bucket = F.expr(f"int(pmod({self.spec.key} div {ids_per_bucket}, {buckets}))")
+        self.fixed_layout = ids_per_bucket and Layout(ids_per_bucket, buckets, 2**63)
 
     @abstractmethod
     def changes(self, deliveries: DataFrame) -> DataFrame:
@@ -41,20 +71,27 @@ class MergedTable(ABC):
 
     def update(self, bronze_stream: DataFrame) -> None:
         """Merge the Bronze rows added since the last update."""
-        self.table.create(self._stored_form(self._changes_of(bronze_stream)).schema)
+        self.table.create(self.combine(self._changes_of(bronze_stream)).withColumn(BUCKET, F.lit(0)).schema)
         run_updates(bronze_stream, self.table.progress, self.merge)
 
     def merge(self, bronze: DataFrame, update: int) -> None:
-        """Store one update's Bronze rows. Other ids of the buckets that they touch are copied as they are."""
-        key, changes = self.spec.key, self._changes_of(bronze)
-        if update == 1:
-            self.table.write(self._stored_form(changes), update)
+        """Store one update's Bronze rows. The buckets that they touch are read once, and combined with them."""
+        if self.table.has(update):
             return
-        ids = bronze.select(key).distinct()
-        stored = self.table.read(bronze.agg(F.collect_set(self.bucket)).first()[0])
-        affected = lookup(stored, ids, key, "left_semi").select(*changes.columns)
-        merged = self._stored_form(changes.unionByName(affected))
-        self.table.write(merged.unionByName(lookup(stored, ids, key, "left_anti")), update)
+        self.table.expire()
+        key, changes, notes = self.spec.key, self._changes_of(bronze), self.table.notes()
+        layout = Layout(*notes["layout"]) if "layout" in notes else self.fixed_layout
+        merged = notes.get("merged", 0)
+        if notes.get("partitions"):
+            rows, touched = bronze.agg(F.count(key), F.collect_set(layout.bucket_of(key))).first()
+            merged += rows
+            if merged > GROWTH * layout.ids:
+                layout, touched, merged = None, None, 0
+            changes = changes.unionByName(self.table.read(touched).select(*changes.columns))
+        if not (layout and layout.ids):
+            layout = Layout.sized_for(changes, key)
+        combined = self.combine(changes).withColumn(BUCKET, layout.bucket_of(key))
+        self.table.write(combined, update, {"layout": layout, "merged": merged})
 
     def read(self) -> DataFrame:
         return self.table.read().drop(BUCKET, *self.bookkeeping)
@@ -62,9 +99,6 @@ class MergedTable(ABC):
     def _changes_of(self, bronze: DataFrame) -> DataFrame:
         return self.changes(self.spec.valid_deliveries(bronze).dropna(subset=self.spec.key))
 
-    def _stored_form(self, changes: DataFrame) -> DataFrame:
-        return self.combine(changes).withColumn(BUCKET, self.bucket)
-
 
 class LatestOrders(MergedTable):
     """Each order's last valid delivery, whole. An older row never replaces a newer one."""
@@ -116,7 +150,7 @@ class ProductCatalog(MergedTable):
 class CustomerHistory(MergedTable):
     """A slowly changing customer dimension: a change of city, country or segment closes the current version.
 
-    Deliveries that change nothing are not kept, so updates must come in the order of arrival.
+    Every sighting is stored beside the versions, as one that changed nothing does once an earlier one comes in late.
     """
 
     spec = silver.CUSTOMERS
@@ -126,4 +160,8 @@ class CustomerHistory(MergedTable):
         return customer_sightings(deliveries)
 
     def combine(self, changes: DataFrame) -> DataFrame:
-        return customer_versions(last_per_key(changes, ["customer_id", "valido_desde"], [SOURCE_FILE, *TRACKED]))
+        sightings = last_per_key(changes, ["customer_id", "valido_desde"], [SOURCE_FILE, *TRACKED])
+        return union_all([customer_versions(sightings), sightings])
+
+    def read(self) -> DataFrame:
+        return super().read().where("version IS NOT NULL")
