@@ -4,11 +4,13 @@ from contextlib import suppress
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, sql_result, tuples
 from tests.made_up import START, bronze_rows
 from tillhouse import model
 from tillhouse.jobs import fact_maintenance
+from tillhouse.jobs.gold import IncrementalGold
 from tillhouse.plans import gold, silver
 from tillhouse.queries import inputs
 from tillhouse.session import concurrently
@@ -40,7 +42,7 @@ def every_update_twice(monkeypatch):
             run_updates(stream, progress, apply_and_crash, **options)
         run_updates(stream, progress, apply, **options)
 
-    for module in (bounded_dedupe, fact_maintenance, monitors, order_matching, stored_silver, upserts, validate_first):
+    for module in (bounded_dedupe, monitors, order_matching, stored_silver, upserts, validate_first):
         monkeypatch.setattr(module, "run_updates", crash_and_resume)
 
 
@@ -80,9 +82,9 @@ def test_table_from_one_stream(spark, tmp_path, every_update_twice, data_dir, qu
 def test_silver_survives_a_stop_between_any_two_of_its_writes(spark, tmp_path, data_dir, monkeypatch):
     commit = Table.commit
 
-    def commit_and_crash(table, staged, schema, update):
+    def commit_and_crash(table, staged, schema, update, notes=None):
         is_new = not table.has(update)
-        commit(table, staged, schema, update)
+        commit(table, staged, schema, update, notes)
         if is_new and update == 2 and table.path.startswith(str(tmp_path)):
             raise Crash
 
@@ -184,14 +186,43 @@ def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     assert tuples(orders.table.read_update(2), "order_id", "estado_pedido") == [(15, "cancelado")]
 
 
-def test_an_incremental_fact_equals_a_rebuilt_one(spark, tmp_path, every_update_twice, data_dir):
+def test_by_default_a_merge_of_one_id_rewrites_a_small_part_of_a_large_table(spark, tmp_path):
+    def header(hour, order, state):
+        return bronze_rows(spark, model.ORDERS, (hour, order, 1, None, None, state, 1.0))
+
+    orders = upserts.LatestOrders(spark, str(tmp_path))
+    orders.merge(header(0, 2**62, "en_proceso"), 1)
+    orders.merge(header(1, 0, "en_proceso").withColumn("order_id", F.expr("explode(sequence(1L, 200000L))")), 2)
+    orders.merge(header(2, 77_777, "cancelado"), 3)
+    assert orders.table.read_update(3).count() < 20_000 and orders.read().count() == 200_001
+    assert tuples(orders.read().where("estado_pedido = 'cancelado'"), "order_id") == [(77_777,)]
+
+
+def test_a_late_sighting_takes_its_place_in_the_history(spark, tmp_path):
+    history = upserts.CustomerHistory(spark, str(tmp_path))
+    for update, sightings in enumerate([[(0, "Lima"), (48, "Lima")], [(24, "Cusco")]], 1):
+        rows = ((hour, 1, None, None, None, city, None, None, "Retail") for hour, city in sightings)
+        history.merge(bronze_rows(spark, model.CUSTOMERS, *rows), update)
+    versions = tuples(history.read(), "version", "ciudad", "vigente")
+    assert versions == [(1, "Lima", False), (2, "Cusco", False), (3, "Lima", True)]
+
+
+def test_incremental_gold_equals_a_rebuilt_one(spark, tmp_path, every_update_twice, data_dir, monkeypatch):
+    def crash(*_):
+        raise Crash
+
     tables = [stored_silver.SilverTable(spark, str(tmp_path), spec) for spec in silver.SPECS]
     streams = {table: growing(read_raw(spark, data_dir, table.spec.entity)) for table in tables}
-    fact = fact_maintenance.IncrementalFact(spark, str(tmp_path))
-    for _ in range(len(CUTS) + 1):
+    layer = IncrementalGold(spark, str(tmp_path))
+    for is_resumed_at_once in (True, False, True):
         concurrently(spark, lambda table: table.update(next(streams[table])), tables)
-        fact.update(tables)
-    assert_equals_query(fact.read(), data_dir, "fact_ventas")
+        with monkeypatch.context() as patch, pytest.raises(Crash):
+            patch.setattr(layer.fact.rows, "mark", crash)
+            layer.follow(tables)
+        if is_resumed_at_once:
+            layer.follow(tables)
+    for table in layer.tables:
+        assert_equals_query(table.read(), data_dir, table.spec.name)
 
 
 def test_a_line_is_added_once_if_its_product_arrives_while_a_merge_is_interrupted(spark, tmp_path, monkeypatch):

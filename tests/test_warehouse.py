@@ -2,7 +2,9 @@
 
 import json
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,13 +12,12 @@ from pyspark.errors import PySparkException
 from tests.compare import tuples
 from tests.made_up import land
 from tillhouse.__main__ import main
-from tillhouse.jobs.gold import export_wide_sales
 from tillhouse.jobs.warehouse import Warehouse, WarehouseConfig, run_job
 from tillhouse.model import CUSTOMERS, LINES, ORDERS, PRODUCTS, Entity
 from tillhouse.operators.expectations import RuleViolation
 from tillhouse.plans import marts
 from tillhouse.plans.totals import Totals
-from tillhouse.sources.filesystem import AlreadyRunning, exclusive_run
+from tillhouse.sources.claims import AlreadyRunning, exclusive_run
 
 
 def deliver(config: WarehouseConfig, entity: Entity, name: str, *records: tuple) -> None:
@@ -64,10 +65,10 @@ def test_the_job_fills_every_layer_and_a_second_run_changes_nothing(spark, confi
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
     run_job(spark, config)
     assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")} == files
-
-    exports = [export_wide_sales(warehouse.gold.read(), f"{tmp_path}/export") for _ in range(2)]
-    [file] = exports[-1].read().inputFiles()
-    assert "/anio=2025/mes_numero=1/" in file and exports[-1].read().count() == 1
+    assert tuples(warehouse.ledger.read().where("entidad = 'detalle_pedidos'")) == [
+        (1, "detalle_pedidos", 2, 0, 4, 0, 0, 1, 0, 0, 3),
+        (2, "detalle_pedidos", 0, 0, 0, 0, 0, 0, 0, 0, 0),
+    ]
 
 
 @pytest.mark.parametrize("incremental_fact", [False, True])
@@ -84,6 +85,43 @@ def test_lines_meet_the_parents_of_other_updates(spark, config, incremental_fact
         update(spark, replace(config, incremental_fact=not incremental_fact))
 
 
+def test_by_default_an_update_adds_files_for_its_own_month_and_records_what_it_discards(spark, config):
+    stored = {file for table in update(spark, config).gold.tables for file in table.read().inputFiles()}
+    deliver(config, ORDERS, "b", (3, 1, "2025-02-01", "portal", "completado", "N/D"), (4, 1, None, None, "perdido", 1))
+    deliver(config, LINES, "b", (1, 1, 7, 2, 10.0, 0.1), (4, 3, 7, 1, 5.0, 0.0))
+    land(config.landing, ORDERS, "cut.json", '[{"order_id": 5')
+    land(config.landing, ORDERS, "empty.json", "")
+    land(config.landing, ORDERS, "more.json", '[{"order_id": 1, "cupon": 1.50}]')
+    warehouse = update(spark, config)
+    assert stored < {file for table in warehouse.gold.tables for file in table.read().inputFiles()}
+    assert tuples(warehouse.ledger.read().where("actualizacion = 2 AND entidad = 'pedidos'")) == [
+        (2, "pedidos", 4, 2, 3, 1, 1, 0, 1, 1, 1)
+    ]
+    orders = warehouse.bronze[2]
+    assert tuples(orders.rescued.read_update(2), "campo", "valor") == [("cupon", "1.50"), ("total_pedido", "N/D")]
+    illegible = tuples(orders.files.read().where("NOT legible"), "substring_index(_source_file, '/', -1)")
+    assert illegible == [("cut.json",), ("empty.json",)]
+
+    # January's files are spoilt on purpose, to show that February is read without them.
+    for file in Path(config.gold).rglob("mes=2025-01-01/*.parquet"):
+        file.write_bytes(b"spoilt")
+    assert tuples(warehouse.gold.fact.read_month(date(2025, 2, 10)), "sales_key") == [(4,)]
+
+
+def test_silver_types_what_an_inferred_bronze_holds_as_text(spark, config):
+    config = replace(config, infer_schema=True)
+    deliver(config, LINES, "b", (4, 1, 7, "N/D", 10.0, 0.0))
+    assert sales(update(spark, config)) == [(1, 18)]
+    deliver(config, LINES, "c", (5, 1, 7, 3, 2, 0), (6, 1, 7, 1, "12,50", 0))
+    warehouse = update(spark, config)
+    assert sales(warehouse) == [(1, 18), (5, 6)]
+    described = warehouse.bronze[-1].describe_columns().where("campo IN ('cantidad', 'precio_unitario')")
+    assert tuples(described.drop("entidad")) == [
+        ("cantidad", "string", 1, 6, 4, 0),
+        ("precio_unitario", "double", 1, 5, 2, 1),
+    ]
+
+
 def test_a_missing_id_blocks_the_job_until_a_full_refresh_reads_the_corrected_file(spark, config, tmp_path):
     config = replace(config, set_aside_missing_ids=False)
     update(spark, config)

@@ -8,6 +8,7 @@ from tillhouse.jobs.warehouse import LOCATIONS, WarehouseConfig, run_job
 from tillhouse.plans.audits import table_totals
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import Namespaces
+from tillhouse.sources.claims import LEASE_SECONDS
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -21,9 +22,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--fail-on-missing-ids", action="store_true", help="abort on rows without an id instead of setting them aside")
     add("--strict-types", action="store_true", help="abort on dates and numbers that Silver cannot hold")
     add("--evolve-schema", action="store_true", help="add a Bronze column for each new field")
-    add("--incremental-fact", action="store_true", help="append to the fact instead of rebuilding it")
+    add("--infer-schema", action="store_true", help="keep every field in Bronze, under an inferred type")
+    add("--incremental-fact", action=argparse.BooleanOptionalAction, default=True, help="append to Gold, or rebuild it")
     add("--max-bytes-per-batch", type=int, metavar="BYTES", help="ingest a backlog in steps of this size")
     add("--queue-seconds", type=float, default=0, metavar="SECONDS", help="wait this long for a run in progress")
+    add("--lease-seconds", type=float, default=LEASE_SECONDS, metavar="SECONDS", help="until a killed run is replaced")
     return parser
 
 
@@ -38,9 +41,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         set_aside_missing_ids=not options.fail_on_missing_ids,
         strict_types=options.strict_types,
         evolve_schema=options.evolve_schema,
+        infer_schema=options.infer_schema,
         incremental_fact=options.incremental_fact,
         max_bytes_per_batch=options.max_bytes_per_batch,
         queue_seconds=options.queue_seconds,
+        lease_seconds=options.lease_seconds,
     )
     warehouse = run_job(build_session(), config, full_refresh=options.full_refresh)
     table_totals(warehouse.read()).orderBy("tabla").show(truncate=False)

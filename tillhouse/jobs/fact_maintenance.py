@@ -1,6 +1,5 @@
 """Change a stored fact without rebuilding it."""
 
-from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +9,14 @@ from tillhouse.functions.dates import month_start
 from tillhouse.operators.joins import lookup, narrowed_to, union_all
 from tillhouse.plans import gold
 from tillhouse.plans.silver import Feeds
-from tillhouse.sources.checked import CheckedTable
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import concurrently
+from tillhouse.sources.checked import CheckedTable, replace_keys
+from tillhouse.sources.scratch import materialize, release
 from tillhouse.sources.tables import AppendTable, PartitionedTable
-from tillhouse.streaming.runner import run_updates
-from tillhouse.streaming.silver import SilverTable
 
 
 class IncrementalFact(CheckedTable):
-    """A fact that only grows, which is enough because Silver never changes a row.
+    """A fact that only grows, which is enough because Silver's updates never change a row. It is stored by `mes`.
 
     A line whose order, customer or product is missing is appended to `unmatched`, and tried again only
     when the first of these that it lacked arrives. An id enters Silver once, so each entry is tried
@@ -26,45 +24,65 @@ class IncrementalFact(CheckedTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, gold.SALES, AppendTable)
+        super().__init__(spark, folder, gold.SALES, AppendTable, {"mes": month_start("fecha_pedido")})
         self.unmatched = AppendTable(spark, f"{folder}/{gold.SALES.table}_unmatched")
 
-    def update(self, silver: Sequence[SilverTable]) -> None:
-        """Merge what the four stored Silver tables have gained since the last update."""
-        whole = Feeds(*(table.read() for table in silver))
-        self.create(gold.candidates_from_silver(whole).sales.schema)
-
-        def merge_batch(rows: DataFrame, update: int) -> None:
-            new = [rows.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in Feeds._fields]
-            self.merge(Feeds(*new), whole, update)
-
-        streams = [table.read_stream().select(F.struct("*").alias(feed)) for table, feed in zip(silver, Feeds._fields)]
-        run_updates(union_all(streams), self.rows.progress, merge_batch)
+    def read_month(self, month: date) -> DataFrame:
+        """The sales of one month. The files of the others are not opened."""
+        return self.rows.read().where(F.col("mes") == month.replace(day=1)).drop("mes")
 
     def merge(self, new: Feeds, whole: Feeds, update: int) -> None:
         """Add what Silver's `new` rows complete; `whole` is all of Silver, with those rows.
 
         Updates are numbered from 1, and merging again under the same number changes nothing.
         """
-        lines, orders = new.lines, whole.orders
+        lines = new.lines
         if self.unmatched.updates(before=update):
             lines = materialize(union_all([lines, *self._woken_by(new, update)]).select(*lines.columns))
-            orders = narrowed_to(orders, lines, "order_id")
-        traced = materialize(gold.traced_lines(whole._replace(orders=orders, lines=lines)))
-        self.unmatched.write(traced.where("causa IS NOT NULL").select(*lines.columns, "customer_id", "causa"), update)
-        # A resumed merge may know more parents than it did when it stored the unmatched lines, so those decide.
-        ready = traced.join(self.unmatched.read_update(update), "order_item_id", "left_anti")
+            whole = whole._replace(orders=narrowed_to(whole.orders, lines, "order_id"))
+        traced = materialize(gold.traced_lines(whole._replace(lines=lines)))
+        if self.unmatched.has(update):
+            # A resumed merge may know more parents than it did when it stored the unmatched lines, so those decide.
+            ready = traced.join(self.unmatched.read_update(update), "order_item_id", "left_anti")
+        else:
+            self.unmatched.write(_unmatched(traced, lines), update)
+            ready = traced.where("causa IS NULL")
         self.write(gold.fact_rows(ready), update)
-
-    def _woken_by(self, new: Feeds, update: int) -> Iterator[DataFrame]:
+        release(traced, *([] if lines is new.lines else [lines]))
+
+    def correct(self, whole: Feeds, changed: Feeds) -> DataFrame:
+        """Judge anew the lines that depend on the `changed` ids of Silver's tables; the fact's `differences`."""
+        buyers_orders = lookup(whole.orders, changed.customers, "customer_id", "left_semi").select("order_id")
+        dependent = [
+            lookup(whole.lines, buyers_orders.union(changed.orders), "order_id", "left_semi"),
+            lookup(whole.lines, changed.products, "product_id", "left_semi"),
+        ]
+        ids = materialize(union_all(part.select("order_item_id") for part in (changed.lines, *dependent)))
+        lines = whole.lines.join(ids, "order_item_id", "left_semi")
+        traced = materialize(gold.traced_lines(whole._replace(lines=lines)))
+        replace_keys(self.unmatched, ids, _unmatched(traced, lines))
+        changes = self.restate(ids, gold.fact_rows(traced.where("causa IS NULL")))
+        release(traced)
+        return changes
+
+    def _woken_by(self, new: Feeds, update: int) -> list[DataFrame]:
         unmatched = self.unmatched.read(before=update)
-        for lacked, key, parents in (
-            ("no_order", "order_id", new.orders),
-            ("no_customer", "customer_id", new.customers),
-            ("no_product", "product_id", new.products),
-        ):
+        arrivals = {
+            "no_order": new.orders.select("order_id"),
+            "no_customer": new.customers.select("customer_id"),
+            "no_product": new.products.select("product_id"),
+        }
+
+        def woken(lacked: str) -> DataFrame:
+            parents, [key] = arrivals[lacked], arrivals[lacked].columns
             waiting = narrowed_to(unmatched.where(F.col("causa") == lacked), parents, key)
-            yield lookup(waiting, parents, key, "left_semi")
+            return lookup(waiting, parents, key, "left_semi")
+
+        return concurrently(self.spark, woken, arrivals)
+
+
+def _unmatched(traced: DataFrame, lines: DataFrame) -> DataFrame:
+    return traced.where("causa IS NOT NULL").select(*lines.columns, "customer_id", "causa")
 
 
 def with_new_part(sales: DataFrame, new: Feeds) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Refresh the stored star schema, and what is derived from it: dashboard datasets and the wide export."""
+"""Refresh the stored star schema, and the dashboard datasets that are derived from it."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.jobs.fact_maintenance import IncrementalFact
 from tillhouse.operators.expectations import TableSpec
+from tillhouse.operators.joins import union_all
 from tillhouse.plans import gold, marts
 from tillhouse.plans.gold import Star
 from tillhouse.plans.silver import Feeds
@@ -15,39 +16,52 @@ from tillhouse.plans.totals import StoredTotals
 from tillhouse.session import concurrently
 from tillhouse.sources import catalog
 from tillhouse.sources.checked import CheckedTable
-from tillhouse.sources.tables import SnapshotTable
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import AppendTable, SnapshotTable, Table
 from tillhouse.streaming.silver import SilverTable
 
 
+def silver_version(silver: Sequence[SilverTable]) -> int:
+    """A number that rises whenever one of the stored Silver tables changes."""
+    return sum(len(table.rows.updates()) for table in silver)
+
+
+def _members(silver: Feeds) -> list[DataFrame]:
+    return [
+        gold.customer_dimension(silver.customers),
+        gold.product_dimension(silver.products),
+        gold.date_dimension(silver.orders),
+    ]
+
+
 class GoldLayer(ABC):
-    """The four Gold tables in one folder. A table whose fail rule is broken keeps its contents."""
+    """The four Gold tables in one folder. They share their update numbers, and the fact's update comes last.
+
+    A table whose fail rule is broken keeps its contents.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, fact: CheckedTable):
         self.spark = spark
-        self.dimensions = [CheckedTable(spark, folder, spec, SnapshotTable) for spec in gold.DIMENSIONS]
+        self.dimensions = [CheckedTable(spark, folder, spec, type(fact.rows)) for spec in gold.DIMENSIONS]
         self.fact = fact
         self.tables = [*self.dimensions, fact]
 
     @abstractmethod
-    def follow(self, silver: Sequence[SilverTable], version: int) -> None:
-        """Catch up with the four stored Silver tables, whose state `version` numbers."""
+    def follow(self, silver: Sequence[SilverTable]) -> None:
+        """Catch up with the four stored Silver tables."""
 
-    @abstractmethod
     def read(self) -> Star:
-        """A star whose dimensions have all keys of its fact, even while an update is under way."""
-
-    def _replace_dimensions(self, silver: Feeds, update: int) -> None:
-        members = [
-            gold.customer_dimension(silver.customers),
-            gold.product_dimension(silver.products),
-            gold.date_dimension(silver.orders),
-        ]
+        """The star as of its last complete update, even while another is under way."""
+        complete = self.fact.rows.last_update()
+        return Star(*(table.read(before=complete + 1) for table in self.tables))
+
+    def _write_dimensions(self, members: Sequence[DataFrame], update: int) -> None:
         rows_of = dict(zip(self.dimensions, members))
         concurrently(self.spark, lambda table: table.write(rows_of[table], update), self.dimensions)
 
 
 class RebuiltGold(GoldLayer):
-    """Gold whose fact is computed anew from the whole of Silver by every update."""
+    """Gold that is computed anew from the whole of Silver by every update."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, CheckedTable(spark, folder, gold.SALES, SnapshotTable))
@@ -59,33 +73,50 @@ class RebuiltGold(GoldLayer):
         """
         if update is None:
             update = max(table.quarantine.last_update() for table in self.tables) + 1
-        self._replace_dimensions(silver, update)
+        self._write_dimensions(_members(silver), update)
         stored = [table.read() for table in self.dimensions]
         self.fact.write(gold.sales_candidates(silver.lines, silver.orders, *stored), update)
+        if self.fact.rows.superseded():
+            concurrently(self.spark, CheckedTable.expire, self.tables)
 
-    def follow(self, silver: Sequence[SilverTable], version: int) -> None:
-        if not self.fact.rows.has(version):
+    def follow(self, silver: Sequence[SilverTable]) -> None:
+        if not self.fact.rows.has(version := silver_version(silver)):
             self.refresh(Feeds(*(table.read() for table in silver)), version)
 
-    def read(self) -> Star:
-        complete = self.fact.rows.last_update()
-        return Star(*(table.rows.read(before=complete + 1) for table in self.tables))
-
 
 class IncrementalGold(GoldLayer):
-    """Gold with the same rows, whose fact is appended to. Only the dimensions are computed anew."""
+    """Gold with the same rows, whose four tables are appended to: an update costs what Silver has gained."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, IncrementalFact(spark, folder))
-
-    def follow(self, silver: Sequence[SilverTable], version: int) -> None:
-        self._replace_dimensions(Feeds(*(table.read() for table in silver)), version)
-        self.fact.update(silver)
-
-    def read(self) -> Star:
-        # Dimensions only grow, so it is enough to open the fact before them.
-        sales = self.fact.read()
-        return Star(*(table.read() for table in self.dimensions), sales)
+        # For each update, noted before it starts, the last updates of Silver's tables that it covers.
+        self.sources = Table(spark, f"{folder}/sources")
+
+    def follow(self, silver: Sequence[SilverTable]) -> None:
+        latest = {table.spec.name: table.rows.last_update() for table in silver}
+        while (done := self.sources.notes(last := self.fact.rows.last_update())) != latest:
+            covered = self.sources.create(StructType(), last + 1, latest).notes(last + 1)
+            spans = [(table.rows, done.get(table.spec.name, 0), covered[table.spec.name]) for table in silver]
+            new = Feeds(*(rows.read_between(after, until) for rows, after, until in spans))
+            customers, products, dates = _members(new)
+            if last:
+                dates = dates.join(self.dimensions[-1].read(before=last + 1), "date_key", "left_anti")
+            self._write_dimensions([customers, products, dates], last + 1)
+            self.fact.merge(new, Feeds(*(rows.read(before=until + 1) for rows, _, until in spans)), last + 1)
+
+    def correct(self, silver: Feeds, changed: Feeds) -> dict[str, DataFrame]:
+        """Follow a Silver in which the rows of the `changed` ids were restated; the `differences` by table name."""
+        customers, products, dates = _members(silver)
+        dates = materialize(dates)
+        on_one_side = union_all([dates, self.dimensions[-1].read()]).groupBy("date_key").count().where("count = 1")
+        affected = [changed.customers, changed.products, materialize(on_one_side.select("date_key"))]
+
+        def restate(part: tuple[CheckedTable, DataFrame, DataFrame]) -> tuple[str, DataFrame]:
+            table, keys, members = part
+            return table.spec.name, table.restate(keys, members.join(keys, keys.columns, "left_semi"))
+
+        changes = concurrently(self.spark, restate, zip(self.dimensions, affected, [customers, products, dates]))
+        return dict(changes) | {self.fact.spec.name: self.fact.correct(silver, changed)}
 
 
 class Dashboard:
@@ -104,7 +135,7 @@ class Dashboard:
         totals = StoredTotals(star)
 
         def replace(name: str) -> None:
-            self.tables[name].write(marts.PAGES[self.pages[name]][name](totals), update)
+            self.tables[name].write(marts.PAGES[self.pages[name]][name](totals), update).expire()
 
         concurrently(self.spark, replace, stale)
 
@@ -116,22 +147,3 @@ class Dashboard:
 
     def read(self) -> dict[str, DataFrame]:
         return dict(zip(self.tables, concurrently(self.spark, SnapshotTable.read, self.tables.values())))
-
-
-def wide_sales(star: Star) -> DataFrame:
-    """Every fact row with the descriptions of its customer and product, its year and its month."""
-    sale = ["sales_key", "order_id", "fecha_pedido", "canal_venta", "estado_pedido"]
-    customer = ["nombre_completo", "ciudad", "pais", "segmento"]
-    product = ["nombre_producto", "categoria", "subcategoria", "proveedor"]
-    month = [F.year("fecha_pedido").alias("anio"), F.month("fecha_pedido").alias("mes_numero")]
-    described = star.with_product(star.with_customer(star.sales, customer), product)
-    measures = ["cantidad", "monto_total"]
-    return described.select(*sale, "customer_key", *customer, "product_key", *product, *measures, *month)
-
-
-def export_wide_sales(star: Star, path: str) -> SnapshotTable:
-    """Replace the export at `path` with `wide_sales`, in one folder per year and month.
-
-    Tools other than this library read the folder that the returned table's `location()` names.
-    """
-    return SnapshotTable(star.sales.sparkSession, path, ["anio", "mes_numero"]).write(wide_sales(star))

@@ -1,19 +1,23 @@
 """The scheduled job: landed files through Bronze, Silver and Gold to the dashboard."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.gold import Dashboard, IncrementalGold, RebuiltGold
+from tillhouse.jobs.gold import Dashboard, IncrementalGold, RebuiltGold, silver_version
+from tillhouse.jobs.ledger import Ledger
 from tillhouse.plans import silver
 from tillhouse.session import concurrently
 from tillhouse.sources import filesystem
 from tillhouse.sources.catalog import Namespaces
+from tillhouse.sources.claims import LEASE_SECONDS, exclusive_run
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.streaming.bronze import BronzeTable, EvolvingBronzeTable
+from tillhouse.streaming.bronze import BronzeTable, EvolvingBronzeTable, InferredBronzeTable
 from tillhouse.streaming.silver import SilverTable
 
 LOCATIONS = ("landing", "bronze", "silver", "gold", "dashboard", "control")
+LAYOUT_SETTINGS = ("evolve_schema", "infer_schema", "incremental_fact")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -21,14 +25,16 @@ class WarehouseConfig:
     """Where a warehouse lives and how it is updated.
 
     landing, bronze, silver, gold, dashboard: each layer's folder.
-    control: folder for the lock and for the record of full refreshes.
+    control: folder for the claim to be the only run, the ledger and the record of full refreshes.
     namespaces: where the tables are published in the catalog; None publishes nothing.
     set_aside_missing_ids: keep rows without their own id apart, instead of letting them abort Silver.
     strict_types: fail on a date or number that Silver cannot hold, instead of making it null.
     evolve_schema: give Bronze a column for each new field. Changing this takes a full refresh.
-    incremental_fact: append to the fact instead of rebuilding it. Changing this takes a full refresh.
+    infer_schema: ingest without declared schemas, each field under an inferred type. Changing this takes one too.
+    incremental_fact: append to Gold instead of rebuilding it. Changing this takes a full refresh.
     max_bytes_per_batch: ingest a large backlog in steps of about this size, each with its own progress.
     queue_seconds: how long to wait for a run that is still going before giving up.
+    lease_seconds: how long after the last sign of life of this run the next may take over from it.
     """
 
     landing: str
@@ -41,9 +47,11 @@ class WarehouseConfig:
     set_aside_missing_ids: bool = True
     strict_types: bool = False
     evolve_schema: bool = False
-    incremental_fact: bool = False
+    infer_schema: bool = False
+    incremental_fact: bool = True
     max_bytes_per_batch: int | None = None
     queue_seconds: float = 0
+    lease_seconds: float = LEASE_SECONDS
 
     @classmethod
     def under(cls, root: str, **settings) -> "WarehouseConfig":
@@ -58,7 +66,7 @@ def _generations(spark: SparkSession, config: WarehouseConfig, state: str) -> li
 def _record_start(spark: SparkSession, config: WarehouseConfig, generation: int) -> None:
     """Note the settings that decide how a generation is stored, and refuse to go on with it under others."""
     path = f"{config.control}/started/{generation}"
-    layout = f"evolve_schema-{config.evolve_schema},incremental_fact-{config.incremental_fact}"
+    layout = ",".join(f"{name}-{getattr(config, name)}" for name in LAYOUT_SETTINGS)
     recorded = filesystem.names_in(spark, path)
     if recorded and recorded != [layout]:
         raise ValueError(f"the warehouse was built with {recorded[0]}; changing that takes a full refresh")
@@ -77,7 +85,8 @@ class Warehouse:
         self.config = config
         self.generation = generation or max(_generations(spark, config, "completed"), default=1)
         suffix = f"generation-{self.generation}"
-        bronze_kind = EvolvingBronzeTable if config.evolve_schema else BronzeTable
+        declared_kind = EvolvingBronzeTable if config.evolve_schema else BronzeTable
+        bronze_kind = partial(InferredBronzeTable if config.infer_schema else declared_kind, keep_rescued=True)
         gold_kind = IncrementalGold if config.incremental_fact else RebuiltGold
         options = {"set_aside_missing_ids": config.set_aside_missing_ids, "strict_types": config.strict_types}
         self.landing = LandingFolder(spark, config.landing)
@@ -85,18 +94,15 @@ class Warehouse:
         self.silver = [SilverTable(spark, f"{config.silver}/{suffix}", spec, **options) for spec in silver.SPECS]
         self.gold = gold_kind(spark, f"{config.gold}/{suffix}")
         self.dashboard = Dashboard(spark, f"{config.dashboard}/{suffix}")
+        self.ledger = Ledger(spark, f"{config.control}/ledger/{suffix}")
         self.tables = [*self.bronze, *self.silver, *self.gold.tables]
 
     def read(self) -> dict[str, DataFrame]:
         """The twelve Bronze, Silver and Gold tables by name."""
         return dict(concurrently(self.spark, lambda table: (table.spec.name, table.read()), self.tables))
 
-    def version(self) -> int:
-        """Rises whenever Silver changes. Gold and the dashboard are refreshed only if they lack this number."""
-        return sum(table.rows.last_update() for table in self.silver)
-
-    def update_tables(self) -> None:
-        """Take each entity's new files to Bronze and on to Silver, then refresh Gold."""
+    def update_silver(self) -> None:
+        """Take each entity's new files to Bronze and on to Silver."""
         source_of = dict(zip(self.silver, self.bronze))
 
         def advance(table: SilverTable) -> None:
@@ -104,7 +110,6 @@ class Warehouse:
             table.update(source_of[table].read_stream())
 
         concurrently(self.spark, advance, self.silver)
-        self.gold.follow(self.silver, self.version())
 
 
 def run_job(
@@ -112,21 +117,26 @@ def run_job(
 ) -> Warehouse:
     """Update the warehouse with the files that have landed, then, if that succeeded, the dashboard.
 
-    One run at a time is allowed. A run that failed or was killed is resumed by the next, and a run
-    without new files changes nothing. `full_refresh` rebuilds everything from the landing folder as
-    it now stands, which is the only way to pick up files that were overwritten.
+    One run at a time is allowed. A run that failed is resumed by the next, and so is one that was killed, once
+    its lease has run out. A run without new files changes no table, and only enters itself in the ledger.
+    `full_refresh` rebuilds everything from the landing folder as it now stands, which is the only way to pick up
+    files that were overwritten.
     """
-    with filesystem.exclusive_run(spark, config.control, config.queue_seconds):
+    with exclusive_run(spark, config.control, config.queue_seconds, config.lease_seconds) as claim:
         generation = max(_generations(spark, config, "started"), default=0) + 1 if full_refresh else None
         warehouse = Warehouse(spark, config, generation)
         _record_start(spark, config, warehouse.generation)
-        warehouse.update_tables()
+        warehouse.update_silver()
+        claim.check()
+        warehouse.gold.follow(warehouse.silver)
+        claim.check()
+        warehouse.ledger.record(warehouse.bronze, warehouse.silver)
         filesystem.make_folder(spark, f"{config.control}/completed/{warehouse.generation}")
         if config.namespaces:
             for table in warehouse.tables:
                 table.publish(config.namespaces)
         if refresh_dashboard:
-            warehouse.dashboard.refresh(warehouse.gold.read(), warehouse.version())
+            warehouse.dashboard.refresh(warehouse.gold.read(), silver_version(warehouse.silver))
             if config.namespaces:
                 warehouse.dashboard.publish(config.namespaces)
     return warehouse
