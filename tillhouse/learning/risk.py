@@ -17,8 +17,6 @@ MAX_LOG_ODDS = 20.0
 # A channel's or customer's cancellation rate starts from this many orders at the overall rate.
 PRIOR_ORDERS = 20
 NEW_CUSTOMER_DAYS = 30
-# Churn is learned from this many consecutive earlier periods: with 90 days each, all seasons of a year.
-TRAINING_PERIODS = 4
 # Longer spans are cut to this, so that filler dates such as 1970-01-01 do not dominate.
 MAX_SPAN_DAYS = 1000
 
@@ -88,14 +86,16 @@ def cancellation_risk(orders: DataFrame, customers: DataFrame, cut: date) -> Dat
     return examples.where("NOT trains").select("order_id", "cancelado", chance.alias("probabilidad"))
 
 
-def churn_risk(star: Star, cut: date, quiet_days: int = 90) -> DataFrame:
+def churn_risk(star: Star, cut: date, quiet_days: int = 90, training_periods: int = 4) -> DataFrame:
     """For each customer who bought before `cut`, whether they then stayed away for `quiet_days`, and the chance.
 
     Each customer is also described as of earlier dates, whose outcomes ended before the cut; those
     rows train the model. It sees how recently, how often and for how long the customer had bought.
+    `training_periods` bounds the labelled rows: at most that many per customer, `quiet_days` apart. The
+    default covers all seasons of a year.
     """
     shopping_days = star.sales.select("customer_key", "fecha_pedido").distinct()
-    views = shopping_days.withColumn("periods_back", F.explode(F.lit(list(range(TRAINING_PERIODS + 1)))))
+    views = shopping_days.withColumn("periods_back", F.explode(F.lit(list(range(training_periods + 1)))))
     views = views.withColumn("age", F.expr(f"datediff(DATE '{cut}', fecha_pedido) - periods_back * {quiet_days}"))
     habits = views.groupBy("customer_key", "periods_back").agg(
         F.expr("min(age) FILTER (WHERE age > 0) AS since_last"),

@@ -1,6 +1,7 @@
 """Assortment reports: which products and suppliers carry the sales, and which products sell together."""
 
 import math
+from datetime import date
 from fractions import Fraction
 from statistics import NormalDist
 
@@ -8,12 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import ratio, total
+from tillhouse.functions.dates import utc_date
+from tillhouse.model import ARRIVED_AT
 from tillhouse.operators.dedupe import top_per_key
 from tillhouse.operators.graphs import weighted_pagerank
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sequences import with_running_total
+from tillhouse.plans import gold, silver
 from tillhouse.plans.gold import Star
+from tillhouse.plans.snapshots import stock_reports
 from tillhouse.plans.totals import Totals, net_sales, units_sold
 from tillhouse.sources.scratch import materialize
 
@@ -60,17 +65,23 @@ def supplier_scorecard(star: Star) -> DataFrame:
 
 
 def reorder_points(
-    star: Star, stock: DataFrame, days: int = 90, lead_days: int = 14, service_level: float = 0.95
+    bronze: silver.Feeds, as_of: date | None = None, days: int = 90, lead_days: int = 14, service_level: float = 0.95
 ) -> DataFrame:
-    """For each product sold in the fact's last `days`, the stock at which to reorder and whether it is reached.
+    """For each product sold in the `days` up to `as_of`, the stock at which to reorder and whether it is reached.
 
-    `stock` has one row per `product_id` with its `stock_actual`. The reorder point covers the demand
-    until a delivery `lead_days` later with the chance `service_level`, taking days as independent and
-    their sum as normal. Days without sales count as 0, and cancelled orders are no demand.
+    `as_of` defaults to the UTC day on which the last order arrived; orders dated later are no demand, and neither are
+    those whose latest state is cancelled. The reorder point covers the demand until a delivery `lead_days` later
+    with the chance `service_level`, taking days as independent and their sum as normal. Days without sales count
+    as 0. The stock is the last one reported.
     """
-    ordered = star.sales.where("estado_pedido <> 'cancelado'")
-    daily = materialize(ordered.groupBy("product_key", "fecha_pedido").agg(units_sold()))
-    recent = daily.where(F.datediff(daily.agg(F.max("fecha_pedido")).scalar(), "fecha_pedido") < days)
+    last_day = F.lit(as_of or bronze.orders.agg(utc_date(F.max(ARRIVED_AT))).first()[0]).cast("date")
+    clean = silver.from_bronze(bronze)
+    cancelled = silver.ORDERS.last_arrivals(silver.ORDERS.valid_deliveries(bronze.orders))
+    cancelled = cancelled.where("estado_pedido = 'cancelado'").select("order_id")
+    orders = clean.orders.where(F.col("fecha_pedido").between(F.date_sub(last_day, days - 1), last_day))
+    sales = gold.from_silver(clean._replace(orders=orders.join(cancelled, "order_id", "left_anti"))).sales
+    recent = sales.groupBy("product_key", "fecha_pedido").agg(units_sold())
+    stock = silver.PRODUCTS.last_arrivals(stock_reports(bronze.products))
     mean = F.sum("unidades") / days
     variance = F.greatest(F.sum(F.pow("unidades", 2)) / days - mean * mean, F.lit(0.0))
     demand = recent.groupBy("product_key").agg(mean.alias("demanda_diaria"), F.sqrt(variance).alias("desviacion"))
@@ -82,15 +93,19 @@ def reorder_points(
     )
 
 
-def _baskets(star: Star) -> tuple[DataFrame, int]:
-    """The distinct products of each order as (basket, item), and the number of orders."""
-    entries = materialize(star.sales.selectExpr("order_id AS basket", "product_key AS item").distinct())
-    return entries, entries.select("basket").distinct().count()
+def _baskets(star: Star) -> DataFrame:
+    """The distinct products of each order as (basket, item)."""
+    return materialize(star.sales.selectExpr("order_id AS basket", "product_key AS item").distinct())
+
+
+def _count_baskets(entries: DataFrame) -> int:
+    return entries.select("basket").distinct().count()
 
 
 def basket_pairs(star: Star, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least `min_orders` orders, with confidence both ways and lift."""
-    entries, orders = _baskets(star)
+    entries = _baskets(star)
+    orders = _count_baskets(entries)
     support = entries.groupBy("item").count()
     pairs = frequent_pairs(entries, min_orders)
     for side in ("a", "b"):
@@ -107,14 +122,14 @@ def basket_pairs(star: Star, min_orders: int = 3) -> DataFrame:
 
 def copurchase_rank(star: Star, min_orders: int = 3, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's links, their total weight and its PageRank in the network of `basket_pairs`."""
-    entries, _ = _baskets(star)
-    scores = weighted_pagerank(frequent_pairs(entries, min_orders), iterations, damping)
+    scores = weighted_pagerank(frequent_pairs(_baskets(star), min_orders), iterations, damping)
     return scores.toDF("product_key", "vecinos", "peso", "puntaje")
 
 
 def frequent_product_sets(star: Star, min_orders: int = 5, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
     """Candidates for bundles: all sets of products found in at least `min_orders` and `min_share` of the orders."""
-    entries, orders = _baskets(star)
+    entries = _baskets(star)
+    orders = _count_baskets(entries)
     return frequent_sets(entries, max(min_orders, math.ceil(orders * min_share))).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("productos"),
         F.size("items").alias("tamano"),

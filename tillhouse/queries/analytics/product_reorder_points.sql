@@ -1,11 +1,12 @@
--- uses: fact_ventas, stock_reports
+-- uses: fact_ventas, stock_reports, upsert_latest_orders
 WITH
+today AS (SELECT (max(_source_modification_time) AT TIME ZONE 'UTC')::DATE AS as_of FROM pedidos_raw),
 daily AS (
     SELECT product_key, sum(cantidad)::DOUBLE AS units
     FROM fact_ventas
-    WHERE estado_pedido <> 'cancelado'
+    WHERE order_id NOT IN (SELECT order_id FROM upsert_latest_orders WHERE estado_pedido = 'cancelado')
+        AND (SELECT as_of FROM today) - fecha_pedido BETWEEN 0 AND 89
     GROUP BY product_key, fecha_pedido
-    QUALIFY fecha_pedido > max(fecha_pedido) OVER () - 90
 ),
 demand AS (SELECT product_key, list_resize(list(units), 90, 0) AS days FROM daily GROUP BY product_key),
 stock AS (
