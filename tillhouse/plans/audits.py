@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import TOTAL_TYPE, line_amount, tally, total
 from tillhouse.functions.cleaning import folded
-from tillhouse.functions.dates import hours_between, utc_date
+from tillhouse.functions.dates import hours_between, month_start, utc_date
 from tillhouse.model import ARRIVED_AT, ENTITIES, INGESTED_AT, LINEAGE, SOURCE_FILE
 from tillhouse.operators.dedupe import top_per_key
 from tillhouse.operators.expectations import BROKEN_RULES
@@ -16,6 +16,14 @@ from tillhouse.plans import gold, silver
 from tillhouse.plans.silver import Feeds, SilverSpec
 from tillhouse.sources.scratch import literal_rows, materialize
 
+# The columns whose mix of values is watched for drift.
+WATCHED = {
+    silver.CUSTOMERS: ("pais", "segmento"),
+    silver.PRODUCTS: ("categoria", "proveedor"),
+    silver.ORDERS: ("canal_venta", "estado_pedido"),
+    silver.LINES: ("product_id", "cantidad", "descuento"),
+}
+
 
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Control totals: each table's rows, and the sum of its `monto_total` or `ventas` column if it has one."""
@@ -30,6 +38,19 @@ def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return totals.agg(tally("filas").alias("filas"), F.sum("ventas").alias("ventas"))
 
 
+def change_report(changes: Mapping[str, DataFrame]) -> DataFrame:
+    """The `differences` of several tables in one, with a Silver row's present file and a fact row's gain."""
+
+    def reported(name: str, rows: DataFrame) -> DataFrame:
+        columns = rows.schema["after"].dataType.names
+        file = f"after.{SOURCE_FILE}" if SOURCE_FILE in columns else "NULL"
+        gain = "zeroifnull(after.monto_total) - zeroifnull(before.monto_total)" if "monto_total" in columns else "NULL"
+        details = [f"string({file}) AS {SOURCE_FILE}", f"({gain})::{TOTAL_TYPE} AS diferencia"]
+        return rows.selectExpr("clave", "cambio", "columnas", *details).withColumn("tabla", F.lit(name))
+
+    return union_all(reported(name, rows) for name, rows in changes.items())
+
+
 def primary_keys(spec: SilverSpec, bronze: DataFrame) -> DataFrame:
     """One row on a Bronze table's repeated ids. They conflict if their rows still differ after cleaning."""
     versions = spec.clean(bronze).groupBy(*spec.cleaners).agg(F.count("*").alias("copies"))
@@ -177,3 +198,33 @@ def label_variants(clean: Feeds) -> DataFrame:
     commonest = top_per_key(spellings, label, ["filas DESC", "variante"], 1, "place")
     compared = lookup(spellings, commonest.selectExpr(*label, "variante AS habitual"), label)
     return compared.where("variante <> habitual").select("columna", "variante", "habitual", "filas")
+
+
+def feed_drift(bronze: Feeds) -> DataFrame:
+    """Per `WATCHED` column and UTC month of ingestion: the rows, the values never seen before, and the `distancia`.
+
+    That is the share of rows, from 0 to 1, that would have to change their cleaned value to give the mix of the
+    table's month before; null in its first. Only values that both months have are needed for it, as it is what
+    their overlap leaves. Null is a value like any other.
+    """
+
+    def observations(spec: SilverSpec, rows: DataFrame) -> DataFrame:
+        month = month_start(utc_date(INGESTED_AT)).alias("mes")
+        texts = spec.clean(rows).select(month, *(F.col(column).cast("string") for column in WATCHED[spec]))
+        return texts.unpivot("mes", None, "columna", "valor").withColumn("tabla", F.lit(spec.entity.raw_table))
+
+    month = ["tabla", "columna", "mes"]
+    counts = materialize(union_all(map(observations, silver.SPECS, bronze)).groupBy(*month, "valor").count())
+    of_value, of_column = (Window.partitionBy("tabla", "columna", *more).orderBy("mes") for more in (["valor"], []))
+    months = counts.groupBy(*month).agg(F.sum("count").alias("filas"))
+    months = months.withColumn("earlier", F.lag(F.expr("struct(mes, double(filas) AS filas)")).over(of_column))
+    values = counts.withColumn("seen", F.lag(F.struct("mes", "count")).over(of_value))
+    overlap = "sum(if(seen.mes = earlier.mes, least(count * earlier.filas, double(seen.count) * filas), 0))"
+    return (
+        lookup(values, months, month)
+        .groupBy(*month, "filas")
+        .agg(
+            F.count_if(F.isnull("seen")).alias("valores_nuevos"),
+            F.expr(f"1 - {overlap} / (filas * max(earlier.filas)) AS distancia"),
+        )
+    )

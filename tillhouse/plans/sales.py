@@ -7,6 +7,7 @@ from tillhouse.functions.amounts import TOTAL_TYPE, ratio, tally, total
 from tillhouse.functions.dates import month_number, month_start
 from tillhouse.plans.gold import Star
 from tillhouse.plans.totals import net_sales, order_count, units_sold
+from tillhouse.sources.scratch import materialize
 
 
 def calendar_rollup(star: Star) -> DataFrame:
@@ -96,3 +97,39 @@ def daily_anomalies(star: Star, weeks: int = 8) -> DataFrame:
         .selectExpr("fecha", "canal_venta", "ventas", "double(twice_median) / 2 AS mediana", kind)
         .where("mediana > 0 AND tipo IS NOT NULL")
     )
+
+
+def change_bridge(star: Star) -> DataFrame:
+    """Each category's change in sales over the year before, split into five parts that add up to it exactly.
+
+    `altas` and `bajas` are the products sold in only the later or the earlier year. For the others, the later units
+    at the earlier average price, rounded to cents, divide the effect of volume from that of price; the rest is the
+    change in discounts. A year is compared only if the fact has sales in it and in the one before.
+    """
+    gross = total("cantidad * precio_unitario").alias("bruto")
+    yearly = star.sales.groupBy("product_key", F.year("fecha_pedido").alias("anio"))
+    yearly = materialize(yearly.agg(units_sold(), gross, net_sales()))
+    earlier = yearly.selectExpr("product_key", "anio + 1 AS anio", "unidades AS q0", "bruto AS g0", "ventas AS v0")
+    later = yearly.toDF("product_key", "anio", "q1", "g1", "v1")
+    # q1 * g0 / q0 in whole cents, from quotient and remainder, as a decimal division would round too early.
+    cents, units = "(g0 * 100)::decimal(38,0)", "q1::decimal(19,0)"
+    at_earlier_price = f"{units} * ({cents} div q0) + (2 * {units} * ({cents} % q0) + q0) div (2 * q0)"
+    parts = {
+        "ventas_previas": "v0",
+        "ventas": "v1",
+        "altas": "if(v0 IS NULL, v1, NULL)",
+        "bajas": "if(v1 IS NULL, -v0, NULL)",
+        "efecto_volumen": "b - g0",
+        "efecto_precio": "g1 - b",
+        "efecto_descuento": "(g0 - v0) - (g1 - v1)",
+    }
+    in_year = Window.partitionBy("anio")
+    return (
+        star.with_product(earlier.join(later, ["product_key", "anio"], "full"), ["categoria"])
+        .withColumn("b", F.expr(f"({at_earlier_price}) * 0.01"))
+        .groupBy("anio", "categoria")
+        .agg(*(total(amount).alias(name) for name, amount in parts.items()), *map(F.expr, ("max(q0) q0", "max(q1) q1")))
+        .withColumn("has_both_years", (F.count("q0").over(in_year) > 0) & (F.count("q1").over(in_year) > 0))
+        .where("has_both_years")
+        .select("anio", "categoria", *parts)
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import model
 from tillhouse.operators.joins import union_all
-from tillhouse.plans import customers, products, sales, silver, sketches, snapshots
+from tillhouse.plans import customers, products, sales, sketches
 from tillhouse.queries.inputs import bronze_feeds, star
 from tillhouse.sources.extract import read_raw
 from tillhouse.sources.scratch import scratch_folder
@@ -26,6 +26,11 @@ def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_monthly_growth(star(spark, data_dir))
 
 
+def sales_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in yearly sales, explained by volume, price, discounts, and products gained and lost."""
+    return sales.change_bridge(star(spark, data_dir))
+
+
 def daily_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a channel sold far more or less than on the same weekday of the last eight weeks."""
     return sales.daily_anomalies(star(spark, data_dir))
@@ -68,8 +73,7 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock at which each recently sold product should be reordered, against its last reported stock."""
-    stock = silver.PRODUCTS.last_arrivals(snapshots.stock_reports(read_raw(spark, data_dir, model.PRODUCTS)))
-    return products.reorder_points(star(spark, data_dir), stock)
+    return products.reorder_points(bronze_feeds(spark, data_dir))
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Tables and reports that follow records through their later deliveries."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from tillhouse.jobs.fact_maintenance import IncrementalFact, MonthlyFact, with_n
 from tillhouse.plans import history, silver, snapshots
 from tillhouse.plans.totals import line_count, net_sales, order_count
 from tillhouse.queries import inputs
+from tillhouse.queries.inputs import INITIAL_LOAD_UNTIL
 from tillhouse.session import concurrently
 from tillhouse.sources.extract import read_raw
 from tillhouse.sources.scratch import scratch_folder
@@ -16,8 +17,6 @@ from tillhouse.streaming.replay import periods, replay
 from tillhouse.streaming.silver import SilverTable
 from tillhouse.streaming.upserts import CustomerHistory, LatestOrders, MergedTable, ProductCatalog
 
-# Rows that arrived before this instant make up the initial load; the others are merged into it.
-INITIAL_LOAD_UNTIL = datetime(2024, 12, 1, tzinfo=UTC)
 RESTATED_MONTH = date(2024, 11, 1)
 
 

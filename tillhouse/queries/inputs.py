@@ -7,20 +7,23 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.gold import RebuiltGold
-from tillhouse.model import ENTITIES, Entity
+from tillhouse.model import ENTITIES, LINEAGE, Entity
 from tillhouse.plans import gold, silver
 from tillhouse.plans.silver import Feeds, SilverSpec
 from tillhouse.session import concurrently
 from tillhouse.sources.catalog import Namespaces
 from tillhouse.sources.extract import read_raw, read_uploads, stream_raw
 from tillhouse.sources.landing import LandingFolder, earliest_uploads
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, release, scratch_folder
 from tillhouse.streaming.silver import SilverTable
 
 # The times of the scheduled updates during the period of the upload log.
 FEBRUARY_UPDATE = datetime(2025, 2, 1, tzinfo=UTC)
 MARCH_UPDATE = datetime(2025, 3, 1, tzinfo=UTC)
 
+# Bronze rows that arrived before this instant make up the initial load; the others are added to it later.
+INITIAL_LOAD_UNTIL = datetime(2024, 12, 1, tzinfo=UTC)
+
 
 def landed(spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> LandingFolder:
     """A new landing folder with each file of the upload log as it was first uploaded."""
@@ -60,6 +63,15 @@ def stored_gold(spark: SparkSession, clean: Feeds) -> RebuiltGold:
     return layer
 
 
+def gold_from_bronze(spark: SparkSession, data_dir: str) -> RebuiltGold:
+    """Build a new Gold layer without a stored Silver. Orders are deduplicated once, for both dates and the fact."""
+    clean = silver_feeds(spark, data_dir)
+    orders = materialize(clean.orders.drop(*LINEAGE))
+    layer = stored_gold(spark, clean._replace(orders=orders))
+    release(orders)
+    return layer
+
+
 def own_namespaces(spark: SparkSession) -> Namespaces:
     """Namespaces that nothing else uses, so that a query never repoints a table that others read."""
     return Namespaces.prefixed(f"scratch_{uuid.uuid4().hex[:12]}_", scratch_folder(spark))

@@ -1,22 +1,29 @@
 """Whole jobs, run in a warehouse of their own; each returns what it left in storage, or a summary of that."""
 
+from collections.abc import Callable, Iterator
 from contextlib import suppress
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import model
-from tillhouse.jobs.gold import Dashboard, export_wide_sales
-from tillhouse.jobs.warehouse import WarehouseConfig, run_job
+from tillhouse.jobs.export import export_wide_sales
+from tillhouse.jobs.gold import Dashboard
+from tillhouse.jobs.named_layers import publish_star, star_differences
+from tillhouse.jobs.warehouse import Warehouse, WarehouseConfig, run_job
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import silver
 from tillhouse.plans.audits import table_totals
 from tillhouse.queries import inputs
 from tillhouse.queries.inputs import FEBRUARY_UPDATE, MARCH_UPDATE
-from tillhouse.sources.catalog import stored_properties
+from tillhouse.session import concurrently
+from tillhouse.sources.catalog import Namespaces, stored_properties
+from tillhouse.sources.claims import Claim
 from tillhouse.sources.extract import read_uploads
 from tillhouse.sources.landing import LandingFolder, earliest_uploads, latest_uploads
 from tillhouse.sources.scratch import literal_rows, materialize, scratch_folder
+from tillhouse.sources.tables import AppendTable
 from tillhouse.streaming.bronze import BronzeTable
 from tillhouse.streaming.replay import periods
 from tillhouse.streaming.runner import run_updates
@@ -27,6 +34,21 @@ class PlannedStop(Exception):
     """Ends an update on purpose, to rehearse the recovery."""
 
 
+class _StoppedBeforeMarking(AppendTable):
+    """Leaves an update's files in place but unfinished, as a run does that is killed while writing them."""
+
+    def mark(self, *_) -> None:
+        raise PlannedStop
+
+
+def _deliveries(spark: SparkSession, data_dir: str, config: WarehouseConfig) -> Iterator[int]:
+    """Land the uploads before March, then the rest, then nothing, and yield the number of each of the three."""
+    for number, uploads in enumerate(periods(read_uploads(spark, data_dir), "modified_at", [MARCH_UPDATE]), 1):
+        LandingFolder(spark, config.landing).deliver(earliest_uploads(uploads))
+        yield number
+    yield 3
+
+
 def scheduled_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all files and run the job once; the rows and sales of its 27 tables, from Bronze to the dashboard."""
     config = WarehouseConfig.under(scratch_folder(spark))
@@ -41,17 +63,65 @@ def scheduled_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the twelve tables after three updates: with the uploads before March, the rest, and none."""
     config = WarehouseConfig.under(scratch_folder(spark))
-    landing = LandingFolder(spark, config.landing)
     counts = []
-    for number, uploads in enumerate([*periods(read_uploads(spark, data_dir), "modified_at", [MARCH_UPDATE]), None], 1):
-        if uploads is not None:
-            landing.deliver(earliest_uploads(uploads))
+    for number in _deliveries(spark, data_dir, config):
         totals = table_totals(run_job(spark, config, refresh_dashboard=False).read())
         counts.append(materialize(totals.select(F.lit(number).alias("actualizacion"), "tabla", "filas")))
     before = F.lag("filas", default=0).over(Window.partitionBy("tabla").orderBy("actualizacion"))
     return union_all(counts).withColumn("filas_nuevas", F.col("filas") - before)
 
 
+def job_update_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job's ledger after the same three updates: each entity's new files, and what was discarded of them."""
+    config = WarehouseConfig.under(scratch_folder(spark))
+    for _ in _deliveries(spark, data_dir, config):
+        run_job(spark, config, refresh_dashboard=False)
+    return Warehouse(spark, config).ledger.read()
+
+
+def inferred_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Bronze column, with its type and its stored and rescued values, after two runs without declared schemas."""
+    config = WarehouseConfig.under(scratch_folder(spark), infer_schema=True)
+    for _ in islice(_deliveries(spark, data_dir, config), 2):
+        run_job(spark, config)
+    return union_all(table.describe_columns() for table in Warehouse(spark, config).bronze)
+
+
+def job_takeover_after_kill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers see after a run has died while writing the fact, and after the next has taken over from it."""
+    config = WarehouseConfig.under(scratch_folder(spark), queue_seconds=60)
+    deliveries = _deliveries(spark, data_dir, config)
+    next(deliveries)
+    warehouse = run_job(spark, config)
+
+    next(deliveries)
+    # This claim is neither renewed nor released, and the fact's update is left unfinished.
+    Claim(spark, config.control, lease_seconds=1)
+    dying = Warehouse(spark, config)
+    dying.gold.fact.rows = _StoppedBeforeMarking(spark, dying.gold.fact.rows.path, dying.gold.fact.rows.partition_by)
+    dying.update_silver()
+    with suppress(PlannedStop):
+        dying.gold.follow(dying.silver)
+    fact = {warehouse.gold.fact.spec.name: warehouse.gold.fact.read()}
+    seen = {"killed": materialize(table_totals(fact | warehouse.dashboard.read()))}
+
+    warehouse = run_job(spark, config)
+    seen["recovered"] = table_totals(warehouse.read() | warehouse.dashboard.read())
+    return union_all(totals.select(F.lit(moment).alias("momento"), "*") for moment, totals in seen.items())
+
+
+def published_star_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Gold row that a full refresh would change: the stars of the first and last uploads, compared by name."""
+
+    def published(chosen: Callable[[DataFrame], DataFrame]) -> Namespaces:
+        landing, namespaces = LandingFolder(spark, scratch_folder(spark)), inputs.own_namespaces(spark)
+        landing.deliver(chosen(read_uploads(spark, data_dir)))
+        publish_star(landing, scratch_folder(spark), namespaces)
+        return namespaces
+
+    return star_differences(spark, *concurrently(spark, published, [earliest_uploads, latest_uploads]))
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after an update with January's uploads, and a full refresh once all others have landed on top."""
     config = WarehouseConfig.under(scratch_folder(spark))
@@ -119,11 +189,11 @@ def star_schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Gold, then the fifteen dashboard datasets from it; each dataset's page, rows and sales."""
     dashboard = Dashboard(spark, scratch_folder(spark))
-    dashboard.refresh(inputs.stored_gold(spark, inputs.silver_feeds(spark, data_dir)).read())
+    dashboard.refresh(inputs.gold_from_bronze(spark, data_dir).read())
     pages = literal_rows(spark, list(dashboard.pages.items()), "dataset string, pagina string")
     return pages.join(table_totals(dashboard.read()).withColumnRenamed("tabla", "dataset"), "dataset")
 
 
 def sales_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star as one wide table, exported by year and month and read back."""
-    return export_wide_sales(inputs.star(spark, data_dir), scratch_folder(spark)).read()
+    return export_wide_sales(inputs.star(spark, data_dir), f"{scratch_folder(spark)}/ventas")

@@ -97,4 +97,4 @@ def dim_fecha(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_ventas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact: every valid order line with its dimension keys and net amount."""
-    return inputs.stored_gold(spark, inputs.silver_feeds(spark, data_dir)).fact.read()
+    return inputs.gold_from_bronze(spark, data_dir).fact.read()

@@ -2,6 +2,7 @@
 
 A file names the files that it builds on in leading comments: `-- uses: dim_cliente, fact_ventas`.
 `a as b` puts file `a` in the place of the file or input table `b`, for everything named after it.
+`{{a}}` stands for the whole statement of file `a`, which lets one file run another over different inputs.
 """
 
 import re
@@ -9,6 +10,7 @@ from functools import cache
 from pathlib import Path
 
 USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+NESTED = re.compile(r"\{\{(\w+)\}\}")
 
 
 @cache
@@ -35,4 +37,4 @@ def sql_for(name: str) -> str:
     blocks: dict[str, str] = {}
     _define(name, blocks)
     definitions = ",\n".join(f"{block} AS (\n{text})" for block, text in blocks.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    return NESTED.sub(lambda nested: sql_for(nested[1]), f"WITH {definitions}\nSELECT * FROM {name}")

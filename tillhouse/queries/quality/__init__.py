@@ -110,3 +110,8 @@ def audit_ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stray spellings of countries, cities, categories, suppliers and channels, each with the usual one."""
     return audits.label_variants(inputs.silver_feeds(spark, data_dir))
+
+
+def audit_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of values in each feed shifts from month to month, which no quality rule would notice."""
+    return audits.feed_drift(inputs.bronze_feeds(spark, data_dir))

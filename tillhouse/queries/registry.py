@@ -5,11 +5,11 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries import analytics, history, jobs, landing, layers, learning, marts, quality, streams
+from tillhouse.queries import analytics, history, jobs, landing, layers, learning, maintenance, marts, quality, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-GROUPS = (jobs, layers, marts, landing, quality, streams, history, analytics, learning)
+GROUPS = (jobs, maintenance, layers, marts, landing, quality, streams, history, analytics, learning)
 
 
 def all_queries() -> dict[str, Query]:
