@@ -182,10 +182,11 @@ def test_baskets_that_hold_the_whole_catalogue_are_not_expanded_into_pairs(spark
     assert itemsets.frequent_pairs(basket_entries(spark, baskets), 3).count() == 30_000
 
 
-def test_frequent_sets(spark, chance):
+@pytest.mark.parametrize("large", [4, 32])
+def test_frequent_sets(spark, chance, large):
     baskets = [sorted(chance.sample(range(12), chance.randint(1, 6))) for _ in range(80)]
     baskets += [list(range(12))] + [[1, 3, 5, 7, 9]] * 4
     counts = Counter(items for basket in baskets for size in range(2, 13) for items in combinations(basket, size))
     expected = sorted((list(items), count) for items, count in counts.items() if count >= 5)
     assert max(len(items) for items, _ in expected) == 5
-    assert tuples(itemsets.frequent_sets(basket_entries(spark, baskets), 5)) == expected
+    assert tuples(itemsets.frequent_sets(basket_entries(spark, baskets), 5, large)) == expected

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import top_per_key
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.sources.scratch import materialize, release, replacing
+from tillhouse.sources.scratch import materialize, release, replacing, row_count
 
 LARGE_BASKET = 32
 MAX_DEFERRED_BASKETS = 8
@@ -54,16 +54,20 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, large: int = LARGE_BASK
     return counts.groupBy("a", "b").agg(F.sum("baskets").alias("baskets")).where(f"baskets >= {min_baskets}")
 
 
-def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_sets(entries: DataFrame, min_baskets: int, large: int = LARGE_BASKET) -> DataFrame:
     """(items, baskets) for all ascending sets of two or more items in at least `min_baskets` baskets.
 
-    Sets grow by one item per pass. An occurrence of a set carries `rest`: the larger items of its basket
-    that form a frequent pair with each of its members. These arrays hold frequent items only, of
-    which there are at most `entries / min_baskets`, however large a basket is.
+    Sets grow by one item per pass. In a basket of up to `large` items, an occurrence of a set carries `rest`: the
+    basket's larger items that form a frequent pair with each of its members. A larger basket is never gathered in
+    a row: it is probed for the frequent partners of the set's last item.
     """
-    pairs = materialize(frequent_pairs(entries, min_baskets))
+    pairs = materialize(frequent_pairs(entries, min_baskets, large))
     partners = pairs.groupBy(F.col("a").alias("item")).agg(F.collect_list("b").alias("partners"))
     weight = F.sum("baskets").alias("baskets")
+    entries = lookup(entries, pairs.selectExpr("explode(array(a, b)) AS item").distinct(), "item")
+    large_baskets = materialize(entries.groupBy("basket").count().where(f"count > {large}"))
+    in_large = lookup(entries, large_baskets, "basket", "left_semi")
+    in_large = materialize(in_large) if row_count(large_baskets) else in_large.limit(0)
 
     def grown(occurrences: DataFrame) -> DataFrame:
         extended = occurrences.withColumn("item", F.explode("rest"))
@@ -73,19 +77,25 @@ def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
         narrowed = lookup(occurrences, partners, "item").withColumn("rest", F.array_intersect("rest", "partners"))
         return narrowed.where("size(rest) > 0").groupBy("items", "rest").agg(weight)
 
-    paired_items = pairs.selectExpr("explode(array(a, b)) AS item").distinct()
-    baskets = lookup(entries, paired_items, "item").groupBy("basket")
+    def probed(sightings: DataFrame) -> DataFrame:
+        wanted = lookup(sightings.selectExpr("basket", "items", "item AS a"), pairs.selectExpr("a", "b AS item"), "a")
+        present = lookup(wanted, in_large, ["basket", "item"], "left_semi")
+        return present.selectExpr("basket", "array_append(items, item) AS items", "item", "1L AS baskets")
+
+    baskets = lookup(entries, large_baskets, "basket", "left_anti").groupBy("basket")
     contents = baskets.agg(F.sort_array(F.collect_list("item")).alias("rest")).where("size(rest) > 2")
     empty_sets = contents.selectExpr("slice(rest, 1, 0) AS items", "rest", "1L AS baskets")
     occurrences = stored = grown(extensible(grown(empty_sets)))
+    sightings = seen = probed(in_large.withColumn("items", F.array("item")))
     found = [pairs.selectExpr("array(a, b) AS items", "baskets")]
     for size in count(3):
         stored = replacing(stored, extensible(occurrences))
-        occurrences = grown(stored)
-        found.append(materialize(occurrences.groupBy("items").agg(weight).where(f"baskets >= {min_baskets}")))
+        seen = replacing(seen, probed(sightings)) if row_count(large_baskets) else seen
+        counted = union_all([grown(stored), seen]).groupBy("items").agg(weight)
+        found.append(materialize(counted.where(f"baskets >= {min_baskets}")))
         # A frequent set of one more item would have size + 1 frequent subsets of this size.
-        if found[-1].count() <= size:
+        if row_count(found[-1]) <= size:
             break
-        occurrences = lookup(occurrences, found[-1].select("items"), "items")
-    release(stored)
+        occurrences, sightings = (lookup(rows, found[-1].select("items"), "items") for rows in (grown(stored), seen))
+    release(stored, seen, in_large, large_baskets)
     return union_all(found)
