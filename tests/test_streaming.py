@@ -191,11 +191,12 @@ def test_by_default_a_merge_of_one_id_rewrites_a_small_part_of_a_large_table(spa
         return bronze_rows(spark, model.ORDERS, (hour, order, 1, None, None, state, 1.0))
 
     orders = upserts.LatestOrders(spark, str(tmp_path))
-    orders.merge(header(0, 2**62, "en_proceso"), 1)
-    orders.merge(header(1, 0, "en_proceso").withColumn("order_id", F.expr("explode(sequence(1L, 200000L))")), 2)
-    orders.merge(header(2, 77_777, "cancelado"), 3)
+    orders.merge(header(0, 2**62 + 7, "en_proceso"), 1)
+    outgrowing = header(1, 0, "en_proceso").withColumn("order_id", F.expr("explode(sequence(-200000L, -1L))"))
+    orders.merge(outgrowing, 2)
+    orders.merge(header(2, -77_777, "cancelado"), 3)
     assert orders.table.read_update(3).count() < 20_000 and orders.read().count() == 200_001
-    assert tuples(orders.read().where("estado_pedido = 'cancelado'"), "order_id") == [(77_777,)]
+    assert tuples(orders.read().where("estado_pedido = 'cancelado'"), "order_id") == [(-77_777,)]
 
 
 def test_a_late_sighting_takes_its_place_in_the_history(spark, tmp_path):

@@ -208,15 +208,20 @@ class SnapshotTable(Table):
 
 
 class PartitionedTable(Table):
-    """Each update replaces the partitions that it has rows for, and notes which update holds each of all."""
+    """Each update replaces the partitions that it has rows for; all of them if it has the note `replaces_all`.
+
+    It also notes which update holds each partition, so that a read lists no earlier one.
+    """
 
     def __init__(self, spark: SparkSession, path: str, column: str):
         super().__init__(spark, path, [column])
         self.prefix = f"{column}="
 
     def mark(self, schema: StructType, update: int, notes: Notes) -> None:
-        written = [name for name in filesystem.names_in(self.spark, self.folder(update)) if name.startswith(self.prefix)]
-        super().mark(schema, update, {**notes, "partitions": self._holders() | dict.fromkeys(written, update)})
+        names = filesystem.names_in(self.spark, self.folder(update))
+        written = [name for name in names if name.startswith(self.prefix)]
+        kept = {} if notes.get("replaces_all") else self._holders()
+        super().mark(schema, update, {**notes, "partitions": kept | dict.fromkeys(written, update)})
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given numbers or dates."""

@@ -23,7 +23,7 @@ GROWTH = 16
 
 
 class Layout(NamedTuple):
-    """Ids are cut into runs of `width`, which are dealt in turn to a ring of `buckets`. It was sized for so many `ids`."""
+    """Runs of `width` ids are dealt in turn to a ring of `buckets`, which was sized for so many `ids`."""
 
     width: int
     buckets: int
@@ -81,7 +81,7 @@ class MergedTable(ABC):
         self.table.expire()
         key, changes, notes = self.spec.key, self._changes_of(bronze), self.table.notes()
         layout = Layout(*notes["layout"]) if "layout" in notes else self.fixed_layout
-        merged = notes.get("merged", 0)
+        merged, touched = notes.get("merged", 0), None
         if notes.get("partitions"):
             rows, touched = bronze.agg(F.count(key), F.collect_set(layout.bucket_of(key))).first()
             merged += rows
@@ -91,7 +91,7 @@ class MergedTable(ABC):
         if not (layout and layout.ids):
             layout = Layout.sized_for(changes, key)
         combined = self.combine(changes).withColumn(BUCKET, layout.bucket_of(key))
-        self.table.write(combined, update, {"layout": layout, "merged": merged})
+        self.table.write(combined, update, {"layout": layout, "merged": merged, "replaces_all": touched is None})
 
     def read(self) -> DataFrame:
         return self.table.read().drop(BUCKET, *self.bookkeeping)
