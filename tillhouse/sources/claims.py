@@ -19,6 +19,9 @@ LEASE_SECONDS = 300.0
 RENEWALS_PER_LEASE = 5
 POLL_SECONDS = 1.0
 
+# A claim's file holds its lease. An empty one with this ending is written again at each renewal.
+RENEWAL = "-renewed"
+
 log = logging.getLogger(__name__)
 
 
@@ -52,7 +55,8 @@ class Claim:
 
     def _has_expired(self, path: str) -> bool:
         lease = float(filesystem.read_text(self.spark, path) or self.lease_seconds)
-        return time.time() > filesystem.modified_at(self.spark, path) + lease
+        sign_of_life = path + RENEWAL if filesystem.exists(self.spark, path + RENEWAL) else path
+        return time.time() > filesystem.modified_at(self.spark, sign_of_life) + lease
 
     def check(self) -> None:
         """Raise `AlreadyRunning` if this run has stalled for so long that another may have taken over."""
@@ -62,11 +66,12 @@ class Claim:
     def renew(self) -> None:
         started = time.time()
         self.check()
-        filesystem.write_text(self.spark, self._path, str(self.lease_seconds), again=True)
+        filesystem.write_text(self.spark, self._path + RENEWAL, "", again=True)
         self._renewed = started
 
     def release(self) -> None:
-        filesystem.remove_if_own(self.spark, self._path)
+        for path in (self._path + RENEWAL, self._path):
+            filesystem.remove_if_own(self.spark, path)
 
 
 def _queue_for_claim(spark: SparkSession, folder: str, wait_seconds: float, lease_seconds: float) -> Claim:
