@@ -131,7 +131,8 @@ def test_ingestion_lag(bronze):
 
 
 def test_reports_as_of_the_order_date(bronze, star):
-    versions = history.customer_versions(history.customer_sightings(silver.CUSTOMERS.valid_deliveries(bronze.customers)))
+    deliveries = silver.CUSTOMERS.valid_deliveries(bronze.customers)
+    versions = history.customer_versions(history.customer_sightings(deliveries))
     assert tuples(history.sales_by_segment_as_of(star, versions)) == [
         (None, "Retail", 1, 0, 0),
         ("Chile", "Premium", 1, 12, 12),
@@ -174,14 +175,15 @@ def test_reorder_points(bronze):
 def test_future_and_later_cancelled_orders_are_no_demand(spark):
     orders = [(1400, 106, 1, "2042-01-05", "portal", "completado", 1.0), (1400, 101, 2, None, None, "cancelado", None)]
     points = products.reorder_points(small_shop.bronze(spark, orders, [(1400, 12, 106, 13, 9, 1.0, 0.0)]), days=100)
-    assert tuples(points, "product_key", "demanda_diaria", "reponer") == [(10, 0.02, True), (11, 0.01, True), (12, 0.02, False)]
+    expected = [(10, 0.02, True), (11, 0.01, True), (12, 0.02, False)]
+    assert tuples(points, "product_key", "demanda_diaria", "reponer") == expected
     plan = plan_of(points).splitlines()
     [date_filter] = [place for place, line in enumerate(plan) if "Filter" in line and "2023-11-25" in line]
     assert "Window" in plan[date_filter + 1]
 
 
 def test_change_bridge(spark):
-    orders = [(9000, 200, 1, "2025-01-01", "portal", "completado", 1.0), (9000, 201, 1, "2027-01-01", "", "cancelado", 1.0)]
+    orders = [(9000, 200, 1, "2025-01-01", "", "cancelado", 1.0), (9000, 201, 1, "2027-01-01", "", "cancelado", 1.0)]
     lines = [(9000, 20, 200, 10, 3, 11.0, 0.1), (9000, 21, 200, 13, 1, 1.0, 0.0), (9000, 22, 201, 10, 1, 1.0, 0.0)]
     bridge = sales.change_bridge(gold.from_silver(silver.from_bronze(small_shop.bronze(spark, orders, lines))))
     assert tuples(bridge) == [

@@ -54,7 +54,8 @@ def test_a_stopped_withdrawal_is_finished_and_forgotten_ids_are_accepted_again(s
         corrections.withdraw_loads(*layers, *first_two_orders)
     changes = corrections.withdraw_loads(*layers, *first_two_orders)["fact_ventas"]
     state_changed = [(line, "changed", "estado_pedido") for line in (1, 2)]
-    assert tuples(changes, "clave", "cambio", "columnas") == [*state_changed, (3, "removed", None), (4, "removed", None)]
+    removed = [(line, "removed", None) for line in (3, 4)]
+    assert tuples(changes, "clave", "cambio", "columnas") == state_changed + removed
 
     again = [(2000, order, 2, "2024-01-07", "portal", "completado", 40.0) for order in (100, 101)]
     clean[2].update(raw[2].write(bronze_rows(spark, model.ORDERS, *again)).read_stream())

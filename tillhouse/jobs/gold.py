@@ -17,7 +17,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources import catalog
 from tillhouse.sources.checked import CheckedTable
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import AppendTable, SnapshotTable, Table
+from tillhouse.sources.tables import SnapshotTable, Table
 from tillhouse.streaming.silver import SilverTable
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model import ENTITIES, ddl
 from tillhouse.sources.scratch import literal_rows
 from tillhouse.sources.tables import AppendTable, Table
-from tillhouse.streaming.bronze import BronzeTable
+from tillhouse.streaming.bronze import RESCUE_REASONS, BronzeTable
 from tillhouse.streaming.silver import SilverTable
 
 ENTRY = {"actualizacion": "int", "entidad": "string"}
@@ -44,7 +44,7 @@ class Ledger:
 
         def counts(raw: BronzeTable, clean: SilverTable) -> list[int]:
             files = _noted(raw.files, new_updates(raw), "files", "illegible")
-            rescued = _noted(raw.rescued, new_updates(raw), "bad_type", "unknown_field")
+            rescued = _noted(raw.rescued, new_updates(raw), *RESCUE_REASONS)
             [records] = _noted(raw.rows, new_updates(raw), "records")
             [without_id] = _noted(clean.set_aside, new_updates(clean), "records")
             judged, kept = _noted(clean.rows, new_updates(clean), "judged", "kept")

@@ -1,7 +1,9 @@
 -- uses: file_values
 WITH
 dated AS (
-    SELECT *, if(modified_at < TIMESTAMPTZ '2025-03-01 00:00:00+00', 1, 2) AS run FROM file_values WHERE campo IS NOT NULL
+    SELECT *, if(modified_at < TIMESTAMPTZ '2025-03-01 00:00:00+00', 1, 2) AS run
+    FROM file_values
+    WHERE campo IS NOT NULL
 ),
 types AS (
     SELECT

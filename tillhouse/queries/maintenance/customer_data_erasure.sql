@@ -10,7 +10,8 @@ layers AS (
     FROM (
         SELECT 'bronze' AS tabla, * FROM clientes_raw
         UNION ALL BY NAME SELECT 'silver' AS tabla, * FROM silver_clientes
-        UNION ALL BY NAME SELECT 'quarantine' AS tabla, * FROM first_customers ANTI JOIN silver_clientes USING (customer_id)
+        UNION ALL BY NAME
+        SELECT 'quarantine' AS tabla, * FROM first_customers ANTI JOIN silver_clientes USING (customer_id)
         UNION ALL BY NAME SELECT 'gold' AS tabla, * FROM dim_cliente
     )
 )

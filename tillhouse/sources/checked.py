@@ -24,7 +24,7 @@ def _quarantine_schema(schema: StructType) -> StructType:
 
 
 def replace_keys(table: AppendTable, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """Put `rows` in the place of all stored rows with one of the `keys`, and return those. Other files stay as they are.
+    """Put `rows` in the place of all stored rows with one of the `keys`, rewriting only their files; return those.
 
     `keys` is a stored table whose only column is named like the table's. Replacing again changes no row.
     """

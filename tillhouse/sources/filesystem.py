@@ -6,8 +6,10 @@ Nothing is ever removed that this application did not make itself.
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from itertools import accumulate
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # PyArrow's names for the Hadoop URI schemes that it can write to.
@@ -27,15 +29,21 @@ ARROW_SCHEMES = {
 _own_paths: set[str] = set()
 
 
+@lru_cache(maxsize=4096)
+def _resolve(context: SparkContext, path: str):
+    """A path's file system, Java object and qualified form. Each takes several calls into the JVM, so they are kept."""
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    system = location.getFileSystem(context._jsc.hadoopConfiguration())
+    return system, location, system.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return _resolve(spark.sparkContext, path)[:2]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme and authority, so that it means the same everywhere."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    return _resolve(spark.sparkContext, path)[2]
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
@@ -95,7 +103,7 @@ def write_text(spark: SparkSession, path: str, text: str, *, again: bool = False
     """Write a new small file. An existing one is replaced only with `again`, and only if this application made it."""
     system, location = _locate(spark, path)
     stream = system.create(location, again and is_own(spark, path))
-    _own_paths.add(system.makeQualified(location).toString())
+    _own_paths.add(qualified(spark, path))
     try:
         stream.write(bytearray(text.encode()))
     finally:
@@ -115,8 +123,8 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"could not rename {source} to {target}")
     if is_own(spark, source):
-        _own_paths.discard(system.makeQualified(origin).toString())
-        _own_paths.add(system.makeQualified(destination).toString())
+        _own_paths.discard(qualified(spark, source))
+        _own_paths.add(qualified(spark, target))
 
 
 def remove_if_own(spark: SparkSession, path: str) -> bool:
@@ -125,7 +133,7 @@ def remove_if_own(spark: SparkSession, path: str) -> bool:
         return False
     system, location = _locate(spark, path)
     system.delete(location, True)
-    _own_paths.discard(system.makeQualified(location).toString())
+    _own_paths.discard(qualified(spark, path))
     return True
 
 

@@ -95,7 +95,8 @@ class LandingFolder:
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         text = reader.text(self._folder(entity), wholetext=entity.file_format == "json", lineSep="\n")
-        return text.selectExpr("value AS contenido", "_metadata.file_path AS _path", "_metadata.file_block_start AS block")
+        origin = ["_metadata.file_path AS _path", "_metadata.file_block_start AS block"]
+        return text.selectExpr("value AS contenido", *origin)
 
     def describe(self, entity: Entity, text: DataFrame, progress: str, update: int) -> DataFrame:
         """One row of `FILES_SCHEMA` per file in an update of `stream_text` whose checkpoint is `progress`.
@@ -110,9 +111,9 @@ class LandingFolder:
             .selectExpr("regexp_replace(path, '^([^/]*:)///', '$1/') AS path", "timestamp_millis(timestamp) AS time")
         )
         if is_csv:
-            first = F.min(F.struct("place", "contenido"))
-            findings = [file_text.csv_header(F.col("first.contenido")).alias("header"), F.expr("first.place header_place")]
-            read = _placed_lines(text).groupBy("_path").agg(first.alias("first")).select("_path", *findings)
+            firsts = _placed_lines(text).groupBy("_path").agg(F.min(F.struct("place", "contenido")).alias("first"))
+            header = file_text.csv_header(F.col("first.contenido")).alias("header")
+            read = firsts.select("_path", header, F.col("first.place").alias("header_place"))
         else:
             findings = ["NULL::array<string> AS header", f"NULL::{PLACE_TYPE} AS header_place"]
             read = text.where(file_text.is_json_records(F.col("contenido"))).selectExpr("_path", *findings)

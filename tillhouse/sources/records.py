@@ -115,7 +115,8 @@ def json_values(files: DataFrame, keep: Sequence[str], *, share_files: bool = Tr
     text = F.col("contenido")
     readable = files.where(file_text.is_json_records(text))
     pieces = readable.select(*keep, F.explode(file_text.json_pieces(text, PIECE_SIZE)).alias("piece"))
-    members = (spread(pieces) if share_files else pieces).select(*keep, F.inline(file_text.json_members(F.col("piece"))))
+    pieces = spread(pieces) if share_files else pieces
+    members = pieces.select(*keep, F.inline(file_text.json_members(F.col("piece"))))
     return members.select(
         *keep,
         file_text.json_value(F.col("key")).alias("campo"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.file_text import typed
 from tillhouse.model import ARRIVED_AT, LINEAGE, SOURCE_FILE, Entity, ddl
 from tillhouse.operators.expectations import TableSpec
-from tillhouse.session import setting_unless_set
+from tillhouse.session import concurrently, setting_unless_set
 from tillhouse.sources import catalog
 from tillhouse.sources.landing import FILES_SCHEMA, LandingFolder, NewFiles
 from tillhouse.sources.records import Field, declared_fields, field_types, lost_values
@@ -20,6 +20,7 @@ from tillhouse.streaming.runner import run_updates
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 RESCUED_SCHEMA = "entidad string, file_path string, campo string, valor string, motivo string, veces bigint"
+RESCUE_REASONS = ("bad_type", "unknown_field")
 DESCRIPTION = ("entidad", "campo", "tipo", "actualizacion", "valores", "distintos", "rescatados")
 
 
@@ -122,20 +123,28 @@ class BronzeTable:
         fields = self._first_fields()
         self.rows.create(ddl({field.column: field.data_type for field in fields} | LINEAGE), notes={"fields": fields})
 
-    def _append(self, files: NewFiles, update: int) -> None:
+    def _fields_for(self, files: NewFiles, update: int) -> list[Field]:
         fields = {field.name: field for field in self.fields(update - 1)}
         taken = {"update", *self.entity.fields, *(field.column.lower() for field in fields.values())}
         for name, data_type in self._found_fields(files):
             if name not in fields:
                 fields[name] = Field(name, data_type, name if name in self.entity.fields else _column_name(name, taken))
                 taken.add(fields[name].column.lower())
+        return list(fields.values())
+
+    def _append(self, files: NewFiles, update: int) -> None:
+        fields = self._fields_for(files, update)
+        writes = [(self.rows, files.records(fields), {"fields": fields}, ["count(*) AS records"])]
         if self.rescued:
             values = files.values().withColumns({"entidad": F.lit(self.entity.name), "file_path": F.col(SOURCE_FILE)})
-            reasons = ("bad_type", "unknown_field")
-            counters = [F.expr(f"zeroifnull(sum(if(motivo = '{reason}', veces, 0))) AS {reason}") for reason in reasons]
-            self.rescued.write(lost_values(values, {self.entity.name: list(fields.values())}), update, counters=counters)
-        records = files.records(list(fields.values()))
-        self.rows.write(records, update, {"fields": list(fields.values())}, [F.expr("count(*) AS records")])
+            counters = [f"zeroifnull(sum(if(motivo = '{why}', veces, 0))) AS {why}" for why in RESCUE_REASONS]
+            writes.append((self.rescued, lost_values(values, {self.entity.name: fields}), {}, counters))
+
+        def write(entry: tuple[AppendTable, DataFrame, dict, list[str]]) -> None:
+            table, rows, notes, counters = entry
+            table.write(rows, update, notes, [F.expr(counter) for counter in counters])
+
+        concurrently(self.spark, write, writes)
 
 
 class EvolvingBronzeTable(BronzeTable):
