@@ -18,7 +18,8 @@ def reshared_targets(sizes: dict, weights: dict) -> dict:
     targets, budget = {}, 1.5 * sum(sizes.values())
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in targets}
-        shares = {source: (budget - sum(targets.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        per_weight = (budget - sum(targets.values())) / sum(rest.values())
+        shares = {source: per_weight * weight for source, weight in rest.items()}
         if not (full := {source: 2 * sizes[source] for source in rest if shares[source] > 2 * sizes[source]}):
             return targets | shares
         targets |= full

@@ -64,7 +64,7 @@ def test_most_documents_are_never_scored():
     def lists(has_term):
         _, rows = np.nonzero(has_term.T)
         ids, terms = map(np.arange, has_term.shape)
-        return InvertedLists(ids, has_term.sum(1), terms, has_term.sum(0), rows.astype("<u2"), np.ones(len(rows), "<u4"))
+        return InvertedLists(ids, has_term.sum(1), terms, has_term.sum(0), rows.astype("<u2"), np.ones_like(rows))
 
     has_term = np.random.default_rng(0).random((4_000, 1_000)) < 5 / (6 + np.arange(1_000))
     block = QueryBlock(lists(has_term[:50]), -np.log(has_term.mean(axis=0)), k=5)

@@ -2,7 +2,6 @@ import os
 import random
 import re
 
-import pytest
 from tokenizers import Tokenizer, models
 
 from tests.compare import plan_of, tuples

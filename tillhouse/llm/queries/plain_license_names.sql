@@ -10,7 +10,8 @@ words AS (SELECT doc_id, unnest(parts) AS word, generate_subscripts(parts, 1) -
 places AS (
     SELECT doc_id, place, CASE
         WHEN word IN ('mit', 'apache') AND lead(word) OVER in_text = 'license' THEN word
-        WHEN word = 'general' AND lead(word) OVER in_text = 'public' AND lead(word, 2) OVER in_text = 'license' THEN 'gpl'
+        WHEN word = 'general' AND lead(word) OVER in_text = 'public' AND lead(word, 2) OVER in_text = 'license'
+            THEN 'gpl'
     END AS label
     FROM words
     WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
