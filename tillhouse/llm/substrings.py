@@ -2,14 +2,16 @@
 
 A window is a stretch of `min_length` bytes. Shards are made by content, so that equal windows always meet: a window's
 anchor is the smallest hash among its shorter grams, and consecutive windows with one anchor form a segment. A segment
-whose anchor occurs nowhere else repeats nothing. The others go to their anchor's shard, equal ones folded into one
-with a count, and the shard's suffix array shows which of their windows occur more than once.
+whose anchor occurs nowhere else repeats nothing. Equal segments are folded into one with a count; if that leaves an
+anchor just one, all of it is repeated. The others go to their anchor's shard, whose suffix array shows which of their
+windows occur more than once.
 
 An anchor inside very common text can have more distinct segments than a shard holds. Those are treated as a corpus
 of their own with longer grams, which tell more contexts apart; at the latest the whole window is the gram.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,10 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.documents import KEY, key_columns, utf8, with_note
+from tillhouse.llm.documents import KEY, key_columns, possibly_noted, utf8, with_note
 from tillhouse.llm.suffix_arrays import permuted_common_prefixes, suffix_array
-from tillhouse.operators.joins import lookup, narrowed_to
-from tillhouse.sources.scratch import materialize, release
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.sources.scratch import materialize, replacing
 
 # Sorting a shard takes about sixty times its size in memory.
 SHARD_BYTES = 2**20
@@ -31,8 +33,8 @@ SHARD_BYTES = 2**20
 WINDOWS_AT_ONCE = 2**15
 
 SEGMENT = ["anchor", "digest"]
-CUTS_SCHEMA = "key_id bigint, key_hash bigint, copies bigint, start int, length int, anchor bigint, digest bigint"
-SPANS_SCHEMA = "key_id bigint, key_hash bigint, first int, end int"
+KEY_SCHEMA = "key_id bigint, key_hash bigint"
+CUTS_SCHEMA = f"{KEY_SCHEMA}, copies bigint, start int, length int, anchor bigint, digest bigint, periodic boolean"
 
 
 def _anchor_changes(data: np.ndarray, min_length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,61 +107,77 @@ def _repeats_in_shard(shard: pa.Table, min_length: int) -> pa.Table:
     )
 
 
+def _copy_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `segments` of texts as texts of their own, whose key is their anchor and digest."""
+    for part in arrays.slices(batches):
+        data, bounds = arrays.flat(part["data"])
+        anchors, digests, copies, starts, lengths = part["segments"].flatten().flatten()
+        firsts = np.repeat(bounds[:-1], part["segments"].value_lengths()) + starts.to_numpy()
+        text = data.tobytes()
+        copied = [text[first:end] for first, end in zip(firsts.tolist(), (firsts + lengths.to_numpy()).tolist())]
+        yield pa.record_batch({"key_id": anchors, "key_hash": digests, "copies": copies, "data": copied})
+
+
 def _shared_segments(texts: DataFrame, min_length: int, gram: int) -> DataFrame:
     """The segments that may hold a repeated window."""
-    cut = partial(_cut, min_length=min_length, gram=gram)
-    cuts = materialize(texts.mapInArrow(cut, f"{CUTS_SCHEMA}, periodic boolean"))
+    cuts = materialize(texts.mapInArrow(partial(_cut, min_length=min_length, gram=gram), CUTS_SCHEMA))
     uses = cuts.groupBy("anchor").agg(F.expr("sum(copies + int(periodic)) AS uses"))
-    shared = materialize(lookup(cuts.drop("periodic"), uses.where("uses > 1"), "anchor", "left_semi"))
-    release(cuts)
-    return shared
+    return replacing(cuts, lookup(cuts, uses.where("uses > 1").hint("shuffle_hash"), "anchor", "left_semi"))
 
 
-def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Distinct segments as texts of their own, whose key is their anchor and digest."""
-    wanted = segments.groupBy(*KEY).agg(F.collect_list(F.struct(*SEGMENT, "copies", "start", "length")).alias("cuts"))
-    holders = narrowed_to(texts.drop("copies"), segments.select("key_hash").distinct(), "key_hash")
-    sliced = F.expr(
-        "transform(cuts, cut -> struct(cut.anchor, cut.digest, cut.copies, substr(data, cut.start + 1, cut.length)))"
-    )
-    return holders.join(wanted, KEY).select(F.inline(sliced).alias(*KEY, "copies", "data"))
+def _distinct_segments(shared: DataFrame, max_load: float) -> DataFrame:
+    """Each segment once, with its copies, a place where it stands, and its anchor's `kind`: alone, usual or crowded."""
+    example = F.min(F.struct(*KEY, "start", "length", "periodic")).alias("example")
+    folded = shared.groupBy(*SEGMENT).agg(F.sum("copies").alias("copies"), example)
+    folded = materialize(folded.select(*SEGMENT, "copies", "example.*"))
+    kind = F.when(F.expr("sum(1 + int(periodic)) = 1"), "alone").when(F.sum("length") > max_load, "crowded")
+    kinds = folded.groupBy("anchor").agg(kind.otherwise("usual").alias("kind"))
+    return replacing(folded, lookup(folded, kinds, "anchor"))
+
 
+def _repeats(
+    texts: DataFrame, holding: Callable[[DataFrame], DataFrame], min_length: int, gram: int, shard_bytes: int
+) -> DataFrame:
+    """(`KEY`, first, end): spans, possibly overlapping, that cover the repeated windows of (`KEY`, copies, data).
 
-def _repeats(texts: DataFrame, min_length: int, gram: int, shard_bytes: int) -> DataFrame:
-    """(`KEY`, first, end): spans, possibly overlapping, that cover the repeated windows of (`KEY`, copies, data)."""
+    `holding` gives for a stored table of keys a part of the texts that has them all.
+    """
     shared = _shared_segments(texts, min_length, gram)
-    folded = shared.groupBy(*SEGMENT).agg(
-        F.sum("copies").alias("copies"), F.min(F.struct(*KEY, "start", "length")).alias("example")
-    )
-    distinct = materialize(folded.select(*SEGMENT, "copies", "example.*"))
-    loads = distinct.groupBy("anchor").agg(F.sum("length").alias("load"))
-    crowded = materialize(loads.where(F.lit(gram < min_length) & (F.col("load") > shard_bytes)).select("anchor"))
-    shards = (distinct.agg(F.sum("length")).first()[0] or 0) // shard_bytes + 1
+    distinct = _distinct_segments(shared, shard_bytes if gram < min_length else math.inf)
+    loads = dict(distinct.groupBy("kind").sum("length").collect())
+
+    def with_bytes(kind: str) -> DataFrame:
+        places = F.collect_list(F.struct(*SEGMENT, "copies", "start", "length")).alias("segments")
+        wanted = materialize(distinct.where(F.col("kind") == kind).groupBy(*KEY).agg(places))
+        joined = holding(wanted).join(wanted, KEY).select("data", "segments")
+        return joined.mapInArrow(_copy_out, f"{KEY_SCHEMA}, copies bigint, data binary")
 
     def sort_shard(shard: pa.Table) -> pa.Table:
         return _repeats_in_shard(shard, min_length)
 
-    spans = (
-        _with_bytes(lookup(distinct, crowded, "anchor", "left_anti"), texts)
-        .withColumns({"data": F.expr("concat(data, X'FF')"), "shard": F.pmod(F.xxhash64("key_id"), F.lit(shards))})
-        .groupBy("shard")
-        .applyInArrow(sort_shard, SPANS_SCHEMA)
-    )
-    if not crowded.isEmpty():
-        rest = materialize(_with_bytes(lookup(distinct, crowded, "anchor", "left_semi"), texts))
-        spans = spans.union(_repeats(rest, min_length, min_length - (min_length - gram) // 8, shard_bytes))
-    spans = materialize(spans.toDF(*SEGMENT, "first", "end"))
-    release(distinct)
+    found = [distinct.where("kind = 'alone'").selectExpr(*SEGMENT, "0", "length").toDF(*KEY, "first", "end")]
+    if "crowded" in loads:
+        rest = materialize(with_bytes("crowded"))
+        found.append(_repeats(rest, lambda _: rest, min_length, min_length - (min_length - gram) // 8, shard_bytes))
+    if "usual" in loads:
+        shard = F.pmod(F.xxhash64("key_id"), F.lit(loads["usual"] // shard_bytes + 1))
+        sharded = with_bytes("usual").withColumns({"data": F.expr("concat(data, X'FF')"), "shard": shard})
+        found.append(sharded.groupBy("shard").applyInArrow(sort_shard, f"{KEY_SCHEMA}, first int, end int"))
+    spans = replacing(distinct, union_all(found).toDF(*SEGMENT, "first", "end"))
     return lookup(shared, spans, SEGMENT).selectExpr(*KEY, "start + first AS first", "start + end AS end")
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(*key_columns(), F.lit(1).cast("long").alias("copies"), utf8().alias("data"))
+
+
 def repeated_spans(docs: DataFrame, min_length: int = 200, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """(`KEY`, spans) for the documents with repeats: the maximal repeated runs of bytes as (first, end), ascending."""
-    texts = docs.select(*key_columns(), F.lit(1).cast("long").alias("copies"), utf8().alias("data"))
+    gram = max(1, min_length // 4)
     in_order = Window.partitionBy(*KEY).orderBy("first", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _repeats(texts, min_length, max(1, min_length // 4), shard_bytes)
+        _repeats(_texts(docs), lambda keys: _texts(possibly_noted(docs, keys)), min_length, gram, shard_bytes)
         .withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
         .withColumn("run", F.sum("opens").over(in_order))
         .groupBy(*KEY, "run")

@@ -9,8 +9,9 @@ import numpy as np
 
 from tillhouse.llm import arrays
 
-# A scan takes all the suffixes that are already in place ahead of it in one step, up to this many.
-MAX_STEP = 2**14
+# A scan takes all the suffixes that are already in place ahead of it in one step, up to `MAX_STEP`. Where they
+# are few, because each induces the next, it goes on one by one for a while.
+MIN_STEP, MAX_STEP = 2**7, 2**14
 _STEPS = np.arange(MAX_STEP)
 
 
@@ -29,21 +30,32 @@ class _Scan:
         heads = arrays.bounds_of(self.counts + np.bincount(seed_symbols, minlength=len(ends)))
         queue = np.full(heads[-1], -1, np.int32)
         queue[seed_slots] = seeds
-        done = step = 0
+        done, step = 0, MIN_STEP
         while done < len(queue):
-            ahead = queue[done : done + min(4 * step + 64, MAX_STEP)]
+            ahead = queue[done : done + min(4 * step, MAX_STEP)]
             lowest = ahead.argmin()
             step = lowest if ahead[lowest] < 0 else len(ahead)
+            place = self._place_together if step >= MIN_STEP else self._place_in_turn
+            step = max(step, MIN_STEP)
+            place(queue[done : done + step], queue, heads)
             done += step
-            keys = self.symbol_before.take(ahead[:step]).astype(np.int64) << 32 | _STEPS[:step]
-            keys.sort()
-            keys = keys[keys.searchsorted(0) :]
-            symbols = keys >> 32
-            slots = heads[symbols] + arrays.place_in_run(symbols)
-            queue[slots] = ahead[keys & 0xFFFFFFFF] - 1
-            np.add.at(heads, symbols, 1)
         return np.delete(queue, seed_slots)
 
+    def _place_in_turn(self, suffixes: np.ndarray, queue: np.ndarray, heads: np.ndarray) -> None:
+        symbol_before, slots, next_slot = self.symbol_before.data, queue.data, heads.data
+        for suffix in suffixes.data:
+            if (symbol := symbol_before[suffix]) >= 0:
+                slots[next_slot[symbol]] = suffix - 1
+                next_slot[symbol] += 1
+
+    def _place_together(self, suffixes: np.ndarray, queue: np.ndarray, heads: np.ndarray) -> None:
+        keys = self.symbol_before.take(suffixes).astype(np.int64) << 32 | _STEPS[: len(suffixes)]
+        keys.sort()
+        keys = keys[keys.searchsorted(0) :]
+        symbols = keys >> 32
+        queue[heads[symbols] + arrays.place_in_run(symbols)] = suffixes[keys & 0xFFFFFFFF] - 1
+        np.add.at(heads, symbols, 1)
+
 
 def _is_smaller(text: np.ndarray) -> np.ndarray:
     """A suffix is of the kind that the next change of symbol shows."""
