@@ -16,6 +16,9 @@ from tillhouse.llm.documents import WHITE_SPACE
 # Text that is worked on at once. Working arrays take some tens of times as much.
 SLICE_BYTES = 2**20
 
+# Text whose distinct words are worked on together. The more there is, the fewer of its words are distinct.
+GATHERED_BYTES = 40 * 2**20
+
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
@@ -77,6 +80,19 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(start, end - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int = GATHERED_BYTES) -> Iterator[list[pa.RecordBatch]]:
+    """The `slices` of the batches, in lists of about `size` bytes."""
+    parts, filled = [], 0
+    for part in slices(batches, min(size, SLICE_BYTES)):
+        parts.append(part)
+        filled += part.nbytes
+        if filled >= size:
+            yield parts
+            parts, filled = [], 0
+    if parts:
+        yield parts
+
+
 def words(texts: pa.Array, is_word_byte: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, with A to Z in lower case, and the bounds of each text among them."""
     data, bounds = flat(texts)
@@ -122,13 +138,13 @@ def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 class Chunks:
-    """A batch of texts cut into chunks, so that work on a chunk is done once however often it occurs.
+    """Slices of texts cut into chunks, so that work on a chunk is done once however often it occurs.
 
     `opens_chunk` says for the bytes and bounds of some texts at which bytes a chunk starts.
     """
 
-    def __init__(self, batch: pa.RecordBatch, opens_chunk: Callable[[np.ndarray, np.ndarray], np.ndarray]):
-        self._parts, self._bounds, chunks = list(slices([batch])), [], []
+    def __init__(self, parts: list[pa.RecordBatch], opens_chunk: Callable[[np.ndarray, np.ndarray], np.ndarray]):
+        self._parts, self._bounds, chunks = parts, [], []
         for part in self._parts:
             data, bounds = flat(part["data"])
             is_cut = np.append(opens_chunk(data, bounds), True)
@@ -141,7 +157,7 @@ class Chunks:
         self._indices = pa.chunked_array([chunk.indices for chunk in encoded.chunks], pa.int32())
 
     def __iter__(self) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Parts of the batch, each with the ragged list of its texts' chunks as indices into `distinct`."""
+        """The slices, each with the ragged list of its texts' chunks as indices into `distinct`."""
         done = 0
         for part, bounds in zip(self._parts, self._bounds):
             yield part, self._indices.slice(done, bounds[-1]).to_numpy(), bounds

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import MAX_BROADCAST_KEYS
@@ -13,6 +13,17 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # What identifies a document even where ids are missing or repeated: rows that agree in both have the same text.
 KEY = ["key_id", "key_hash"]
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on hand texts to Python two megabytes at a time, unless the session has a limit of its own.
+
+    Results do not depend on it. With Spark's default, each task takes some hundred megabytes outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "2m")
+
 
 def key_columns() -> list[Column]:
     """The columns of `KEY`, from `doc_id` and `text`. They are never null."""

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import text_or_empty
+from tillhouse.llm.documents import text_or_empty, use_small_batches
 from tillhouse.llm.license_templates import PLAIN_NAMES
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.lines import drop_frequent_lines
@@ -36,6 +36,7 @@ def sql_for(name: str) -> str:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 

@@ -112,8 +112,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks = arrays.Chunks(batch, _opens_pretoken)
+        for parts in arrays.gathered(batches):
+            chunks = arrays.Chunks(parts, _opens_pretoken)
             units, tokens = np.divmod(vocabulary.least_costs(chunks.distinct), 1 << COUNT_BITS)
             for part, indices, bounds in chunks:
                 yield pa.record_batch(

@@ -62,15 +62,15 @@ class _Encoder:
         encoding = self.tokenizer.encode(text, is_pretokenized=isinstance(text, list), add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
-    def by_texts(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Parts of the batch, each with the ragged list of its texts' ids."""
-        for part in arrays.slices([batch]):
+    def by_texts(self, parts: list[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """The slices, each with the ragged list of its texts' ids."""
+        for part in parts:
             ids = [self._ids(text.decode(errors="replace")) for text in part["data"].to_pylist()]
             yield part, np.concatenate(ids), arrays.bounds_of(np.array([len(own) for own in ids]))
 
-    def by_words(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """The same as `by_texts`, several times faster, as each distinct word of the batch is encoded once."""
-        chunks = arrays.Chunks(batch, _opens_word)
+    def by_words(self, parts: list[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """The same as `by_texts`, several times faster, as each distinct word is encoded once."""
+        chunks = arrays.Chunks(parts, _opens_word)
         words = chunks.distinct.cast(pa.large_string())
         calls = (words.slice(first, WORDS_PER_CALL) for first in range(0, len(words) + 1, WORDS_PER_CALL))
         ids = np.concatenate([self._ids(call.to_numpy(zero_copy_only=False).tolist()) for call in calls])
@@ -113,9 +113,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, e
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for parts in arrays.gathered(batches):
             encoder = encoder or _Encoder(definition)
-            for part, ids, bounds in encode(encoder, batch):
+            for part, ids, bounds in encode(encoder, parts):
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(part["doc_id"], ended, bounds + np.arange(len(bounds)), max_length)
 
