@@ -65,6 +65,7 @@ def test_pieces_hold_the_ids_of_the_whole_texts(spark, name):
     chance = random.Random(3)
     parts = [*" \n\t\r.,'<a7Zé漢😀  　\u0085\x1c", " ", " ", "'s", "the", "<|endoftext|>", "..."]
     rows = awkward_rows() + [(100 + number, "".join(chance.choices(parts, k=30))) for number in range(1500)]
+    rows += [(2000 + number, text) for number, text in enumerate(["end\n\n", "Start", "\n", "\n\n", "a"] * 2)]
     found = tuples(token_pieces(documents(spark, rows), tokenizer_file(name), max_length=64))
     assert found == in_order(pieces_of(rows, 64, tokenizer_file(name)))
 

@@ -28,6 +28,8 @@ def _opens_word(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     opens[gaps] = _OPENS_WORD[data[gaps + 1]]
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     opens[stops + 1] = arrays.ASCII_ALPHANUMERIC[data[stops]]
+    # What follows the last byte of a text belongs to another.
+    opens[bounds[bounds > 0] - 1] = False
     return opens
 
 
@@ -36,7 +38,7 @@ def _splits_at_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
 
     def is_never_cut(token: dict) -> bool:
-        data = np.frombuffer(f" {token['content']}".encode(), np.uint8)
+        data = np.frombuffer(f" {token['content']}x".encode(), np.uint8)
         is_plain = token["content"].isascii() and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         return is_plain and not _opens_word(data, np.array([0, len(data)])).any()
 
