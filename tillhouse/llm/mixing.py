@@ -44,16 +44,18 @@ def _integrated(schedules: DataFrame) -> DataFrame:
 def _words_per_weight(sources: DataFrame, budget_share: float, max_epochs: float) -> float:
     """The words that a unit of weight gets once the excess of all exhausted sources has been shared out again.
 
-    Sources are exhausted in the order of their size per weight. Supposing that exactly those before some source
-    are gives a figure that is never too high, and right for one source; so the greatest is the answer.
+    Each pass shares what the sources exhausted so far leave among the others. That is Newton's method on a concave
+    function: the figure only rises, and settles after a few passes however many sources there are.
     """
-    totals = sources.agg(F.sum("source_size"), F.sum(F.when(F.col("weight") > 0, F.col("source_size"))))
-    all_words, weighted_words = (total or 0 for total in totals.first())
-    order = [(F.col("source_size") / F.col("weight").cast("double")).desc(), F.asc("source")]
-    lasting = with_running_total(sources.where("weight > 0"), "weight", "lasting_weight", order)
-    lasting = with_running_total(lasting, "source_size", "lasting_words", order)
-    left = budget_share * all_words - float(max_epochs) * (weighted_words - F.col("lasting_words"))
-    return lasting.agg(F.max(left / F.col("lasting_weight"))).first()[0] or 0.0
+    weight, size, level = F.zeroifnull("weight"), F.col("source_size"), 0.0
+    while True:
+        is_exhausted = weight.cast("double") * level >= size * float(max_epochs)
+        sums = sources.agg(F.sum(size), F.sum(F.when(is_exhausted, size)), F.sum(F.when(~is_exhausted, weight)))
+        all_words, exhausted_words, other_weight = (float(total or 0) for total in sums.first())
+        left = budget_share * all_words - max_epochs * exhausted_words
+        if not other_weight or left / other_weight <= level:
+            return level
+        level = left / other_weight
 
 
 def _time_of(share: Column) -> Column:

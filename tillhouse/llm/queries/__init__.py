@@ -66,8 +66,8 @@ def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the training mix takes from each document, its source's target, and when it is first used."""
-    return curriculum_plan(read_documents(spark, data_dir)).select(
+    """The words that the training mix takes from each document, and its source's target, in order of first use."""
+    report = curriculum_plan(read_documents(spark, data_dir)).select(
         "doc_id",
         "size",
         "source_size",
@@ -76,6 +76,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "source",
         F.get("positions", 0).alias("first_position"),
     )
+    return report.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
