@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import queries
+from tillhouse.llm.documents import use_small_batches
 from tillhouse.llm.lines import drop_frequent_lines
 from tillhouse.llm.mixing import in_training_order
 from tillhouse.llm.near_duplicates import Similarity, drop_near_duplicates
@@ -17,6 +18,7 @@ from tillhouse.sources.scratch import replacing
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a compression classifier, trained on the folder's labels, takes for junk."""
+    use_small_batches(spark)
     return docs.where(queries.quality_classifier(docs, sf_dir).score() >= queries.MIN_QUALITY)
 
 
@@ -27,6 +29,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group whose 5-word shingles are 80 % alike."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
@@ -37,6 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece with its place in a sequence of 2,048 tokens. A document that came twice is packed twice."""
+    use_small_batches(spark)
     return queries.packing_report(docs)
 
 
