@@ -24,7 +24,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, replacing, row_count
 
 SHARD_BYTES = 18 * 2**20
-QUERY_BLOCK_BYTES = 8 * 2**20
+QUERY_BLOCK_BYTES = 24 * 2**20
 MAX_SHARD_DOCUMENTS = 2**16
 
 SHARD_SCHEMA = (
@@ -47,7 +47,7 @@ def _invert(part: pa.RecordBatch) -> pa.RecordBatch:
         hashes.append(distinct.view(np.int64))
         frequencies.append(np.bincount(postings >> 16))
         rows.append(postings.astype("<u2"))
-        counts.append(times.astype("<u4"))
+        counts.append(times.astype(np.min_scalar_type(times.max(initial=0))))
         lengths.append(np.diff(bounds))
         done += len(texts)
     hashes, bounds = np.concatenate(hashes), arrays.bounds_of(np.concatenate(frequencies))
@@ -71,7 +71,7 @@ def _invert(part: pa.RecordBatch) -> pa.RecordBatch:
 
 def _shards(texts: DataFrame, size: int) -> DataFrame:
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in arrays.slices(batches, size):
+        for part in map(pa.concat_batches, arrays.gathered(batches, size)):
             for first in range(0, len(part), MAX_SHARD_DOCUMENTS):
                 yield _invert(part.slice(first, MAX_SHARD_DOCUMENTS))
 
@@ -86,8 +86,10 @@ def _lists(shard: pa.StructScalar) -> InvertedLists:
     ids, lengths, terms, frequencies = (
         shard[name].values.to_numpy() for name in ("ids", "lengths", "terms", "frequencies")
     )
-    rows, counts = np.frombuffer(shard["rows"].as_buffer(), "<u2"), np.frombuffer(shard["counts"].as_buffer(), "<u4")
-    return InvertedLists(ids, lengths, terms, frequencies, rows, counts)
+    rows, counts = np.frombuffer(shard["rows"].as_buffer(), "<u2"), shard["counts"].as_buffer()
+    # Counts are as wide as the shard's greatest needs.
+    width = max(1, len(counts) // max(1, len(rows)))
+    return InvertedLists(ids, lengths, terms, frequencies, rows, np.frombuffer(counts, f"<u{width}"))
 
 
 @dataclass(frozen=True)
@@ -148,7 +150,7 @@ class SearchIndex:
         """Shards of queries, with their `number` and the documents each term is `found_in`."""
         texts = materialize(texts)
         count = (texts.agg(F.sum(F.length("data"))).first()[0] or 0) // block_bytes + 1
-        blocks = _shards(texts.repartition(count), 2 * block_bytes)
+        blocks = _shards(texts.repartition(count), 2 * block_bytes).withColumn("counts", F.lit(b""))
         blocks = replacing(texts, blocks.withColumn("number", F.monotonically_increasing_id()))
         in_shards = self.shards.select(F.inline(F.arrays_zip("terms", "frequencies")).alias("term", "frequency"))
         in_corpus = in_shards.groupBy("term").agg(F.sum("frequency").alias("documents"))

@@ -18,8 +18,6 @@ from tillhouse.llm import arrays
 # Scores are whole numbers of millionths. Doubles hold and add them exactly, in any order.
 UNITS = 10**6
 
-POSTING = np.dtype([("row", "<u2"), ("score", "<u4")])
-
 BLOCK_SIZE = 16
 QUERIES_AT_ONCE = 32
 POSTINGS_AT_ONCE = 2**15
@@ -40,6 +38,18 @@ class InvertedLists(NamedTuple):
     counts: np.ndarray
 
 
+def _packed(rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Postings of eight bytes each."""
+    postings = np.empty(2 * len(rows), np.uint32)
+    postings[::2], postings[1::2] = rows, scores
+    return postings.view(np.uint64)
+
+
+def _rows_and_scores(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    postings = np.frombuffer(packed, np.uint32)
+    return postings[::2], postings[1::2]
+
+
 class _ScoredShard:
     """A shard's postings as BM25 scores: short lists as they are, long ones by row with the maxima of their blocks."""
 
@@ -50,24 +60,27 @@ class _ScoredShard:
         for first, end in pairwise([*bounds.searchsorted(range(0, bounds[-1], POSTINGS_AT_ONCE)), len(shard.terms)]):
             rows, counts = (column[bounds[first] : bounds[end]] for column in (shard.rows, shard.counts))
             weights = np.repeat(idf[first:end] * ((k1 + 1) * UNITS), shard.frequencies[first:end])
-            postings = np.empty(len(rows), POSTING)
-            postings["row"], postings["score"] = rows, np.ceil(weights * counts / (counts + damping.take(rows)))
+            postings = _packed(rows, np.ceil(weights * counts / (counts + damping.take(rows))))
             asked = np.flatnonzero(idf[first:end])
             lists = arrays.binary(postings, bounds[first : end + 1] - bounds[first])
             self.lists[first + asked] = lists.take(asked).to_numpy(zero_copy_only=False)
+        self.lists_per_sum = int((2**32 - 1) // (idf.max() * (k1 + 1) * UNITS + 1))
 
         long = np.flatnonzero(shard.frequencies >= max(BLOCK_SIZE, LONG_LIST_SHARE * len(shard.ids)))
         self.column_of = np.full(len(shard.terms), -1, np.int32)
         self.column_of[long] = np.arange(len(long))
         self.long_scores = np.zeros((self.size, len(long)))
-        for column, postings in enumerate(np.frombuffer(packed, POSTING) for packed in self.lists[long]):
-            self.long_scores[postings["row"], column] = postings["score"]
+        for column, (rows, scores) in enumerate(map(_rows_and_scores, self.lists[long])):
+            self.long_scores[rows, column] = scores
         self.block_maxima = self.long_scores.reshape(self.size // BLOCK_SIZE, BLOCK_SIZE, len(long)).max(axis=1)
 
     def add_scores(self, lists: np.ndarray, sums: np.ndarray) -> None:
-        """Add to each row's sum its scores in some of the short lists."""
-        postings = np.frombuffer(b"".join(self.lists.take(lists).tolist()), POSTING)
-        np.add.at(sums, postings["row"], postings["score"].astype(np.float64))
+        """Add to each row's sum its scores in some short lists, taking as many at a time as 32 bits can add up."""
+        packed = self.lists.take(lists).tolist()
+        for first in range(0, len(packed), self.lists_per_sum):
+            added = np.zeros(self.size, np.uint32)
+            np.add.at(added, *_rows_and_scores(b"".join(packed[first : first + self.lists_per_sum])))
+            sums += added
 
 
 class QueryBlock:
