@@ -61,8 +61,15 @@ class _Encoder:
         self.token_bytes = np.array([len(token or "") for token in tokens])
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
-        encoding = self.tokenizer.encode(text, is_pretokenized=isinstance(text, list), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+        options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
+        return np.array(self.tokenizer.encode_batch_fast([text], **options)[0].ids, ID_TYPE)
+
+    def _ids_of_each(self, words: pa.Array) -> pa.Array:
+        """Words between which the tokenizer splits anyway are given to it as one string, which is twice as fast."""
+        data, bounds = arrays.flat(words)
+        stays_apart = np.concatenate([[False], _opens_word(data, bounds)[bounds[1:-1]], [False]])
+        ids = self._ids(arrays.binary(data, bounds[~stays_apart]).cast(pa.large_string()).to_pylist())
+        return arrays.binary(ids, arrays.bounds_of(self.token_bytes[ids]).searchsorted(bounds))
 
     def by_texts(self, parts: list[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """The slices, each with the ragged list of its texts' ids."""
@@ -73,11 +80,9 @@ class _Encoder:
     def by_words(self, parts: list[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """The same as `by_texts`, several times faster, as each distinct word is encoded once."""
         chunks = arrays.Chunks(parts, _opens_word)
-        words = chunks.distinct.cast(pa.large_string())
-        calls = (words.slice(first, WORDS_PER_CALL) for first in range(0, len(words) + 1, WORDS_PER_CALL))
-        ids = np.concatenate([self._ids(call.to_numpy(zero_copy_only=False).tolist()) for call in calls])
-        word_bounds = arrays.bounds_of(self.token_bytes[ids]).searchsorted(arrays.flat(chunks.distinct)[1])
-        ids_of_words = arrays.binary(ids, word_bounds)
+        words = chunks.distinct
+        calls = (words.slice(first, WORDS_PER_CALL) for first in range(0, len(words), WORDS_PER_CALL))
+        ids_of_words = pa.chunked_array(map(self._ids_of_each, calls), pa.large_binary()).combine_chunks()
         for part, indices, bounds in chunks:
             data, byte_bounds = arrays.flat(ids_of_words.take(indices))
             yield part, data.view(ID_TYPE), byte_bounds[bounds] // ID_TYPE.itemsize
