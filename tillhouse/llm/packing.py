@@ -22,7 +22,7 @@ from tillhouse.sources.scratch import literal_rows, materialize, release
 # Pieces and gaps are items (size, is_piece, rank, id). A range holds those of one size and kind, or a `lot` of them.
 RANGE = ["size", "is_piece", "lot"]
 RANK_BITS = 31
-MIN_ITEMS_PER_LOT = 2_000
+MIN_ITEMS_PER_LOT = 256
 
 
 def _rank(*columns: str) -> str:
@@ -106,8 +106,8 @@ def _left_after(swept: DataFrame, capacity: int) -> DataFrame:
     """The gaps that remain, and the pieces that still wait."""
     change = F.expr(f"if(is_piece, if(opens, {capacity}, 0) - size, size)")
     gaps = swept.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(F.sum(change).alias("size"))
-    open_gaps = gaps.where("size > 0").selectExpr("size", "false AS is_piece", _rank("sequence_id"), "sequence_id AS id")
-    return open_gaps.union(swept.where("sequence_id IS NULL").select(*open_gaps.columns))
+    gaps = gaps.where("size > 0").selectExpr("size", "false AS is_piece", _rank("sequence_id"), "sequence_id AS id")
+    return gaps.union(swept.where("sequence_id IS NULL").select(*gaps.columns))
 
 
 def _assign(items: DataFrame, capacity: int) -> DataFrame:
