@@ -40,14 +40,14 @@ class OrderMinHash:
         It depends on the text alone and is never null: a null text has that of the empty one. A text with too few
         k-mers for a tuple is padded.
         """
-
-        def of_texts(texts: pa.Array) -> pa.Array:
-            data, bounds = arrays.flat(texts)
-            factors = arrays.odd_multipliers(self.slots).astype(np.uint32)
-            signatures = (self._signature(data[start:end], factors) for start, end in zip(bounds, bounds[1:]))
-            return pa.array([signature.astype(">u4").tobytes().hex() for signature in signatures], pa.string())
-
-        return F.arrow_udf(of_texts, "string")(utf8(text))
+        return F.arrow_udf(self.of_texts, "string")(utf8(text))
+
+    def of_texts(self, texts: pa.Array) -> pa.Array:
+        """The `fingerprint` of each of a binary array's texts, for use inside a task."""
+        data, bounds = arrays.flat(texts)
+        factors = arrays.odd_multipliers(self.slots).astype(np.uint32)
+        signatures = (self._signature(data[start:end], factors) for start, end in zip(bounds, bounds[1:]))
+        return pa.array([signature.astype(">u4").tobytes().hex() for signature in signatures], pa.string())
 
     def _numbered_kmers(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each pair of a k-mer and its occurrence number, and where it stands in the text."""
