@@ -1,11 +1,13 @@
 """Turn documents into pieces of token ids that fit a training sequence."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,6 +22,9 @@ WORDS_PER_CALL = 500
 # ASCII letters and digits, and the first bytes of those longer UTF-8 characters among which there is no white space.
 _OPENS_WORD = arrays.ASCII_ALPHANUMERIC | np.isin(np.arange(256), [*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
+# A gap followed by Latin, Greek or Cyrillic letters: most words, and ones that the pre-tokenizer does not cut further.
+PLAIN_WORD = "^[ \n][A-Za-zÀ-ÖØ-öø-žΑ-ΡΣ-ώЀ-џ]+$"
+
 
 def _opens_word(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places where the byte-level pre-tokenizer always splits: at a gap before a word, and at a stop after one."""
@@ -51,8 +56,23 @@ def _splits_at_words(definition: dict) -> bool:
     )
 
 
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The tokens of a byte-level BPE model as bytes with their ids, if those follow the order of its merges."""
+    model = definition["model"]
+    merged = ["".join(merge.split(" ") if isinstance(merge, str) else merge) for merge in model.get("merges", [])]
+    # A printable byte is written as itself; the others take the code points from 256 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = dict(enumerate(sorted({*range(256)} - {*printable}), 256))
+    tokens = [*map(chr, [*printable, *byte_of]), *merged]
+    if not merged or model.get("dropout") or list(map(model["vocab"].get, tokens)) != list(range(len(tokens))):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): number for number, token in enumerate(tokens)}
+
+
 class _Encoder:
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
+        """With `ranks`, plain words are merged by tiktoken, which gives the same ids in a third of the time."""
+        self.merger = ranks and tiktoken.Encoding("", pat_str=" ?[^ \n]+|\n", mergeable_ranks=ranks, special_tokens={})
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -64,12 +84,19 @@ class _Encoder:
         options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
         return np.array(self.tokenizer.encode_batch_fast([text], **options)[0].ids, ID_TYPE)
 
-    def _ids_of_each(self, words: pa.Array) -> pa.Array:
+    def _ids_of_any(self, words: pa.Array) -> np.ndarray:
         """Words between which the tokenizer splits anyway are given to it as one string, which is twice as fast."""
         data, bounds = arrays.flat(words)
         stays_apart = np.concatenate([[False], _opens_word(data, bounds)[bounds[1:-1]], [False]])
-        ids = self._ids(arrays.binary(data, bounds[~stays_apart]).cast(pa.large_string()).to_pylist())
-        return arrays.binary(ids, arrays.bounds_of(self.token_bytes[ids]).searchsorted(bounds))
+        return self._ids(arrays.binary(data, bounds[~stays_apart]).cast(pa.large_string()).to_pylist())
+
+    def _ids_of_plain(self, words: pa.Array) -> np.ndarray:
+        return np.array(self.merger.encode_ordinary(arrays.flat(words)[0].tobytes().decode()), ID_TYPE)
+
+    def _ids_of_each(self, words: pa.Array, encode: Callable[[pa.Array], np.ndarray]) -> Iterator[pa.Array]:
+        for first in range(0, len(words), WORDS_PER_CALL):
+            ids = encode(some := words.slice(first, WORDS_PER_CALL))
+            yield arrays.binary(ids, arrays.bounds_of(self.token_bytes[ids]).searchsorted(arrays.flat(some)[1]))
 
     def by_texts(self, parts: list[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """The slices, each with the ragged list of its texts' ids."""
@@ -81,8 +108,13 @@ class _Encoder:
         """The same as `by_texts`, several times faster, as each distinct word is encoded once."""
         chunks = arrays.Chunks(parts, _opens_word)
         words = chunks.distinct
-        calls = (words.slice(first, WORDS_PER_CALL) for first in range(0, len(words), WORDS_PER_CALL))
-        ids_of_words = pa.chunked_array(map(self._ids_of_each, calls), pa.large_binary()).combine_chunks()
+        is_plain = np.array(pc.match_substring_regex(words.cast(pa.large_string()), PLAIN_WORD)) & bool(self.merger)
+        encoded = [
+            *self._ids_of_each(words.filter(is_plain), self._ids_of_plain),
+            *self._ids_of_each(words.filter(~is_plain), self._ids_of_any),
+        ]
+        places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
+        ids_of_words = pa.chunked_array(encoded, pa.large_binary()).combine_chunks().take(places)
         for part, indices, bounds in chunks:
             data, byte_bounds = arrays.flat(ids_of_words.take(indices))
             yield part, data.view(ID_TYPE), byte_bounds[bounds] // ID_TYPE.itemsize
@@ -116,12 +148,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, e
     A null or empty text gives one piece of `end_id` alone. Null ids and repeated rows give pieces like any other row.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encode = _Encoder.by_words if _splits_at_words(json.loads(definition)) else _Encoder.by_texts
+    parsed = json.loads(definition)
+    encode, ranks = (_Encoder.by_words, _merge_ranks(parsed)) if _splits_at_words(parsed) else (_Encoder.by_texts, None)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for parts in arrays.gathered(batches):
-            encoder = encoder or _Encoder(definition)
+            encoder = encoder or _Encoder(definition, ranks)
             for part, ids, bounds in encode(encoder, parts):
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(part["doc_id"], ended, bounds + np.arange(len(bounds)), max_length)
