@@ -7,7 +7,7 @@ from tokenizers import Tokenizer, models
 from tests.compare import plan_of, tuples
 from tests.llm.corpus import awkward_rows, documents, in_order, stored_rows
 from tillhouse.llm import queries
-from tillhouse.llm.token_counts import FALLBACK_PENALTY, MAX_PRETOKEN_BYTES, Vocabulary, count_tokens
+from tillhouse.llm.token_counts import FALLBACK_PENALTY, MIN_TRIE_WIDTH, Vocabulary, count_tokens
 
 # Whole log probabilities, so that cuts tie.
 PIECES = {" ": -2, "  ": -3, "a": -2, "b": -2, "ab": -4, " a": -5, "bab": -3, "abab": -9, "é": -3, "zzz": -1, "ka": -2}
@@ -28,23 +28,31 @@ def best_cut(pretoken: bytes) -> tuple[int, int]:
     return best[-1]
 
 
+def searching_each_pretoken(rows):
+    for doc_id, text in rows:
+        cuts = [best_cut(word.encode()) for word in pretokens(text)]
+        yield doc_id, len(cuts), sum(tokens for _, tokens in cuts), -sum(cost for cost, _ in cuts)
+
+
 def test_awkward_rows_and_ties_match_one_search_per_pretoken(spark):
     chance = random.Random(6)
     rows = awkward_rows() + [(100 + number, "".join(chance.choices("aabb é漢", k=40))) for number in range(300)]
-    expected = []
-    for doc_id, text in rows:
-        words = [word.encode() for word in pretokens(text)]
-        parts = [word[at : at + MAX_PRETOKEN_BYTES] for word in words for at in range(0, len(word), MAX_PRETOKEN_BYTES)]
-        cuts = list(map(best_cut, parts))
-        expected.append((doc_id, len(parts), sum(tokens for _, tokens in cuts), -sum(cost for cost, _ in cuts)))
-    assert tuples(count_tokens(documents(spark, rows), Vocabulary(PIECES))) == in_order(expected)
+    assert tuples(count_tokens(documents(spark, rows), Vocabulary(PIECES))) == in_order(searching_each_pretoken(rows))
+
+
+def test_texts_without_spaces_are_searched_whole(spark):
+    chance = random.Random(7)
+    rows = [(number, "".join(chance.choices("aabbzé", k=4_000 + 10 * number))) for number in range(2 * MIN_TRIE_WIDTH)]
+    rows += [(-1, "z" * 9_000), (-2, "漢" * 30_000 + "bab" * 100)]
+    counts = count_tokens(documents(spark, rows, partitions=1), Vocabulary(PIECES))
+    assert tuples(counts) == in_order(searching_each_pretoken(rows))
 
 
 def test_no_text_at_all_and_a_long_word_of_wide_characters(spark):
     vocabulary = Vocabulary(PIECES)
     assert tuples(count_tokens(documents(spark, []), vocabulary)) == []
     assert tuples(count_tokens(documents(spark, [(1, None), (2, "")]), vocabulary)) == [(1, 0, 0, 0), (2, 0, 0, 0)]
-    assert tuples(count_tokens(documents(spark, [(1, "é" * 5_000)]), vocabulary)) == [(1, 3, 5_001, -15_002)]
+    assert tuples(count_tokens(documents(spark, [(1, "é" * 5_000)]), vocabulary)) == [(1, 1, 5_001, -15_002)]
 
 
 def test_the_given_documents_match_a_unigram_tokenizer(spark, data_sets):

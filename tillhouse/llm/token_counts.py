@@ -4,9 +4,12 @@ A unigram tokenizer cuts each pre-token into the pieces with the greatest joint
 does not depend on what follows it, so the distinct pre-tokens of a batch are inserted into a trie, and the forward
 pass of the Viterbi algorithm visits each shared prefix once. The node at which a pre-token ends holds its number of
 tokens, and a text's count is the sum over its pre-tokens. Each task has its own tries; nothing is shuffled.
+
+No pre-token is cut short. The few that would be long, lone paths in the trie get the same forward pass one by one.
 """
 
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 from math import log
 from typing import Self
 
@@ -22,7 +25,9 @@ from tillhouse.llm.documents import utf8
 # How SentencePiece writes a space.
 SPACE_MARK = "▁"
 
-MAX_PRETOKEN_BYTES = 4096
+# Beyond the length of ordinary words, a trie is only as deep as this many pre-tokens reach. Counts do not depend on it.
+MIN_TRIE_WIDTH = 32
+ORDINARY_BYTES = 256
 
 # A cost is a whole number, so that ties are exact: millionths of a nat, and below them the number of tokens.
 UNITS_PER_NAT = 10**6
@@ -65,7 +70,35 @@ class Vocabulary:
             scores = [-log(rank * harmonic) for rank in range(1, len(ids) + 1)]
         return cls({model.id_to_piece(number).replace(SPACE_MARK, " "): score for number, score in zip(ids, scores)})
 
-    def least_costs(self, pretokens: pa.Array) -> np.ndarray:
+    def best_cuts(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The millionths of a nat that each pre-token's best cut costs, and its number of tokens."""
+        lengths = np.diff(arrays.flat(pretokens)[1])
+        long = np.sort(lengths[(lengths > ORDINARY_BYTES) & (lengths < 1 << COUNT_BITS)])
+        in_trie = lengths <= (long[-MIN_TRIE_WIDTH] if len(long) >= MIN_TRIE_WIDTH else ORDINARY_BYTES)
+        units, tokens = np.zeros((2, len(pretokens)), np.int64)
+        units[in_trie], tokens[in_trie] = np.divmod(self._least_costs(pretokens.filter(in_trie)), 1 << COUNT_BITS)
+        for lone in np.flatnonzero(~in_trie):
+            units[lone], tokens[lone] = self._best_cut_alone(pretokens[lone].as_py())
+        return units, tokens
+
+    @cached_property
+    def _steps(self) -> dict[int, tuple[int, int]]:
+        """For each edge, the state that it leads to and the units of the piece that ends there."""
+        return dict(zip(self.edges.tolist(), enumerate((self.costs[1:] >> COUNT_BITS).tolist(), 1)))
+
+    def _best_cut_alone(self, pretoken: bytes) -> tuple[int, int]:
+        """(units, tokens) by the forward pass along one path, which remembers only the pieces under way."""
+        steps, forward, under_way = self._steps, (0, 0), []
+        for byte in pretoken:
+            earlier, under_way, endings = [(0, forward), *under_way], [], []
+            for state, before in earlier:
+                if step := steps.get(state << 8 | byte):
+                    under_way.append((step[0], before))
+                    endings.append((before[0] + step[1], before[1] + 1))
+            forward = min(endings)
+        return forward
+
+    def _least_costs(self, pretokens: pa.Array) -> np.ndarray:
         """The cost of each pre-token's best cut. Their trie is built and scored one depth at a time."""
         data, bounds = arrays.flat(pretokens)
         lengths, costs = np.diff(bounds), np.zeros(len(pretokens), np.int64)
@@ -94,27 +127,21 @@ class Vocabulary:
 
 def _opens_pretoken(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     is_space = data == ord(" ")
-    opens = np.append(is_space & arrays.opens_run(is_space), True)
-    opens[bounds] = True
-    starts = np.flatnonzero(opens)
-    for long in np.flatnonzero(np.diff(starts) > MAX_PRETOKEN_BYTES):
-        for cut in range(starts[long] + MAX_PRETOKEN_BYTES, starts[long + 1], MAX_PRETOKEN_BYTES):
-            opens[next((place for place in range(cut, cut - 4, -1) if data[place] & 0xC0 != 0x80), cut)] = True
-    return opens[:-1]
+    return is_space & arrays.opens_run(is_space)
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row: doc_id, n_pretokens, n_tokens and the `log_probability` of its best cut; on a tie, the shortest.
 
-    As in SentencePiece, a space is put before the text and a pre-token is a word with the spaces before it. One of
-    over `MAX_PRETOKEN_BYTES` is cut between characters at multiples of that size. A character without a piece counts
-    one token per byte. A null or empty text has no tokens; null ids and repeated rows are returned as they come.
+    As in SentencePiece, a space is put before the text and a pre-token is a word with the spaces before it, however
+    long. A character without a piece counts one token per byte. A null or empty text has no tokens; null ids and
+    repeated rows are returned as they come.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in arrays.gathered(batches):
             chunks = arrays.Chunks(parts, _opens_pretoken)
-            units, tokens = np.divmod(vocabulary.least_costs(chunks.distinct), 1 << COUNT_BITS)
+            units, tokens = vocabulary.best_cuts(chunks.distinct)
             for part, indices, bounds in chunks:
                 yield pa.record_batch(
                     {
