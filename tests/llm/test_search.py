@@ -55,6 +55,18 @@ def test_awkward_rows_and_ties_over_many_shards_and_blocks(spark, like_a_cluster
     assert index.search(as_queries(spark, [])).isEmpty()
 
 
+def test_every_copy_of_a_query_gets_the_hits_of_its_text(spark, like_a_cluster):
+    rows = [(number, prose(0 if number % 3 == 0 else number, 30)) for number in range(300)]
+    found = SearchIndex.build(documents(spark, rows)).search(as_queries(spark, rows), k=3)
+    assert_same_hits(found, scoring_every_document(rows, rows, 3))
+
+
+def test_queries_that_share_an_id_share_one_ranking(spark):
+    index = SearchIndex.build(documents(spark, [(1, "ka"), (2, "lo"), (3, "lo"), (4, "mi")]))
+    found = index.search(as_queries(spark, [(7, "ka"), (7, "lo"), (8, "lo")]), k=2)
+    assert tuples(found, "query_id", "rank", "doc_id") == [(7, 1, 1), (7, 2, 2), (8, 1, 2), (8, 2, 3)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no documents", "no words"])
 def test_nothing_is_found_in_nothing(spark, rows):
     assert SearchIndex.build(documents(spark, rows)).search(as_queries(spark, [(1, "lo")])).isEmpty()

@@ -4,6 +4,7 @@ Each task indexes the documents that it reads into shards of bounded size, so bu
 Queries are indexed alike, in blocks, and a block carries the whole corpus's document frequencies of its terms: a
 document's score is therefore the same in whichever shard it lies. A task takes one block through a series of shards
 with `tillhouse.llm.wand`, keeping its thresholds from shard to shard, and the tasks' best hits are merged.
+A text is searched for once, however many queries have it.
 """
 
 from collections.abc import Iterator
@@ -21,12 +22,14 @@ from tillhouse.llm.documents import utf8
 from tillhouse.llm.wand import UNITS, InvertedLists, QueryBlock
 from tillhouse.operators.dedupe import top_per_key
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize, replacing, row_count
+from tillhouse.sources.scratch import materialize, release, replacing, row_count
 
 SHARD_BYTES = 18 * 2**20
 QUERY_BLOCK_BYTES = 24 * 2**20
 MAX_SHARD_DOCUMENTS = 2**16
 
+BEST_FIRST = ["units DESC", "doc_id"]
+
 SHARD_SCHEMA = (
     "ids array<bigint>, lengths array<bigint>, terms array<bigint>, frequencies array<int>, rows binary, counts binary"
 )
@@ -82,6 +85,15 @@ def _texts(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.where(F.isnotnull(id_column)).select(F.col(id_column).cast("long").alias("id"), utf8().alias("data"))
 
 
+def _distinct_texts(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: each text of the queries once, under an id of its own, and the pairs (query_id, text_id)."""
+    asked = materialize(_texts(queries, "query_id").withColumn("digest", F.unhex(F.sha2("data", 256))))
+    texts = materialize(asked.drop("id").distinct().withColumn("id", F.monotonically_increasing_id()))
+    askers = asked.selectExpr("id AS query_id", "digest").distinct()
+    askers = lookup(askers, texts.selectExpr("digest", "id AS text_id"), "digest").drop("digest")
+    return texts, replacing(asked, askers)
+
+
 def _lists(shard: pa.StructScalar) -> InvertedLists:
     ids, lengths, terms, frequencies = (
         shard[name].values.to_numpy() for name in ("ids", "lengths", "terms", "frequencies")
@@ -134,7 +146,9 @@ class SearchIndex:
                     searching.visit(_lists(shard), k1, b, mean_length)
                 yield searching.hits()
 
-        blocks = self._query_blocks(_texts(queries, "query_id").distinct(), block_bytes)
+        texts, askers = _distinct_texts(queries)
+        blocks = self._query_blocks(texts.select("id", "data"), block_bytes)
+        release(texts)
         count = max(row_count(blocks), 1)
         # Long series of shards prune best, so there are only as many as it takes to keep all cores busy.
         series = -(-2 * self.shards.sparkSession.sparkContext.defaultParallelism // count)
@@ -143,15 +157,15 @@ class SearchIndex:
         # Each block meets each shard. A task reads its shards from storage; the index is never shuffled or broadcast.
         meetings = shards.join(one_per_task.hint("shuffle_replicate_nl"))
         hits = meetings.mapInArrow(best_hits, "query_id bigint, doc_id bigint, units bigint")
-        ranked = top_per_key(hits, ["query_id"], ["units DESC", "doc_id"], k, "rank")
+        best = top_per_key(hits.withColumnRenamed("query_id", "text_id"), ["text_id"], BEST_FIRST, k, "rank")
+        ranked = top_per_key(lookup(askers, best.drop("rank"), "text_id"), ["query_id"], BEST_FIRST, k, "rank")
         return ranked.select("query_id", "rank", "doc_id", (F.col("units") / UNITS).alias("score"))
 
     def _query_blocks(self, texts: DataFrame, block_bytes: int) -> DataFrame:
         """Shards of queries, with their `number` and the documents each term is `found_in`."""
-        texts = materialize(texts)
         count = (texts.agg(F.sum(F.length("data"))).first()[0] or 0) // block_bytes + 1
         blocks = _shards(texts.repartition(count), 2 * block_bytes).withColumn("counts", F.lit(b""))
-        blocks = replacing(texts, blocks.withColumn("number", F.monotonically_increasing_id()))
+        blocks = materialize(blocks.withColumn("number", F.monotonically_increasing_id()))
         in_shards = self.shards.select(F.inline(F.arrays_zip("terms", "frequencies")).alias("term", "frequency"))
         in_corpus = in_shards.groupBy("term").agg(F.sum("frequency").alias("documents"))
         asked = lookup(blocks.select("number", F.explode("terms").alias("term")), in_corpus, "term", "left")
