@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import plan_of, tuples
 from tests.llm.corpus import awkward_rows, blank_separated_words, documents, stored_rows
@@ -79,3 +80,11 @@ def test_positions_invert_the_cumulative_demand_however_the_rows_are_divided(spa
 
     again = plan_mix(documents(spark, rows[::-1], partitions=1), schedules(spark, by_source), budget_share=1)
     assert tuples(again) == tuples(plan)
+
+
+def test_a_row_that_is_repeated_very_often_is_shared_by_many_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    plan = queries.curriculum_plan(documents(spark, [(None, "two words")] * 3_000))
+    placed = plan.select(F.spark_partition_id().alias("task"), F.explode("positions").alias("position")).collect()
+    assert len({row.position for row in placed}) == len(placed) == 4_500
+    assert max(Counter(row.task for row in placed).values()) < len(placed) / 3

@@ -80,15 +80,16 @@ def plan_mix(
     The null source is a source like any other. A source without a schedule gets nothing, as does a document without
     words; null and negative weights count as 0. Rows without an id and repeated rows are documents of their own.
     """
-    sizes = materialize(docs.select(*key_columns(), "doc_id", "source", word_count().alias("size")))
+    sizes = docs.select(*key_columns(), "doc_id", "source", word_count().alias("size"))
+    sizes = materialize(sizes.withColumn("row", F.monotonically_increasing_id()))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = materialize(lookup(totals, _integrated(schedules), "source", "left", null_safe=True))
     share = F.zeroifnull("weight").cast("double") * _words_per_weight(sources, budget_share, max_epochs)
     sources = sources.withColumn("target", F.least(share, F.col("source_size") * float(max_epochs)))
 
     drawn = sizes.withColumn("lot", F.xxhash64(F.lit(seed), *KEY))
-    # Repeated rows tie; the range partitioner keeps them together, and their order makes no difference.
-    queued = with_running_total(drawn, "size", "reached", [F.asc("lot"), F.asc("doc_id")], ["source"])
+    # The order among repeated rows makes no difference, but having one lets many tasks share them.
+    queued = with_running_total(drawn, "size", "reached", [F.asc("lot"), F.asc("doc_id"), F.asc("row")], ["source"])
     middle = F.col("reached") - F.col("size") / 2
     epochs = F.sequence(F.lit(0), F.ceil((F.col("target") - middle) / F.col("source_size")) - 1)
     positions = F.transform(epochs, lambda epoch: _time_of((epoch * F.col("source_size") + middle) / F.col("target")))
