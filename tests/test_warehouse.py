@@ -12,11 +12,14 @@ from pyspark.errors import PySparkException
 from tests.compare import tuples
 from tests.made_up import land
 from tillhouse.__main__ import main
+from tillhouse.jobs.gold import Dashboard
+from tillhouse.jobs.ledger import Ledger
 from tillhouse.jobs.warehouse import Warehouse, WarehouseConfig, run_job
 from tillhouse.model import CUSTOMERS, LINES, ORDERS, PRODUCTS, Entity
 from tillhouse.operators.expectations import RuleViolation
 from tillhouse.plans import marts
 from tillhouse.plans.totals import Totals
+from tillhouse.sources import catalog
 from tillhouse.sources.claims import AlreadyRunning, exclusive_run
 
 
@@ -146,3 +149,13 @@ def test_strict_types_name_the_value_that_does_not_fit(spark, config):
 def test_only_one_run_at_a_time(spark, config):
     with exclusive_run(spark, config.control), pytest.raises(AlreadyRunning):
         run_job(spark, config)
+
+
+@pytest.mark.parametrize(("owner", "step", "tables"), [(Ledger, "record", 0), (Dashboard, "refresh", 12)])
+def test_a_run_that_was_taken_over_publishes_nothing_more(spark, config, tmp_path, monkeypatch, owner, step, tables):
+    published = []
+    monkeypatch.setattr(catalog, "publish", lambda _spark, _namespaces, spec, *_: published.append(spec.name))
+    monkeypatch.setattr(owner, step, lambda *_: Path(config.control, "claims", "2").write_text("300"))
+    with pytest.raises(AlreadyRunning):
+        run_job(spark, replace(config, namespaces=catalog.Namespaces.prefixed("stalled_", str(tmp_path))))
+    assert len(published) == tables

@@ -131,6 +131,7 @@ def run_job(
         warehouse.gold.follow(warehouse.silver)
         claim.check()
         warehouse.ledger.record(warehouse.bronze, warehouse.silver)
+        claim.check()
         filesystem.make_folder(spark, f"{config.control}/completed/{warehouse.generation}")
         if config.namespaces:
             for table in warehouse.tables:
@@ -138,5 +139,6 @@ def run_job(
         if refresh_dashboard:
             warehouse.dashboard.refresh(warehouse.gold.read(), silver_version(warehouse.silver))
             if config.namespaces:
+                claim.check()
                 warehouse.dashboard.publish(config.namespaces)
     return warehouse
