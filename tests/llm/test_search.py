@@ -7,7 +7,7 @@ import pytest
 from tests.compare import tuples
 from tests.llm.corpus import alphanumeric_words, awkward_rows, documents, prose, stored_rows
 from tillhouse.llm import queries
-from tillhouse.llm.search import SearchIndex
+from tillhouse.llm.search import SearchIndex, series_per_block
 from tillhouse.llm.wand import InvertedLists, QueryBlock
 
 
@@ -82,3 +82,10 @@ def test_most_documents_are_never_scored():
     block = QueryBlock(lists(has_term[:50]), -np.log(has_term.mean(axis=0)), k=5)
     block.visit(lists(has_term), 1.2, 0.75, has_term.sum(axis=1).mean())
     assert block.best_ids[:, 0].tolist() == list(range(50)) and block.scored < 0.1 * 50 * 4_000
+
+
+@pytest.mark.parametrize("cores", [1, 6, 12, 100])
+def test_the_last_wave_of_search_tasks_leaves_few_cores_idle(cores):
+    for blocks in range(1, 60):
+        tasks = blocks * series_per_block(blocks, cores)
+        assert tasks >= 2 * cores and tasks / (math.ceil(tasks / cores) * cores) > 0.9

@@ -104,6 +104,14 @@ def _lists(shard: pa.StructScalar) -> InvertedLists:
     return InvertedLists(ids, lengths, terms, frequencies, rows, np.frombuffer(counts, f"<u{width}"))
 
 
+def series_per_block(blocks: int, cores: int) -> int:
+    """Long series of shards prune best, so there are only as many as it takes to keep the cores busy to the end."""
+    series = -(-2 * cores // blocks)
+    while -(blocks * series) % cores > blocks * series / 10:
+        series += 1
+    return series
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """`shards` may be stored with the options `ONE_SHARD_PER_ROW_GROUP`, and those of several indexes may be united.
@@ -150,8 +158,7 @@ class SearchIndex:
         blocks = self._query_blocks(texts.select("id", "data"), block_bytes)
         release(texts)
         count = max(row_count(blocks), 1)
-        # Long series of shards prune best, so there are only as many as it takes to keep all cores busy.
-        series = -(-2 * self.shards.sparkSession.sparkContext.defaultParallelism // count)
+        series = series_per_block(count, self.shards.sparkSession.sparkContext.defaultParallelism)
         shards = self.shards.coalesce(series).select(F.struct("*").alias("shard"))
         one_per_task = blocks.repartitionByRange(count, "number").select(F.struct("*").alias("block"))
         # Each block meets each shard. A task reads its shards from storage; the index is never shuffled or broadcast.
