@@ -20,6 +20,9 @@ from tillhouse.sources.scratch import materialize
 PRIOR_PURCHASES = 2000
 PURCHASE = ("customer_key", "product_key")
 
+# Every customer looks at the top of a chart, and only those who own very many products look further.
+TOP_PLACES = 500
+
 
 def _chart(products: DataFrame, *within: str) -> DataFrame:
     return materialize(with_position(products, "place", [F.desc("score"), F.asc("product_key")], within))
@@ -45,10 +48,22 @@ def _audience_scores(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
     would seem to be a favourite with the fans of its own category.
     """
     audience = F.expr("if(categoria <=> favourite AND weight > lead, runner_up, favourite) AS audience")
-    informative = lookup(purchases, tastes.where("owned > 1"), "customer_key")
+    informative = lookup(purchases, tastes.where("owned > 1").hint("merge"), "customer_key")
     return informative.groupBy(audience, "product_key").agg((F.max("score") + F.count("*")).alias("score"))
 
 
+def _at_places(places: DataFrame, chart: DataFrame, *within: str) -> DataFrame:
+    """The chart's product and score at each of the `places`; nulls beyond its end.
+
+    Spark takes the places to be as few as the customers they were unfolded from. The joins are outer ones, in which it
+    cannot broadcast them. The chart's top is stored apart, so that it measures as small and most places stay put.
+    """
+    keys, is_top = ["place", *within], F.col("place") <= TOP_PLACES
+    chart = chart.select(*keys, "product_key", "score")
+    at_top = lookup(places.where(is_top), materialize(chart.where(is_top)), keys, "left", null_safe=True)
+    return at_top.union(lookup(places.where(~is_top), chart.hint("merge"), keys, "left", null_safe=True))
+
+
 def recommend_products(star: Star, cut: date, count: int = 10) -> DataFrame:
     """For each customer who bought before `cut`, the `count` best products sold by then that they have not bought.
 
@@ -66,15 +81,12 @@ def recommend_products(star: Star, cut: date, count: int = 10) -> DataFrame:
 
     customers = tastes.selectExpr("customer_key", "favourite AS audience", "owned")
     places = numbered_copies(customers, f"owned + {count}", "place")
-    candidates = [
-        lookup(places, overall_chart, "place"),
-        lookup(places, audience_charts, ["place", "audience"], null_safe=True),
-    ]
+    candidates = [_at_places(places, overall_chart), _at_places(places, audience_charts, "audience")]
     new_products = (
         union_all([*candidates, bought.withColumn("is_owned", F.lit(True))])
         .groupBy(*PURCHASE)
         .agg(F.max("score").alias("puntaje"), F.max("is_owned").alias("is_owned"))
-        .where("is_owned IS NULL")
+        .where("is_owned IS NULL AND puntaje IS NOT NULL")
     )
     best = top_per_key(new_products, ["customer_key"], ["puntaje DESC", "product_key"], count, "posicion")
     return best.select("customer_key", "posicion", "product_key", "puntaje")
