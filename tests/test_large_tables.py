@@ -1,10 +1,36 @@
 """What must not grow with the tables: broadcasts, shuffles and the share of one task. All rows are made up."""
 
+from contextlib import ExitStack
 from datetime import date
 
+import pytest
+
 from tests.compare import plan_of, tuples
+from tests.made_up import land
 from tillhouse.learning import recommendations
+from tillhouse.model import ORDERS
 from tillhouse.plans import gold
+from tillhouse.session import setting_unless_set
+from tillhouse.sources.landing import LandingFolder
+from tillhouse.streaming.bronze import BronzeTable
+
+
+@pytest.fixture
+def untuned(spark):
+    """A session of its own that lists files as Spark does by default, and makes no more tasks than sizes ask for."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.sources.parallelPartitionDiscovery.threshold")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    return session
+
+
+@pytest.fixture
+def many_files(untuned, tmp_path):
+    landing = LandingFolder(untuned, f"{tmp_path}/landing")
+    for number in range(100):
+        land(landing.path, ORDERS, f"{number}.json", f'[{{"order_id": {number}}}]')
+    return landing
 
 
 def test_recommending_never_broadcasts_the_customers_candidates(spark, monkeypatch):
@@ -17,3 +43,21 @@ def test_recommending_never_broadcasts_the_customers_candidates(spark, monkeypat
     monkeypatch.setattr(recommendations, "TOP_PLACES", 3)
     rows = tuples(recommendations.recommend_products(star, date(2024, 2, 1)))
     assert rows == tuples(suggested) and len(rows) == 200
+
+
+def test_files_on_a_mounted_disk_are_listed_without_a_job(untuned, many_files, tmp_path):
+    metrics = untuned.sparkContext._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    before = metrics.METRIC_PARALLEL_LISTING_JOB_COUNT().getCount()
+    table = BronzeTable(untuned, str(tmp_path), ORDERS)
+    table.ingest(many_files)
+    assert metrics.METRIC_PARALLEL_LISTING_JOB_COUNT().getCount() == before and table.read().count() == 100
+
+
+def test_a_setting_lasts_until_its_last_holder_is_done(untuned):
+    name = "spark.sql.files.maxPartitionNum"
+    with ExitStack() as first, ExitStack() as second:
+        for holder in (first, second):
+            holder.enter_context(setting_unless_set(untuned, name, "5"))
+        first.close()
+        assert untuned.conf.get(name, None) == "5"
+    assert untuned.conf.get(name, None) is None

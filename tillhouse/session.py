@@ -1,9 +1,11 @@
 """Spark session set-up, and running independent jobs of one session side by side."""
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,6 +42,10 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
+# How many callers are inside `setting_unless_set`, by session and setting.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit decides where it runs."""
@@ -55,15 +61,21 @@ def is_local(master: str) -> bool:
 
 @contextmanager
 def setting_unless_set(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a tuning setting a value for a while, unless the session has one."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+    """Give a tuning setting a value for a while, unless the session has one. It lasts until all threads are done."""
+    with _holders_lock:
+        if is_unset := spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+        if is_held := is_unset or (spark, name) in _holders:
+            _holders[spark, name] += 1
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        if is_held:
+            with _holders_lock:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tillhouse.functions import file_text
 from tillhouse.model import ARRIVED_AT, ENTITIES, INGESTED_AT, LINEAGE, SOURCE_FILE, Entity, ddl
 from tillhouse.operators.dedupe import first_per_key, last_per_key
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.session import setting_unless_set
 from tillhouse.sources import filesystem, records
 from tillhouse.sources.tables import AppendTable
 
@@ -22,6 +24,9 @@ UPLOAD_ORDER = ("modified_at", "upload_id")
 PLACE_TYPE = "struct<block bigint, line bigint>"
 FILES_SCHEMA = f"path string, legible boolean, header array<string>, header_place {PLACE_TYPE}, {ddl(LINEAGE)}"
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+PATHS_LISTED_WITHOUT_A_JOB = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 
 def _one_per_file(uploads: DataFrame, choose: Callable[..., DataFrame]) -> DataFrame:
     """The choice is made without the texts, so that they are not sorted for it."""
@@ -88,6 +93,21 @@ class LandingFolder:
         self.path = path
         self.receipts = AppendTable(spark, f"{path}/receipts")
 
+    @contextmanager
+    def tuned_for_reading(self) -> Iterator[None]:
+        """Suit the session to very many small files for a while, where it has no settings of its own.
+
+        Spark would start a task for each file of a batch just to look up its size and send that back, and do so again
+        on the next start. A mounted file system answers at once, so there it takes no job at all.
+        """
+        settings = {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        if filesystem.qualified(self.spark, self.path).startswith("file:"):
+            settings[PATHS_LISTED_WITHOUT_A_JOB] = str(2**31 - 1)
+        with ExitStack() as held:
+            for name, value in settings.items():
+                held.enter_context(setting_unless_set(self.spark, name, value))
+            yield
+
     def stream_text(self, entity: Entity, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The text of new files as `contenido`: a JSON file whole, a CSV file line by line, so that tasks share it."""
         # By default Spark skips files that are a week older than the newest one it has seen.

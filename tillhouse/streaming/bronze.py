@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.file_text import typed
 from tillhouse.model import ARRIVED_AT, LINEAGE, SOURCE_FILE, Entity, ddl
 from tillhouse.operators.expectations import TableSpec
-from tillhouse.session import concurrently, setting_unless_set
+from tillhouse.session import concurrently
 from tillhouse.sources import catalog
 from tillhouse.sources.landing import FILES_SCHEMA, LandingFolder, NewFiles
 from tillhouse.sources.records import Field, declared_fields, field_types, lost_values
@@ -18,7 +18,6 @@ from tillhouse.sources.scratch import literal_rows
 from tillhouse.sources.tables import AppendTable
 from tillhouse.streaming.runner import run_updates
 
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 RESCUED_SCHEMA = "entidad string, file_path string, campo string, valor string, motivo string, veces bigint"
 RESCUE_REASONS = ("bad_type", "unknown_field")
 DESCRIPTION = ("entidad", "campo", "tipo", "actualizacion", "valores", "distintos", "rescatados")
@@ -59,8 +58,7 @@ class BronzeTable:
 
         if not self.rows.updates():
             self._create()
-        # Spark would start a task for each new file just to look up its size.
-        with setting_unless_set(self.spark, LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
+        with landing.tuned_for_reading():
             run_updates(landing.stream_text(self.entity, max_bytes_per_batch), self.rows.progress, append)
 
     def fields(self, update: int | None = None) -> list[Field]:
