@@ -61,3 +61,9 @@ def test_a_setting_lasts_until_its_last_holder_is_done(untuned):
         first.close()
         assert untuned.conf.get(name, None) == "5"
     assert untuned.conf.get(name, None) is None
+
+
+def test_many_small_files_share_a_task(untuned, many_files, tmp_path):
+    table = BronzeTable(untuned, str(tmp_path), ORDERS)
+    table.ingest(many_files)
+    assert table.read().count() == 100 and len(table.read().inputFiles()) == 1

@@ -42,6 +42,9 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
+# A task reads at most this much. Spark's default counts each file as 4 MB more, which gives a task at most 32 files.
+SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "64k"}
+
 # How many callers are inside `setting_unless_set`, by session and setting.
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 _holders_lock = Lock()

@@ -14,7 +14,7 @@ from tillhouse.functions import file_text
 from tillhouse.model import ARRIVED_AT, ENTITIES, INGESTED_AT, LINEAGE, SOURCE_FILE, Entity, ddl
 from tillhouse.operators.dedupe import first_per_key, last_per_key
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.session import setting_unless_set
+from tillhouse.session import SPLIT_SETTINGS, setting_unless_set
 from tillhouse.sources import filesystem, records
 from tillhouse.sources.tables import AppendTable
 
@@ -100,7 +100,7 @@ class LandingFolder:
         Spark would start a task for each file of a batch just to look up its size and send that back, and do so again
         on the next start. A mounted file system answers at once, so there it takes no job at all.
         """
-        settings = {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        settings = SPLIT_SETTINGS | {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
         if filesystem.qualified(self.spark, self.path).startswith("file:"):
             settings[PATHS_LISTED_WITHOUT_A_JOB] = str(2**31 - 1)
         with ExitStack() as held:
