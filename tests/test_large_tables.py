@@ -5,11 +5,13 @@ from datetime import date
 
 import pytest
 
-from tests.compare import plan_of, tuples
+from tests import small_shop
+from tests.compare import assert_same_rows, plan_of, tuples
 from tests.made_up import land
+from tillhouse.jobs.export import DESCRIPTIONS, wide_sales
 from tillhouse.learning import recommendations
 from tillhouse.model import ORDERS
-from tillhouse.plans import gold
+from tillhouse.plans import gold, silver
 from tillhouse.session import setting_unless_set
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.streaming.bronze import BronzeTable
@@ -67,3 +69,10 @@ def test_many_small_files_share_a_task(untuned, many_files, tmp_path):
     table = BronzeTable(untuned, str(tmp_path), ORDERS)
     table.ingest(many_files)
     assert table.read().count() == 100 and len(table.read().inputFiles()) == 1
+
+
+def test_the_wide_table_joins_each_dimension_once(spark, like_a_cluster):
+    clean = silver.from_bronze(small_shop.bronze(spark))
+    wide = wide_sales(gold.from_silver(clean, DESCRIPTIONS))
+    assert plan_of(wide).count("Join") == 3
+    assert_same_rows(wide, wide_sales(gold.from_silver(clean)))
