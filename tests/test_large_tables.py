@@ -76,3 +76,17 @@ def test_the_wide_table_joins_each_dimension_once(spark, like_a_cluster):
     wide = wide_sales(gold.from_silver(clean, DESCRIPTIONS))
     assert plan_of(wide).count("Join") == 3
     assert_same_rows(wide, wide_sales(gold.from_silver(clean)))
+
+
+def test_an_update_opens_each_landed_file_once(untuned, many_files, tmp_path, monkeypatch):
+    describe = many_files.describe
+
+    def describe_after_an_overwrite(*arguments):
+        land(many_files.path, ORDERS, "7.json", '[{"other_id": 7}]')
+        return describe(*arguments)
+
+    monkeypatch.setattr(many_files, "describe", describe_after_an_overwrite)
+    table = BronzeTable(untuned, str(tmp_path), ORDERS, keep_rescued=True)
+    table.ingest(many_files)
+    assert tuples(table.read(), "order_id") == [(number,) for number in range(100)]
+    assert table.rescued.read().isEmpty()

@@ -16,6 +16,7 @@ from tillhouse.operators.dedupe import first_per_key, last_per_key
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import SPLIT_SETTINGS, setting_unless_set
 from tillhouse.sources import filesystem, records
+from tillhouse.sources.scratch import materialize, release
 from tillhouse.sources.tables import AppendTable
 
 FILE = ("entidad", "file_path")
@@ -27,6 +28,12 @@ FILES_SCHEMA = f"path string, legible boolean, header array<string>, header_plac
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 PATHS_LISTED_WITHOUT_A_JOB = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
+# Some tens of megabytes of paths and headers.
+MAX_BROADCAST_FILES = 100_000
+
+# A row may be a whole file. Small row groups keep a reader from holding thousands of them at once.
+TEXT_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20), "parquet.page.size.row.check.min": "1"}
+
 
 def _one_per_file(uploads: DataFrame, choose: Callable[..., DataFrame]) -> DataFrame:
     """The choice is made without the texts, so that they are not sorted for it."""
@@ -50,9 +57,23 @@ def _placed_lines(text: DataFrame) -> DataFrame:
     return text.where(file_text.is_filled(F.col("contenido"))).withColumn("place", place)
 
 
+@contextmanager
+def stored_text(entity: Entity, batch: DataFrame) -> Iterator[DataFrame]:
+    """The placed CSV lines or the legible JSON files of a batch of `LandingFolder.stream_text`, in working storage.
+
+    Opening small files and validating JSON are costly, so they are done once for all passes over the batch.
+    """
+    is_csv = entity.file_format == "csv"
+    text = materialize(_placed_lines(batch) if is_csv else records.legible_json(batch), options=TEXT_ROW_GROUPS)
+    try:
+        yield text
+    finally:
+        release(text)
+
+
 @dataclass(frozen=True)
 class NewFiles:
-    """One batch of `LandingFolder.stream_text`, and its files as `LandingFolder.describe` gave them, stored.
+    """The `stored_text` of one batch, and its `count` files as `LandingFolder.describe` gave them, stored.
 
     Text is parsed where it is read; only the parsed rows meet the batch's files for their lineage.
     """
@@ -60,25 +81,28 @@ class NewFiles:
     entity: Entity
     text: DataFrame
     files: DataFrame
+    count: int
 
     def records(self, fields: Sequence[records.Field]) -> DataFrame:
         """One row per record: the columns of the `fields`, uncleaned, and the lineage columns."""
         if self.entity.file_format == "csv":
             return records.csv_records(self._csv_rows(), fields, list(LINEAGE))
-        return self._with_lineage(records.json_records(self.text, fields, ["_path"]))
+        return self._with_lineage(records.json_records(self.text, fields, ["_path"], all_legible=True))
 
     def values(self) -> DataFrame:
         """One row per value, as `records.csv_values` describes it, with the lineage columns."""
         if self.entity.file_format == "csv":
             return records.csv_values(self._csv_rows(), list(LINEAGE))
-        return self._with_lineage(records.json_values(self.text, ["_path"], share_files=False))
+        return self._with_lineage(records.json_values(self.text, ["_path"], share_files=False, all_legible=True))
 
     def _with_lineage(self, rows: DataFrame, *more: str) -> DataFrame:
-        return lookup(rows, self.files.selectExpr("path AS _path", *more, *LINEAGE), "_path").drop("_path")
+        # Left to itself, Spark might broadcast the rows, which it takes to be as small as their compressed text.
+        files = self.files.hint("broadcast" if self.count <= MAX_BROADCAST_FILES else "shuffle_hash")
+        return lookup(rows, files.selectExpr("path AS _path", *more, *LINEAGE), "_path").drop("_path")
 
     def _csv_rows(self) -> DataFrame:
         tokens = file_text.csv_tokens(F.col("contenido")).alias("tokens")
-        rows = self._with_lineage(_placed_lines(self.text).select("_path", "place", tokens), "header", "header_place")
+        rows = self._with_lineage(self.text.select("_path", "place", tokens), "header", "header_place")
         return rows.withColumn("is_header", F.expr("place = header_place"))
 
 
@@ -121,7 +145,7 @@ class LandingFolder:
     def describe(self, entity: Entity, text: DataFrame, progress: str, update: int) -> DataFrame:
         """One row of `FILES_SCHEMA` per file in an update of `stream_text` whose checkpoint is `progress`.
 
-        An empty file gives the stream no text, so the files are taken from the stream's own list of them.
+        `text` is its `stored_text`. An empty file has none, so the files are taken from the stream's own list of them.
         """
         batch, is_csv = update - 1, entity.file_format == "csv"
         listed = self.spark.read.schema("path string, timestamp bigint, batchId bigint")
@@ -131,12 +155,12 @@ class LandingFolder:
             .selectExpr("regexp_replace(path, '^([^/]*:)///', '$1/') AS path", "timestamp_millis(timestamp) AS time")
         )
         if is_csv:
-            firsts = _placed_lines(text).groupBy("_path").agg(F.min(F.struct("place", "contenido")).alias("first"))
+            firsts = text.groupBy("_path").agg(F.min(F.struct("place", "contenido")).alias("first"))
             header = file_text.csv_header(F.col("first.contenido")).alias("header")
             read = firsts.select("_path", header, F.col("first.place").alias("header_place"))
         else:
             findings = ["NULL::array<string> AS header", f"NULL::{PLACE_TYPE} AS header_place"]
-            read = text.where(file_text.is_json_records(F.col("contenido"))).selectExpr("_path", *findings)
+            read = text.selectExpr("_path", *findings)
         described = self._as_uploaded(files, entity).join(read, F.expr("path = _path"), "left")
         legible = (F.lit(is_csv) | F.isnotnull("_path")).alias("legible")
         return described.select("path", legible, "header", "header_place", *LINEAGE)

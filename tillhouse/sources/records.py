@@ -67,8 +67,15 @@ def csv_records(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -
     return rows.where("NOT is_header").select(*map(value, fields), *keep)
 
 
-def json_records(files: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
-    """Like `csv_records`. A file that is not one complete array of flat objects gives no records at all."""
+def legible_json(files: DataFrame) -> DataFrame:
+    """The files that are one complete array of flat objects."""
+    return files.where(file_text.is_json_records(F.col("contenido")))
+
+
+def json_records(
+    files: DataFrame, fields: Sequence[Field], keep: Sequence[str], *, all_legible: bool = False
+) -> DataFrame:
+    """Like `csv_records`. Only `legible_json` gives records; `all_legible` says that the files have passed it."""
 
     def objects(text: Column, wanted: Sequence[Field]) -> Column:
         keys, columns = ({getattr(field, label): field.data_type for field in wanted} for label in ("name", "column"))
@@ -80,7 +87,7 @@ def json_records(files: DataFrame, fields: Sequence[Field], keep: Sequence[str])
     if texts:
         parts["texts"] = objects(file_text.with_numbers_quoted(F.col("contenido")), texts)
     records = F.inline(F.arrays_zip(*(objects.alias(name) for name, objects in parts.items())))
-    rows = files.where(file_text.is_json_records(F.col("contenido"))).select(records, *keep)
+    rows = (files if all_legible else legible_json(files)).select(records, *keep)
     return rows.select(*(f"{name}.*" for name in parts), *keep).select(*(field.column for field in fields), *keep)
 
 
@@ -106,14 +113,16 @@ def csv_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def json_values(files: DataFrame, keep: Sequence[str], *, share_files: bool = True) -> DataFrame:
+def json_values(
+    files: DataFrame, keep: Sequence[str], *, share_files: bool = True, all_legible: bool = False
+) -> DataFrame:
     """One row per member of each JSON object, with the columns of `csv_values`.
 
     Members have no position. `literal` keeps the quotes of a string, as "12" is no number in JSON. With
     `share_files`, the pieces of a file are dealt to many tasks; without, no text is shuffled.
     """
     text = F.col("contenido")
-    readable = files.where(file_text.is_json_records(text))
+    readable = files if all_legible else legible_json(files)
     pieces = readable.select(*keep, F.explode(file_text.json_pieces(text, PIECE_SIZE)).alias("piece"))
     pieces = spread(pieces) if share_files else pieces
     members = pieces.select(*keep, F.inline(file_text.json_members(F.col("piece"))))

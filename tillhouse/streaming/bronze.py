@@ -12,7 +12,7 @@ from tillhouse.model import ARRIVED_AT, LINEAGE, SOURCE_FILE, Entity, ddl
 from tillhouse.operators.expectations import TableSpec
 from tillhouse.session import concurrently
 from tillhouse.sources import catalog
-from tillhouse.sources.landing import FILES_SCHEMA, LandingFolder, NewFiles
+from tillhouse.sources.landing import FILES_SCHEMA, LandingFolder, NewFiles, stored_text
 from tillhouse.sources.records import Field, declared_fields, field_types, lost_values
 from tillhouse.sources.scratch import literal_rows
 from tillhouse.sources.tables import AppendTable
@@ -51,10 +51,12 @@ class BronzeTable:
     def ingest(self, landing: LandingFolder, max_bytes_per_batch: int | None = None) -> None:
         """Append the files that have landed since the last call."""
 
-        def append(text: DataFrame, update: int) -> None:
+        def append(batch: DataFrame, update: int) -> None:
             counters = [F.expr("count(*) AS files"), F.expr("count_if(NOT legible) AS illegible")]
-            self.files.write(landing.describe(self.entity, text, self.rows.progress, update), update, counters=counters)
-            self._append(NewFiles(self.entity, text, self.files.read_update(update)), update)
+            with stored_text(self.entity, batch) as text:
+                described = landing.describe(self.entity, text, self.rows.progress, update)
+                count = self.files.write(described, update, counters=counters).notes(update)["files"]
+                self._append(NewFiles(self.entity, text, self.files.read_update(update), count), update)
 
         if not self.rows.updates():
             self._create()
