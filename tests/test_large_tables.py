@@ -7,13 +7,15 @@ import pytest
 
 from tests import small_shop
 from tests.compare import assert_same_rows, plan_of, tuples
-from tests.made_up import land
+from tests.made_up import at, land
 from tillhouse.jobs.export import DESCRIPTIONS, wide_sales
 from tillhouse.learning import recommendations
 from tillhouse.model import ORDERS
 from tillhouse.plans import gold, silver
 from tillhouse.session import setting_unless_set
+from tillhouse.sources.extract import UPLOADS_SCHEMA
 from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.scratch import literal_rows
 from tillhouse.streaming.bronze import BronzeTable
 
 
@@ -90,3 +92,16 @@ def test_an_update_opens_each_landed_file_once(untuned, many_files, tmp_path, mo
     table.ingest(many_files)
     assert tuples(table.read(), "order_id") == [(number,) for number in range(100)]
     assert table.rescued.read().isEmpty()
+
+
+def test_describing_new_files_broadcasts_neither_them_nor_the_receipts(untuned, many_files, tmp_path, monkeypatch):
+    many_files.deliver(literal_rows(untuned, [(1, "pedidos", "a.json", at(3), "[{}]")], UPLOADS_SCHEMA))
+    describe, plans = many_files.describe, []
+
+    def describe_and_explain(*arguments):
+        plans.append(plan_of(described := describe(*arguments)))
+        return described
+
+    monkeypatch.setattr(many_files, "describe", describe_and_explain)
+    BronzeTable(untuned, str(tmp_path), ORDERS).ingest(many_files)
+    assert len(plans) == 1 and "Broadcast" not in plans[0]

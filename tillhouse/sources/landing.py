@@ -161,7 +161,8 @@ class LandingFolder:
         else:
             findings = ["NULL::array<string> AS header", f"NULL::{PLACE_TYPE} AS header_place"]
             read = text.selectExpr("_path", *findings)
-        described = self._as_uploaded(files, entity).join(read, F.expr("path = _path"), "left")
+        # Both sides have a row per file, here and among the receipts, so a broadcast would save nothing.
+        described = self._as_uploaded(files, entity).join(read.hint("merge"), F.expr("path = _path"), "left")
         legible = (F.lit(is_csv) | F.isnotnull("_path")).alias("legible")
         return described.select("path", legible, "header", "header_place", *LINEAGE)
 
@@ -226,6 +227,6 @@ class LandingFolder:
         if self.receipts.updates():
             receipts = self.receipts.read().where(F.col("entidad") == entity.name).drop("entidad")
             named = files.withColumn("landed_as", F.substring_index("path", "/", -1))
-            files = named.join(last_per_key(receipts, ["landed_as"], ["delivery"]), "landed_as", "left")
+            files = named.join(last_per_key(receipts, ["landed_as"], ["delivery"]).hint("merge"), "landed_as", "left")
             lineage |= {SOURCE_FILE: F.coalesce("file_path", "path"), ARRIVED_AT: F.coalesce("modified_at", "time")}
         return files.withColumns(lineage)
