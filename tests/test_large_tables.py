@@ -11,12 +11,14 @@ from tests.made_up import at, land
 from tillhouse.jobs.export import DESCRIPTIONS, wide_sales
 from tillhouse.learning import recommendations
 from tillhouse.model import ORDERS
+from tillhouse.operators.joins import KeySet
 from tillhouse.plans import gold, silver
 from tillhouse.session import setting_unless_set
 from tillhouse.sources.extract import UPLOADS_SCHEMA
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import literal_rows
 from tillhouse.streaming.bronze import BronzeTable
+from tillhouse.streaming.silver import SilverTable
 
 
 @pytest.fixture
@@ -105,3 +107,22 @@ def test_describing_new_files_broadcasts_neither_them_nor_the_receipts(untuned,
     monkeypatch.setattr(many_files, "describe", describe_and_explain)
     BronzeTable(untuned, str(tmp_path), ORDERS).ingest(many_files)
     assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
+@pytest.mark.parametrize("most_words", [1, 100])
+def test_a_key_set_tells_exactly_its_members_and_is_broadcast_only_up_to_the_bound(spark, monkeypatch, most_words):
+    monkeypatch.setattr("tillhouse.operators.joins.MAX_BROADCAST_KEYS", most_words)
+    inside = [(key,) for key in (-(2**63), -65, -1, 0, 0, 63, 64, 2**63 - 1)]
+    outside = [(key,) for key in (None, 1 - 2**63, -64, -2, 1, 31, 127, 2**32, 2**63 - 2)]
+    keys = KeySet(literal_rows(spark, [*inside, (None,)], "id bigint"))
+    rows = literal_rows(spark, inside + outside, "id bigint")
+    assert ("Broadcast" in plan_of(keys.among(rows))) == (most_words == 100)
+    assert tuples(keys.among(rows)) == inside and tuples(keys.others(rows)) == outside
+
+
+def test_restating_a_few_rows_does_not_shuffle_the_table(spark, tmp_path, like_a_cluster):
+    table = SilverTable(spark, str(tmp_path), silver.LINES)
+    table.append(small_shop.bronze(spark).lines, 1)
+    changes = table.restate(literal_rows(spark, [(2,)], "id bigint"), table.read().limit(0))
+    assert plan_of(changes).count("Exchange hashpartitioning") == 2
+    assert tuples(changes, "clave", "cambio") == [(2, "removed")] and table.read().count() == 9

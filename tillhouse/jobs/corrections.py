@@ -14,7 +14,7 @@ from tillhouse.functions.dates import during
 from tillhouse.jobs.gold import IncrementalGold
 from tillhouse.model import ARRIVED_AT, INGESTED_AT
 from tillhouse.operators.expectations import BROKEN_RULES
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import KeySet, lookup, union_all
 from tillhouse.plans import silver as silver_plans
 from tillhouse.plans.silver import Feeds
 from tillhouse.session import concurrently
@@ -59,7 +59,7 @@ def withdraw_loads(
             raw.rewrite(files, lambda rows: rows.where(~is_withdrawn))
         chosen = union_all([table.read(), table.quarantine.read()]).where(is_withdrawn)
         journal, ids = _pending(table, "withdrawn", chosen.select(key))
-        return journal, ids, table.restate(ids, table.spec.first_arrivals(lookup(raw.read(), ids, key, "left_semi")))
+        return journal, ids, table.restate(ids, table.spec.first_arrivals(KeySet(ids).among(raw.read())))
 
     journals, ids, changes = zip(*concurrently(gold.spark, withdraw, silver))
     in_gold = gold.correct(Feeds(*(table.read() for table in silver)), Feeds(*ids))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tillhouse.sources.scratch import materialize, release, row_count
+
 # At most 16 MB of 64-bit ids.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -47,6 +49,51 @@ def lookup(
     return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*theirs)
 
 
+def _word_and_bit(key: str) -> tuple[str, str]:
+    return f"shiftright(bigint({key}), 6) AS _word", f"int({key} & 63)"
+
+
+def _key_words(rows: DataFrame, key: str) -> DataFrame:
+    """Whole-number keys as a bitmap: the `_bits` of each `_word` of 64 that has any."""
+    word, bit = _word_and_bit(key)
+    bits = rows.where(f"{key} IS NOT NULL").selectExpr(word, f"shiftleft(1L, {bit}) AS _bits")
+    return bits.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+
+
+def _marked(rows: DataFrame, words: DataFrame, key: str, name: str) -> DataFrame:
+    word, bit = _word_and_bit(key)
+    found = lookup(rows.selectExpr("*", word), words, "_word", "left")
+    return found.withColumn(name, F.expr(f"if(getbit(_bits, {bit}) = 1, true, NULL)")).drop("_word", "_bits")
+
+
+class KeySet:
+    """The whole numbers in a table's only column, stored as a bitmap, to test the column of that name in other tables.
+
+    Ids that lie close together share a word, so the bitmap is mostly far smaller than the keys. While it is counted to
+    be small it is broadcast, and the tested rows are not shuffled; otherwise they are, as in any join.
+    """
+
+    def __init__(self, keys: DataFrame):
+        [self.key] = keys.columns
+        self._stored = materialize(_key_words(keys, self.key))
+        self._words = self._stored.hint("broadcast" if row_count(self._stored) <= MAX_BROADCAST_KEYS else "merge")
+
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add `name`: true if the row's key is in the set, else null."""
+        return _marked(rows, self._words, self.key, name)
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        return self.marked(rows, "_is_member").where("_is_member").drop("_is_member")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is null or not in the set."""
+        return self.marked(rows, "_is_member").where("_is_member IS NULL").drop("_is_member")
+
+    def release(self) -> None:
+        release(self._stored)
+
+
 def _key_ranges(batch: DataFrame, key: str, middle: int) -> list[tuple[int, int]]:
     """Ranges (first, last) that cover a batch's whole-number keys and leave out the widest gaps between them.
 

@@ -21,6 +21,7 @@ UPDATE_PREFIX = "update="
 MARKER = "_schema.json"
 ATTIC = "_superseded"
 DATA_FILE = "_data_file"
+COMPRESSION = "zstd"
 
 Notes = Mapping[str, Any]
 
@@ -81,7 +82,7 @@ class Table:
             if counters:
                 rows = rows.observe(counted := Observation(), *counters)
             with filesystem.staging_folder(self.spark, self.path) as staged:
-                rows.write.partitionBy(*self.partition_by).parquet(staged)
+                rows.write.partitionBy(*self.partition_by).parquet(staged, compression=COMPRESSION)
                 self.commit(staged, rows.schema, update, {**(notes or {}), **(counted.get if counters else {})})
         return self
 
@@ -169,7 +170,7 @@ class AppendTable(Table):
         self.finish_rewrite()
         rows = change(self._read([unquote(file) for file in files]))
         with filesystem.staging_folder(self.spark, self.path) as staged:
-            rows.write.partitionBy(*self.partition_by, *split_by).parquet(staged)
+            rows.write.partitionBy(*self.partition_by, *split_by).parquet(staged, compression=COMPRESSION)
             self.commit(staged, self.schema(), min(0, *self.updates()) - 1, {"replaces": list(files)})
         self.finish_rewrite()
 
