@@ -11,7 +11,7 @@ from tests.made_up import at, land
 from tillhouse.jobs.export import DESCRIPTIONS, wide_sales
 from tillhouse.learning import recommendations
 from tillhouse.model import ORDERS
-from tillhouse.operators.joins import KeySet
+from tillhouse.operators.joins import KeySet, narrowed_to
 from tillhouse.plans import gold, silver
 from tillhouse.session import setting_unless_set
 from tillhouse.sources.extract import UPLOADS_SCHEMA
@@ -126,3 +126,9 @@ def test_restating_a_few_rows_does_not_shuffle_the_table(spark, tmp_path, like_a
     changes = table.restate(literal_rows(spark, [(2,)], "id bigint"), table.read().limit(0))
     assert plan_of(changes).count("Exchange hashpartitioning") == 2
     assert tuples(changes, "clave", "cambio") == [(2, "removed")] and table.read().count() == 9
+
+
+def test_the_ids_of_a_batch_are_broadcast_as_a_bitmap(spark):
+    narrowed = narrowed_to(spark.range(-500, 500), spark.range(-300, 900, 3), "id")
+    assert "bit_or" in plan_of(narrowed).partition("BroadcastExchange")[2]
+    assert tuples(narrowed) == [(key,) for key in range(-300, 500, 3)]

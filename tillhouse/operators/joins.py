@@ -112,8 +112,8 @@ def narrowed_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Part of a stored history that has all rows whose whole-number key is in the batch, found without shuffling it.
 
     Ids mostly rise with time, so the ranges in which the batch's keys lie let Parquet skip most of the history,
-    even if an old id is sent again. A batch that is counted to be small is also broadcast, which leaves only the
-    true matches.
+    even if an old id is sent again. A batch that is counted to be small is also broadcast, as a bitmap, which leaves
+    only the true matches.
     """
     size, middle = batch.agg(F.count(key), F.percentile_approx(key, 0.5, 100)).first()
     if not size:
@@ -122,7 +122,7 @@ def narrowed_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     in_range = history.where(" OR ".join(f"({key} >= {first}L AND {key} <= {last}L)" for first, last in ranges))
     if size > MAX_BROADCAST_KEYS:
         return in_range
-    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")
+    return _marked(in_range, F.broadcast(_key_words(batch, key)), key, "_is_new").where("_is_new").drop("_is_new")
 
 
 def as_of(days: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
