@@ -14,6 +14,7 @@ from tillhouse.model import ORDERS
 from tillhouse.operators.joins import KeySet, narrowed_to
 from tillhouse.plans import gold, silver
 from tillhouse.session import setting_unless_set
+from tillhouse.sources import records
 from tillhouse.sources.extract import UPLOADS_SCHEMA
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import literal_rows
@@ -132,3 +133,20 @@ def test_the_ids_of_a_batch_are_broadcast_as_a_bitmap(spark):
     narrowed = narrowed_to(spark.range(-500, 500), spark.range(-300, 900, 3), "id")
     assert "bit_or" in plan_of(narrowed).partition("BroadcastExchange")[2]
     assert tuples(narrowed) == [(key,) for key in range(-300, 500, 3)]
+
+
+def test_values_that_fit_their_columns_are_passed_over_and_all_others_rescued(spark):
+    # Deliberately mistyped and misleading members, made up for the test.
+    fitting = r'{"order_id" : -12 , "total_pedido": 1.5e3, "canal_venta": "a\", \"iva\": 1}", "customer_id": null}'
+    odd = [
+        '{"order_id": 9223372036854775808, "customer_id": 9223372036854775807, "total_pedido": "7"}',
+        r'{"order_id": 1.0, "iva": "order_id", "order_id": true, "ORDER_ID": 3, "order_id2": 4}',
+    ]
+    texts = ["[]", "[{}]", f"[{fitting}]", f"[{odd[0]}, {{}}, {fitting},\n{fitting}, {odd[1]}]"]
+    files = literal_rows(spark, [(text,) for text in texts], "contenido string")
+    files = files.selectExpr("*", "'pedidos' AS entidad", "'a.json' AS file_path")
+    fields = records.declared_fields(ORDERS)
+    few, every = (records.json_values(files, ["entidad", "file_path"], known) for known in (fields, ()))
+    assert (few.count(), every.count()) == (8, 20)
+    rescued, expected = (tuples(records.lost_values(values, {"pedidos": fields})) for values in (few, every))
+    assert rescued == expected and len(rescued) == 7

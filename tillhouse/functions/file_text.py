@@ -4,6 +4,9 @@ Spark's readers need a fixed schema and normalise what they read. Audits and sch
 the opposite: every field that a file has, exactly as it was written.
 """
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +34,9 @@ JSON_RECORDS = rf"\A{SPACE}\[{SPACE}(?:{JSON_OBJECT}(?:,{SPACE}{JSON_OBJECT})*+)
 VALID_TOKEN = r'(?>"[^"\\]*(?:\\.[^"\\]*)*+"|[-+.0-9a-zE]+)'
 PUNCTUATION = r"[ \t\r\n:,{}\[\]]*"
 
+# JSON values that a column of each type is certain to hold.
+FITTING_VALUES = {"string": VALID_TOKEN, "bigint": "(?:-?[0-9]{1,18}|null)", "double": f"(?:{JSON_NUMBER}|null)"}
+
 
 def typed(text: Column, data_type: str) -> Column:
     """Text as a bigint, double, date or string; null if it is not written as one (`12,50`, `N/D`)."""
@@ -81,8 +87,21 @@ def with_numbers_quoted(text: Column) -> Column:
     return F.regexp_replace(text, rf'\G((?:[^"0-9-]+|{JSON_STRING})*+)({JSON_NUMBER})', '$1"$2"')
 
 
-def json_pieces(text: Column, members: int) -> Column:
-    """A text that passes `is_json_records`, cut after every so many members."""
+def json_pieces(text: Column, members: int, known: Mapping[str, str] | None = None) -> Column:
+    """A text that passes `is_json_records`, cut after every so many members.
+
+    `known` has types by field name. Members that plainly have such a name and a value of its type are left out.
+    """
+    plain = {name: data_type for name, data_type in (known or {}).items() if re.fullmatch("[A-Za-z0-9_]+", name)}
+    by_type = [
+        f'"(?:{names})"{SPACE}:{SPACE}{value}'
+        for data_type, value in FITTING_VALUES.items()
+        if (names := "|".join(name for name in plain if plain[name] == data_type))
+    ]
+    if by_type:
+        fitting = f"(?>(?:{'|'.join(by_type)}){SPACE}[,}}]{PUNCTUATION})"
+        other = f"(?>(?!{fitting}){VALID_TOKEN}{PUNCTUATION}{VALID_TOKEN}{PUNCTUATION})"
+        return F.regexp_extract_all(text, F.lit(rf"\G{PUNCTUATION}{fitting}*+({other}{{0,{members}}}+)"), 1)
     return F.regexp_extract_all(text, F.lit(rf"(?:{VALID_TOKEN}{PUNCTUATION}){{2,{2 * members}}}+"), 0)
 
 

@@ -16,6 +16,7 @@ from tillhouse.operators.dedupe import first_per_key, last_per_key
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import SPLIT_SETTINGS, setting_unless_set
 from tillhouse.sources import filesystem, records
+from tillhouse.sources.records import Field
 from tillhouse.sources.scratch import materialize, release
 from tillhouse.sources.tables import AppendTable
 
@@ -83,17 +84,20 @@ class NewFiles:
     files: DataFrame
     count: int
 
-    def records(self, fields: Sequence[records.Field]) -> DataFrame:
+    def records(self, fields: Sequence[Field]) -> DataFrame:
         """One row per record: the columns of the `fields`, uncleaned, and the lineage columns."""
         if self.entity.file_format == "csv":
             return records.csv_records(self._csv_rows(), fields, list(LINEAGE))
         return self._with_lineage(records.json_records(self.text, fields, ["_path"], all_legible=True))
 
-    def values(self) -> DataFrame:
-        """One row per value, as `records.csv_values` describes it, with the lineage columns."""
+    def values(self, known: Sequence[Field] = ()) -> DataFrame:
+        """One row per value, as `records.csv_values` describes it, with the lineage columns.
+
+        Values that one of the `known` fields holds may be left out.
+        """
         if self.entity.file_format == "csv":
             return records.csv_values(self._csv_rows(), list(LINEAGE))
-        return self._with_lineage(records.json_values(self.text, ["_path"], share_files=False, all_legible=True))
+        return self._with_lineage(records.json_values(self.text, ["_path"], known, share_files=False, all_legible=True))
 
     def _with_lineage(self, rows: DataFrame, *more: str) -> DataFrame:
         # Left to itself, Spark might broadcast the rows, which it takes to be as small as their compressed text.

@@ -114,16 +114,23 @@ def csv_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def json_values(
-    files: DataFrame, keep: Sequence[str], *, share_files: bool = True, all_legible: bool = False
+    files: DataFrame,
+    keep: Sequence[str],
+    known: Sequence[Field] = (),
+    *,
+    share_files: bool = True,
+    all_legible: bool = False,
 ) -> DataFrame:
     """One row per member of each JSON object, with the columns of `csv_values`.
 
     Members have no position. `literal` keeps the quotes of a string, as "12" is no number in JSON. With
     `share_files`, the pieces of a file are dealt to many tasks; without, no text is shuffled.
+    Members that one of the `known` fields holds may be left out, which is far cheaper than making rows of them.
     """
     text = F.col("contenido")
     readable = files if all_legible else legible_json(files)
-    pieces = readable.select(*keep, F.explode(file_text.json_pieces(text, PIECE_SIZE)).alias("piece"))
+    types = {field.name: field.data_type for field in known}
+    pieces = readable.select(*keep, F.explode(file_text.json_pieces(text, PIECE_SIZE, types)).alias("piece"))
     pieces = spread(pieces) if share_files else pieces
     members = pieces.select(*keep, F.inline(file_text.json_members(F.col("piece"))))
     return members.select(

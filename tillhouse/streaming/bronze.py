@@ -112,8 +112,8 @@ class BronzeTable:
     def _first_fields(self) -> list[Field]:
         return declared_fields(self.entity)
 
-    def _found_fields(self, files: NewFiles) -> Sequence[tuple[str, str]]:
-        """The names and types of those fields of new files that should have a column."""
+    def _found_fields(self, files: NewFiles, known: Sequence[Field]) -> Sequence[tuple[str, str]]:
+        """The names and types of those fields of new files that should have a column, beyond those `known`."""
         return []
 
     def _create(self) -> None:
@@ -126,7 +126,7 @@ class BronzeTable:
     def _fields_for(self, files: NewFiles, update: int) -> list[Field]:
         fields = {field.name: field for field in self.fields(update - 1)}
         taken = {"update", *self.entity.fields, *(field.column.lower() for field in fields.values())}
-        for name, data_type in self._found_fields(files):
+        for name, data_type in self._found_fields(files, list(fields.values())):
             if name not in fields:
                 fields[name] = Field(name, data_type, name if name in self.entity.fields else _column_name(name, taken))
                 taken.add(fields[name].column.lower())
@@ -136,7 +136,8 @@ class BronzeTable:
         fields = self._fields_for(files, update)
         writes = [(self.rows, files.records(fields), {"fields": fields}, ["count(*) AS records"])]
         if self.rescued:
-            values = files.values().withColumns({"entidad": F.lit(self.entity.name), "file_path": F.col(SOURCE_FILE)})
+            origin = {"entidad": F.lit(self.entity.name), "file_path": F.col(SOURCE_FILE)}
+            values = files.values(fields).withColumns(origin)
             counters = [f"zeroifnull(sum(if(motivo = '{why}', veces, 0))) AS {why}" for why in RESCUE_REASONS]
             writes.append((self.rescued, lost_values(values, {self.entity.name: fields}), {}, counters))
 
@@ -157,8 +158,8 @@ class EvolvingBronzeTable(BronzeTable):
         """The column of each field beyond the declared ones, by the field's name in the files."""
         return {field.name: field.column for field in self.fields() if field.name not in self.entity.fields}
 
-    def _found_fields(self, files: NewFiles) -> Sequence[tuple[str, str]]:
-        surplus = files.values().where(f"campo IS NOT NULL AND (posicion < {len(self.entity.fields)}) IS NOT TRUE")
+    def _found_fields(self, files: NewFiles, known: Sequence[Field]) -> Sequence[tuple[str, str]]:
+        surplus = files.values(known).where(f"campo IS NOT NULL AND (posicion < {len(self.entity.fields)}) IS NOT TRUE")
         return sorted(surplus.select("campo", F.lit("string")).distinct().collect())
 
 
@@ -172,8 +173,8 @@ class InferredBronzeTable(BronzeTable):
     def _first_fields(self) -> list[Field]:
         return []
 
-    def _found_fields(self, files: NewFiles) -> Sequence[tuple[str, str]]:
-        found = field_types(files.values(), [], SOURCE_FILE, ARRIVED_AT)
+    def _found_fields(self, files: NewFiles, known: Sequence[Field]) -> Sequence[tuple[str, str]]:
+        found = field_types(files.values(known), [], SOURCE_FILE, ARRIVED_AT)
         ordered = sorted(found.select(F.zeroifnull("posicion"), "campo", "tipo").collect())
         return [(name, data_type) for _, name, data_type in ordered]
 
