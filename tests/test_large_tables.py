@@ -4,18 +4,19 @@ from contextlib import ExitStack
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import small_shop
 from tests.compare import assert_same_rows, plan_of, tuples
 from tests.made_up import at, land
 from tillhouse.jobs.export import DESCRIPTIONS, wide_sales
 from tillhouse.learning import recommendations
-from tillhouse.model import ORDERS
+from tillhouse.model import LINES, ORDERS
 from tillhouse.operators.joins import KeySet, narrowed_to
 from tillhouse.plans import gold, silver
 from tillhouse.session import setting_unless_set
 from tillhouse.sources import records
-from tillhouse.sources.extract import UPLOADS_SCHEMA
+from tillhouse.sources.extract import UPLOADS_SCHEMA, read_raw
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import literal_rows
 from tillhouse.streaming.bronze import BronzeTable
@@ -150,3 +151,22 @@ def test_values_that_fit_their_columns_are_passed_over_and_all_others_rescued(sp
     assert (few.count(), every.count()) == (8, 20)
     rescued, expected = (tuples(records.lost_values(values, {"pedidos": fields})) for values in (few, every))
     assert rescued == expected and len(rescued) == 7
+
+
+@pytest.fixture(scope="module")
+def many_lines(spark, tmp_path_factory):
+    """A data folder with some 40 MB of order lines."""
+    folder = tmp_path_factory.mktemp("lines")
+    columns = ["id AS order_item_id", "xxhash64(id) AS order_id", "xxhash64(id, 1) AS product_id"]
+    spark.range(0, 2_000_000, 1, 8).selectExpr(*columns).write.parquet(f"{folder}/{LINES.raw_table}.parquet")
+    return str(folder)
+
+
+def largest_share(rows):
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_a_larger_table_is_grouped_by_more_tasks(untuned, many_lines):
+    untuned.conf.set("spark.sql.shuffle.partitions", "1")
+    assert largest_share(read_raw(untuned, many_lines, LINES).select("order_id", "product_id").distinct()) < 0.5

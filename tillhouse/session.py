@@ -45,6 +45,11 @@ LOCAL_SETTINGS = {
 # A task reads at most this much. Spark's default counts each file as 4 MB more, which gives a task at most 32 files.
 SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "64k"}
 
+# Sorted or grouped, narrow rows take ten to twenty times the memory that they take in Parquet or in a shuffle.
+SMALL_TASK_SETTINGS = SPLIT_SETTINGS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+FIRST_SHUFFLE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+TABLE_BYTES_PER_PARTITION = 4 * 2**20
+
 # How many callers are inside `setting_unless_set`, by session and setting.
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 _holders_lock = Lock()
@@ -81,6 +86,21 @@ def setting_unless_set(spark: SparkSession, name: str, value: str) -> Iterator[N
                     spark.conf.unset(name)
 
 
+def use_small_tasks(spark: SparkSession, table_bytes: int) -> None:
+    """From now on let a larger table make more tasks, not larger ones. Results do not depend on it.
+
+    Sizes that the session has set itself are kept. Shuffles start from enough partitions for a table of `table_bytes`,
+    and adaptive execution merges those that turn out small.
+    """
+    with _holders_lock:
+        for name, value in SMALL_TASK_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+        present = spark.conf.get(FIRST_SHUFFLE_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+        if (needed := table_bytes // TABLE_BYTES_PER_PARTITION) > int(present):
+            spark.conf.set(FIRST_SHUFFLE_PARTITIONS, str(needed))
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `job` for all items at once, so that small Spark jobs fill the cores that large ones leave idle.
 

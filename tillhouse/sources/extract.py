@@ -1,18 +1,23 @@
 """Read a data folder: `<entity>_raw.parquet` for each entity, and `landing_uploads.parquet`.
 
 Each may be a single file or a folder of files. Schemas are declared, so opening a table runs no job.
+Opening Bronze rows sizes the session's tasks for them, as `tillhouse.session.use_small_tasks` describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import Entity
+from tillhouse.session import use_small_tasks
+from tillhouse.sources import filesystem
 
 UPLOADS_SCHEMA = "upload_id bigint, entidad string, file_path string, modified_at timestamp, contenido string"
 
 
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """An entity's Bronze rows."""
-    return spark.read.schema(entity.raw_schema).parquet(f"{data_dir}/{entity.raw_table}.parquet")
+    path = f"{data_dir}/{entity.raw_table}.parquet"
+    use_small_tasks(spark, filesystem.size_of(spark, path))
+    return spark.read.schema(entity.raw_schema).parquet(path)
 
 
 def stream_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

@@ -84,6 +84,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def size_of(spark: SparkSession, pattern: str) -> int:
+    """The bytes in the files and folders that match a path or pattern."""
+    system, location = _locate(spark, pattern)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(location) or ())
+
+
 def modified_at(spark: SparkSession, path: str) -> float:
     """When a file was last written, in seconds since 1970."""
     system, location = _locate(spark, path)
