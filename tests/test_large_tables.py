@@ -170,3 +170,7 @@ def largest_share(rows):
 def test_a_larger_table_is_grouped_by_more_tasks(untuned, many_lines):
     untuned.conf.set("spark.sql.shuffle.partitions", "1")
     assert largest_share(read_raw(untuned, many_lines, LINES).select("order_id", "product_id").distinct()) < 0.5
+
+
+def test_a_larger_table_is_read_and_sorted_by_more_tasks(untuned, many_lines):
+    assert largest_share(read_raw(untuned, many_lines, LINES)) < 0.5
