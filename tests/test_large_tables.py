@@ -16,10 +16,11 @@ from tillhouse.operators.joins import KeySet, narrowed_to
 from tillhouse.plans import gold, silver
 from tillhouse.session import setting_unless_set
 from tillhouse.sources import records
-from tillhouse.sources.extract import UPLOADS_SCHEMA, read_raw
+from tillhouse.sources.extract import UPLOADS_SCHEMA, read_raw, stream_raw
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import literal_rows
 from tillhouse.streaming.bronze import BronzeTable
+from tillhouse.streaming.runner import run_updates
 from tillhouse.streaming.silver import SilverTable
 
 
@@ -174,3 +175,9 @@ def test_a_larger_table_is_grouped_by_more_tasks(untuned, many_lines):
 
 def test_a_larger_table_is_read_and_sorted_by_more_tasks(untuned, many_lines):
     assert largest_share(read_raw(untuned, many_lines, LINES)) < 0.5
+
+
+def test_a_larger_batch_of_a_stream_is_read_by_more_tasks(untuned, many_lines, tmp_path):
+    shares, stream = [], stream_raw(untuned, many_lines, LINES)
+    run_updates(stream, str(tmp_path), lambda rows, _: shares.append(largest_share(rows)))
+    assert len(shares) == 1 and shares[0] < 0.5

@@ -22,6 +22,7 @@ def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 def stream_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """An entity's Bronze rows as a stream."""
+    use_small_tasks(spark, filesystem.size_of(spark, f"{data_dir}/{entity.raw_table}.parquet"))
     # A file stream takes a single file only through a pattern, hence the braces.
     return spark.readStream.schema(entity.raw_schema).parquet(f"{data_dir}/{{{entity.raw_table}.parquet}}")
 
