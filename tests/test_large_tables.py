@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests import small_shop
 from tests.compare import assert_same_rows, plan_of, tuples
 from tests.made_up import at, land
+from tillhouse.jobs import fact_maintenance
 from tillhouse.jobs.export import DESCRIPTIONS, wide_sales
 from tillhouse.learning import recommendations
 from tillhouse.model import LINES, ORDERS
@@ -18,7 +19,7 @@ from tillhouse.session import setting_unless_set
 from tillhouse.sources import records
 from tillhouse.sources.extract import UPLOADS_SCHEMA, read_raw, stream_raw
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.sources.scratch import literal_rows
+from tillhouse.sources.scratch import literal_rows, materialize
 from tillhouse.streaming.bronze import BronzeTable
 from tillhouse.streaming.runner import run_updates
 from tillhouse.streaming.silver import SilverTable
@@ -181,3 +182,27 @@ def test_a_larger_batch_of_a_stream_is_read_by_more_tasks(untuned, many_lines, t
     shares, stream = [], stream_raw(untuned, many_lines, LINES)
     run_updates(stream, str(tmp_path), lambda rows, _: shares.append(largest_share(rows)))
     assert len(shares) == 1 and shares[0] < 0.5
+
+
+@pytest.fixture
+def shuffling_joins(monkeypatch, like_a_cluster):
+    """The joins that shuffle both sides, in the working tables that the fact's upkeep stores from now on."""
+    found = []
+
+    def explain_and_store(rows, **settings):
+        found.extend(line for line in plan_of(rows).splitlines() if "Join" in line and "Broadcast" not in line)
+        return materialize(rows, **settings)
+
+    monkeypatch.setattr(fact_maintenance, "materialize", explain_and_store)
+    return found
+
+
+def test_a_correction_finds_the_affected_lines_without_shuffling_all_lines(spark, tmp_path, shuffling_joins):
+    whole = silver.Feeds(*map(materialize, silver.from_bronze(small_shop.bronze(spark))))
+    earlier = whole._replace(customers=whole.customers.where("customer_id != 2"))
+    fact = fact_maintenance.IncrementalFact(spark, str(tmp_path))
+    fact.merge(earlier, earlier, 1)
+    none = silver.Feeds(*(rows.select(spec.key).limit(0) for spec, rows in zip(silver.SPECS, whole)))
+    changes = fact.correct(whole, none._replace(customers=literal_rows(spark, [(2,)], "customer_id bigint")))
+    assert tuples(changes, "clave", "cambio") == [(3, "added"), (4, "added")]
+    assert shuffling_joins and all("LeftOuter" in join and "_word" not in join for join in shuffling_joins)

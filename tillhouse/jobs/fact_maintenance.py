@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.operators.joins import lookup, narrowed_to, union_all
+from tillhouse.operators.joins import KeySet, lookup, narrowed_to, union_all
 from tillhouse.plans import gold
 from tillhouse.plans.silver import Feeds
 from tillhouse.session import concurrently
@@ -52,17 +52,19 @@ class IncrementalFact(CheckedTable):
 
     def correct(self, whole: Feeds, changed: Feeds) -> DataFrame:
         """Judge anew the lines that depend on the `changed` ids of Silver's tables; the fact's `differences`."""
-        buyers_orders = lookup(whole.orders, changed.customers, "customer_id", "left_semi").select("order_id")
-        dependent = [
-            lookup(whole.lines, buyers_orders.union(changed.orders), "order_id", "left_semi"),
-            lookup(whole.lines, changed.products, "product_id", "left_semi"),
-        ]
+        buyers, products = concurrently(self.spark, KeySet, [changed.customers, changed.products])
+        orders = KeySet(buyers.among(whole.orders).select("order_id").union(changed.orders))
+        dependent = [orders.among(whole.lines), products.among(whole.lines)]
         ids = materialize(union_all(part.select("order_item_id") for part in (changed.lines, *dependent)))
-        lines = whole.lines.join(ids, "order_item_id", "left_semi")
-        traced = materialize(gold.traced_lines(whole._replace(lines=lines)))
-        replace_keys(self.unmatched, ids, _unmatched(traced, lines))
+        affected = KeySet(ids)
+        lines = affected.among(whole.lines)
+        headers = KeySet(lines.select("order_id"))
+        traced = materialize(gold.traced_lines(whole._replace(lines=lines, orders=headers.among(whole.orders))))
+        replace_keys(self.unmatched, affected, _unmatched(traced, lines))
         changes = self.restate(ids, gold.fact_rows(traced.where("causa IS NULL")))
         release(traced)
+        for keys in (buyers, products, orders, affected, headers):
+            keys.release()
         return changes
 
     def _woken_by(self, new: Feeds, update: int) -> list[DataFrame]:
