@@ -206,3 +206,11 @@ def test_a_correction_finds_the_affected_lines_without_shuffling_all_lines(spark
     changes = fact.correct(whole, none._replace(customers=literal_rows(spark, [(2,)], "customer_id bigint")))
     assert tuples(changes, "clave", "cambio") == [(3, "added"), (4, "added")]
     assert shuffling_joins and all("LeftOuter" in join and "_word" not in join for join in shuffling_joins)
+
+
+def test_a_merge_shuffles_lines_only_to_meet_their_headers(spark, tmp_path, shuffling_joins):
+    whole = silver.Feeds(*map(materialize, silver.from_bronze(small_shop.bronze(spark))))
+    fact = fact_maintenance.IncrementalFact(spark, str(tmp_path))
+    fact.merge(whole, whole, 1)
+    assert len(shuffling_joins) == 1 and "order_id" in shuffling_joins[0]
+    assert_same_rows(fact.read(), gold.from_silver(whole).sales)

@@ -12,7 +12,7 @@ from tillhouse.plans.silver import Feeds
 from tillhouse.session import concurrently
 from tillhouse.sources.checked import CheckedTable, replace_keys
 from tillhouse.sources.scratch import materialize, release
-from tillhouse.sources.tables import AppendTable, PartitionedTable
+from tillhouse.sources.tables import COMPRESSION, AppendTable, PartitionedTable
 
 
 class IncrementalFact(CheckedTable):
@@ -40,7 +40,7 @@ class IncrementalFact(CheckedTable):
         if self.unmatched.updates(before=update):
             lines = materialize(union_all([lines, *self._woken_by(new, update)]).select(*lines.columns))
             whole = whole._replace(orders=narrowed_to(whole.orders, lines, "order_id"))
-        traced = materialize(gold.traced_lines(whole._replace(lines=lines)))
+        traced = self._traced(whole._replace(lines=lines))
         if self.unmatched.has(update):
             # A resumed merge may know more parents than it did when it stored the unmatched lines, so those decide.
             ready = traced.join(self.unmatched.read_update(update), "order_item_id", "left_anti")
@@ -59,7 +59,7 @@ class IncrementalFact(CheckedTable):
         affected = KeySet(ids)
         lines = affected.among(whole.lines)
         headers = KeySet(lines.select("order_id"))
-        traced = materialize(gold.traced_lines(whole._replace(lines=lines, orders=headers.among(whole.orders))))
+        traced = self._traced(whole._replace(lines=lines, orders=headers.among(whole.orders)))
         replace_keys(self.unmatched, affected, _unmatched(traced, lines))
         changes = self.restate(ids, gold.fact_rows(traced.where("causa IS NULL")))
         release(traced)
@@ -67,6 +67,15 @@ class IncrementalFact(CheckedTable):
             keys.release()
         return changes
 
+    def _traced(self, silver: Feeds) -> DataFrame:
+        """`gold.traced_lines`, stored. With bitmaps of customers and products, lines are shuffled by order alone."""
+        ids = [silver.customers.select("customer_id"), silver.products.select("product_id")]
+        key_sets = concurrently(self.spark, KeySet, ids)
+        traced = materialize(gold.traced_lines(silver, key_sets), options={"compression": COMPRESSION})
+        for keys in key_sets:
+            keys.release()
+        return traced
+
     def _woken_by(self, new: Feeds, update: int) -> list[DataFrame]:
         unmatched = self.unmatched.read(before=update)
         arrivals = {

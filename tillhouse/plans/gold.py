@@ -13,7 +13,7 @@ from tillhouse.functions.amounts import line_amount
 from tillhouse.functions.dates import date_key
 from tillhouse.model import LINEAGE
 from tillhouse.operators.expectations import Rule, Severity, TableSpec
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeySet, lookup
 from tillhouse.plans.silver import ALLOWED_SEGMENT, Feeds
 
 
@@ -173,16 +173,22 @@ def sales_candidates(
     return fact_rows(lookup(sold, headers.hint("merge"), "order_id"), *descriptions)
 
 
-def traced_lines(silver: Feeds) -> DataFrame:
+def traced_lines(silver: Feeds, key_sets: Sequence[KeySet] = ()) -> DataFrame:
     """Every Silver line with its header's columns and `causa`, the first thing it lacks to be a fact candidate.
 
-    That is `no_order`, `no_customer`, `no_product` or `no_date`; null if it lacks nothing.
+    That is `no_order`, `no_customer`, `no_product` or `no_date`; null if it lacks nothing. `key_sets` may hold the ids
+    of these customers and products, and then stand in for the two tables.
     """
-    customers = silver.customers.selectExpr("customer_id", "true AS has_customer")
-    products = silver.products.selectExpr("product_id", "true AS has_product")
+    stored = {keys.key: keys for keys in key_sets}
+
+    def marked(rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
+        if key in stored:
+            return stored[key].marked(rows, name)
+        return lookup(rows, members.selectExpr(key, f"true AS {name}"), key, "left")
+
     orders = silver.orders.drop(*LINEAGE).withColumn("has_order", F.lit(True))
-    headers = lookup(orders, customers, "customer_id", "left")
-    lines = lookup(lookup(silver.lines, products, "product_id", "left"), headers, "order_id", "left")
+    headers = marked(orders, silver.customers, "customer_id", "has_customer")
+    lines = lookup(marked(silver.lines, silver.products, "product_id", "has_product"), headers, "order_id", "left")
     lacks = (
         F.when(F.isnull("has_order"), "no_order")
         .when(F.isnull("has_customer"), "no_customer")
