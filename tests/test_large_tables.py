@@ -12,8 +12,8 @@ from tests.made_up import at, land
 from tillhouse.jobs import fact_maintenance
 from tillhouse.jobs.export import DESCRIPTIONS, wide_sales
 from tillhouse.learning import recommendations
-from tillhouse.model import LINES, ORDERS
-from tillhouse.operators.joins import KeySet, narrowed_to
+from tillhouse.model import CUSTOMERS, LINES, ORDERS, PRODUCTS
+from tillhouse.operators.joins import KeySet, lookup, narrowed_to
 from tillhouse.plans import gold, silver
 from tillhouse.session import setting_unless_set
 from tillhouse.sources import records
@@ -214,3 +214,39 @@ def test_a_merge_shuffles_lines_only_to_meet_their_headers(spark, tmp_path, shuf
     fact.merge(whole, whole, 1)
     assert len(shuffling_joins) == 1 and "order_id" in shuffling_joins[0]
     assert_same_rows(fact.read(), gold.from_silver(whole).sales)
+
+
+@pytest.fixture(scope="module")
+def best_seller(spark, tmp_path_factory):
+    """A data folder with 30,000 orders of two lines worth 1 each. The first line of every order sells product 0."""
+    folder = tmp_path_factory.mktemp("best_seller")
+    header = ["'2024-01-05' AS fecha_pedido", "'portal' AS canal_venta", "'completado' AS estado_pedido"]
+    line = ["id % 2 * (id % 1000) AS product_id", "1L AS cantidad", "1D AS precio_unitario", "0D AS descuento"]
+    tables = [
+        (CUSTOMERS, 100, ["id AS customer_id", "'Retail' AS segmento", "'Chile' AS pais"]),
+        (PRODUCTS, 1_000, ["id AS product_id", "1D AS precio_unitario", "if(id = 0, 'A', 'B') AS categoria"]),
+        (ORDERS, 30_000, ["xxhash64(id) AS order_id", "id % 100 AS customer_id", *header]),
+        (LINES, 60_000, ["id AS order_item_id", "xxhash64(id div 2) AS order_id", *line]),
+    ]
+    for entity, count, columns in tables:
+        spark.range(0, count, 1, 8).selectExpr(*columns).write.parquet(f"{folder}/{entity.raw_table}.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def scaled_down(untuned):
+    """A session to which small tables are large: a task's share is 64 KB, and no dimension is broadcast."""
+    untuned.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    untuned.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    untuned.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    untuned.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    untuned.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    untuned.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "0")
+    return untuned
+
+
+def test_the_lines_of_a_best_seller_are_joined_by_several_tasks(scaled_down, best_seller):
+    lines, products = (read_raw(scaled_down, best_seller, entity) for entity in (LINES, PRODUCTS))
+    sold = lookup(lines, products.select("product_id"), "product_id")
+    tasks = sold.groupBy(F.spark_partition_id()).agg(F.count("*").alias("lines"), F.max("order_id")).collect()
+    assert sum(task.lines for task in tasks) == 60_000 and max(task.lines for task in tasks) < 15_000

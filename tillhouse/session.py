@@ -46,10 +46,15 @@ LOCAL_SETTINGS = {
 SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "64k"}
 
 # Sorted or grouped, narrow rows take ten to twenty times the memory that they take in Parquet or in a shuffle.
-SMALL_TASK_SETTINGS = SPLIT_SETTINGS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SMALL_TASK_SETTINGS = SPLIT_SETTINGS | {PARTITION_SIZE: "16m"}
 FIRST_SHUFFLE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 TABLE_BYTES_PER_PARTITION = 4 * 2**20
 
+# By default a join leaves a hot key's partition to one task until it exceeds both 256 MB and five times the median.
+HOT_PARTITION_SIZE = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+HOT_PARTITION_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+
 # How many callers are inside `setting_unless_set`, by session and setting.
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 _holders_lock = Lock()
@@ -90,10 +95,12 @@ def use_small_tasks(spark: SparkSession, table_bytes: int) -> None:
     """From now on let a larger table make more tasks, not larger ones. Results do not depend on it.
 
     Sizes that the session has set itself are kept. Shuffles start from enough partitions for a table of `table_bytes`,
-    and adaptive execution merges those that turn out small.
+    and adaptive execution merges those that turn out small. In joins it also splits those that a hot key makes larger
+    than a task's share and than twice the median.
     """
     with _holders_lock:
-        for name, value in SMALL_TASK_SETTINGS.items():
+        share = spark.conf.get(PARTITION_SIZE, None) or SMALL_TASK_SETTINGS[PARTITION_SIZE]
+        for name, value in (SMALL_TASK_SETTINGS | {HOT_PARTITION_SIZE: share, HOT_PARTITION_FACTOR: "2"}).items():
             if spark.conf.get(name, None) is None:
                 spark.conf.set(name, value)
         present = spark.conf.get(FIRST_SHUFFLE_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
