@@ -15,6 +15,7 @@ from tillhouse.learning import recommendations
 from tillhouse.model import CUSTOMERS, LINES, ORDERS, PRODUCTS
 from tillhouse.operators.joins import KeySet, lookup, narrowed_to
 from tillhouse.plans import gold, silver
+from tillhouse.queries import analytics
 from tillhouse.session import setting_unless_set
 from tillhouse.sources import records
 from tillhouse.sources.extract import UPLOADS_SCHEMA, read_raw, stream_raw
@@ -250,3 +251,14 @@ def test_the_lines_of_a_best_seller_are_joined_by_several_tasks(scaled_down, bes
     sold = lookup(lines, products.select("product_id"), "product_id")
     tasks = sold.groupBy(F.spark_partition_id()).agg(F.count("*").alias("lines"), F.max("order_id")).collect()
     assert sum(task.lines for task in tasks) == 60_000 and max(task.lines for task in tasks) < 15_000
+
+
+def test_the_cube_groups_lines_where_they_met_their_headers(scaled_down, best_seller):
+    cube = analytics.sales_cube(scaled_down, best_seller)
+    joins = [line for line in plan_of(cube).splitlines() if "Join" in line]
+    assert len(joins) == 3 and "order_id" in joins[0]
+    assert [row for row in tuples(cube, "nivel", "categoria", "ventas", "pedidos") if row[0] in (0, 7)] == [
+        (0, "A", 30_000, 30_000),
+        (0, "B", 30_000, 30_000),
+        (7, None, 60_000, 30_000),
+    ]

@@ -35,8 +35,11 @@ def cube(star: Star) -> DataFrame:
     `nivel` adds 4, 2 and 1 for each of the three that is totalled over, which tells a total from a null
     value. An order has one country and one channel, so order counts add up over those two: the lines
     are expanded twofold, with and without category, and only the small result is expanded further.
+
+    Build an unstored star with the descriptions `pais` and `categoria`. The lines of an order are then
+    grouped in the task that joined them to their header, without being scattered by product first.
     """
-    lines = star.with_product(star.with_customer(star.sales, ["pais"]), ["categoria"])
+    lines = star.described_sales(["pais"], ["categoria"])
     order = ["order_id", "pais", "canal_venta"]
     category = ["categoria", "all_categories"]
     sums = [total("ventas").alias("ventas"), tally("unidades").alias("unidades")]

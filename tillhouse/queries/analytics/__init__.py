@@ -18,7 +18,7 @@ def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales for every combination of country, category and channel filters."""
-    return sales.cube(star(spark, data_dir))
+    return sales.cube(star(spark, data_dir, ["pais", "categoria"]))
 
 
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
