@@ -14,7 +14,8 @@ from tillhouse.jobs.export import DESCRIPTIONS, wide_sales
 from tillhouse.learning import recommendations
 from tillhouse.model import CUSTOMERS, LINES, ORDERS, PRODUCTS
 from tillhouse.operators.joins import KeySet, lookup, narrowed_to
-from tillhouse.plans import gold, silver
+from tillhouse.plans import gold, marts, silver
+from tillhouse.plans.totals import StoredTotals
 from tillhouse.queries import analytics
 from tillhouse.session import setting_unless_set
 from tillhouse.sources import records
@@ -262,3 +263,18 @@ def test_the_cube_groups_lines_where_they_met_their_headers(scaled_down, best_se
         (0, "B", 30_000, 30_000),
         (7, None, 60_000, 30_000),
     ]
+
+
+def test_the_dashboard_broadcasts_neither_a_dimension_nor_the_totals_of_its_members(spark, monkeypatch):
+    totals = StoredTotals(gold.Star(*map(materialize, gold.from_silver(silver.from_bronze(small_shop.bronze(spark))))))
+    by_customer = [marts.by_segment, marts.by_country, marts.by_city]
+    by_product = [marts.by_category, marts.subcategory_ranking, marts.inventory]
+    plans = [plan_of(dataset(totals)) for dataset in by_customer + by_product]
+
+    def explain_and_store(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(marts, "materialize", explain_and_store)
+    marts.product_ranking(totals)
+    assert len(plans) == 7 and not any("Broadcast" in plan for plan in plans)

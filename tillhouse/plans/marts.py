@@ -22,14 +22,22 @@ def _with_ticket(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ticket_promedio", ratio("ventas", "pedidos"))
 
 
+def _described(sums: DataFrame, dimension: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Add columns of a dimension to the totals of its members.
+
+    Both sides have a row per member, so neither is one to broadcast, however small it looks in compressed files.
+    """
+    return sums.join(dimension.select(key, *columns).hint("merge"), key)
+
+
 def _by_customer_attributes(totals: Totals, *columns: str) -> DataFrame:
     sales, orders = added_up("ventas", "pedidos")
-    customers = totals.star.with_customer(totals.per_customer(), columns)
+    customers = _described(totals.per_customer(), totals.star.customers, "customer_key", *columns)
     return customers.groupBy(*columns).agg(sales, F.count("*").alias("clientes"), orders)
 
 
 def _by_product_attributes(totals: Totals, *columns: str) -> DataFrame:
-    products = totals.star.with_product(totals.per_product(), columns)
+    products = _described(totals.per_product(), totals.star.products, "product_key", *columns)
     return products.groupBy(*columns).agg(*added_up("ventas", "unidades"))
 
 
@@ -83,7 +91,7 @@ def by_city(totals: Totals) -> DataFrame:
 def product_ranking(totals: Totals) -> DataFrame:
     """Every sold product with its rank by sales. Ties share a position and leave a gap after it."""
     details = ["nombre_producto", "categoria"]
-    products = materialize(totals.star.with_product(totals.per_product(), details))
+    products = materialize(_described(totals.per_product(), totals.star.products, "product_key", *details))
     ranked = with_count_before(products, "ventas", "better", descending=True)
     return ranked.selectExpr("product_key", *details, "ventas", "unidades", "better + 1 AS posicion")
 
@@ -104,7 +112,7 @@ def inventory(totals: Totals) -> DataFrame:
     moving = F.expr("stock_actual > 0 AND unidades > 0")
     return (
         totals.star.products.select("product_key", "categoria", "stock_actual")
-        .join(totals.per_product().select("product_key", "unidades", "ventas"), "product_key", "left")
+        .join(totals.per_product().select("product_key", "unidades", "ventas").hint("merge"), "product_key", "left")
         .fillna(0, ["unidades", "ventas"])
         .withColumn("rotacion", F.when(moving, ratio("unidades", "stock_actual")))
         .withColumn("cobertura_dias", F.when(moving, ratio("stock_actual", ratio("unidades", selling_days))))
