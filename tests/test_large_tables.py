@@ -278,3 +278,15 @@ def test_the_dashboard_broadcasts_neither_a_dimension_nor_the_totals_of_its_memb
     monkeypatch.setattr(marts, "materialize", explain_and_store)
     marts.product_ranking(totals)
     assert len(plans) == 7 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_stored_bronze_is_streamed_in_small_tasks_even_if_opened_during_another_ingestion(
+    untuned, many_lines, many_files, tmp_path
+):
+    table, shares = BronzeTable(untuned, str(tmp_path), LINES), []
+    lines = untuned.read.schema(LINES.raw_schema).parquet(f"{many_lines}/{LINES.raw_table}.parquet")
+    with many_files.tuned_for_reading():
+        table.rows.write(lines, 1)
+        stream = table.read_stream()
+    run_updates(stream, f"{tmp_path}/progress", lambda rows, _: shares.append(largest_share(rows)))
+    assert len(shares) == 1 and shares[0] < 0.5

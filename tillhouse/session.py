@@ -103,6 +103,9 @@ def use_small_tasks(spark: SparkSession, table_bytes: int) -> None:
         for name, value in (SMALL_TASK_SETTINGS | {HOT_PARTITION_SIZE: share, HOT_PARTITION_FACTOR: "2"}).items():
             if spark.conf.get(name, None) is None:
                 spark.conf.set(name, value)
+            elif (spark, name) in _holders:
+                # Another thread has set it only for a while, and must not take it back.
+                _holders[spark, name] += 1
         present = spark.conf.get(FIRST_SHUFFLE_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
         if (needed := table_bytes // TABLE_BYTES_PER_PARTITION) > int(present):
             spark.conf.set(FIRST_SHUFFLE_PARTITIONS, str(needed))

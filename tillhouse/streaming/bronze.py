@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.file_text import typed
 from tillhouse.model import ARRIVED_AT, LINEAGE, SOURCE_FILE, Entity, ddl
 from tillhouse.operators.expectations import TableSpec
-from tillhouse.session import concurrently
-from tillhouse.sources import catalog
+from tillhouse.session import concurrently, use_small_tasks
+from tillhouse.sources import catalog, filesystem
 from tillhouse.sources.landing import FILES_SCHEMA, LandingFolder, NewFiles, stored_text
 from tillhouse.sources.records import Field, declared_fields, field_types, lost_values
 from tillhouse.sources.scratch import literal_rows
@@ -71,7 +71,11 @@ class BronzeTable:
         return self.rows.read()
 
     def read_stream(self) -> DataFrame:
-        """New rows with the entity's declared fields and types, as Silver takes them."""
+        """New rows with the entity's declared fields and types, as Silver takes them.
+
+        Silver sorts all that a task reads, so this sizes the session's tasks, as `use_small_tasks` describes.
+        """
+        use_small_tasks(self.spark, filesystem.size_of(self.spark, self.rows.path))
         return self.as_declared(self.rows.read_stream())
 
     def as_declared(self, rows: DataFrame) -> DataFrame:
