@@ -14,9 +14,9 @@ from tillhouse.jobs.export import DESCRIPTIONS, wide_sales
 from tillhouse.learning import recommendations
 from tillhouse.model import CUSTOMERS, LINES, ORDERS, PRODUCTS
 from tillhouse.operators.joins import KeySet, lookup, narrowed_to
-from tillhouse.plans import gold, marts, silver
+from tillhouse.plans import gold, marts, silver, sketches
 from tillhouse.plans.totals import StoredTotals
-from tillhouse.queries import analytics
+from tillhouse.queries import analytics, inputs
 from tillhouse.session import setting_unless_set
 from tillhouse.sources import records
 from tillhouse.sources.extract import UPLOADS_SCHEMA, read_raw, stream_raw
@@ -290,3 +290,13 @@ def test_stored_bronze_is_streamed_in_small_tasks_even_if_opened_during_another_
         stream = table.read_stream()
     run_updates(stream, f"{tmp_path}/progress", lambda rows, _: shares.append(largest_share(rows)))
     assert len(shares) == 1 and shares[0] < 0.5
+
+
+def splits_the_best_seller(rows):
+    """Whether the join on products gave a hot key to several tasks, when these rows were collected."""
+    return any("skew=true" in line and "product_id" in line for line in plan_of(rows).splitlines())
+
+
+def test_buyer_sketches_do_not_leave_a_best_seller_to_one_task(scaled_down, best_seller):
+    daily = sketches.daily_buyer_sketches(inputs.star(scaled_down, best_seller))
+    assert [day.ventas for day in daily.collect()] == [60_000] and splits_the_best_seller(daily)
