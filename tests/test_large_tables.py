@@ -16,7 +16,7 @@ from tillhouse.model import CUSTOMERS, LINES, ORDERS, PRODUCTS
 from tillhouse.operators.joins import KeySet, lookup, narrowed_to
 from tillhouse.plans import gold, marts, silver, sketches
 from tillhouse.plans.totals import StoredTotals
-from tillhouse.queries import analytics, inputs
+from tillhouse.queries import analytics, inputs, quality
 from tillhouse.session import setting_unless_set
 from tillhouse.sources import records
 from tillhouse.sources.extract import UPLOADS_SCHEMA, read_raw, stream_raw
@@ -300,3 +300,8 @@ def splits_the_best_seller(rows):
 def test_buyer_sketches_do_not_leave_a_best_seller_to_one_task(scaled_down, best_seller):
     daily = sketches.daily_buyer_sketches(inputs.star(scaled_down, best_seller))
     assert [day.ventas for day in daily.collect()] == [60_000] and splits_the_best_seller(daily)
+
+
+def test_tracing_lost_lines_does_not_leave_a_best_seller_to_one_task(scaled_down, best_seller):
+    lost = quality.audit_lost_lines(scaled_down, best_seller)
+    assert lost.collect() == [] and splits_the_best_seller(lost)
