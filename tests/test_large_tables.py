@@ -305,3 +305,9 @@ def test_buyer_sketches_do_not_leave_a_best_seller_to_one_task(scaled_down, best
 def test_tracing_lost_lines_does_not_leave_a_best_seller_to_one_task(scaled_down, best_seller):
     lost = quality.audit_lost_lines(scaled_down, best_seller)
     assert lost.collect() == [] and splits_the_best_seller(lost)
+
+
+def test_the_metrics_of_the_fact_do_not_leave_a_best_seller_to_one_task(scaled_down, best_seller):
+    metrics = gold.SALES.metrics(gold.candidates_from_silver(inputs.silver_feeds(scaled_down, best_seller)).sales)
+    assert [rule.cumplidas + rule.incumplidas for rule in metrics.collect()] == [60_000] * 6
+    assert splits_the_best_seller(metrics)
