@@ -16,7 +16,7 @@ from tillhouse.model import CUSTOMERS, LINES, ORDERS, PRODUCTS
 from tillhouse.operators.joins import KeySet, lookup, narrowed_to
 from tillhouse.plans import gold, marts, silver, sketches
 from tillhouse.plans.totals import StoredTotals
-from tillhouse.queries import analytics, inputs, quality
+from tillhouse.queries import analytics, history, inputs, quality
 from tillhouse.session import setting_unless_set
 from tillhouse.sources import records
 from tillhouse.sources.extract import UPLOADS_SCHEMA, read_raw, stream_raw
@@ -311,3 +311,14 @@ def test_the_metrics_of_the_fact_do_not_leave_a_best_seller_to_one_task(scaled_d
     metrics = gold.SALES.metrics(gold.candidates_from_silver(inputs.silver_feeds(scaled_down, best_seller)).sales)
     assert [rule.cumplidas + rule.incumplidas for rule in metrics.collect()] == [60_000] * 6
     assert splits_the_best_seller(metrics)
+
+
+def test_comparing_prices_does_not_leave_a_best_seller_to_one_task(scaled_down, best_seller, monkeypatch):
+    stored = []
+
+    def collect_and_store(rows):
+        stored.append((len(rows.collect()), splits_the_best_seller(rows)))
+        return materialize(rows)
+
+    monkeypatch.setattr("tillhouse.plans.history.materialize", collect_and_store)
+    assert history.price_deviation_as_of(scaled_down, best_seller).collect() == [] and stored == [(60_000, True)]
