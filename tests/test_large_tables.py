@@ -322,3 +322,21 @@ def test_comparing_prices_does_not_leave_a_best_seller_to_one_task(scaled_down,
 
     monkeypatch.setattr("tillhouse.plans.history.materialize", collect_and_store)
     assert history.price_deviation_as_of(scaled_down, best_seller).collect() == [] and stored == [(60_000, True)]
+
+
+@pytest.mark.parametrize("chosen", ["128m", "1GB", "134217728"])
+def test_bronze_is_read_in_small_splits_while_other_tables_keep_the_sessions_large_ones(untuned, many_lines, chosen):
+    untuned.conf.set("spark.sql.files.maxPartitionBytes", chosen)
+    lines = read_raw(untuned, many_lines, LINES)
+    assert largest_share(lines) < 0.5 and lines.count() == 2_000_000
+    assert lines.sparkSession is untuned and untuned.catalog.listTables("global_temp") == []
+    assert largest_share(untuned.read.parquet(f"{many_lines}/{LINES.raw_table}.parquet")) == 1
+
+
+def test_bronze_is_streamed_in_small_splits_in_a_session_with_large_ones(untuned, many_lines, tmp_path):
+    untuned.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    table, shares = BronzeTable(untuned, str(tmp_path), LINES), []
+    table.rows.write(read_raw(untuned, many_lines, LINES), 1)
+    for name, stream in {"given": stream_raw(untuned, many_lines, LINES), "stored": table.read_stream()}.items():
+        run_updates(stream, f"{tmp_path}/{name}", lambda rows, _: shares.append(largest_share(rows)))
+    assert len(shares) == 2 and max(shares) < 0.5

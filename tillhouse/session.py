@@ -1,6 +1,7 @@
 """Spark session set-up, and running independent jobs of one session side by side."""
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +10,7 @@ from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -43,7 +44,8 @@ LOCAL_SETTINGS = {
 }
 
 # A task reads at most this much. Spark's default counts each file as 4 MB more, which gives a task at most 32 files.
-SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "64k"}
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+SPLIT_SETTINGS = {SPLIT_SIZE: "16m", "spark.sql.files.openCostInBytes": "64k"}
 
 # Sorted or grouped, narrow rows take ten to twenty times the memory that they take in Parquet or in a shuffle.
 PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -111,6 +113,31 @@ def use_small_tasks(spark: SparkSession, table_bytes: int) -> None:
             spark.conf.set(FIRST_SHUFFLE_PARTITIONS, str(needed))
 
 
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def read_in_small_tasks(spark: SparkSession, table_bytes: int, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """`use_small_tasks`, and the table that `read` opens, in small splits even if the session has chosen large ones.
+
+    Picking one row per key sorts all that a task reads, so the split decides its memory. Files are split by the
+    settings of the session that opened them: a copy of the session does that, and the caller's choice stays as it is.
+    """
+    use_small_tasks(spark, table_bytes)
+    if _in_bytes(spark.conf.get(SPLIT_SIZE)) <= _in_bytes(SPLIT_SETTINGS[SPLIT_SIZE]):
+        return read(spark)
+    reader = spark.newSession()
+    for name, value in (spark.conf.getAll | SPLIT_SETTINGS).items() - reader.conf.getAll.items():
+        reader.conf.set(name, value)
+    view = f"tillhouse_{uuid.uuid4().hex}"
+    read(reader).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `job` for all items at once, so that small Spark jobs fill the cores that large ones leave idle.
 

@@ -1,13 +1,13 @@
 """Read a data folder: `<entity>_raw.parquet` for each entity, and `landing_uploads.parquet`.
 
 Each may be a single file or a folder of files. Schemas are declared, so opening a table runs no job.
-Opening Bronze rows sizes the session's tasks for them, as `tillhouse.session.use_small_tasks` describes.
+Opening Bronze rows sizes the session's tasks for them, as `tillhouse.session.read_in_small_tasks` describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import Entity
-from tillhouse.session import use_small_tasks
+from tillhouse.session import read_in_small_tasks
 from tillhouse.sources import filesystem
 
 UPLOADS_SCHEMA = "upload_id bigint, entidad string, file_path string, modified_at timestamp, contenido string"
@@ -16,15 +16,16 @@ UPLOADS_SCHEMA = "upload_id bigint, entidad string, file_path string, modified_a
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """An entity's Bronze rows."""
     path = f"{data_dir}/{entity.raw_table}.parquet"
-    use_small_tasks(spark, filesystem.size_of(spark, path))
-    return spark.read.schema(entity.raw_schema).parquet(path)
+    size = filesystem.size_of(spark, path)
+    return read_in_small_tasks(spark, size, lambda session: session.read.schema(entity.raw_schema).parquet(path))
 
 
 def stream_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """An entity's Bronze rows as a stream."""
-    use_small_tasks(spark, filesystem.size_of(spark, f"{data_dir}/{entity.raw_table}.parquet"))
+    size = filesystem.size_of(spark, f"{data_dir}/{entity.raw_table}.parquet")
     # A file stream takes a single file only through a pattern, hence the braces.
-    return spark.readStream.schema(entity.raw_schema).parquet(f"{data_dir}/{{{entity.raw_table}.parquet}}")
+    files = f"{data_dir}/{{{entity.raw_table}.parquet}}"
+    return read_in_small_tasks(spark, size, lambda session: session.readStream.schema(entity.raw_schema).parquet(files))
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

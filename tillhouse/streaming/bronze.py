@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.file_text import typed
 from tillhouse.model import ARRIVED_AT, LINEAGE, SOURCE_FILE, Entity, ddl
 from tillhouse.operators.expectations import TableSpec
-from tillhouse.session import concurrently, use_small_tasks
+from tillhouse.session import concurrently, read_in_small_tasks
 from tillhouse.sources import catalog, filesystem
 from tillhouse.sources.landing import FILES_SCHEMA, LandingFolder, NewFiles, stored_text
 from tillhouse.sources.records import Field, declared_fields, field_types, lost_values
@@ -73,10 +73,11 @@ class BronzeTable:
     def read_stream(self) -> DataFrame:
         """New rows with the entity's declared fields and types, as Silver takes them.
 
-        Silver sorts all that a task reads, so this sizes the session's tasks, as `use_small_tasks` describes.
+        Silver sorts all that a task reads, so this sizes the session's tasks, as `read_in_small_tasks` describes.
         """
-        use_small_tasks(self.spark, filesystem.size_of(self.spark, self.rows.path))
-        return self.as_declared(self.rows.read_stream())
+        size = filesystem.size_of(self.spark, self.rows.path)
+        rows = read_in_small_tasks(self.spark, size, lambda session: AppendTable(session, self.rows.path).read_stream())
+        return self.as_declared(rows)
 
     def as_declared(self, rows: DataFrame) -> DataFrame:
         """A field without a column is null, and so is a value that is not of the declared type."""
