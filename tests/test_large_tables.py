@@ -1,7 +1,9 @@
 """What must not grow with the tables: broadcasts, shuffles and the share of one task. All rows are made up."""
 
-from contextlib import ExitStack
+import re
+from contextlib import ExitStack, redirect_stdout
 from datetime import date
+from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from tillhouse.jobs import fact_maintenance
 from tillhouse.jobs.export import DESCRIPTIONS, wide_sales
 from tillhouse.learning import recommendations
 from tillhouse.model import CUSTOMERS, LINES, ORDERS, PRODUCTS
-from tillhouse.operators.joins import KeySet, lookup, narrowed_to
+from tillhouse.operators.joins import KeySet, lookup, narrowed_to, only_members, with_membership
 from tillhouse.plans import gold, marts, silver, sketches
 from tillhouse.plans.totals import StoredTotals
 from tillhouse.queries import analytics, history, inputs, quality
@@ -340,3 +342,27 @@ def test_bronze_is_streamed_in_small_splits_in_a_session_with_large_ones(untuned
     for name, stream in {"given": stream_raw(untuned, many_lines, LINES), "stored": table.read_stream()}.items():
         run_updates(stream, f"{tmp_path}/{name}", lambda rows, _: shares.append(largest_share(rows)))
     assert len(shares) == 2 and max(shares) < 0.5
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_members_are_told_exactly_whether_their_bitmap_is_broadcast_or_shuffled(untuned, threshold):
+    untuned.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    inside = [(key,) for key in (-(2**63), -65, -1, 0, 0, 63, 64, 2**63 - 1)]
+    outside = [(key,) for key in (None, 1 - 2**63, -64, -2, 1, 31, 127, 2**32, 2**63 - 2)]
+    members, rows = (literal_rows(untuned, keys, "id bigint") for keys in ([*inside, (None,)], inside + outside))
+    assert tuples(only_members(rows, members, "id")) == inside
+    marks = [(key, True) for (key,) in inside] + [(key, None) for (key,) in outside]
+    expected = literal_rows(untuned, marks, "id bigint, known boolean")
+    assert tuples(with_membership(rows, members, "id", "known")) == tuples(expected)
+
+
+def broadcast_rows(rows):
+    """How many rows each broadcast held, when these rows were collected."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return sorted(float(count) for count in re.findall(r"BroadcastQueryStage.*rowCount=([^,)]+)", text.getvalue()))
+
+
+def test_tracing_lost_lines_gives_no_task_an_entry_per_customer_or_product(untuned, best_seller):
+    lost = quality.audit_lost_lines(untuned, best_seller)
+    assert lost.collect() == [] and broadcast_rows(lost) == [2, 16]

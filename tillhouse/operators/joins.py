@@ -66,6 +66,27 @@ def _marked(rows: DataFrame, words: DataFrame, key: str, name: str) -> DataFrame
     return found.withColumn(name, F.expr(f"if(getbit(_bits, {bit}) = 1, true, NULL)")).drop("_word", "_bits")
 
 
+def _joined_to_bitmap(rows: DataFrame, members: DataFrame, key: str, how: str) -> DataFrame:
+    """Join each row to the word that holds its key. As in `lookup`, a hot key can be split over many tasks."""
+    holds = f"~shiftright(bigint({key}), 6) = ~_word AND getbit(_bits, {_word_and_bit(key)[1]}) = 1"
+    return rows.join(_key_words(members, key), F.expr(holds), how).drop("_word")
+
+
+def only_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows whose whole-number key occurs in `members`. Unlike a `KeySet`, this stores nothing and runs no job.
+
+    Spark chooses to broadcast by a table's size on disk, which is far below that of a hash table of its ids in every
+    task. They are therefore joined as a bitmap, in which up to 64 neighbouring ids share one entry.
+    """
+    return _joined_to_bitmap(rows, members, key, "left_semi")
+
+
+def with_membership(rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
+    """Add `name`: true for the rows that `only_members` keeps, else null."""
+    found = _joined_to_bitmap(rows, members, key, "left")
+    return found.withColumn(name, F.when(F.isnotnull("_bits"), True)).drop("_bits")
+
+
 class KeySet:
     """The whole numbers in a table's only column, stored as a bitmap, to test the column of that name in other tables.
 

@@ -13,7 +13,7 @@ from tillhouse.functions.amounts import line_amount
 from tillhouse.functions.dates import date_key
 from tillhouse.model import LINEAGE
 from tillhouse.operators.expectations import Rule, Severity, TableSpec
-from tillhouse.operators.joins import KeySet, lookup
+from tillhouse.operators.joins import KeySet, lookup, with_membership
 from tillhouse.plans.silver import ALLOWED_SEGMENT, Feeds
 
 
@@ -192,10 +192,11 @@ def traced_lines(silver: Feeds, key_sets: Sequence[KeySet] = ()) -> DataFrame:
     def marked(rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
         if key in stored:
             return stored[key].marked(rows, name)
-        return lookup(rows, members.selectExpr(key, f"true AS {name}"), key, "left")
+        return with_membership(rows, members, key, name)
 
     orders = silver.orders.drop(*LINEAGE).withColumn("has_order", F.lit(True))
-    headers = marked(orders, silver.customers, "customer_id", "has_customer")
+    # As in the fact, headers grow with sales and are no side to broadcast.
+    headers = marked(orders, silver.customers, "customer_id", "has_customer").hint("merge")
     lines = lookup(marked(silver.lines, silver.products, "product_id", "has_product"), headers, "order_id", "left")
     lacks = (
         F.when(F.isnull("has_order"), "no_order")
