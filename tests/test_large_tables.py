@@ -15,7 +15,7 @@ from tillhouse.jobs import fact_maintenance
 from tillhouse.jobs.export import DESCRIPTIONS, wide_sales
 from tillhouse.learning import recommendations
 from tillhouse.model import CUSTOMERS, LINES, ORDERS, PRODUCTS
-from tillhouse.operators.joins import KeySet, lookup, narrowed_to, only_members, with_membership
+from tillhouse.operators.joins import KeySet, lookup, narrowed_to, only_members, union_all, with_membership
 from tillhouse.plans import gold, marts, silver, sketches
 from tillhouse.plans.totals import StoredTotals
 from tillhouse.queries import analytics, history, inputs, quality
@@ -366,3 +366,15 @@ def broadcast_rows(rows):
 def test_tracing_lost_lines_gives_no_task_an_entry_per_customer_or_product(untuned, best_seller):
     lost = quality.audit_lost_lines(untuned, best_seller)
     assert lost.collect() == [] and broadcast_rows(lost) == [2, 16]
+
+
+def test_the_metrics_of_the_fact_give_no_task_an_entry_per_customer_or_product(untuned, best_seller):
+    metrics = gold.SALES.metrics(gold.candidates_from_silver(inputs.silver_feeds(untuned, best_seller)).sales)
+    assert [rule.cumplidas + rule.incumplidas for rule in metrics.collect()] == [60_000] * 6
+    assert broadcast_rows(metrics) == [2, 16]
+
+
+def test_the_metrics_of_all_gold_tables_share_one_scan_of_each_feed(untuned, best_seller):
+    candidates = gold.candidates_from_silver(inputs.silver_feeds(untuned, best_seller))
+    metrics = union_all(spec.metrics(rows) for spec, rows in zip(gold.SPECS, candidates))
+    assert len(metrics.collect()) == 12 and plan_of(metrics).partition("Initial Plan")[0].count("FileScan") == 4

@@ -56,7 +56,8 @@ def _word_and_bit(key: str) -> tuple[str, str]:
 def _key_words(rows: DataFrame, key: str) -> DataFrame:
     """Whole-number keys as a bitmap: the `_bits` of each `_word` of 64 that has any."""
     word, bit = _word_and_bit(key)
-    bits = rows.where(f"{key} IS NOT NULL").selectExpr(word, f"shiftleft(1L, {bit}) AS _bits")
+    # A null key sets no bit. A filter for it would reach the scan, which other readers of `rows` could then not share.
+    bits = rows.selectExpr(word, f"shiftleft(1L, {bit}) AS _bits").fillna(0, "_word")
     return bits.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
 
 

@@ -13,7 +13,7 @@ from tillhouse.functions.amounts import line_amount
 from tillhouse.functions.dates import date_key
 from tillhouse.model import LINEAGE
 from tillhouse.operators.expectations import Rule, Severity, TableSpec
-from tillhouse.operators.joins import KeySet, lookup, with_membership
+from tillhouse.operators.joins import KeySet, lookup, only_members, with_membership
 from tillhouse.plans.silver import ALLOWED_SEGMENT, Feeds
 
 
@@ -170,7 +170,7 @@ def sales_candidates(
         if wanted := [column for column in descriptions if column in dimension.columns]:
             # Descriptions compress so well that their size on disk says little about that of a broadcast.
             return lookup(rows, dimension.select(key, *wanted).hint("merge"), key)
-        return lookup(rows, dimension, key, "left_semi")
+        return only_members(rows, dimension, key)
 
     dated = orders.where("fecha_pedido IS NOT NULL")
     if dates is not None:
