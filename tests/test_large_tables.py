@@ -17,6 +17,7 @@ from tillhouse.learning import recommendations
 from tillhouse.model import CUSTOMERS, LINES, ORDERS, PRODUCTS
 from tillhouse.operators.joins import KeySet, lookup, narrowed_to, only_members, union_all, with_membership
 from tillhouse.plans import gold, marts, silver, sketches
+from tillhouse.plans.history import price_deviations
 from tillhouse.plans.totals import StoredTotals
 from tillhouse.queries import analytics, history, inputs, quality
 from tillhouse.session import setting_unless_set
@@ -378,3 +379,22 @@ def test_the_metrics_of_all_gold_tables_share_one_scan_of_each_feed(untuned, bes
     candidates = gold.candidates_from_silver(inputs.silver_feeds(untuned, best_seller))
     metrics = union_all(spec.metrics(rows) for spec, rows in zip(gold.SPECS, candidates))
     assert len(metrics.collect()) == 12 and plan_of(metrics).partition("Initial Plan")[0].count("FileScan") == 4
+
+
+def test_comparing_prices_gives_no_task_the_prices_of_all_products(spark):
+    bronze = small_shop.bronze(spark)
+    star = gold.Star(*map(materialize, gold.from_silver(silver.from_bronze(bronze))))
+    deviations = price_deviations(star, bronze.products)
+    assert sorted((row.sales_key, row.precio_vigente) for row in deviations.collect()) == [(4, 20), (5, 20)]
+    assert "Broadcast" not in plan_of(deviations)
+
+
+def test_the_list_price_holds_only_until_a_delivery_even_one_without_a_time(spark):
+    products = spark.range(3).selectExpr("id AS product_key", "10.00 AS precio_lista")
+    line = ["id AS sales_key", "id % 3 AS product_key", "make_date(2024, 1 + 2 * (id div 3), 1) AS fecha_pedido"]
+    sales = spark.range(6).selectExpr(*line, "99.00 AS precio_unitario", "1 AS cantidad")
+    star = gold.Star(None, products, None, sales)
+    arrival = "if(id = 1, TIMESTAMP '2024-02-01 12:00:00Z', NULL) AS _source_modification_time"
+    delivered = spark.range(1, 3).selectExpr("id AS product_id", "5D AS precio_unitario", arrival)
+    deviations = price_deviations(star, union_all([literal_rows(spark, [], PRODUCTS.raw_schema), delivered]))
+    assert tuples(deviations, "sales_key", "precio_vigente") == list(enumerate([10, 10, 5, 10, 5, 5]))

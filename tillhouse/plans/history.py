@@ -9,7 +9,7 @@ from tillhouse.functions.amounts import TOTAL_TYPE, total
 from tillhouse.functions.dates import hours_between, utc_date
 from tillhouse.model import ARRIVED_AT, SOURCE_FILE
 from tillhouse.operators.dedupe import last_per_key
-from tillhouse.operators.joins import as_of, lookup
+from tillhouse.operators.joins import as_of, lookup, union_all
 from tillhouse.operators.sequences import sliced, with_position, with_previous
 from tillhouse.plans import silver
 from tillhouse.plans.gold import Star
@@ -79,14 +79,14 @@ def price_deviations(star: Star, bronze_products: DataFrame, tolerance: Decimal
     """
     product_day = ["product_key", "fecha_pedido"]
     deliveries = silver.PRODUCTS.valid_deliveries(bronze_products).withColumn("fecha_pedido", utc_date(ARRIVED_AT))
-    prices = last_per_key(deliveries, ["product_id", "fecha_pedido"], silver.PRODUCTS.arrival_order).selectExpr(
-        "product_id AS product_key", "fecha_pedido", "precio_unitario AS delivered"
-    )
+    # The dimension's price is entered without a date, which sorts before every order, and so needs no join.
+    listed = star.products.selectExpr("product_key AS product_id", "precio_lista AS precio_unitario", "0 AS priority")
+    versions = union_all([deliveries.withColumn("priority", F.lit(1)), listed])
+    last = last_per_key(versions, ["product_id", "fecha_pedido"], ["priority", *silver.PRODUCTS.arrival_order])
+    prices = last.selectExpr("product_id AS product_key", "fecha_pedido", "precio_unitario AS precio_vigente")
     sales = materialize(star.sales.select("sales_key", *product_day, "precio_unitario", "cantidad"))
-    days = as_of(sales.select(*product_day).distinct(), prices, *product_day)
-    in_force = star.with_product(days, ["precio_lista"]).selectExpr(
-        *product_day, "coalesce(delivered, precio_lista) AS precio_vigente"
-    )
+    # The days on which each product sold grow with sales, so they are no side to broadcast.
+    in_force = as_of(sales.select(*product_day).distinct(), prices, *product_day).hint("merge")
     excess = F.expr("precio_unitario - precio_vigente")
     return (
         lookup(sales, in_force, product_day)
